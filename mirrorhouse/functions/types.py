@@ -60,11 +60,11 @@ def field_type() -> Column:
         f"""CASE
             WHEN data_type = 'DATE' THEN 'TIMESTAMP_NTZ'
             WHEN data_type IS DISTINCT FROM 'NUMBER' THEN 'STRING'
-            WHEN data_precision IS NULL OR data_scale IS NULL THEN '{OPEN_NUMBER}'
+            WHEN data_scale IS NULL THEN '{OPEN_NUMBER}'
             WHEN data_precision = 19 AND data_scale = 0 THEN 'BIGINT'
             ELSE format_string(
                 'DECIMAL(%d,%d)',
-                least(greatest(data_precision - least(data_scale, 0), data_scale, 1), 38),
+                least(greatest(coalesce(data_precision, 38) - least(data_scale, 0), data_scale, 1), 38),
                 least(greatest(data_scale, 0), 38))
         END"""
     )

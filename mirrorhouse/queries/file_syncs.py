@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from mirrorhouse.functions.delimited import value_text
 from mirrorhouse.functions.rows import has_null
+from mirrorhouse.functions.types import OPEN_NUMBER
 from mirrorhouse.plans.sync import Feed, sync_audit, sync_named_table, sync_tables
 from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, Campus, CampusTable
 from mirrorhouse.session import local_frame
@@ -88,11 +90,16 @@ def rows_as_text(warehouse: Warehouse, table_names: list[str]) -> DataFrame:
     listed = local_frame(warehouse.spark, [], "table_name string, row_values array<string>")
     for name in table_names:
         if (table := warehouse.table(name)).exists:
-            texts = [value_text(F.col(field.name), field.dataType, fractional_seconds=False) for field in table.schema]
-            listed = listed.union(table.read().select(F.lit(name), F.array(*texts)))
+            listed = listed.union(table.read().select(F.lit(name), F.array(*map(_as_text, table.schema))))
     return listed
 
 
+def _as_text(field: StructField) -> Column:
+    """Numbers show the catalog's decimals. Where it leaves them open, they show as many as they need."""
+    text = value_text(F.col(field.name), field.dataType, fractional_seconds=False)
+    return F.regexp_replace(text, r"\.?0*\z", "") if field.dataType.simpleString() == OPEN_NUMBER.lower() else text
+
+
 def _sync_one(campus: Campus, table: CampusTable, feed: Feed) -> DataFrame:
     campus.stored(table)
     sync_named_table(table.name, feed, campus.catalog(), campus.warehouse)
