@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import exact_sum, has_null, other_columns, quoted, row_hash
 from mirrorhouse.operators.change_files import DELETE, UPDATE
-from mirrorhouse.operators.grouping import matchable, reduce_by_key
+from mirrorhouse.operators.grouping import look_up, matchable, reduce_by_key
+
+CHECKSUMS = ("checksum_low", "checksum_middle", "checksum_high")
 
 
 def key_verdicts(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,13 +150,15 @@ def control_totals(source: DataFrame, target: DataFrame, grains: Mapping[str, st
 
 
 def range_checksums(rows: DataFrame, group: str, id_column: str, prefix_length: int) -> DataFrame:
-    """Per ``group`` and ``id_prefix``, the ``row_count`` and a ``checksum`` of the whole rows.
+    """Per ``group`` and ``id_prefix``, the ``row_count`` and three checksums of the whole rows.
 
-    The checksum is a sum, so ranges add up to coarser ones and a repeated row does not cancel itself out.
+    They are sums, so ranges add up to coarser ones and a repeated row does not cancel itself out. Each takes 21
+    bits of a row's hash, which leaves room for four trillion rows.
     """
     prefix = F.substring(F.coalesce(id_column, F.lit("")), 1, prefix_length).alias("id_prefix")
-    checksum = F.sum(row_hash(rows.columns).cast("decimal(28,0)")).alias("checksum")
-    return rows.groupBy(group, prefix).agg(F.count("*").alias("row_count"), checksum)
+    sums = [F.expr(f"sum((_hash >> {21 * n}) & {2**21 - 1}) AS {name}") for n, name in enumerate(CHECKSUMS)]
+    hashed = rows.select(group, prefix, row_hash(rows.columns).alias("_hash"))
+    return hashed.groupBy(group, "id_prefix").agg(F.count("*").alias("row_count"), *sums)
 
 
 def differing_ranges(
@@ -166,21 +170,22 @@ def differing_ranges(
     ranges above a differing one differ too, and those above a large one are large too. So a range is final
     if it differs, is not split and has a large parent, and all levels are decided in one pass.
     """
-    finest = source.selectExpr(
-        quoted(group), "id_prefix", "row_count AS source_rows", "0 AS target_rows", "checksum"
-    ).union(target.selectExpr(quoted(group), "id_prefix", "0", "row_count", "-checksum"))
+    place = [quoted(group), "id_prefix"]
+    finest = source.selectExpr(*place, "row_count AS source_rows", "0 AS target_rows", *CHECKSUMS).union(
+        target.selectExpr(*place, "0", "row_count", *(f"-{name}" for name in CHECKSUMS))
+    )
     length = F.col("prefix_length")
     ranges = (
         finest.withColumn("prefix_length", F.explode(F.lit(list(range(0, longest + 1, step)))))
         .groupBy(group, length, F.left("id_prefix", length).alias("id_prefix"))
-        .agg(*(F.sum(name).alias(name) for name in ("source_rows", "target_rows", "checksum")))
+        .agg(*(F.sum(name).alias(name) for name in ("source_rows", "target_rows", *CHECKSUMS)))
     )
     size = F.col("source_rows") + F.col("target_rows")
     # Siblings differ in ``step`` characters, which limits their number whatever the size of the table.
     siblings = Window.partitionBy(group, length, F.left("id_prefix", length - step))
     return (
         ranges.withColumn("_parent_size", F.sum(size).over(siblings))
-        .where("source_rows <> target_rows OR checksum <> 0")
+        .where(" OR ".join(["source_rows <> target_rows", *(f"{name} <> 0" for name in CHECKSUMS)]))
         .where((size <= small_enough) | (length + step > longest))
         .where((length == 0) | (F.col("_parent_size") > small_enough))
         .select(group, length, "id_prefix", "source_rows", "target_rows")
@@ -201,4 +206,5 @@ def _side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], *of
 def _pairs(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of the copy beside its one source row."""
     values = F.struct(*other_columns(source.columns, keys))
-    return target.select(*keys, values.alias("_target")).join(source.select(*keys, values.alias("_source")), list(keys))
+    copies, originals = target.select(*keys, values.alias("_target")), source.select(*keys, values.alias("_source"))
+    return look_up(copies, originals, keys, "inner")

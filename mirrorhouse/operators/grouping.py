@@ -1,8 +1,8 @@
-"""Aggregation that keeps the joins after it safe from hot keys.
+"""Grouping and joining that stay even when one key holds a third of all rows.
 
-One key may hold a third of a table. The operators therefore never join two unreduced sides: one side is
-first reduced to a row per key, which happens mostly before the shuffle, and the other is looked up in it.
-Spark broadcasts the reduced side if it measures it as small, and else splits the hot key's partition.
+The operators never join two unreduced sides. One side is first reduced to a row per key, which happens mostly
+before the shuffle, and the rows of the other are looked up in it. Nothing carries a broadcast hint: Spark
+broadcasts a side only if it is below the session's threshold.
 """
 
 from __future__ import annotations
@@ -12,24 +12,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.rows import has_null
+from mirrorhouse.functions.rows import has_null, other_columns
+from mirrorhouse.session import estimated_bytes, fits_broadcast
 
 KEY_HASH = "_key_hash"
 
+# Hot keys are recognised in about this much of the input. The result of a join never depends on them.
+PROBE_BYTES = 4 << 20
+SMALLEST_PROBE = 1e-5
+MOST_HOT_KEYS = 500
+LEAST_SIGHTINGS = 20
+
+# A key is hot from a quarter of an even partition's rows, and is then cut into four slices per partition.
+SLICES_PER_PARTITION = 4
+
 
 def reduce_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with ``aggregates``, ready to be joined to rows that may be skewed.
+    """One row per key with ``aggregates``.
 
-    Grouping by a hash of the key as well changes no group, but it has two effects. A neighbouring join gets
-    a shuffle of its own, and adaptive execution splits a skewed partition only in such a join. And sorting
-    compares one integer first, where zero-padded keys would all tie.
+    Grouping by a hash of the key as well changes no group. It lets sorting compare one integer first, where
+    zero-padded keys would all tie.
     """
-    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+    hashed = rows.withColumn(KEY_HASH, F.hash(*keys))
     if not aggregates:
         return hashed.select(KEY_HASH, *keys).distinct().drop(KEY_HASH)
     return hashed.groupBy(KEY_HASH, *keys).agg(*aggregates).drop(KEY_HASH)
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, however skewed, to a side that has at most one row per key. Their columns stay first.
+
+    If neither side is small, the rows of each hot key are salted over many slices, and its one partner is
+    repeated for each. The salt comes from a row's content and input partition, so a retried task repeats it.
+    """
+    on = list(keys)
+    if not (fits_broadcast(rows) or fits_broadcast(per_key)):
+        own_hash = partner_hash = key_hash = F.hash(*keys)
+        slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if hot := _hot_hashes(rows.select(key_hash.alias(KEY_HASH)), 1 / slices):
+            is_hot = key_hash.isin(hot)
+            salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
+            own_hash = F.when(is_hot, salt).otherwise(key_hash)
+            every_salt = F.sequence(F.lit(0), F.lit(slices - 1))
+            partner_hash = F.explode(F.when(is_hot, every_salt).otherwise(F.array(key_hash)))
+        # Equal keys hash alike only if their types are equal.
+        if all(rows.schema[name].dataType == per_key.schema[name].dataType for name in keys):
+            rows, per_key = rows.withColumn(KEY_HASH, own_hash), per_key.withColumn(KEY_HASH, partner_hash)
+            on = [KEY_HASH, *keys]
+    joined = rows.join(per_key, on, how)
+    return joined.select(*other_columns(dict.fromkeys([*rows.columns, *joined.columns]), [KEY_HASH]))
+
+
 def matchable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is free of nulls."""
     return rows.where(~has_null(keys))
@@ -42,9 +75,26 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return rows.join(distinct_keys(others, keys), list(keys), "left_semi").select(*rows.columns)
+    return look_up(rows, distinct_keys(others, keys), keys, "left_semi")
 
 
 def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, which includes every key with a null."""
-    return rows.join(distinct_keys(others, keys), list(keys), "left_anti").select(*rows.columns)
+    return look_up(rows, distinct_keys(others, keys), keys, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with a full key, among them all whose key occurs in ``others``.
+
+    The rest is left out only where that takes no shuffle, so a small batch never shuffles a large table.
+    """
+    if not fits_broadcast(rows) and fits_broadcast(wanted := distinct_keys(others, keys)):
+        return rows.join(wanted, list(keys), "left_semi")
+    return matchable(rows, keys)
+
+
+def _hot_hashes(hashes: DataFrame, share: float) -> list[int]:
+    fraction = min(max(PROBE_BYTES / max(estimated_bytes(hashes), 1), SMALLEST_PROBE), 1.0)
+    top = F.call_function("approx_top_k", F.col(KEY_HASH), F.lit(MOST_HOT_KEYS))
+    total, frequent = hashes.sample(fraction, seed=0).agg(F.count("*"), top).first()
+    return [value for value, sightings in frequent if sightings >= max(share * total, LEAST_SIGHTINGS)]

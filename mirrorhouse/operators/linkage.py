@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from mirrorhouse.functions.rows import has_null
-from mirrorhouse.operators.grouping import reduce_by_key, with_key_in
+from mirrorhouse.operators.grouping import look_up, reduce_by_key, with_key_in
 
 # Signatures double with every compared column.
 MOST_COLUMNS = 10
@@ -37,7 +37,7 @@ def link_stray_rows(
     """
     columns = sorted(weights, key=weights.get, reverse=True)
     scores = _qualifying_sets([weights[name] for name in columns], threshold)
-    unknown = target.join(source.select(*keys), list(keys), "left_anti")
+    unknown = look_up(target, source.select(*keys), keys, "left_anti")
     strays = _with_traits(reduce_by_key(unknown, target.columns, F.count("*").alias("copies")), columns)
     origins = _with_traits(source, columns).select(F.struct(*keys).alias("_origin"), "_traits")
     best = _best_origins(strays.select("_traits"), origins, scores)

@@ -16,12 +16,13 @@ Without it the update with the greatest values wins, so the outcome is still rep
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null, is_true, other_columns, quoted, visibly_differs
-from mirrorhouse.operators.grouping import matchable, reduce_by_key, with_key_in, with_key_not_in
+from mirrorhouse.operators.grouping import look_up, matchable, narrowed_to, reduce_by_key, with_key_not_in
 
 ACTION = "_action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -43,7 +44,6 @@ def merge(
     ``_action`` is kept, updated or inserted, and ``_deleted`` says whether the delete then hits the
     row. The target's whole rows pass through a single join; finding the new keys reads only its key columns.
     """
-    deletes = updates.limit(0) if deletes is None else deletes
     existing = _existing_rows(target, updates, deletes, keys, order_by, null_safe)
     return existing.unionByName(_inserted_rows(target, updates, deletes, keys), allowMissingColumns=True)
 
@@ -101,15 +101,24 @@ def update_matched(
     null_safe: bool = False,
 ) -> DataFrame:
     """Overwrite changed rows and insert nothing. ``was_updated`` marks them."""
-    rows = _existing_rows(target, updates, updates.limit(0), keys, order_by, null_safe)
+    rows = _existing_rows(target, updates, None, keys, order_by, null_safe)
     return rows.select(*target.columns, (F.col(ACTION) == UPDATED).alias("was_updated"))
 
 
 def insert_missing(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the updates that match no row and overwrite nothing. ``was_inserted`` marks them."""
-    known = with_key_in(target.select(*keys), updates, keys)
-    added = with_key_not_in(updates.select(*target.columns), known, keys)
-    return target.withColumn("was_inserted", F.lit(False)).union(added.withColumn("was_inserted", F.lit(True)))
+    added = _inserted_rows(target, updates, None, keys).drop(ACTION, DELETED).withColumn("was_inserted", F.lit(True))
+    return target.withColumn("was_inserted", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
+def new_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> DataFrame:
+    """The keys of ``updates`` that ``target`` lacks, each once, and whether they are also ``_deleted``."""
+    sides = {"_known": narrowed_to(target.select(*keys), updates, keys), "_sent": matchable(updates, keys)}
+    sides[DELETED] = updates.limit(0) if deletes is None else deletes
+    seen = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides.values())]
+    flags = [F.expr(f"bool_or(_side = {side}) AS {name}") for side, name in enumerate(sides)]
+    per_key = reduce_by_key(reduce(DataFrame.union, seen), keys, *flags)
+    return per_key.where("_sent AND NOT _known").select(*keys, DELETED)
 
 
 def delete_keys(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -176,12 +185,12 @@ def changed_rows(
         compared = [f"struct({', '.join(compared)})"]
     bounds = {f"_{end}{i}": (end, value) for i, value in enumerate(compared) for end in ("min", "max")}
     extremes = reduce_by_key(
-        with_key_in(target, updates, keys),
+        narrowed_to(target, updates, keys),
         keys,
         *(F.expr(f"{end}({value}) AS {name}") for name, (end, value) in bounds.items()),
     )
     differs = " OR ".join(f"{value} <> {name}" for name, (_, value) in bounds.items())
-    return updates.join(extremes, list(keys)).where(differs or "false").select(*updates.columns)
+    return look_up(updates, extremes, keys, "inner").where(differs or "false").select(*updates.columns)
 
 
 def lost_null_updates(target: DataFrame, updates: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -197,7 +206,7 @@ def lost_null_updates(target: DataFrame, updates: DataFrame, keys: Sequence[str]
         F.max(order_by).alias(order_by),
     )
     old, new = F.col(_OLD), F.col(_NEW)
-    pairs = target.select(*keys, F.struct(*values).alias(_OLD)).join(last, list(keys))
+    pairs = look_up(target.select(*keys, F.struct(*values).alias(_OLD)), last, keys, "inner")
     nulls = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -219,11 +228,12 @@ def lost_null_updates(target: DataFrame, updates: DataFrame, keys: Sequence[str]
 def _existing_rows(
     target: DataFrame,
     updates: DataFrame,
-    deletes: DataFrame,
+    deletes: DataFrame | None,
     keys: Sequence[str],
     order_by: str | None,
     null_safe: bool,
 ) -> DataFrame:
+    deletes = updates.limit(0) if deletes is None else deletes
     values = _value_columns(target, updates, keys)
     changes = updates.select(
         *keys, F.struct(*values).alias(_NEW), _precedence(values, order_by).alias("_order")
@@ -242,7 +252,7 @@ def _existing_rows(
         for name in target.columns
     ]
     return (
-        target.join(per_key, list(keys), "left")
+        look_up(target, per_key, keys)
         .withColumn(_OLD, F.struct(*values))
         .withColumn("_overwritten", overwritten)
         .selectExpr(
@@ -254,20 +264,12 @@ def _existing_rows(
     )
 
 
-def _inserted_rows(target: DataFrame, updates: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    known = with_key_in(target.select(*keys), updates, keys).withColumn("_known", F.lit(True))
-    doomed = matchable(deletes, keys).select(*keys, F.lit(True).alias(DELETED))
-    per_key = reduce_by_key(
-        known.unionByName(doomed, allowMissingColumns=True),
-        keys,
-        F.bool_or("_known").alias("_known"),
-        F.bool_or(DELETED).alias(DELETED),
-    )
-    carried = [*keys, *_value_columns(target, updates, keys)]
+def _inserted_rows(target: DataFrame, updates: DataFrame, deletes: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    carried = updates.select(*keys, *_value_columns(target, updates, keys))
     return (
-        updates.join(per_key, list(keys), "left")
-        .where("_known IS NULL")
-        .select(*carried, F.lit(INSERTED).alias(ACTION), is_true(DELETED).alias(DELETED))
+        look_up(carried, new_keys(target, updates, keys, deletes), keys)
+        .where(F.isnotnull(DELETED) | has_null(keys))
+        .withColumns({ACTION: F.lit(INSERTED), DELETED: is_true(DELETED)})
     )
 
 

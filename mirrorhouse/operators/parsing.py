@@ -18,7 +18,7 @@ from mirrorhouse.functions.delimited import (
     has_broken_quotes,
     split_fields,
 )
-from mirrorhouse.operators.grouping import reduce_by_key
+from mirrorhouse.operators.grouping import look_up, reduce_by_key
 
 FILE, RECORD, TEXT, REASON, BAD_COLUMN = "_file_name", "_record_id", "_text", "_reason", "_column_name"
 
@@ -105,7 +105,8 @@ def file_verdicts(parsed: DataFrame, header: bool) -> DataFrame:
 def skip_bad_files(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data records of the accepted files: one malformed record costs its whole file and no other."""
     accepted = verdicts.where("accepted").selectExpr(f"file_name AS {FILE}", "header_id AS _header_id")
-    return parsed.join(accepted, FILE).where(f"{RECORD} IS DISTINCT FROM _header_id").drop("_header_id")
+    kept = look_up(parsed, accepted, [FILE], "inner")
+    return kept.where(f"{RECORD} IS DISTINCT FROM _header_id").drop("_header_id")
 
 
 def check_load_files(records: DataFrame, schema: StructType, dialect: Dialect) -> DataFrame:
@@ -115,12 +116,11 @@ def check_load_files(records: DataFrame, schema: StructType, dialect: Dialect) -
     """
     places = records.select("file_name", "record_id")
     firsts = reduce_by_key(places, ["file_name"], F.min("record_id").alias("first_id"))
-    bad = malformed(parse_records(records, schema, dialect))
-    if dialect.header:
-        bad = bad.join(firsts, "file_name").where("record_id > first_id")
+    data = look_up(records, firsts, ["file_name"]).where("record_id > first_id") if dialect.header else records
+    bad = malformed(parse_records(data, schema, dialect))
     faults = reduce_by_key(bad, ["file_name"], F.count("*").alias("faults"), F.min("record_id").alias("bad_id"))
     return (
-        places.join(faults, "file_name", "left")
+        look_up(places, faults, ["file_name"])
         .groupBy("file_name")
         .agg(
             (F.count("*") - int(dialect.header)).alias("data_records"),

@@ -1,56 +1,49 @@
-"""Learn from a source table's rows which types and keys it needs and what a transfer would damage."""
+"""Learn from a source table's rows which types it needs and what a transfer would damage."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from mirrorhouse.functions.charset import unencodable_characters
-from mirrorhouse.functions.delimited import value_text
 from mirrorhouse.functions.rows import quoted
 from mirrorhouse.session import local_frame
 
-# Keeps the plan of one pass over the table small. Further column sets wait for the next pass.
-SETS_PER_PASS = 48
-
-ColumnSet = frozenset[str]
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls and exact distinct values, and for text what a CSV file must survive.
 
     Each table is read once. Values are counted before they are shuffled, so a dominant one costs nothing.
     """
-    cells = reduce(DataFrame.union, (_cells(name, rows) for name, rows in tables.items()))
-    column, value, times = ["table_name", "column_name"], F.col("value"), F.col("times")
+    listed, counted = [], []
+    for name, rows in tables.items():
+        counted.append(_value_counts(rows, first_number=len(listed)))
+        listed += [(name, field.name, isinstance(field.dataType, StringType)) for field in rows.schema]
+    text, times = F.col("text"), F.col("times")
     measured = (
-        cells.groupBy(*column, value)
-        .agg(F.count("*").alias("times"))
-        .groupBy(*column)
+        reduce(DataFrame.union, counted)
+        .groupBy("number")
         .agg(
             F.sum(times).alias("row_count"),
-            F.sum(F.when(value.isNull(), times)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(value == "", times)).alias("empty_count"),
-            F.sum(F.when(value.contains("\n") | value.contains("\r"), times)).alias("line_break_count"),
-            F.max(F.length(value)).cast("bigint").alias("max_length"),
+            F.sum(F.when(F.col("is_null"), times)).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.sum(F.when(text == "", times)).alias("empty_count"),
+            F.sum(F.when(text.contains("\n") | text.contains("\r"), times)).alias("line_break_count"),
+            F.max(F.length(text)).cast("bigint").alias("max_length"),
         )
     )
-    listed = [
-        (name, field.name, isinstance(field.dataType, StringType))
-        for name, rows in tables.items()
-        for field in rows.schema
-    ]
-    every_column = local_frame(cells.sparkSession, listed, "table_name string, column_name string, is_text boolean")
-    return every_column.join(measured, column, "left").selectExpr(
-        *column,
+    every_column = local_frame(
+        measured.sparkSession,
+        [(number, *column) for number, column in enumerate(listed)],
+        "number int, table_name string, column_name string, is_text boolean",
+    )
+    return every_column.join(measured, "number", "left").selectExpr(
+        "table_name",
+        "column_name",
         *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
         *(f"if(is_text, coalesce({name}, 0), NULL) AS {name}" for name in ("empty_count", "line_break_count")),
         "if(is_text, max_length, NULL) AS max_length",
@@ -75,69 +68,17 @@ def unencodable_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
-def minimal_keys(rows: DataFrame, max_width: int) -> DataFrame:
-    """The smallest sets of up to ``max_width`` columns in which no two rows agree, null equal to null.
-
-    A set inside one with repeats has repeats too, and a set around a unique one is unique too. So only the
-    border between the two kinds must be counted. How often single columns repeat suggests where it runs; each
-    pass counts those sets exactly over all rows, and passes go on until every set is decided.
-    """
-    columns = rows.columns
-    counted = _count_repeats(rows, [frozenset([name]) for name in columns])
-    all_pairs = max(math.comb(max(count.rows for count in counted.values()), 2), 1)
-    chance = {name: counted[frozenset([name])].pairs / all_pairs for name in columns}
-
-    open_sets = [frozenset(names) for width in range(2, max_width + 1) for names in combinations(columns, width)]
-    while open_sets := [names for names in open_sets if not _is_decided(names, counted)]:
-        expected = {names: all_pairs * math.prod(chance[name] for name in names) for names in open_sets}
-        hopeful = _outermost((names for names in open_sets if expected[names] < 1), largest=False)
-        doubtful = _outermost((names for names in open_sets if expected[names] >= 1), largest=True)
-        counted |= _count_repeats(rows, [*hopeful, *doubtful][:SETS_PER_PASS])
-
-    found = [
-        (",".join(name for name in columns if name in names), len(names), counted[names].null_rows)
-        for names in _outermost((names for names, count in counted.items() if not count.pairs), largest=False)
+def _value_counts(rows: DataFrame, first_number: int) -> DataFrame:
+    """How many ``times`` each column holds each value. Values keep their types, with one slot per type."""
+    types = dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)])
+    slots = [f"slot{place}" for place in range(len(types))]
+    cells = [
+        ", ".join([str(number), *(quoted(field.name) if field.dataType == kind else "NULL" for kind in types)])
+        for number, field in enumerate(rows.schema, first_number)
     ]
-    return local_frame(rows.sparkSession, found, "key_columns string, width int, null_rows bigint")
-
-
-class _Repeats(NamedTuple):
-    rows: int = 0
-    pairs: float = 0.0
-    null_rows: int = 0
-
-
-def _count_repeats(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, _Repeats]:
-    """Per column set, in one pass: the number of pairs of rows that agree in it, and the rows with a null."""
-    used = [name for name in rows.columns if any(name in names for names in sets)]
-    # Spark's grouping id has a bit for each column, the first one highest, that is set if it is left out.
-    by_id = {sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in names): names for names in sets}
-    groups = rows.groupingSets([sorted(names) for names in sets], *used).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_size")
-    )
-    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in used)
-    totals = groups.groupBy("_set").agg(
-        F.sum("_size"),
-        F.expr("sum(double(_size) * (_size - 1) / 2)"),
-        F.expr(f"sum(if({nulls} > bit_count(_set), _size, 0))"),
+    return (
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (number, {', '.join(slots)})")
+        .groupBy("number", *slots)
+        .agg(F.count("*").alias("times"))
+        .selectExpr("number", "string(slot0) AS text", f"{' IS NULL AND '.join(slots)} IS NULL AS is_null", "times")
     )
-    return dict.fromkeys(sets, _Repeats()) | {by_id[set_id]: _Repeats(*rest) for set_id, *rest in totals.collect()}
-
-
-def _is_decided(names: ColumnSet, counted: Mapping[ColumnSet, _Repeats]) -> bool:
-    return any(names <= known if count.pairs else names >= known for known, count in counted.items())
-
-
-def _outermost(sets: Iterable[ColumnSet], largest: bool) -> list[ColumnSet]:
-    """The sets that lie inside no other if ``largest``, and else those that contain no other."""
-    kept: list[ColumnSet] = []
-    for names in sorted(sets, key=len, reverse=largest):
-        if not any(names < other or other < names for other in kept):
-            kept.append(names)
-    return kept
-
-
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    texts = rows.select(*(value_text(F.col(field.name), field.dataType).alias(field.name) for field in rows.schema))
-    cells = texts.unpivot([], rows.columns, "_column", "_value")
-    return cells.select(F.lit(table_name), "_column", "_value").toDF("table_name", "column_name", "value")

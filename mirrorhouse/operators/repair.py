@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null
-from mirrorhouse.operators.grouping import matchable, reduce_by_key
+from mirrorhouse.operators.grouping import look_up, matchable, reduce_by_key
 
 FATE = "_fate"
 KEEP, SURPLUS, NULL_KEY = "keep", "surplus", "null_key"
@@ -27,14 +27,13 @@ def mark_surplus(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], ro
 
     The row with the greatest values in ``prefer`` is kept, and a null always loses. ``row_id`` tells identical
     copies apart and must be the same on every read. Numbering a key's rows in a window would send a hot key
-    through one task, so the winners are aggregated, for the repeated keys only, and joined back.
+    through one task, so the winners are aggregated, and those of the repeated keys are joined back.
     """
     identified = rows.withColumn("_row_id", row_id)
-    repeated = reduce_by_key(matchable(rows, keys), keys, F.count("*").alias("_copies")).where("_copies > 1")
     winner = F.max(F.struct(*prefer, "_row_id"))["_row_id"].alias("_winner")
-    winners = reduce_by_key(identified.join(repeated, list(keys), "left_semi"), keys, winner)
+    winners = reduce_by_key(matchable(identified, keys), keys, winner, F.count("*").alias("_copies"))
     fate = F.when(has_null(keys), NULL_KEY).when(F.col("_winner") != F.col("_row_id"), SURPLUS).otherwise(KEEP)
-    return identified.join(winners, list(keys), "left").select(*rows.columns, fate.alias(FATE))
+    return look_up(identified, winners.where("_copies > 1"), keys).select(*rows.columns, fate.alias(FATE))
 
 
 def stranded_rows(source: DataFrame, target: DataFrame, identity: str, column: str) -> DataFrame:
@@ -45,7 +44,7 @@ def stranded_rows(source: DataFrame, target: DataFrame, identity: str, column: s
     """
     stale, current = f"stale_{column}", f"current_{column}"
     held = target.groupBy(identity, F.col(column).alias(stale)).agg(F.count("*").alias("stranded_rows"))
-    compared = held.join(source.select(identity, F.col(column).alias(current)), identity)
+    compared = look_up(held, source.select(identity, F.col(column).alias(current)), [identity], "inner")
     is_current = F.equal_null(stale, current)
     up_to_date = reduce_by_key(compared.where(is_current), [identity]).withColumn("_found", F.lit(True))
     return (

@@ -14,54 +14,31 @@ as many entries as the backlog has dates. The rules within a batch are those of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null, other_columns, visibly_differs
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, applicable, is_delete, is_update
-from mirrorhouse.operators.grouping import KEY_HASH, reduce_by_key, with_key_in
+from mirrorhouse.operators.grouping import KEY_HASH, look_up, reduce_by_key
+from mirrorhouse.operators.merge import new_keys
 
 
 def replay(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after all batches."""
     survivors = _lives(target, changes, keys).where("_deleted_on IS NULL")
-    latest = survivors.select(*keys, F.element_at("_versions", -1)["values"].alias("_values"))
-    return latest.select(*keys, "_values.*").select(*target.columns)
-
-
-def replay_history(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every version of every row, valid after the batches from ``valid_from`` up to before ``valid_to``.
-
-    ``valid_from`` is null for the rows that the table began with, and ``valid_to`` for those it ends with.
-    """
-    lives = _lives(target, changes, keys)
-    ends = F.array_append(F.slice(F.col("_versions.since"), 2, F.size("_versions")), F.col("_deleted_on"))
-    periods = lives.select(*keys, F.inline(F.arrays_zip("_versions", ends.alias("valid_to"))))
-    return (
-        periods.select(*keys, "_versions.values.*", F.col("_versions.since").alias("valid_from"), "valid_to")
-        .where("(valid_from = valid_to) IS NOT TRUE")
-        .select(*target.columns, "valid_from", "valid_to")
-    )
-
-
-def as_of(history: DataFrame, batch_date: date) -> DataFrame:
-    """The table that the batches up to and including ``batch_date`` left."""
-    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
-    has_begun = valid_from.isNull() | (valid_from <= batch_date)
-    return history.where(has_begun & (valid_to.isNull() | (valid_to > batch_date))).drop("valid_from", "valid_to")
+    return survivors.select(*keys, "_life.row.*").select(*target.columns)
 
 
 def replay_ledger(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch, the table rows that it inserts, updates and deletes, and the table's size around it."""
-    # A life is a list of dates: its delete, its insert and then its updates. No date means before or never.
-    dates = F.array_prepend(F.col("_versions.since"), F.col("_deleted_on"))
+    # A row's dates are its delete, its insert and then its updates. No date means never, or before all batches.
+    dates = F.array_prepend(F.col("_life.written"), F.col("_deleted_on"))
     events = _lives(target, changes, keys).select(F.posexplode(dates).alias("step", BATCH))
     step = F.col("step")
     per_batch = (
         events.where((step > 0) | F.isnotnull(BATCH))
-        .unionByName(changes.select(BATCH), allowMissingColumns=True)
+        .unionByName(changes.select(BATCH).distinct(), allowMissingColumns=True)
         .groupBy(BATCH)
         .agg(
             F.count_if(step == 1).alias("inserted"),
@@ -82,50 +59,77 @@ def replay_ledger(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 
 def _lives(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per row that the table ever holds: its key, its ``_versions`` in order and ``_deleted_on``."""
+    """One row per row that the table ever holds, with its key, its ``_life`` and ``_deleted_on``.
+
+    A life is the ``row``'s last values and the dates on which it was ``written``. An update has the same form.
+    """
     values = other_columns(target.columns, keys)
-    row = F.struct(*values).alias("_row")
     spells = _spells(changes, keys, values)
-    first_spells = spells.where("_spell = 0").select(*keys, "_updates", "_deleted_on")
-    original = target.select(*keys, row).join(first_spells, list(keys), "left")
-
-    known = reduce_by_key(with_key_in(target.select(*keys), changes, keys), keys).withColumn("_spell", F.lit(0))
-    openings = spells.join(known, [*keys, "_spell"], "left_anti")
-    inserted = (
-        changes.where(is_update())
-        .select(*keys, row, BATCH)
-        .join(openings, [*keys, BATCH], "left")
-        .where(F.isnotnull("_spell") | has_null(keys))
+    first_spells = spells.where("_spell = 0").drop(BATCH)
+    original = look_up(target.select(*keys, _life(values, F.lit(None).cast("date"))), first_spells, keys)
+
+    updates = changes.where(is_update())
+    fresh = new_keys(target, updates, keys).select(*keys, F.lit(True).alias("_is_new"))
+    openings = spells.join(fresh, list(keys), "left").where("_spell > 0 OR _is_new").drop("_is_new")
+    placed = look_up(updates.select(*keys, BATCH, _life(values, F.col(BATCH))), openings, [*keys, BATCH])
+    inserted = placed.where(F.isnotnull("_spell") | has_null(keys)).drop(BATCH)
+
+    # Rows that take the same update share all that follows. Nearly all take one of the first two.
+    life = F.col("_life")
+    shortcut = F.when(_takes(life, F.get("_updates", 0), values), F.col("_from_first")).when(
+        _takes(life, F.get("_updates", 1), values), F.col("_from_second")
     )
-
-    def meet(versions: Column, update: Column) -> Column:
-        is_later = F.isnull(BATCH) | (update["since"] > F.col(BATCH))
-        differs = visibly_differs(F.element_at(versions, -1)["values"], update["values"], values)
-        return F.when(is_later & differs, F.array_append(versions, update)).otherwise(versions)
-
-    first = F.array(F.struct(F.col(BATCH).alias("since"), F.col("_row").alias("values")))
-    versions = F.coalesce(F.aggregate("_updates", first, meet), first)
-    rows = original.unionByName(inserted, allowMissingColumns=True)
-    return rows.select(*keys, versions.alias("_versions"), "_deleted_on")
+    lived = F.when(F.isnotnull("_shortcut"), _continued(life, F.col("_shortcut"))).otherwise(
+        _live_through(life, F.col("_updates"), values)
+    )
+    rows = original.unionByName(inserted).withColumn("_shortcut", shortcut)
+    return rows.select(*keys, F.coalesce(lived, life).alias("_life"), "_deleted_on")
 
 
 def _spells(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key and spell: its first batch, each batch's last update, and the date of its closing delete."""
+    """Per key and spell: its first batch, each batch's last update, and the date of its closing delete.
+
+    Long spells also get the life of a row from their first and from their second update on.
+    """
     per_batch = reduce_by_key(
         applicable(changes, keys),
         [*keys, BATCH],
-        F.max_by(F.struct(*values), F.when(is_update(), F.col(CHANGE_ID))).alias("_last"),
+        F.max_by(_life(values, F.col(BATCH)), F.when(is_update(), F.col(CHANGE_ID))).alias("_update"),
         F.bool_or(is_delete()).alias("_deletes"),
-    ).withColumn(KEY_HASH, F.xxhash64(*keys))
+    ).withColumn(KEY_HASH, F.hash(*keys))
     earlier = Window.partitionBy(KEY_HASH, *keys).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    update = F.when(F.isnotnull("_last"), F.struct(F.col(BATCH).alias("since"), F.col("_last").alias("values")))
+    updates = F.col("_updates")
+    onwards = F.transform(F.slice(updates, 1, 2), lambda start: _live_through(start, updates, values))
     return (
         per_batch.withColumn("_spell", F.count_if("_deletes").over(earlier))
         .groupBy(KEY_HASH, *keys, "_spell")
         .agg(
             F.min(BATCH).alias(BATCH),
-            F.sort_array(F.collect_list(update)).alias("_updates"),
+            F.sort_array(F.collect_list("_update")).alias("_updates"),
             F.max(F.when(F.col("_deletes"), F.col(BATCH))).alias("_deleted_on"),
         )
-        .drop(KEY_HASH)
+        .withColumn("_onwards", F.when(F.size(updates) > 2, onwards))
+        .withColumns({"_from_first": F.get("_onwards", 0), "_from_second": F.get("_onwards", 1)})
+        .drop(KEY_HASH, "_onwards")
     )
+
+
+def _life(values: Sequence[str], written: Column) -> Column:
+    return F.struct(F.array(written).alias("written"), F.struct(*values).alias("row")).alias("_life")
+
+
+def _live_through(start: Column, updates: Column, values: Sequence[str]) -> Column:
+    def meet(life: Column, update: Column) -> Column:
+        return F.when(_takes(life, update, values), _continued(life, update)).otherwise(life)
+
+    return F.aggregate(updates, start, meet)
+
+
+def _takes(life: Column, update: Column, values: Sequence[str]) -> Column:
+    inserted_on = F.get(life["written"], 0)
+    is_later = inserted_on.isNull() | (F.get(update["written"], 0) > inserted_on)
+    return is_later & visibly_differs(life["row"], update["row"], values)
+
+
+def _continued(life: Column, sequel: Column) -> Column:
+    return F.struct(F.concat(life["written"], sequel["written"]).alias("written"), sequel["row"].alias("row"))

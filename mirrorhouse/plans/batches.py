@@ -14,14 +14,14 @@ from mirrorhouse.operators import backlog
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, KIND, is_delete, is_update
 from mirrorhouse.operators.merge import is_touched, merge, surviving_rows
 from mirrorhouse.operators.repair import FATE, KEEP, mark_surplus
-from mirrorhouse.operators.replay import as_of, replay, replay_history
+from mirrorhouse.operators.replay import replay
 from mirrorhouse.session import in_parallel
 from mirrorhouse.sources.tables import Table
 
 LAST_BATCH = "last_batch_date"
 PARTITIONED_BY = "partitioned_by"
 
-_CURRENT, _PAST = "current", "past"
+_HISTORY = "batch_history"
 
 
 def merge_batch(target: DataFrame, changes: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -55,38 +55,47 @@ def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str]) -> li
     touched = _partitions(merged.where(is_touched()), column)
     if touched:
         label = _partition_label(column)
-        rewritten = merge_batch(table.read(touched), changes.where(label.isin(list(touched))), keys)
+        if len(touched) < len(mentioned):
+            merged = merge_batch(table.read(touched), changes.where(label.isin(list(touched))), keys)
         untouched = {name: folder for name, folder in table.folders.items() if name not in touched}
-        table.commit(untouched | table.write_split(surviving_rows(rewritten), label))
+        table.commit(untouched | table.write_split(surviving_rows(merged), label))
     return list(touched.values())
 
 
-def catch_up(table: Table, changes: DataFrame, keys: Sequence[str]) -> Table:
-    """Apply the batches after the last one that the table has seen, as if each had been synced on its night."""
-    waiting, last = _waiting_batches(table, changes)
-    return table.publish(replay(table.read(), waiting, keys), **{LAST_BATCH: last}) if last else table
+def catch_up(table: Table, changes: DataFrame, keys: Sequence[str], keep_history: bool = False) -> Table:
+    """Apply the batches after the last one that the table has seen, as if each had been synced on its night.
 
-
-def catch_up_with_history(table: Table, history: Table, changes: DataFrame, keys: Sequence[str]) -> Table:
-    """Like ``catch_up``, and keep in ``history`` every version that the table passes through on the way.
-
-    The versions that are still valid are the table itself, so the two share those files.
+    With ``keep_history``, the new version also holds a journal of these batches and names the version to which
+    they were applied. That is all that ``restore`` needs, and it is as small as the changes themselves.
     """
-    waiting, last = _waiting_batches(table, changes)
-    if not last:
+    applied = table.notes.get(LAST_BATCH)
+    waiting = changes.where(F.col(BATCH) > date.fromisoformat(applied)) if applied else changes
+    last = waiting.agg(F.max(BATCH).cast("string")).first()[0]
+    if last is None:
         return table
-    versions = replay_history(table.read(), waiting, keys)
-    folders = history.write_split(versions, F.when(F.isnull("valid_to"), _CURRENT).otherwise(_PAST))
-    history.commit(folders, versions.schema, starts_after=table.notes.get(LAST_BATCH), **{LAST_BATCH: last})
-    return table.commit({name: folder for name, folder in folders.items() if name == _CURRENT}, **{LAST_BATCH: last})
+    rows = replay(table.read(), waiting, keys)
+    if not keep_history:
+        return table.publish(rows, **{LAST_BATCH: last, _HISTORY: []})
+    folders, journal = in_parallel(table.spark, [partial(table.write, rows), partial(table.write, waiting)])
+    stretch = {"after": applied, "base": table.version, "journal": list(journal.values()), "keys": list(keys)}
+    return table.commit(folders, **{LAST_BATCH: last, _HISTORY: [*table.notes.get(_HISTORY, []), stretch]})
 
 
-def restore(table: Table, history: Table, batch_date: date) -> Table:
-    """Publish the table as the batches up to ``batch_date`` left it. Later batches can then be applied anew."""
-    wanted, earliest = batch_date.isoformat(), history.notes["starts_after"]
-    if earliest and wanted < earliest:
-        raise ValueError(f"the history reaches back to {earliest} only")
-    return table.publish(as_of(history.read(), batch_date), **{LAST_BATCH: min(wanted, history.notes[LAST_BATCH])})
+def restore(table: Table, batch_date: date) -> Table:
+    """Publish the table as the batches up to ``batch_date`` left it, from its stored history alone.
+
+    Later batches leave no trace, so corrected ones can be applied in their place.
+    """
+    wanted = batch_date.isoformat()
+    if wanted >= table.notes.get(LAST_BATCH, wanted):
+        return table
+    history = [stretch for stretch in table.notes[_HISTORY] if (stretch["after"] or wanted) <= wanted]
+    if not history:
+        raise ValueError(f"the history of {table.root} does not reach back to {wanted}")
+    stretch = history[-1]
+    base = Table(table.spark, table.root, stretch["base"]).read()
+    journal = table.spark.read.parquet(*stretch["journal"]).where(F.col(BATCH) <= batch_date)
+    return table.publish(replay(base, journal, stretch["keys"]), **{LAST_BATCH: wanted, _HISTORY: history})
 
 
 def compact_backlog(changes: DataFrame, keys: Sequence[str], net: Table, set_aside: Table) -> Table:
@@ -115,13 +124,6 @@ def dedupe_table(table: Table, quarantine: Table, keys: Sequence[str], prefer: S
     return table.commit({KEEP: folders[KEEP]} if KEEP in folders else {})
 
 
-def _waiting_batches(table: Table, changes: DataFrame) -> tuple[DataFrame, str | None]:
-    """The changes that the table has not seen, and the date of their last batch."""
-    if applied := table.notes.get(LAST_BATCH):
-        changes = changes.where(F.col(BATCH) > date.fromisoformat(applied))
-    return changes, changes.agg(F.max(BATCH).cast("string")).first()[0]
-
-
 def _partitions(rows: DataFrame, column: str) -> dict[str, Any]:
     """The values of ``column`` by label. They are as many as the table has folders."""
     return dict(rows.select(column).distinct().select(_partition_label(column), column).collect())

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import EXPORT_FILE, LOAD_FILE, Dialect
 from mirrorhouse.operators import parsing
+from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
 from mirrorhouse.sources.export import export_csv, read_export
 from mirrorhouse.sources.stage import read_staged, stage_files
@@ -36,7 +37,7 @@ def load_csv(
     """
     spark = table.spark
     if _HISTORY in table.notes:
-        records = records.join(load_history(table).where("accepted"), "file_name", "left_anti")
+        records = look_up(records, load_history(table).where("accepted"), ["file_name"], "left_anti")
     stage_files(records, stage, dialect)
     fields = StructType([column for column in table.schema if column.name != file_column])
     parsed = parsing.parse_records(read_staged(spark, stage, dialect), fields, dialect).drop(parsing.TEXT)

@@ -31,9 +31,8 @@ def replay_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_table_as_of(spark: SparkSession, data_dir: str, batch_date: date = LAST_GOOD_BATCH) -> DataFrame:
     """Apply all batches while keeping their history, then roll the table back to ``batch_date`` from it."""
     campus = Campus(spark, data_dir)
-    history = campus.warehouse.log("enrollment_history")
-    table = batches.catch_up_with_history(campus.stored(ENROLLMENT), history, campus.changes(), KEYS)
-    return (batches.restore(table, history, batch_date) if history.exists else table).read()
+    batches.catch_up(campus.stored(ENROLLMENT), campus.changes(), KEYS, keep_history=True)
+    return batches.restore(campus.warehouse.table(ENROLLMENT.name), batch_date).read()
 
 
 def compact_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

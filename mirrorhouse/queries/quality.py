@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse.operators import profile, repair, sketches
+from mirrorhouse.operators.key_discovery import minimal_keys
 from mirrorhouse.operators.linkage import link_stray_rows
 from mirrorhouse.plans.batches import dedupe_table
 from mirrorhouse.queries.campus import ADDRESS, ADDRESS_TEXTS, ENROLLMENT, HOUSEKEEPING, PERSON, TABLES, Campus
@@ -38,7 +39,7 @@ def unencodable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_table_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the smallest sets of up to four ADDRESS columns that could serve as a merge key."""
-    return profile.minimal_keys(Campus(spark, data_dir).source(ADDRESS), max_width=4)
+    return minimal_keys(Campus(spark, data_dir).source(ADDRESS), max_width=4)
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:

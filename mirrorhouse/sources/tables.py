@@ -28,22 +28,22 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Table:
-    """A stored table, as of the moment it was opened or last published through this object.
+    """A stored table at the given or else the newest version, and then at each one published through it.
 
     ``folders`` maps a label to a folder of Parquet files. In a partitioned table the label stands for a
     partition; elsewhere it only tells the folders apart.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = root
         self.version = 0
         self.schema = StructType()
         self.folders: dict[str, str] = {}
         self.notes: dict[str, Any] = {}
-        versions = [name for name in storage.list_names(spark, root) if name.endswith(".json")]
-        if versions:
-            self._load(storage.read_note(spark, f"{root}/{versions[-1]}"))
+        names = [_version_file(version)] if version else storage.list_names(spark, root)
+        if newest := max((name for name in names if name.endswith(".json")), default=None):
+            self._load(storage.read_note(spark, f"{root}/{newest}"))
 
     @property
     def exists(self) -> bool:
@@ -106,7 +106,7 @@ class Table:
         }
         text = json.dumps(version)
         try:
-            storage.create_note(self.spark, f"{self.root}/version-{self.version + 1:010d}.json", text)
+            storage.create_note(self.spark, f"{self.root}/{_version_file(self.version + 1)}", text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}") from error
         self._load(text)
@@ -122,6 +122,10 @@ class Table:
         self.schema = StructType.fromJson(version["schema"])
 
 
+def _version_file(version: int) -> str:
+    return f"version-{version:010d}.json"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """One area of the warehouse: its tables, their stage, and the logs and reports about them."""
