@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Source type names by family, and the one type that the warehouse renames.
 TEXT_TYPES = ("VARCHAR2", "VARCHAR", "CHAR", "CLOB")
@@ -19,6 +20,15 @@ WIDEST_TEXT = "VARCHAR (16777216)"
 # A number declared without precision or scale may have decimals, so its scale is never taken as 0.
 OPEN_NUMBER = "DECIMAL(38,10)"
 
+# The families in which the warehouse's catalog lists types.
+_FAMILIES = {
+    "TEXT": T.StringType,
+    "NUMBER": T.IntegralType | T.DecimalType,
+    "FLOAT": T.FloatType | T.DoubleType,
+    "TIMESTAMP": T.TimestampNTZType | T.TimestampType | T.DateType,
+    "BINARY": T.BinaryType,
+}
+
 
 def warehouse_type() -> Column:
     """The type in the warehouse's own DDL: variable text is widened, every other name passes through."""
@@ -32,6 +42,11 @@ def warehouse_family() -> Column:
     return F.when(name.isin(*TEXT_TYPES), "TEXT").when(name == "NUMBER", "NUMBER").when(name == "DATE", "TIMESTAMP")
 
 
+def stored_family(data_type: T.DataType) -> str:
+    """The family under which a column of a stored table is listed."""
+    return next((name for name, kinds in _FAMILIES.items() if isinstance(data_type, kinds)), data_type.simpleString())
+
+
 def spark_type(overrides: Mapping[str, str] | None = None) -> Column:
     """The Spark type that holds the column without loss, or null if ``overrides`` must name one."""
     name, precision, scale = F.col("data_type"), F.col("data_precision"), F.col("data_scale")

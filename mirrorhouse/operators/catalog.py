@@ -30,6 +30,15 @@ class SourceCatalog:
     indexes: DataFrame
     index_columns: DataFrame
 
+    def of_tables(self, tables: DataFrame) -> SourceCatalog:
+        """The part that describes the ``(table_owner, table_name)`` rows of ``tables``."""
+        as_indexed = tables.withColumnRenamed("table_owner", "index_owner")
+        return SourceCatalog(
+            self.columns.join(tables, TABLE, "left_semi"),
+            self.indexes,
+            self.index_columns.join(as_indexed, ["index_owner", "table_name"], "left_semi"),
+        )
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -1,7 +1,6 @@
 """Compare the source's catalog with the warehouse's, to find trouble before a sync runs into it.
 
-The warehouse's catalog has one row per table or view: table_owner, table_name, table_type, row_count,
-table_comment and column_defs. Both catalogs grow with the number of tables, not with their rows.
+Both catalogs grow with the number of tables, not with their rows.
 """
 
 from __future__ import annotations
@@ -15,6 +14,12 @@ from mirrorhouse.functions.times import span_literal, stamped_time, whole_second
 from mirrorhouse.functions.types import warehouse_family
 from mirrorhouse.operators.catalog import COLUMN, TABLE, SourceCatalog, unique_index_columns
 
+# One row per table or view. Its owner is the source's owner that it mirrors.
+WAREHOUSE_CATALOG = (
+    "table_owner string, table_name string, table_type string, row_count bigint, table_comment string, "
+    "column_defs array<struct<column_name: string, data_type: string>>"
+)
+
 
 def base_tables(warehouse_catalog: DataFrame) -> DataFrame:
     """The real tables. A view of any kind never counts as a copy."""

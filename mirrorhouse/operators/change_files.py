@@ -12,8 +12,9 @@ from pyspark.sql.types import DataType
 
 from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect, field_fits, field_text
 from mirrorhouse.operators.catalog import TABLE, Layout, SourceCatalog, change_layout
-from mirrorhouse.operators.grouping import distinct_keys
+from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.operators.parsing import malformed_reason, parse_records, with_fields
+from mirrorhouse.session import local_frame
 
 UPDATE, DELETE = "Update", "Delete"
 
@@ -69,19 +70,23 @@ def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialec
     """The malformed ones among landed ``(table_owner, file_name, raw_text)`` rows of any number of tables.
 
     Adds ``reason`` and, for a bad value, the ``column_name`` of the first. Each record is joined to its
-    table's layout, so one pass and one plan check all tables. Only the list of type names is collected.
+    table's layout, so one pass and one plan check all tables. Only those layouts are collected.
     """
     named = change_files(records)
-    columns = change_layout(catalog).join(distinct_keys(named, TABLE), TABLE, "left_semi")
-    is_typed = F.col("field_type") != "STRING"
-    type_names = [row.field_type for row in columns.where(is_typed).select("field_type").distinct().collect()]
-    typed = F.when(is_typed, F.struct("file_position", "column_name", "field_type"))
-    layouts = columns.groupBy(*TABLE).agg(
-        F.count_if("is_key").alias("_key_width"),
-        F.count("*").alias("_width"),
-        F.sort_array(F.collect_list(typed)).alias("_typed"),
+    present = change_files(records.select("table_owner", "file_name").distinct())
+    typed = F.when(F.col("field_type") != "STRING", F.struct("file_position", "column_name", "field_type"))
+    per_table = (
+        change_layout(catalog.of_tables(present))
+        .groupBy(*TABLE)
+        .agg(
+            F.count_if("is_key").alias("_key_width"),
+            F.count("*").alias("_width"),
+            F.sort_array(F.collect_list(typed)).alias("_typed"),
+        )
     )
-
+    tables = per_table.collect()
+    layouts = local_frame(records.sparkSession, tables, per_table.schema)
+    type_names = sorted({column.field_type for table in tables for column in table["_typed"]})
     is_delete, count = F.col("file_kind") == DELETE, F.array_size("_fields")
 
     def misfits(column: Column) -> Column:
@@ -92,7 +97,7 @@ def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialec
         return ~fits
 
     has_wrong_count = F.when(is_delete, count < F.col("_key_width")).otherwise(count != F.col("_width"))
-    decoded = named.join(layouts, TABLE).withColumn("text", dialect.decode(F.col("raw_text")))
+    decoded = look_up(named, layouts, TABLE, "inner").withColumn("text", dialect.decode(F.col("raw_text")))
     return (
         with_fields(decoded, dialect)
         .withColumn("_misfit", F.get(F.filter("_typed", misfits), 0).column_name)

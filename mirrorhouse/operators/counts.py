@@ -35,6 +35,11 @@ class Housekeeping:
         """True for the rows that belong in the warehouse. A null in either column is not live."""
         return (F.col(self.system_column) == self.system) & (F.col(self.action_column) != self.deleted_flag)
 
+    def is_live_in_source(self) -> str:
+        """The same condition in standard SQL, for the source database to evaluate."""
+        system, flag = (value.replace("'", "''") for value in (self.system, self.deleted_flag))
+        return f"{self.system_column} = '{system}' AND {self.action_column} <> '{flag}'"
+
 
 def source_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count all rows of one or more tables, side by side in one job."""
@@ -83,7 +88,7 @@ def reconcile_counts(source: DataFrame, target: DataFrame, how: str = "inner") -
 
 def count_report(source: DataFrame, target: DataFrame, all_tables: DataFrame) -> DataFrame:
     """The section ``counts`` for the watched tables, and the section ``empty`` out of ``all_tables``."""
-    counts = reconcile_counts(source, target).selectExpr("'counts' AS section", "*")
+    counts = reconcile_counts(source, target, "left").selectExpr("'counts' AS section", "*")
     empty = empty_tables(all_tables).selectExpr("'empty' AS section", "table_name", "row_count AS target_rows")
     return counts.unionByName(empty, allowMissingColumns=True)
 

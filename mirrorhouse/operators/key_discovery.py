@@ -79,7 +79,7 @@ def _border(undecided: Sequence[ColumnSet], checked: Mapping[ColumnSet, _Repeats
 
 def _count_repeats(rows: DataFrame, sets: Sequence[ColumnSet], seed: int) -> dict[ColumnSet, _Repeats]:
     """Per column set: its rows with a null, the pairs of rows with equal digests, and one such digest."""
-    groups = _digests(rows, sets, seed).groupBy("_set", "_digest", "_check", "_has_null").count()
+    groups = _digests(rows, sets, seed).groupBy("_digest", "_check", "_set", "_has_null").count()
     totals = groups.groupBy("_set").agg(
         F.sum("count"),
         F.expr("sum(if(_has_null, count, 0))"),

@@ -46,8 +46,8 @@ def parse_records(
 ) -> DataFrame:
     """Bind each record's fields to ``schema`` by position.
 
-    ``_reason`` is null for a well-formed record, and the typed columns mean something only then. It checks
-    every field, whichever columns are selected later. For a bad value, ``_column_name`` names the first.
+    ``_reason`` is null for a well-formed record, and only then are the typed columns filled. It checks every
+    field, whichever columns are selected later. For a bad value, ``_column_name`` names the first.
     """
     split = with_fields(records, dialect).withColumnsRenamed({"file_name": FILE, "record_id": RECORD, "text": TEXT})
     texts = [field_text(F.get("_fields", place)).alias(column.name) for place, column in enumerate(schema)]
@@ -56,7 +56,7 @@ def parse_records(
         for column in schema
         if not isinstance(column.dataType, StringType)
     ]
-    count = F.array_size("_fields")
+    count, is_good = F.array_size("_fields"), F.isnull(REASON)
     has_wrong_count = count < len(schema) if ignore_further_fields else count != len(schema)
     return (
         split.select(FILE, RECORD, TEXT, "_fields", *texts)
@@ -68,7 +68,7 @@ def parse_records(
             TEXT,
             REASON,
             F.when(F.col(REASON) == "bad_value", F.col(BAD_COLUMN)).alias(BAD_COLUMN),
-            *(field_value(F.col(column.name), column.dataType).alias(column.name) for column in schema),
+            *(F.when(is_good, field_value(F.col(field.name), field.dataType)).alias(field.name) for field in schema),
         )
     )
 

@@ -19,9 +19,8 @@ from mirrorhouse.session import in_parallel
 from mirrorhouse.sources.tables import Table
 
 LAST_BATCH = "last_batch_date"
-PARTITIONED_BY = "partitioned_by"
 
-_HISTORY = "batch_history"
+_HISTORY, _PARTITIONS = "batch_history", "partitions"
 
 
 def merge_batch(target: DataFrame, changes: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -35,21 +34,23 @@ def sync_batch(table: Table, changes: DataFrame, keys: Sequence[str], null_safe:
 
 
 def partition_table(table: Table, column: str) -> Table:
-    """Store the table in one folder per value of ``column``.
+    """Store the table in one folder per value of ``column``, unless it is stored that way already.
 
     Rows are not shuffled by that value first, so a huge partition is written by as many tasks as read it.
     """
-    return table.commit(table.write_split(table.read(), _partition_label(column)), **{PARTITIONED_BY: column})
+    if table.notes.get(_PARTITIONS) == {column: sorted(table.folders)}:
+        return table
+    return _commit_partitions(table, column, table.write_split(table.read(), _partition_label(column)))
 
 
-def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str]) -> list[Any]:
-    """Apply one batch to a partitioned table. Returns the values of the partitions that were rewritten.
+def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str], column: str) -> list[Any]:
+    """Apply one batch to a table stored by ``column``. Returns the values of the rewritten partitions.
 
     Partitions that no change mentions are not read, and those in which no row changes keep their files.
     """
-    column = table.notes[PARTITIONED_BY]
     if column not in keys:
         raise ValueError(f"{column} is not part of the key, so an update could move a row between partitions")
+    partition_table(table, column)
     mentioned = _partitions(changes, column)
     merged = merge_batch(table.read(mentioned), changes, keys)
     touched = _partitions(merged.where(is_touched()), column)
@@ -58,7 +59,7 @@ def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str]) -> li
         if len(touched) < len(mentioned):
             merged = merge_batch(table.read(touched), changes.where(label.isin(list(touched))), keys)
         untouched = {name: folder for name, folder in table.folders.items() if name not in touched}
-        table.commit(untouched | table.write_split(surviving_rows(merged), label))
+        _commit_partitions(table, column, untouched | table.write_split(surviving_rows(merged), label))
     return list(touched.values())
 
 
@@ -124,6 +125,10 @@ def dedupe_table(table: Table, quarantine: Table, keys: Sequence[str], prefer: S
     return table.commit({KEEP: folders[KEEP]} if KEEP in folders else {})
 
 
+def _commit_partitions(table: Table, column: str, folders: dict[str, str]) -> Table:
+    return table.commit(folders, **{_PARTITIONS: {column: sorted(folders)}})
+
+
 def _partitions(rows: DataFrame, column: str) -> dict[str, Any]:
     """The values of ``column`` by label. They are as many as the table has folders."""
     return dict(rows.select(column).distinct().select(_partition_label(column), column).collect())

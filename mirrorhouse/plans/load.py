@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,16 +38,19 @@ def load_csv(
         records = look_up(records, load_history(table).where("accepted"), ["file_name"], "left_anti")
     stage_files(records, stage, dialect)
     fields = StructType([column for column in table.schema if column.name != file_column])
-    parsed = parsing.parse_records(read_staged(spark, stage, dialect), fields, dialect).drop(parsing.TEXT)
-    parsed = materialize(parsed, work_folder(spark, "parsed"))
+    parsed, counts = keep_parsed(parsing.parse_records(read_staged(spark, stage, dialect), fields, dialect))
+    if not counts["records"]:
+        return local_frame(spark, [], VERDICTS)
 
     judged = parsing.file_verdicts(parsed, dialect.header)
-    (verdict_folder,) = table.write(judged).values()
+    tally = Tally(rows=F.sum(F.when(F.col("accepted"), F.col("data_records"))))
+    (verdict_folder,) = table.write(tally.watch(judged)).values()
     verdicts = spark.read.schema(judged.schema).parquet(verdict_folder)
     rows = parsing.skip_bad_files(parsed, verdicts)
     if file_column:
         rows = rows.withColumnRenamed(parsing.FILE, file_column)
-    table.append(rows, **{_HISTORY: [*table.notes.get(_HISTORY, []), verdict_folder]})
+    added = table.write(rows.to(table.schema)) if tally.counts()["rows"] else {}
+    table.commit(table.folders | added, **{_HISTORY: [*table.notes.get(_HISTORY, []), verdict_folder]})
     return verdicts.drop("header_id")
 
 
@@ -59,16 +60,17 @@ def load_history(table: Table) -> DataFrame:
     return table.spark.read.schema(VERDICTS).parquet(*folders) if folders else local_frame(table.spark, [], VERDICTS)
 
 
-def read_whole_or_refuse(
-    records: DataFrame, stage: str, dialect: Dialect, parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Stage and ``parse`` landed records. Returns all of them, or none if any is malformed."""
-    spark = records.sparkSession
-    stage_files(records, stage, dialect)
-    tally = Tally(bad=F.count(parsing.REASON))
-    parsed = tally.watch(parse(read_staged(spark, stage, dialect)).drop(parsing.TEXT))
-    rows = materialize(parsed, work_folder(spark, "parsed"))
-    return rows.limit(0) if tally.counts()["bad"] else rows
+def whole_or_nothing(parsed: DataFrame) -> DataFrame:
+    """All parsed records, or none if any is malformed. Every field is checked before this returns."""
+    rows, counts = keep_parsed(parsed)
+    return rows.limit(0) if counts["bad"] else rows
+
+
+def keep_parsed(parsed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Parse once, into Parquet, and count the ``records`` and the ``bad`` ones. Only those keep their text."""
+    tally = Tally(records=F.count("*"), bad=F.count(parsing.REASON))
+    slim = parsed.withColumn(parsing.TEXT, F.when(F.isnotnull(parsing.REASON), F.col(parsing.TEXT)))
+    return materialize(tally.watch(slim), work_folder(parsed.sparkSession, "parsed")), tally.counts()
 
 
 def bootstrap(source: DataFrame, table_name: str, schema: StructType, table: Table, export_folder: str) -> Table:

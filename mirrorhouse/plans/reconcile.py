@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirrorhouse.operators.catalog_checks import base_tables
-from mirrorhouse.operators.counts import Housekeeping, count_report, live_source_counts, source_counts
+from mirrorhouse.functions.types import stored_family
+from mirrorhouse.operators.catalog_checks import WAREHOUSE_CATALOG, base_tables
+from mirrorhouse.operators.counts import Housekeeping, count_report, live_source_counts, source_counts, watched_tables
 from mirrorhouse.operators.sketches import absent_from_summary, key_summary, summary_words
-from mirrorhouse.sources.tables import Table
+from mirrorhouse.session import in_parallel, local_frame
+from mirrorhouse.sources.jdbc import Connection, count_at_source
+from mirrorhouse.sources.tables import Table, Warehouse
 
 
 def reconcile_watched(
@@ -31,6 +36,36 @@ def reconcile_watched(
     return report.publish(count_report(source, target, base_tables(warehouse_catalog)))
 
 
+def reconcile_with_database(
+    watch_list: Collection[str],
+    connection: Connection,
+    owner: str,
+    warehouse: Warehouse,
+    housekeeping: Housekeeping | None = None,
+) -> Table:
+    """Like ``reconcile_watched``, but the source database does its own counting and sends only the numbers."""
+    condition = housekeeping.is_live_in_source() if housekeeping else None
+    counted = [
+        count_at_source(warehouse.spark, connection, f"{owner}.{name}", condition).withColumn("table_name", F.lit(name))
+        for name in watch_list
+    ]
+    stored = describe_warehouse(warehouse, owner)
+    report = count_report(reduce(DataFrame.union, counted), watched_tables(stored, watch_list), stored)
+    return warehouse.log("count_report").publish(report)
+
+
+def describe_warehouse(warehouse: Warehouse, owner: str) -> DataFrame:
+    """The stored tables as a warehouse catalog with fresh counts, for ``operators.catalog_checks``."""
+
+    def describe(name: str) -> tuple:
+        table = warehouse.table(name)
+        columns = [(field.name.upper(), stored_family(field.dataType)) for field in table.schema]
+        return owner, name, "BASE TABLE", table.row_count(), table.notes.get("comment"), columns
+
+    described = in_parallel(warehouse.spark, [partial(describe, name) for name in warehouse.table_names()])
+    return local_frame(warehouse.spark, described, WAREHOUSE_CATALOG)
+
+
 def publish_key_summary(rows: DataFrame, keys: Sequence[str], summary: Table) -> Table:
     """Publish a summary of a table's keys that takes a few bytes per row, to be sent to the other side."""
     words = summary_words(rows.count())

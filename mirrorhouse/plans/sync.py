@@ -2,7 +2,7 @@
 
 The job stages the files, looks up each table's key in the source's catalog, validates every record, merges and
 publishes. Each table's new version names the files that it contains, so a run that stopped at any point can
-simply be started again: no file is applied twice.
+simply be started again: no file is applied twice. Run one job per drop folder at a time.
 """
 
 from __future__ import annotations
@@ -25,18 +25,16 @@ from mirrorhouse.operators import parsing
 from mirrorhouse.operators.catalog import Layout, SourceCatalog, table_layouts
 from mirrorhouse.operators.change_files import UPDATE, change_file_name, change_files, read_deletes, read_updates
 from mirrorhouse.operators.merge import audit_counts, merge, surviving_rows
-from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
+from mirrorhouse.plans.load import keep_parsed
+from mirrorhouse.session import Tally, in_parallel, local_frame
 from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.stage import read_staged, stage_files
-from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table, Warehouse
 
 SYNCED = "synced"
 NO_KEY, MISSING_COLUMN, MALFORMED = "no_key", "missing_column", "malformed"
 STOPPED, FAILED = "stopped", "failed"
 
-AUDIT_LOG, QUARANTINE_LOG = "sync_audit", "sync_quarantine"
-
 _OUTCOMES = (
     "table_name string, status string, rows_before bigint, inserted bigint, updated bigint, deleted bigint, "
     "synced_at string, run_id string, staged_files array<string>, error string"
@@ -104,6 +102,7 @@ def sync_tables(
 
     ``only`` limits the run to some tables, and ``ready`` to those whose unapplied files it accepts.
     ``should_stop`` is asked before a table is published, for instance whether the maintenance window is over.
+    ``run_id`` names the run in the logs and must not have been used before.
     """
     spark = warehouse.spark
     deliveries = _deliveries(pending_files(feed.drop, warehouse), only)
@@ -112,8 +111,7 @@ def sync_tables(
     tables = {name: table for name, table in tables.items() if ready is None or ready(unapplied[name])}
     if not tables:
         return []
-    # Runs for single tables get a stage each, so that they can overlap.
-    stage = warehouse.stage(".".join([feed.drop.name, *only] if only and len(only) == 1 else [feed.drop.name]))
+    stage = warehouse.stage(feed.drop.name)
     file_names = [file_name for name in tables for file_name in unapplied[name]]
     layouts, staged = in_parallel(
         spark, [partial(table_layouts, catalog, feed.owner, tables), partial(_stage, feed, file_names, stage)]
@@ -122,7 +120,7 @@ def sync_tables(
     run = _Run(feed, warehouse, staged, run_id or uuid.uuid4().hex, should_stop or (lambda name: False))
     steps = [partial(run.sync, name, table, layouts.get(name), unapplied[name]) for name, table in tables.items()]
     outcomes = in_parallel(spark, steps, workers)
-    _audit(warehouse, outcomes, run.run_id)
+    _audit(warehouse, feed, outcomes)
 
     if failures := [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if outcome.status == FAILED]:
         raise SyncError("; ".join(failures))
@@ -143,6 +141,16 @@ def pending_files(drop: Drop, warehouse: Warehouse) -> DataFrame:
     return files.join(consumed.read(), ["file_name", "signature"], "left_anti") if consumed.exists else files
 
 
+def audit_log(drop: Drop, warehouse: Warehouse) -> Table:
+    """One row of ``sync_audit`` for each time that a table was synced from the drop, or could not be."""
+    return warehouse.log(f"sync_audit.{drop.name}")
+
+
+def quarantine_log(table_name: str, warehouse: Warehouse) -> Table:
+    """The malformed records that were set aside from a table's files, with their text and the reason."""
+    return warehouse.log(f"quarantine.{table_name}")
+
+
 def sync_audit(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Outcomes as the rows of the audit log, which add each table's ``rows_after``."""
     return local_frame(spark, outcomes, _OUTCOMES).selectExpr(
@@ -207,14 +215,11 @@ class _Run:
         return outcome
 
     def _parse(self, name: str, layout: Layout) -> tuple[DataFrame, int]:
-        """Parse both files once, into Parquet, of which the merge then reads just the columns it needs."""
+        """The records of both files, and how many of them are malformed."""
         updates = read_updates(self.staged, name, layout, self.feed.dialect)
         deletes = read_deletes(self.staged, name, layout, self.feed.dialect)
-        is_bad = F.isnotnull(parsing.REASON)
-        both = updates.unionByName(deletes, allowMissingColumns=True)
-        tally = Tally(bad=F.count_if(is_bad))
-        slim = tally.watch(both.withColumn(parsing.TEXT, F.when(is_bad, F.col(parsing.TEXT))))
-        return materialize(slim, work_folder(self.warehouse.spark, "parsed")), tally.counts()["bad"]
+        parsed, counts = keep_parsed(updates.unionByName(deletes, allowMissingColumns=True))
+        return parsed, counts["bad"]
 
     def _merge(
         self, name: str, table: Table, layout: Layout, changes: DataFrame
@@ -227,7 +232,7 @@ class _Run:
         return table.write(surviving_rows(tally.watch(merged))), tally.counts()
 
     def _set_aside(self, name: str, records: DataFrame, files: Delivery) -> None:
-        quarantine = self.warehouse.log(f"{QUARANTINE_LOG}.{name}")
+        quarantine = quarantine_log(name, self.warehouse)
         if quarantine.notes.get("files") != files:
             quarantine.append(records.withColumn("run_id", F.lit(self.run_id)), files=files)
 
@@ -250,16 +255,13 @@ def _stage(feed: Feed, file_names: list[str], path: str) -> DataFrame | None:
     return read_staged(records.sparkSession, path, feed.dialect)
 
 
-def _audit(warehouse: Warehouse, outcomes: Sequence[Outcome], run_id: str) -> None:
-    """Append the outcomes, including those of a run that died between publishing a table and auditing it."""
-    audit, rows = warehouse.log(AUDIT_LOG), sync_audit(warehouse.spark, outcomes)
-    earlier_runs = list({outcome.run_id for outcome in outcomes} - {run_id})
-    if earlier_runs and audit.exists:
-        audited = audit.read().where(F.col("run_id").isin(earlier_runs))
-        rows = rows.join(audited, ["table_name", "run_id"], "left_anti")
-        if rows.isEmpty():
-            return
-    audit.append(rows.coalesce(1))
+def _audit(warehouse: Warehouse, feed: Feed, outcomes: Sequence[Outcome]) -> None:
+    """Append the outcomes, including those of a run that died between finishing a table and auditing it."""
+    audit = audit_log(feed.drop, warehouse)
+    audited = audit.notes.get("finished_in", {})
+    if new := [outcome for outcome in outcomes if outcome.run_id != audited.get(outcome.table_name)]:
+        finished = {outcome.table_name: outcome.run_id for outcome in new if outcome.status in (SYNCED, MALFORMED)}
+        audit.append(sync_audit(warehouse.spark, new).coalesce(1), finished_in=audited | finished)
 
 
 def _note(feed: Feed) -> str:

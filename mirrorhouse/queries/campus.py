@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorhouse.operators.catalog import SourceCatalog
+from mirrorhouse.operators.catalog_checks import WAREHOUSE_CATALOG
 from mirrorhouse.operators.counts import Housekeeping
 from mirrorhouse.plans.sync import Feed
 from mirrorhouse.session import work_folder
@@ -80,10 +81,7 @@ SCHEMAS = {
     "src_index_columns": (
         "index_owner string, index_name string, table_name string, column_name string, column_position int"
     ),
-    "wh_catalog": (
-        "table_owner string, table_name string, table_type string, row_count bigint, table_comment string, "
-        "column_defs array<struct<column_name: string, data_type: string>>"
-    ),
+    "wh_catalog": WAREHOUSE_CATALOG,
 }
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from mirrorhouse.functions.delimited import value_text
+from mirrorhouse.functions.delimited import EXTRACT_FILE, value_text
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.functions.types import OPEN_NUMBER
+from mirrorhouse.plans.extract import extract_by_comparison
 from mirrorhouse.plans.sync import Feed, sync_audit, sync_named_table, sync_tables
 from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, Campus, CampusTable
-from mirrorhouse.session import local_frame
+from mirrorhouse.session import local_frame, work_folder
+from mirrorhouse.sources.drops import FileDrop
 from mirrorhouse.sources.tables import Warehouse
 
 
@@ -85,6 +87,14 @@ def sync_folder_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, figures)
 
 
+def resync_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a drifted ADDRESS: write change files from a full comparison, sync from them, and return it."""
+    campus = Campus(spark, data_dir)
+    drop = FileDrop(spark, work_folder(spark, "drop"))
+    extract_by_comparison(campus.source(ADDRESS), campus.copy(ADDRESS), ADDRESS.name, ADDRESS.keys, drop.path)
+    return _sync_one(campus, ADDRESS, Feed(drop, ADDRESS.owner, EXTRACT_FILE, null_safe=True))
+
+
 def rows_as_text(warehouse: Warehouse, table_names: list[str]) -> DataFrame:
     """The rows of tables with different columns in one result, as ``table_name`` and ``row_values``."""
     listed = local_frame(warehouse.spark, [], "table_name string, row_values array<string>")

@@ -5,6 +5,7 @@ A statement cannot take its columns from the catalog, so the tables without a co
 
 from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, TABLES, CampusTable
 from mirrorhouse.queries.campus_sql import column_types, each, merged, split_records, typed_records, value_names
+from mirrorhouse.queries.transfers_sql import SNAPSHOT_DIFF_FILES
 
 TEST_SCORE = CampusTable(
     "TEST_SCORE",
@@ -80,6 +81,18 @@ SYNC_FOLDER_RESTART = " UNION ALL ".join(
     for run, table in enumerate((ENROLLMENT, PERSON), start=1)
 )
 
+# Empty text does not survive a file.
+_ADDRESS_TEXTS = each("nullif(@, '') AS @", [name for name, kind in column_types(ADDRESS).items() if kind == "string"])
+_DIFF_UPDATES, _DIFF_DELETES = (
+    f"(SELECT * REPLACE ({_ADDRESS_TEXTS}), 0 AS place FROM ({SNAPSHOT_DIFF_FILES}) WHERE file_kind = '{kind}')"
+    for kind in ("Update", "Delete")
+)
+
+RESYNC_FROM_SNAPSHOT = f"""
+SELECT {", ".join(column_types(ADDRESS))}
+FROM {merged(ADDRESS, "wh_address", _DIFF_UPDATES, _DIFF_DELETES, "IS DISTINCT FROM")} WHERE NOT is_deleted
+"""
+
 _AUDIT = """
 SELECT '@' AS table_name, if(EXISTS (FROM malformed), 'malformed', 'synced') AS status,
     count(*) FILTER (action <> 'inserted') AS rows_before, count(*) FILTER (action = 'inserted') AS inserted,

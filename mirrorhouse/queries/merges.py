@@ -59,6 +59,19 @@ def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.publish(merge.delete_keys(table.read(), campus.changes().where(is_delete()), KEYS)).read()
 
 
+def sync_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert and then delete by the default rules, and publish the table."""
+    campus = Campus(spark, data_dir)
+    return batches.sync_batch(campus.stored(ENROLLMENT), campus.changes(), KEYS).read()
+
+
+def preview_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: count per term the rows that a sync would insert, update and delete, before approving it."""
+    campus = Campus(spark, data_dir)
+    merged = batches.merge_batch(campus.copy(ENROLLMENT), campus.changes(), KEYS)
+    return merged.groupBy("term_code").agg(*(count.alias(name) for name, count in merge.audit_counts().items()))
+
+
 def sync_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert and delete so that a change only to or from null is applied too."""
     campus = Campus(spark, data_dir)
@@ -84,7 +97,7 @@ def sync_touched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ENROLLMENT by term, rewrite only the terms that change, and report each term as stored."""
     campus = Campus(spark, data_dir)
     table = batches.partition_table(campus.stored(ENROLLMENT), "term_code")
-    rewritten = batches.sync_partitions(table, campus.changes(), KEYS)
+    rewritten = batches.sync_partitions(table, campus.changes(), KEYS, "term_code")
     markers = local_frame(spark, [(term, True) for term in rewritten], "term_code string, is_marker boolean")
     rows = table.read().select("term_code", "fee", F.lit(False).alias("is_marker"))
     return (

@@ -51,6 +51,15 @@ UPSERT_ROWS = f"SELECT {ROW}, action AS merge_action FROM {_MERGED}"
 
 DELETE_BY_KEYS = f"SELECT * FROM wh_enrollment ANTI JOIN {DELETES} USING ({KEY})"
 
+SYNC_ONE_BATCH = f"SELECT {ROW} FROM {_MERGED} WHERE NOT is_deleted"
+
+PREVIEW_SYNC_COUNTS = f"""
+SELECT term_code, count(*) FILTER (action <> 'inserted') AS rows_before,
+    count(*) FILTER (action = 'inserted') AS inserted, count(*) FILTER (action = 'updated') AS updated,
+    count(*) FILTER (is_deleted) AS deleted
+FROM {_MERGED} GROUP BY term_code
+"""
+
 SYNC_NULL_SAFE = f"""
 SELECT {ROW} FROM {merged(ENROLLMENT, "wh_enrollment", UPDATES, DELETES, "IS DISTINCT FROM")} WHERE NOT is_deleted
 """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mirrorhouse.operators.backlog import is_delete, is_update
-from mirrorhouse.plans.sync import AUDIT_LOG
 from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, LOAD_FOLDER, PERSON, Campus
 from mirrorhouse.queries.file_syncs import rows_as_text
 from mirrorhouse.streaming import changes, folders
@@ -72,7 +71,4 @@ def stream_sync_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     campus.stored(PERSON)
     job = (campus.feed("cs"), campus.catalog(), campus.warehouse)
     folders.sync_arriving_pairs(*job).awaitTermination()
-    folders.finish_drop(*job)
-    audit = campus.warehouse.log(AUDIT_LOG)
-    audited = audit.read().select("table_name").collect() if audit.exists else []
-    return rows_as_text(campus.warehouse, sorted({row.table_name for row in audited}))
+    return rows_as_text(campus.warehouse, [outcome.table_name for outcome in folders.finish_drop(*job)])

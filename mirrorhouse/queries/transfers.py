@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from mirrorhouse.functions.delimited import CHANGE_FILE, LOAD_FILE
 from mirrorhouse.functions.times import time_literal
 from mirrorhouse.operators import change_files
-from mirrorhouse.operators.catalog import Layout, table_layouts, table_schema
+from mirrorhouse.operators.catalog import table_layouts, table_schema
 from mirrorhouse.operators.grouping import with_key_in
 from mirrorhouse.operators.parsing import check_load_files
 from mirrorhouse.plans import extract, load
@@ -27,7 +26,7 @@ from mirrorhouse.queries.campus import (
     Campus,
     CampusTable,
 )
-from mirrorhouse.session import work_folder
+from mirrorhouse.session import in_parallel, local_frame, work_folder
 from mirrorhouse.sources import export, stage
 
 FIRST_LOAD_AT = datetime(2024, 10, 14, 12)
@@ -100,14 +99,13 @@ def validate_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read PERSON's update file into typed rows in table order. A malformed record refuses the whole file."""
-    rows = _read_change_file(Campus(spark, data_dir), PERSON, change_files.UPDATE, change_files.read_updates)
-    return rows.to(PERSON.schema)
+    return _read_change_file(Campus(spark, data_dir), PERSON, change_files.UPDATE, PERSON.schema)
 
 
 def read_delete_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the typed keys in ENROLLMENT's delete file. A malformed record refuses the whole file."""
-    rows = _read_change_file(Campus(spark, data_dir), ENROLLMENT, change_files.DELETE, change_files.read_deletes)
-    return rows.to(StructType([column for column in ENROLLMENT.schema if column.name in ENROLLMENT.keys]))
+    key = StructType([column for column in ENROLLMENT.schema if column.name in ENROLLMENT.keys])
+    return _read_change_file(Campus(spark, data_dir), ENROLLMENT, change_files.DELETE, key)
 
 
 def load_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +145,19 @@ def _dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Campus(spark, data_dir).read("landed_records").where(F.col("folder") != LOAD_FOLDER)
 
 
-def _read_change_file(
-    campus: Campus, table: CampusTable, kind: str, read: Callable[[DataFrame, str, Layout], DataFrame]
-) -> DataFrame:
-    layout = table_layouts(campus.catalog(), table.owner, [table.name])[table.name]
-    file_name = change_files.change_file_name(table.name, kind)
+def _read_change_file(campus: Campus, table: CampusTable, kind: str, schema: StructType) -> DataFrame:
+    """Stage and read one file of the campus system's drop. Without a key in the catalog it has no meaning."""
+    folder, file_name = campus.warehouse.stage("cs"), change_files.change_file_name(table.name, kind)
     records = campus.drop("cs").records(CHANGE_FILE).where(F.col("file_name") == file_name)
-    return load.read_whole_or_refuse(
-        records, campus.warehouse.stage("cs"), CHANGE_FILE, lambda staged: read(staged, table.name, layout)
+    layouts, _ = in_parallel(
+        campus.spark,
+        [
+            lambda: table_layouts(campus.catalog(), table.owner, [table.name]),
+            lambda: stage.stage_files(records, folder, CHANGE_FILE),
+        ],
     )
+    if not layouts:
+        return local_frame(campus.spark, [], schema)
+    read = change_files.read_updates if kind == change_files.UPDATE else change_files.read_deletes
+    staged = stage.read_staged(campus.spark, folder, CHANGE_FILE)
+    return load.whole_or_nothing(read(staged, table.name, layouts[table.name])).to(schema)

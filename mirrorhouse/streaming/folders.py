@@ -39,7 +39,11 @@ def load_arriving_files(
 def sync_arriving_pairs(
     feed: Feed, catalog: SourceCatalog, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Sync each table as soon as both its change files have landed. ``finish_drop`` takes care of the rest."""
+    """Sync each table as soon as both its change files have landed.
+
+    Spark notices a path only once, so files that replace earlier ones of the same name wait for the next new
+    path, or for ``finish_drop``.
+    """
 
     def sync(arrived: DataFrame, number: int) -> None:
         if not change_files(arrived).isEmpty():
@@ -49,5 +53,5 @@ def sync_arriving_pairs(
 
 
 def finish_drop(feed: Feed, catalog: SourceCatalog, warehouse: Warehouse) -> list[Outcome]:
-    """When no more files will come, sync the tables that are still waiting for a second one."""
-    return sync_tables(feed, catalog, warehouse, ready=lambda files: len(files) == 1)
+    """When no more files will come, sync the tables that are still waiting. Returns every table's outcome."""
+    return sync_tables(feed, catalog, warehouse)
