@@ -99,7 +99,7 @@ def has_broken_quotes(fields: Column, dialect: Dialect) -> Column:
 
     Such a field swallows the rest of the record, including the separator that ``split_fields`` appends.
     """
-    return F.element_at(fields, -1).endswith(dialect.separator)
+    return F.exists(fields, lambda field: field.endswith(dialect.separator))
 
 
 def field_text(field: Column) -> Column:
@@ -108,17 +108,12 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def field_value(text: Column, data_type: T.DataType) -> Column:
-    """``text`` as a value of ``data_type``. It means something only where ``field_fits`` holds."""
+def field_value(text: Column, data_type: T.DataType, dialect: Dialect) -> Column:
+    """The value of ``data_type`` that ``text`` states exactly, or null. Nothing is trimmed, rounded or guessed."""
     if isinstance(data_type, T.StringType):
         return text
-    return F.unhex(text) if isinstance(data_type, T.BinaryType) else text.try_cast(data_type.simpleString())
-
-
-def field_fits(text: Column, data_type: T.DataType, dialect: Dialect) -> Column:
-    """Whether ``text`` states a value of ``data_type`` exactly: nothing trimmed, rounded or guessed."""
-    well_written = text.rlike(rf"\A(?:{_value_pattern(data_type, dialect)})\z")
-    return text.isNull() | (well_written & field_value(text, data_type).isNotNull())
+    value = F.unhex(text) if isinstance(data_type, T.BinaryType) else text.try_cast(data_type.simpleString())
+    return F.when(text.rlike(rf"\A(?:{_value_pattern(data_type, dialect)})\z"), value)
 
 
 def value_text(value: Column, data_type: T.DataType, fractional_seconds: bool = True) -> Column:

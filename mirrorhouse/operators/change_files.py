@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect, field_fits, field_text
+from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect, field_text, field_value
 from mirrorhouse.operators.catalog import TABLE, Layout, SourceCatalog, change_layout
 from mirrorhouse.operators.grouping import look_up
-from mirrorhouse.operators.parsing import malformed_reason, parse_records, with_fields
+from mirrorhouse.operators.parsing import BAD_COLUMN, REASON, parse_records, shape_fault, with_fields, with_reason
 from mirrorhouse.session import local_frame
 
 UPDATE, DELETE = "Update", "Delete"
 
-_FILE_NAME = rf"(?s)\A(.*)_({UPDATE}|{DELETE})\.csv\z"
-
 
 def change_file_name(table_name: str, kind: str) -> str:
     """The name of a table's update or delete file."""
@@ -32,7 +30,7 @@ def change_files(files: DataFrame) -> DataFrame:
     endings = [name.endswith(change_file_name("", kind)) for kind in (UPDATE, DELETE)]
     return files.where(endings[0] | endings[1]).withColumns(
         {
-            "table_name": F.regexp_extract(name, _FILE_NAME, 1),
+            "table_name": F.left(name, F.length(name) - len(change_file_name("", UPDATE))),
             "file_kind": F.when(endings[0], UPDATE).otherwise(DELETE),
         }
     )
@@ -91,17 +89,18 @@ def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialec
 
     def misfits(column: Column) -> Column:
         text = field_text(F.try_element_at("_fields", column.file_position.cast("int")))
-        fits = F.when(is_delete & (column.file_position > F.col("_key_width")), True)
+        verdict = F.when(text.isNull() | (is_delete & (column.file_position > F.col("_key_width"))), False)
         for name in type_names:
-            fits = fits.when(column.field_type == name, field_fits(text, DataType.fromDDL(name), dialect))
-        return ~fits
+            value = field_value(text, DataType.fromDDL(name), dialect)
+            verdict = verdict.when(column.field_type == name, value.isNull())
+        return verdict
 
     has_wrong_count = F.when(is_delete, count < F.col("_key_width")).otherwise(count != F.col("_width"))
     decoded = look_up(named, layouts, TABLE, "inner").withColumn("text", dialect.decode(F.col("raw_text")))
-    return (
-        with_fields(decoded, dialect)
-        .withColumn("_misfit", F.get(F.filter("_typed", misfits), 0).column_name)
-        .withColumn("reason", malformed_reason(dialect, has_wrong_count, F.col("_misfit")))
-        .where("reason IS NOT NULL")
-        .select(*records.columns, "reason", F.expr("if(reason = 'bad_value', _misfit, NULL) AS column_name"))
+    checked = with_fields(decoded, dialect).select(
+        *records.columns,
+        shape_fault(dialect, has_wrong_count).alias("_shape_fault"),
+        F.get(F.filter("_typed", misfits), 0).column_name.alias("_misfit"),
     )
+    bad = with_reason(checked.where("coalesce(_shape_fault, _misfit) IS NOT NULL"))
+    return bad.withColumnsRenamed({REASON: "reason", BAD_COLUMN: "column_name"})

@@ -120,5 +120,6 @@ def gap_by_group(source: DataFrame, before: DataFrame, after: DataFrame, group:
         reduce(DataFrame.union, tagged)
         .groupBy(group)
         .agg(*counts)
-        .selectExpr("*", "source_rows - rows_before AS difference_before", "source_rows - rows_after AS difference_after")
+        .withColumn("difference_before", F.col("source_rows") - F.col("rows_before"))
+        .withColumn("difference_after", F.col("source_rows") - F.col("rows_after"))
     )

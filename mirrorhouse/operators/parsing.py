@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from mirrorhouse.functions.delimited import (
-    Dialect,
-    field_fits,
-    field_text,
-    field_value,
-    has_broken_quotes,
-    split_fields,
-)
+from mirrorhouse.functions.delimited import Dialect, field_text, field_value, has_broken_quotes, split_fields
 from mirrorhouse.operators.grouping import look_up, reduce_by_key
 
 FILE, RECORD, TEXT, REASON, BAD_COLUMN = "_file_name", "_record_id", "_text", "_reason", "_column_name"
@@ -32,13 +25,16 @@ def with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     return records.withColumn("_fields", F.explode(F.array(split_fields(F.col("text"), dialect))))
 
 
-def malformed_reason(dialect: Dialect, has_wrong_count: Column, bad_column: Column) -> Column:
-    """The first of quoting, field_count and bad_value that applies to ``_fields``, or null."""
-    return (
-        F.when(has_broken_quotes(F.col("_fields"), dialect), "quoting")
-        .when(has_wrong_count, "field_count")
-        .when(bad_column.isNotNull(), "bad_value")
-    )
+def shape_fault(dialect: Dialect, has_wrong_count: Column) -> Column:
+    """The first of quoting and field_count that applies to ``_fields``, or null."""
+    return F.when(has_broken_quotes(F.col("_fields"), dialect), "quoting").when(has_wrong_count, "field_count")
+
+
+def with_reason(checked: DataFrame) -> DataFrame:
+    """Turn a record's ``_shape_fault`` and the name of its first ``_misfit`` into its reason and bad column."""
+    bad_column = F.when(F.isnull("_shape_fault"), F.col("_misfit"))
+    reason = F.when(bad_column.isNotNull(), "bad_value").otherwise(F.col("_shape_fault"))
+    return checked.withColumns({REASON: reason, BAD_COLUMN: bad_column}).drop("_shape_fault", "_misfit")
 
 
 def parse_records(
@@ -46,31 +42,29 @@ def parse_records(
 ) -> DataFrame:
     """Bind each record's fields to ``schema`` by position.
 
-    ``_reason`` is null for a well-formed record, and only then are the typed columns filled. It checks every
-    field, whichever columns are selected later. For a bad value, ``_column_name`` names the first.
+    ``_reason`` is quoting, field_count or bad_value, whichever columns are selected later, and the typed columns
+    mean something only where it is null. For a bad value, ``_column_name`` names the first.
     """
-    split = with_fields(records, dialect).withColumnsRenamed({"file_name": FILE, "record_id": RECORD, "text": TEXT})
-    texts = [field_text(F.get("_fields", place)).alias(column.name) for place, column in enumerate(schema)]
-    misfits = [
-        F.when(~field_fits(F.col(column.name), column.dataType, dialect), column.name)
-        for column in schema
-        if not isinstance(column.dataType, StringType)
-    ]
-    count, is_good = F.array_size("_fields"), F.isnull(REASON)
-    has_wrong_count = count < len(schema) if ignore_further_fields else count != len(schema)
-    return (
-        split.select(FILE, RECORD, TEXT, "_fields", *texts)
-        .withColumn(BAD_COLUMN, F.coalesce(*misfits, F.lit(None).cast("string")))
-        .withColumn(REASON, malformed_reason(dialect, has_wrong_count, F.col(BAD_COLUMN)))
-        .select(
-            FILE,
-            RECORD,
-            TEXT,
-            REASON,
-            F.when(F.col(REASON) == "bad_value", F.col(BAD_COLUMN)).alias(BAD_COLUMN),
-            *(F.when(is_good, field_value(F.col(field.name), field.dataType)).alias(field.name) for field in schema),
-        )
+    values, misfits = [], [F.lit(None).cast("string")]
+    for place, field in enumerate(schema):
+        text = field_text(F.get("_fields", place))
+        value = field_value(text, field.dataType, dialect)
+        values.append(value.alias(field.name))
+        if not isinstance(field.dataType, StringType):
+            misfits.append(F.when(F.isnull(value) & F.isnotnull(text), field.name))
+    count = F.array_size("_fields")
+    fault = shape_fault(dialect, count < len(schema) if ignore_further_fields else count != len(schema))
+    # The lambda in the quote check makes Spark compile this one projection as many small methods. Fused into a
+    # single method, a dozen fields are too long for the JIT compiler and parse at a third of the speed.
+    checked = with_fields(records, dialect).select(
+        F.col("file_name").alias(FILE),
+        F.col("record_id").alias(RECORD),
+        F.col("text").alias(TEXT),
+        *values,
+        fault.alias("_shape_fault"),
+        F.coalesce(*misfits).alias("_misfit"),
     )
+    return with_reason(checked)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

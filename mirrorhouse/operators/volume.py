@@ -19,7 +19,7 @@ PRIOR_ROWS = 5000
 
 
 def volume_anomalies(changes: DataFrame, tolerance: float = 2.0) -> DataFrame:
-    """Judge each date's update and delete file against the median of the other dates of its weekday.
+    """Compare each date's update and delete file with the median of the other dates of its weekday.
 
     ``verdict`` is unknown without such dates, missing, high or low by more than the factor ``tolerance``, or
     normal. Dates without any rows are included.

@@ -1,18 +1,17 @@
-"""Apply typed changes to stored tables: by partition, as a backlog, and with a way back."""
+"""Apply typed changes to stored tables: as one batch, as a backlog, and with a way back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.operators import backlog
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, KIND, is_delete, is_update
-from mirrorhouse.operators.merge import is_touched, merge, surviving_rows
+from mirrorhouse.operators.merge import merge, surviving_rows
 from mirrorhouse.operators.repair import FATE, KEEP, mark_surplus
 from mirrorhouse.operators.replay import replay
 from mirrorhouse.session import in_parallel
@@ -20,7 +19,7 @@ from mirrorhouse.sources.tables import Table
 
 LAST_BATCH = "last_batch_date"
 
-_HISTORY, _PARTITIONS = "batch_history", "partitions"
+_HISTORY = "batch_history"
 
 
 def merge_batch(target: DataFrame, changes: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -33,36 +32,6 @@ def sync_batch(table: Table, changes: DataFrame, keys: Sequence[str], null_safe:
     return table.publish(surviving_rows(merge_batch(table.read(), changes, keys, null_safe)))
 
 
-def partition_table(table: Table, column: str) -> Table:
-    """Store the table in one folder per value of ``column``, unless it is stored that way already.
-
-    Rows are not shuffled by that value first, so a huge partition is written by as many tasks as read it.
-    """
-    if table.notes.get(_PARTITIONS) == {column: sorted(table.folders)}:
-        return table
-    return _commit_partitions(table, column, table.write_split(table.read(), _partition_label(column)))
-
-
-def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str], column: str) -> list[Any]:
-    """Apply one batch to a table stored by ``column``. Returns the values of the rewritten partitions.
-
-    Partitions that no change mentions are not read, and those in which no row changes keep their files.
-    """
-    if column not in keys:
-        raise ValueError(f"{column} is not part of the key, so an update could move a row between partitions")
-    partition_table(table, column)
-    mentioned = _partitions(changes, column)
-    merged = merge_batch(table.read(mentioned), changes, keys)
-    touched = _partitions(merged.where(is_touched()), column)
-    if touched:
-        label = _partition_label(column)
-        if len(touched) < len(mentioned):
-            merged = merge_batch(table.read(touched), changes.where(label.isin(list(touched))), keys)
-        untouched = {name: folder for name, folder in table.folders.items() if name not in touched}
-        _commit_partitions(table, column, untouched | table.write_split(surviving_rows(merged), label))
-    return list(touched.values())
-
-
 def catch_up(table: Table, changes: DataFrame, keys: Sequence[str], keep_history: bool = False) -> Table:
     """Apply the batches after the last one that the table has seen, as if each had been synced on its night.
 
@@ -123,18 +92,3 @@ def dedupe_table(table: Table, quarantine: Table, keys: Sequence[str], prefer: S
     removed = {f"{fate} of version {table.version}": folder for fate, folder in folders.items() if fate != KEEP}
     quarantine.commit(quarantine.folders | removed, table.schema)
     return table.commit({KEEP: folders[KEEP]} if KEEP in folders else {})
-
-
-def _commit_partitions(table: Table, column: str, folders: dict[str, str]) -> Table:
-    return table.commit(folders, **{_PARTITIONS: {column: sorted(folders)}})
-
-
-def _partitions(rows: DataFrame, column: str) -> dict[str, Any]:
-    """The values of ``column`` by label. They are as many as the table has folders."""
-    return dict(rows.select(column).distinct().select(_partition_label(column), column).collect())
-
-
-def _partition_label(column: str) -> Column:
-    """Short codes name their folder. Others are hashed, so that null, empty text and case all stay apart."""
-    text = F.col(column).cast("string")
-    return F.when(text.isNull(), "null-value").when(text.rlike(r"\A[0-9A-Z]{1,24}\z"), text).otherwise(F.md5(text))

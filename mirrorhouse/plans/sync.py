@@ -249,7 +249,7 @@ def _deliveries(files: DataFrame, only: Collection[str] | None) -> dict[str, Del
 def _stage(feed: Feed, file_names: list[str], path: str) -> DataFrame | None:
     if not file_names:
         return None
-    records = feed.drop.records(feed.dialect).where(F.col("file_name").isin(file_names))
+    records = feed.drop.records(feed.dialect, file_names)
     stage_files(records, path, feed.dialect)
     log.info("Staged %s in %s", ", ".join(file_names), path)
     return read_staged(records.sparkSession, path, feed.dialect)

@@ -9,7 +9,7 @@ from mirrorhouse.functions.rows import exact_sum
 from mirrorhouse.operators import merge
 from mirrorhouse.operators.backlog import CHANGE_ID, is_delete, is_update
 from mirrorhouse.operators.counts import gap_by_group
-from mirrorhouse.plans import batches
+from mirrorhouse.plans import batches, partitions
 from mirrorhouse.queries.campus import ENROLLMENT, HOUSEKEEPING, Campus
 from mirrorhouse.session import local_frame
 
@@ -96,8 +96,8 @@ def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_touched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ENROLLMENT by term, rewrite only the terms that change, and report each term as stored."""
     campus = Campus(spark, data_dir)
-    table = batches.partition_table(campus.stored(ENROLLMENT), "term_code")
-    rewritten = batches.sync_partitions(table, campus.changes(), KEYS, "term_code")
+    table = partitions.partition_table(campus.stored(ENROLLMENT), "term_code")
+    rewritten = partitions.sync_partitions(table, campus.changes(), KEYS, "term_code")
     markers = local_frame(spark, [(term, True) for term in rewritten], "term_code string, is_marker boolean")
     rows = table.read().select("term_code", "fee", F.lit(False).alias("is_marker"))
     return (

@@ -17,8 +17,8 @@ def stream_sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ENROLLMENT in step continuously, so that a late or repeated change never undoes a newer one."""
     campus = Campus(spark, data_dir)
     table = campus.stored(ENROLLMENT)
-    positions, quarantine = campus.warehouse.log("key_positions"), campus.warehouse.log("unusable_changes")
-    changes.sync_continuously(campus.change_stream(), table, KEYS, positions, quarantine).awaitTermination()
+    logs = campus.warehouse.log("key_positions"), campus.warehouse.log("unusable_changes")
+    changes.sync_continuously(campus.change_stream(), table, KEYS, "term_code", *logs).awaitTermination()
     return table.read()
 
 

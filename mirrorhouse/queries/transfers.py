@@ -148,7 +148,7 @@ def _dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_change_file(campus: Campus, table: CampusTable, kind: str, schema: StructType) -> DataFrame:
     """Stage and read one file of the campus system's drop. Without a key in the catalog it has no meaning."""
     folder, file_name = campus.warehouse.stage("cs"), change_files.change_file_name(table.name, kind)
-    records = campus.drop("cs").records(CHANGE_FILE).where(F.col("file_name") == file_name)
+    records = campus.drop("cs").records(CHANGE_FILE, [file_name])
     layouts, _ = in_parallel(
         campus.spark,
         [

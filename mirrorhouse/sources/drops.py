@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,12 +13,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import Dialect
-from mirrorhouse.sources.files import logical_name, read_records
+from mirrorhouse.sources.files import list_objects, logical_name, read_records
 
 LANDED_RECORDS = "record_id bigint, folder string, file_name string, landed_at timestamp_ntz, raw_text string"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Drop(Protocol):
     """A folder of landed files. Each file must appear whole."""
@@ -29,8 +28,8 @@ class Drop(Protocol):
     def files(self) -> DataFrame:
         """``(file_name, landed_at, signature)``. The signature changes when a file is delivered anew."""
 
-    def records(self, dialect: Dialect) -> DataFrame:
-        """``(file_name, record_id, raw_text)``, where ``record_id`` rises in file order."""
+    def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
+        """``(file_name, record_id, raw_text)`` of all files or the named ones. The id rises in file order."""
 
     def arrivals(self) -> DataFrame:
         """A stream in which every ``file_name`` shows up at least once after its file has landed."""
@@ -50,15 +49,15 @@ class FileDrop:
     def files(self) -> DataFrame:
         return _per_file(self._listing(self.spark.read), "path", "length", "modificationTime")
 
-    def records(self, dialect: Dialect) -> DataFrame:
-        return read_records(self.spark, self.path, dialect)
+    def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
+        return read_records(self.spark, self.path, dialect, names)
 
     def arrivals(self) -> DataFrame:
         # By default a stream ignores a file that is a week older than the newest one it has seen.
         return self._listing(self.spark.readStream.option("maxFileAge", "36500d")).select("file_name")
 
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        objects = reader.load(self.path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+        objects = list_objects(reader, self.path)
         named = objects.withColumn("file_name", logical_name(self.spark, self.path)).drop("content")
         landed_at = F.col("modificationTime").cast("timestamp_ntz")
         return named.where("file_name IS NOT NULL").withColumn("landed_at", landed_at)
@@ -75,8 +74,9 @@ class RecordDrop:
     def files(self) -> DataFrame:
         return _per_file(self._rows(), "record_id", "landed_at", "raw_text")
 
-    def records(self, dialect: Dialect) -> DataFrame:
-        return self._rows().select("file_name", "record_id", "raw_text")
+    def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
+        records = self._rows().select("file_name", "record_id", "raw_text")
+        return records if names is None else records.where(F.col("file_name").isin(list(names)))
 
     def arrivals(self) -> DataFrame:
         stream = stream_parquet(self.spark, self.path, LANDED_RECORDS)

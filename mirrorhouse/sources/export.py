@@ -47,8 +47,7 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def read_export(spark: SparkSession, table_name: str, folder: str) -> DataFrame:
     """The records of a table's export as ``(file_name, record_id, text)``."""
-    records = read_records(spark, folder, EXPORT_FILE).where(F.col("file_name") == f"{table_name}.csv")
-    return records.withColumnRenamed("raw_text", "text")
+    return read_records(spark, folder, EXPORT_FILE, [f"{table_name}.csv"]).withColumnRenamed("raw_text", "text")
 
 
 def write_change_files(changes: DataFrame, table_name: str, keys: Sequence[str], folder: str) -> None:

@@ -7,18 +7,24 @@ Larger ones are read line by line in parallel blocks, which then settle among th
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from mirrorhouse.functions.delimited import Dialect, is_whole_record, split_records
 from mirrorhouse.sources import storage
 
 # Writers cut their output into pieces of this many records, so that it can be read back in parallel.
-RECORDS_PER_PIECE = 100_000
+RECORDS_PER_PIECE = 50_000
 
-# Stored sizes up to which a piece is held in memory whole.
+# A piece with up to this much text is held in memory whole.
 WHOLE_PIECE_BYTES = 64 << 20
-WHOLE_GZIP_PIECE_BYTES = 8 << 20
+
+# Gzip ends with the length of its text in 32 bits, which cannot overflow in an object smaller than this.
+SMALL_GZIP_BYTES = 4_000_000
 
 # A block this long in which no record ends means that a quote was never closed.
 LONGEST_RECORD_BYTES = 64 << 20
@@ -31,29 +37,32 @@ _BLOCK = [*_FILE_AND_PIECE, "_block"]
 
 
 def read_records(
-    spark: SparkSession, folder: str, dialect: Dialect, whole_piece_bytes: int = WHOLE_PIECE_BYTES
+    spark: SparkSession,
+    folder: str,
+    dialect: Dialect,
+    names: Collection[str] | None = None,
+    whole_piece_bytes: int = WHOLE_PIECE_BYTES,
 ) -> DataFrame:
-    """The records of all files directly inside ``folder``, still undecoded.
+    """The records, still undecoded, of all files directly inside ``folder`` or of those with ``names``."""
+    name = logical_name(spark, folder)
+    is_wanted = name.isNotNull() if names is None else name.isin(list(names))
 
-    A filter on ``file_name`` prunes the listing, so that other files are never opened.
-    """
+    def scan(condition: Column, whole: bool) -> DataFrame:
+        texts = spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+        placed = texts.where(is_wanted & condition).select(name, _first_record_id(), "_metadata.file_block_start", "*")
+        return placed.toDF(*_BLOCK, "value")
 
-    def scan(whole: bool) -> DataFrame:
-        return spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+    large_from = _smallest_large_piece(list_objects(spark.read, folder).where(is_wanted), whole_piece_bytes)
+    if large_from is None:
+        return _cut_whole(scan(F.lit(True), whole=True), dialect)
+    is_large = F.col("_metadata.file_size") >= large_from
+    return _cut_whole(scan(~is_large, whole=True), dialect).union(_join_lines(scan(is_large, whole=False), dialect))
 
-    name = logical_name(spark, folder)
-    pieces = scan(whole=True)
-    gzipped = F.col("_metadata.file_name").endswith(".gz")
-    limit = F.when(gzipped, min(WHOLE_GZIP_PIECE_BYTES, whole_piece_bytes)).otherwise(whole_piece_bytes)
-    is_large = F.col("_metadata.file_size") > limit
-    place = [name.alias("file_name"), _first_record_id().alias("_piece")]
 
-    records = _cut_whole(pieces.where(~is_large).select(*place, "value"), dialect)
-    if not pieces.where(is_large).isEmpty():
-        block = F.col("_metadata.file_block_start").alias("_block")
-        lines = scan(whole=False).where(is_large & name.isNotNull()).select(*place, block, "value")
-        records = records.unionByName(_join_lines(lines, dialect))
-    return records.where(F.col("file_name").isNotNull())
+def list_objects(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """``(path, modificationTime, length, content)`` of all under ``folder``. Content is read only if selected."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", schema, recursiveFileLookup=True)
 
 
 def logical_name(spark: SparkSession, folder: str) -> Column:
@@ -69,6 +78,17 @@ def logical_name(spark: SparkSession, folder: str) -> Column:
     return name.when(entry != "", F.regexp_replace(entry, r"\.gz\z", ""))
 
 
+def _smallest_large_piece(objects: DataFrame, whole_piece_bytes: int) -> int | None:
+    """The stored size from which pieces may have too much text. Repetitive text can shrink a thousandfold."""
+    is_gzipped, length = F.col("_metadata.file_name").endswith(".gz"), F.col("length")
+    trailer = F.concat(*(F.substring("content", -place, 1) for place in (1, 2, 3, 4)))
+    text_length = F.conv(F.hex(trailer), 16, 10).cast("bigint")
+    inflating = objects.where(is_gzipped & (length < SMALL_GZIP_BYTES)).where(text_length > whole_piece_bytes)
+    large = objects.where(F.when(is_gzipped, length >= SMALL_GZIP_BYTES).otherwise(length > whole_piece_bytes))
+    smallest = inflating.select(length).union(large.select(length)).sort(length).first()
+    return smallest and smallest.length
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

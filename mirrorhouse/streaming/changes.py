@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorhouse.functions.times import span_literal, time_literal
 from mirrorhouse.operators import arrivals, backlog
 from mirrorhouse.operators.backlog import ARRIVAL, BATCH, CHANGE_ID, KIND, is_delete, is_update
-from mirrorhouse.operators.grouping import with_key_not_in
-from mirrorhouse.session import in_parallel, work_folder
-from mirrorhouse.sources.storage import materialize
+from mirrorhouse.operators.grouping import look_up, narrowed_to, reduce_by_key
+from mirrorhouse.plans.partitions import partitions_of, read_partitions, replace_partitions, require_in_key
+from mirrorhouse.session import in_parallel
 from mirrorhouse.sources.tables import Table
 from mirrorhouse.streaming.runner import checkpoint_of, is_new, start
 
@@ -24,39 +24,40 @@ def sync_continuously(
     changes: DataFrame,
     table: Table,
     keys: Sequence[str],
+    partition_column: str,
     positions: Table,
     quarantine: Table,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` at each key's newest change, in whatever order the changes come.
 
-    An update replaces all rows of its key by one. ``positions`` remembers every key's newest change, deletes
-    too, so that an older one can never undo it. Changes that cannot be applied go to ``quarantine``.
+    An update replaces all rows of its key by one, and each micro-batch rewrites only the partitions that it
+    changes. ``positions`` logs the changes that have won, deletes too, so that an older one can never undo them.
+    Changes that cannot be applied go to ``quarantine``.
     """
-    position = [*keys, CHANGE_ID, BATCH, KIND]
-    positions.create(changes.select(*position).schema)
+    require_in_key(partition_column, keys)
+    positions.create(changes.select(*keys, CHANGE_ID, BATCH, KIND).schema)
     quarantine.create(changes.schema)
 
     def apply(batch: DataFrame, number: int) -> None:
         # The positions are published last, so a repeated micro-batch finds the same winners as before.
-        if not is_new(positions, number):
-            return
-        seen = positions.read().select(*keys, backlog.recency().alias("_seen"))
-        newest = backlog.compact(batch, keys).join(seen, list(keys), "left")
-        winning = newest.where(F.isnull("_seen") | (backlog.recency() > F.col("_seen"))).drop("_seen")
-        winners = materialize(winning, work_folder(table.spark, "winners"))
+        newest = _not_superseded(backlog.compact(batch, keys), batch, positions, keys)
+        folders = positions.write(newest)
+        winners = table.spark.read.schema(newest.schema).parquet(*folders.values())
+        if is_new(table, number) and (touched := partitions_of(winners, partition_column)):
+            kept = look_up(read_partitions(table, partition_column, touched), winners.select(*keys), keys, "left_anti")
+            rows = kept.union(winners.where(is_update()).select(*table.schema.names))
+            replace_partitions(table, partition_column, touched, rows, micro_batch=number)
+        positions.commit(positions.folders | folders, micro_batch=number)
 
-        def replace_keys(stored: Table, rows: DataFrame) -> DataFrame:
-            return with_key_not_in(stored.read(), winners, keys).union(rows.select(*stored.schema.names))
+    def set_aside(batch: DataFrame, number: int) -> None:
+        quarantine.append(batch.where(~backlog.is_applicable(keys)), micro_batch=number)
 
-        writes = [partial(positions.write, replace_keys(positions, winners))]
-        if is_new(table, number):
-            writes.append(partial(table.publish, replace_keys(table, winners.where(is_update())), micro_batch=number))
-        if is_new(quarantine, number):
-            writes.append(partial(quarantine.append, batch.where(~backlog.is_applicable(keys)), micro_batch=number))
-        positions.commit(in_parallel(table.spark, writes)[0], micro_batch=number)
+    def handle(batch: DataFrame, number: int) -> None:
+        steps = {apply: positions, set_aside: quarantine}
+        in_parallel(table.spark, [partial(step, batch, number) for step, log in steps.items() if is_new(log, number)])
 
-    return start(changes, checkpoint_of(table), apply, every)
+    return start(changes, checkpoint_of(table), handle, every)
 
 
 def count_by_hour(changes: DataFrame, counts: Table, keys: Sequence[str], every: str | None = None) -> StreamingQuery:
@@ -144,6 +145,17 @@ def alert_on_overtaken(
     return start(both, checkpoint_of(alerts), alert, every)
 
 
+def _not_superseded(newest: DataFrame, batch: DataFrame, positions: Table, keys: Sequence[str]) -> DataFrame:
+    """Drop the changes that are no newer than a logged one. Nights before the batch's first are not read."""
+    if not positions.folders:
+        return newest
+    first_night = batch.agg(F.min(BATCH)).first()[0]
+    rivals = positions.read().where(F.col(BATCH) >= F.lit(first_night))
+    logged = reduce_by_key(narrowed_to(rivals, batch, keys), keys, F.max(backlog.recency()).alias("_logged"))
+    is_newer = F.isnull("_logged") | (backlog.recency() > F.col("_logged"))
+    return newest.join(logged, list(keys), "left").where(is_newer).drop("_logged")
+
+
 def _near_in_time(old: DataFrame, new: DataFrame, within: timedelta) -> DataFrame:
     """The old changes that arrived at most ``within`` before the first or after the last new one."""
     first, last = new.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()

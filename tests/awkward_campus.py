@@ -36,7 +36,8 @@ CHOICES = {
     "person_sid": list(range(12)),
 }
 BAD_FIELDS = ['"never closed', '"closed" late', '"open\nline', "1.", ".5", "+1", " 1", "1e2", "1.234", "100000", "1\n"]
-BAD_FIELDS += ["2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01 00:00:00.5"]
+BAD_FIELDS += ["2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00", "2024-01-01 00:00:60"]
+BAD_FIELDS += ["2024-01-01 00:00:00.5"]
 
 
 def write(folder, rows_by_table):
@@ -92,7 +93,8 @@ def _changes(rng, copy):
     changes = []
     for change_id in rng.sample(range(-50, 5000), 500):
         batch_date = rng.choice([date(2024, 3, 9), *(date(2024, 9, day) for day in (2, 9, 10, 16, 18, 19, 23, 30))])
-        delay = timedelta(days=rng.choice([0, 1, 1, 1, 2, 8]), minutes=30 * rng.randrange(9), microseconds=rng.randrange(2))
+        delay = timedelta(days=rng.choice([0, 1, 1, 1, 2, 8]), minutes=30 * rng.randrange(9))
+        delay += timedelta(microseconds=rng.randrange(2))
         kind = rng.choice(["Update"] * 10 + ["Delete", "Delete", "update"])
         row = tuple(_edited(rng, ENROLLMENT, rng.choice(copy)).values())
         if changes and rng.random() < 0.1:
@@ -140,9 +142,9 @@ def _landed(rng, made):
         rows = [list(_row(rng, ADDRESS).values()) for _ in range(number % 7 * 2)]
         header = rng.choice(["A,B", '"never closed', "", "\ufeffA", "1,,,,,,,"])
         files["load", name] = [header, *(_record(rng, row, ",", 0.3 * (number > 9)) for row in rows)]
-    landed = [(*file, text) for file, texts in files.items() for text in texts]
-    noon = datetime(2024, 10, 14, 12)
-    rows = [(7 * n - 99, *file, noon - timedelta(hours=len(file[1]) % 2), text) for n, (*file, text) in enumerate(landed)]
+    times = {file: datetime(2024, 10, 14, 12 - len(file[1]) % 2) for file in files}
+    landed = [(*file, times[file], text) for file, texts in files.items() for text in texts]
+    rows = [(7 * place - 99, *record) for place, record in enumerate(landed)]
     return rng.sample(rows, len(rows))
 
 
@@ -163,7 +165,8 @@ def _catalogs(rng):
             indexes.append((f"{owner}.{name}", name + suffix, rng.choice(["UNIQUE"] * 6 + ["unique", None]), members))
     columns, index_rows, members = catalog_rows(described, indexes)
 
-    types = ["VARCHAR2", "CLOB", "NUMBER", "NUMBER", "NUMBER", "DATE", "FLOAT", "BLOB", "TIMESTAMP(6)", "TIMESTAMP(6)\n"]
+    types = ["VARCHAR2", "CLOB", "NUMBER", "NUMBER", "NUMBER", "DATE", "FLOAT", "BLOB"]
+    types += ["TIMESTAMP(6)", "TIMESTAMP(6)\n"]
     for table in names[2:]:
         for name in rng.sample(letters, rng.randint(1, 7)):
             size = rng.choice([None, 0, 5, 5, 38, 39]), rng.choice([None, -2, 0, 2, 6])
@@ -175,5 +178,6 @@ def _catalogs(rng):
         entries = [(rng.choice([*letters, None]), rng.choice(["TEXT", "NUMBER", "TIMESTAMP", None])) for _ in range(5)]
         definitions = rng.choice([None, [], [None, *entries], entries, entries, entries])
         comment = rng.choice([None, *(f"Updated at {stamp}" for stamp in stamps)])
-        stored.append((*table, rng.choice(["BASE TABLE"] * 6 + ["VIEW"]), rng.choice([0, 5, None]), comment, definitions))
+        table_type = rng.choice(["BASE TABLE"] * 6 + ["VIEW"])
+        stored.append((*table, table_type, rng.choice([0, 5, None]), comment, definitions))
     return {"src_columns": columns, "src_indexes": index_rows[:-2], "src_index_columns": members, "wh_catalog": stored}

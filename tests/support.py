@@ -89,7 +89,8 @@ def catalog_rows(columns, indexes):
     for table, listed in columns.items():
         for column_id, column in enumerate(listed.split(", "), start=1):
             name, data_type, *size = column.split()
-            column_rows.append((*table.split("."), name, data_type, column_id, *(map(int, size) if size else [None] * 2)))
+            precision, scale = map(int, size) if size else (None, None)
+            column_rows.append((*table.split("."), name, data_type, column_id, precision, scale))
     for table, index_name, uniqueness, members in indexes:
         owner, table_name = table.split(".")
         index_rows.append((owner, index_name, uniqueness))

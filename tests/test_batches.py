@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from mirrorhouse.operators import backlog, replay
-from mirrorhouse.plans import batches
+from mirrorhouse.plans import batches, partitions
 from mirrorhouse.session import local_frame
 from tests import models
 from tests.support import CHANGES, KEYS, TABLE, bag, night, random_changes, random_rows
@@ -72,26 +72,26 @@ def test_only_partitions_that_change_are_rewritten(spark, warehouse):
     rows = [("1", kind, "a", 1) for kind in kinds]
     edits = [("Update", "SAME", 1), ("Delete", "EMPTIED", 1), ("Update", "CHANGED", 2), ("Update", "", 2)]
     changes = [(n, night(0), file, None, "1", kind, "a", score) for n, (file, kind, score) in enumerate(edits)]
-    table = batches.partition_table(warehouse.table("T").publish(local_frame(spark, rows, TABLE)), "kind")
+    table = partitions.partition_table(warehouse.table("T").publish(local_frame(spark, rows, TABLE)), "kind")
     before = dict(table.folders)
 
-    rewritten = batches.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
+    rewritten = partitions.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
 
     assert sorted(rewritten) == ["", "CHANGED", "EMPTIED"]
-    assert {label for label, folder in table.folders.items() if before[label] == folder} == {"SAME", "QUIET", "null-value"}
+    assert {label for label, _ in table.folders.items() & before.items()} == {"SAME", "QUIET", "null-value"}
     assert bag(table.read()) == bag(models.sync_changes(rows, changes)[0])
     assert all(Path(folder).exists() for folder in before.values())
 
 
 def test_rows_appended_to_a_partitioned_table_are_synced_too(spark, table, rows, changes):
-    batches.partition_table(table, "kind").append(local_frame(spark, rows, TABLE))
-    batches.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
+    partitions.partition_table(table, "kind").append(local_frame(spark, rows, TABLE))
+    partitions.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
     assert bag(table.read()) == bag(models.sync_changes(rows * 2, changes)[0])
 
 
 def test_partitions_must_follow_the_key(spark, table):
     with pytest.raises(ValueError, match="not part of the key"):
-        batches.sync_partitions(table, local_frame(spark, [], CHANGES), KEYS, "city")
+        partitions.sync_partitions(table, local_frame(spark, [], CHANGES), KEYS, "city")
 
 
 def test_compacting_accounts_for_every_change_and_is_stable(spark, warehouse, changes):

@@ -55,7 +55,7 @@ def test_hot_values_are_all_found_and_rare_ones_never(spark, data_dir):
 
 
 def test_a_value_just_hot_enough_is_found_among_unique_ones(spark):
-    rows = spark.range(0, 2_000_000, 1, 50).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END v")
+    rows = spark.range(0, 2_000_000, 1, 50).selectExpr("if(id % 100 = 0, -1, if(id % 201 = 1, -2, id)) AS v")
     ((_, value, estimate),) = sketches.hot_values(rows, ["v"], 0.01).collect()
     assert (value, estimate) == ("-1", pytest.approx(20_000, abs=5_000))
 
@@ -101,7 +101,8 @@ def test_the_forecast_never_sees_the_dates_that_it_predicts(spark, small_dir):
 
 @pytest.mark.parametrize("nights", [[0, 7], [0, 1, 9], [0, 60]])
 def test_a_thin_history_still_gives_finite_predictions(spark, nights):
-    changes = local_frame(spark, [(night(n), term) for n in nights for term in ("a", None)], "batch_date date, term string")
+    rows = [(night(n), term) for n in nights for term in ("a", None)]
+    changes = local_frame(spark, rows, "batch_date date, term string")
     predictions = [row.predicted_rows for row in backtest_forecast(changes, "term").collect()]
     assert len(predictions) == 7
     assert all(math.isfinite(value) and value >= 0 for value in predictions)

@@ -13,7 +13,7 @@ from mirrorhouse.sources import export, files, stage
 from mirrorhouse.sources.drops import FileDrop
 from tests import models
 from tests.awkward_campus import iso2022cn
-from tests.support import bag, settings
+from tests.support import bag, plan_of, settings
 
 LANDED = "file_name string, record_id bigint, raw_text string"
 
@@ -42,10 +42,18 @@ def test_records_are_found_wherever_blocks_begin(spark, tmp_path, whole_piece_by
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        found = by_file(files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes))
+        found = by_file(files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=whole_piece_bytes))
     assert found == {name: models.records(text, ",") for name, text in texts.items()}
 
 
+def test_a_tiny_gzip_file_with_much_text_is_not_held_whole(spark, tmp_path):
+    (tmp_path / "copies.csv.gz").write_bytes(gzip.compress(b'1,"a\nb"\n' * 5000))
+    for whole_piece_bytes, is_read_by_lines in ((40_000, False), (39_999, True)):
+        records = files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=whole_piece_bytes)
+        assert ("Window" in plan_of(records)) == is_read_by_lines
+        assert by_file(records) == {"copies.csv": ['1,"a\nb"'] * 5000}
+
+
 def test_a_quote_that_never_closes_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text('"' + "line\n" * 100)
     monkeypatch.setattr(files, "LONGEST_RECORD_BYTES", 50)
@@ -103,7 +111,7 @@ def test_an_export_replaces_only_its_own_table_and_reports_its_true_size(spark,
     size = sum(piece.stat().st_size for piece in pieces(tmp_path / "A.csv"))
     assert bag(report) == bag([("A", 3, size), ("EMPTY", 0, 0)])
     for name in "AB":
-        assert bag(export.read_export(spark, name, str(tmp_path)).select("text")) == bag([('1,"é\n"',), ('2,""',), ('3,""',)])
+        assert by_file(export.read_export(spark, name, str(tmp_path))) == {f"{name}.csv": ['1,"é\n"', '2,""', '3,""']}
 
 
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):

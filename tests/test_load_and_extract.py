@@ -96,7 +96,8 @@ def test_extracts_move_the_mark_only_after_both_files_are_written(spark, warehou
         extract.extract_since_mark(source, copy, "T", ["k"], str(tmp_path / "drop"), marks, Housekeeping())
         return [text_of(tmp_path / "drop" / f"T_{kind}.csv") for kind in ("Update", "Delete")]
 
-    edits = [edit(1, "U", 1), edit(2, "U", 2), edit(3, "D", 3), edit(4, None, 4), edit(5, "U", 5, "HR"), edit(6, "U", None)]
+    never_taken = [edit(1, "U", 1), edit(4, None, 4), edit(5, "U", 5, "HR"), edit(6, "U", None)]
+    edits = [edit(2, "U", 2), edit(3, "D", 3), *never_taken]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(extract, "write_change_files", lambda *_: 1 / 0)
         run(*edits)

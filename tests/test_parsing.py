@@ -33,7 +33,8 @@ def evaluate(spark, expression, texts):
 def test_every_short_record_splits_as_when_read_character_by_character(spark, separator):
     texts = ["".join(letters) for size in range(7) for letters in product(f'a"\n{separator}', repeat=size)]
     fields = delimited.split_fields(F.col("t"), Dialect(separator))
-    unquoted = F.when(~delimited.has_broken_quotes(fields, Dialect(separator)), F.transform(fields, delimited.field_text))
+    is_broken = delimited.has_broken_quotes(fields, Dialect(separator))
+    unquoted = F.when(~is_broken, F.transform(fields, delimited.field_text))
     assert evaluate(spark, unquoted, texts) == [models.fields(text, separator) for text in texts]
 
 
@@ -55,7 +56,13 @@ def test_every_short_file_splits_as_when_read_character_by_character(spark):
         (
             "timestamp_ntz",
             {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10 02:00:00": datetime(2024, 3, 10, 2)},
-            ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-01-01", "2024-01-01 23:59:60", "2024-01-01 00:00:00.5"],
+            [
+                "2023-02-29 00:00:00",
+                "0000-01-01 00:00:00",
+                "2024-01-01",
+                "2024-01-01 23:59:60",
+                "2024-01-01 00:00:00.5",
+            ],
         ),
         ("double", {"1.5E10": 1.5e10, "-Infinity": float("-inf")}, ["1f", "0x1p3"]),
     ],
@@ -63,7 +70,8 @@ def test_every_short_file_splits_as_when_read_character_by_character(spark):
 def test_a_field_must_state_its_value_exactly(spark, data_type, good, bad):
     rows = parse(spark, [*good, *bad], f"v {data_type}")
     assert [(row[parsing.REASON], row.v) for row in rows[: len(good)]] == [(None, value) for value in good.values()]
-    assert [(row[parsing.REASON], row[parsing.BAD_COLUMN]) for row in rows[len(good) :]] == [("bad_value", "v")] * len(bad)
+    faults = [(row[parsing.REASON], row[parsing.BAD_COLUMN]) for row in rows[len(good) :]]
+    assert faults == [("bad_value", "v")] * len(bad)
 
 
 def test_the_first_reason_is_given(spark):
@@ -92,12 +100,13 @@ def test_very_long_fields_are_read_whole(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_records_quote_all_but_numbers_and_read_back(spark, ansi):
     schema = "k int, x double, d decimal(38,10), s string, n int, t timestamp_ntz, day date, b boolean, raw binary"
-    row = (1, 1.5, Decimal(0), 'a"b', None, datetime(2020, 1, 30, 1, 2, 3, 120000), date(2020, 1, 30), True, b"\x00\xff")
+    moment = datetime(2020, 1, 30, 1, 2, 3, 120000)
+    row = (1, 1.5, Decimal(0), 'a"b', None, moment, date(2020, 1, 30), True, b"\x00\xff")
     rows = local_frame(spark, [row], schema)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         (record,) = rows.select(delimited.format_record(rows.schema, EXPORT_FILE)).first()
         assert record == '1,1.5,0.0000000000,"a""b","","2020-01-30 01:02:03.120000","2020-01-30","true","00FF"'
-        assert tuple(parse(spark, [record], schema, EXPORT_FILE)[0])[3:] == (None, None, *row)
+        assert tuple(parse(spark, [record], schema, EXPORT_FILE)[0])[3:] == (*row, None, None)
 
 
 def test_every_gb2312_character_decodes(spark):

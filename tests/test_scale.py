@@ -69,7 +69,8 @@ def test_keys_of_different_types_still_match_by_value(spark, no_broadcasts):
 
 
 def test_a_small_batch_never_shuffles_a_large_table(spark, warehouse):
-    table, batch = warehouse.table("T").publish(skewed(spark)), warehouse.log("B").publish(skewed_changes(spark).limit(9))
+    table = warehouse.table("T").publish(skewed(spark))
+    batch = warehouse.log("B").publish(skewed_changes(spark).limit(9))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
         plan = plan_of(merge.surviving_rows(merge_batch(table.read(), batch.read(), KEYS)))
     joins = [line for line in plan.splitlines() if "Join" in line]

@@ -50,7 +50,7 @@ def follow(spark, tmp_path, monkeypatch):
 
 def test_the_newest_change_of_each_key_decides(spark, warehouse, follow):
     warehouse.table("T").publish(local_frame(spark, ROWS, TABLE))
-    follow(lambda feed: streams.sync_continuously(feed, warehouse.table("T"), KEYS, *map(warehouse.log, "PQ")))
+    follow(lambda feed: streams.sync_continuously(feed, warehouse.table("T"), KEYS, "kind", *map(warehouse.log, "PQ")))
     newest = {change[4:6]: change for change in sorted(USABLE, key=lambda c: (c[1], c[2] == "Delete", c[0]))}
     updated = [change[4:] for change in newest.values() if change[2] == "Update"]
     assert bag(warehouse.table("T").read()) == bag([row for row in ROWS if row[:2] not in newest] + updated)

@@ -69,7 +69,8 @@ def cities(warehouse):
 
 
 def test_each_table_is_synced_on_its_own_key(folder, drop, catalog, warehouse):
-    deliver(folder, PLACE_Update='007\tH\tfirst\n7\tH\t"中\t""文""\n"\n2\tH\t \n', NOTE_Update="x\n", NOWHERE_Delete="x\n")
+    deliver(folder, PLACE_Update='007\tH\tfirst\n7\tH\t"中\t""文""\n"\n2\tH\t \n')
+    deliver(folder, NOTE_Update="x\n", NOWHERE_Delete="x\n")
     (folder / "PLACE_Delete.csv.gz").write_bytes(gzip.compress(b"1\tH\tignored\tfields\n"))
     (folder / "LINK_Update.csv").write_text("b\ta")
     (folder / "LINK_Delete.csv.bak").write_text("b\ta\n")
@@ -171,7 +172,8 @@ def test_a_column_that_the_copy_lacks_is_reported(folder, drop, catalog, warehou
     places.publish(places.read().drop("city"))
     deliver(folder, PLACE_Update="1\tH\tBern\n")
     (outcome,) = sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
-    assert (outcome.status, outcome.rows_before, outcome.error) == ("missing_column", 2, "the warehouse table lacks city")
+    assert (outcome.status, outcome.rows_before) == ("missing_column", 2)
+    assert outcome.error == "the warehouse table lacks city"
 
 
 def test_extracted_files_bring_the_copy_in_line(spark, drop, catalog, warehouse, places):
