@@ -15,7 +15,7 @@ from mirrorhouse.functions.delimited import CHANGE_FILE, EXPORT_FILE, EXTRACT_FI
 from mirrorhouse.operators.catalog import create_statements, table_schema
 from mirrorhouse.operators.change_files import discover_tables
 from mirrorhouse.operators.counts import Housekeeping
-from mirrorhouse.plans import load, reconcile, sync
+from mirrorhouse.plans import audit, load, reconcile, sync
 from mirrorhouse.session import build_session
 from mirrorhouse.sources import jdbc
 from mirrorhouse.sources.drops import FileDrop
@@ -62,7 +62,7 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     dialect = EXTRACT_FILE if options.utf8 else CHANGE_FILE
     feed = sync.Feed(FileDrop(spark, options.folder), options.owner, dialect, **switches)
     catalog, only = jdbc.read_catalog(spark, options.source), [name.strip() for name in options.tables] or None
-    return sync.sync_audit(spark, sync.sync_tables(feed, catalog, Warehouse(spark, options.warehouse), only))
+    return audit.sync_audit(spark, sync.sync_tables(feed, catalog, Warehouse(spark, options.warehouse), only=only))
 
 
 def _ddl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("table")
     sub.add_argument("--exported", action="store_true", help="load TABLE.csv as the export command wrote it")
 
-    sub = command("sync", _sync, ["folder", "warehouse"], alarm=f"status <> '{sync.SYNCED}'")
+    sub = command("sync", _sync, ["folder", "warehouse"], alarm=f"status <> '{audit.SYNCED}'")
     sub.add_argument("tables", nargs="*")
     sub.add_argument("--stamp", action="store_true", help="leave the time in each table's comment")
     sub.add_argument("--quarantine", action="store_true", help="set malformed records aside and go on")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.functions.times import span_literal, time_slot, whole_seconds
 from mirrorhouse.operators.backlog import ARRIVAL, BATCH, CHANGE_ID, KIND, is_delete
-from mirrorhouse.operators.grouping import reduce_by_key
+from mirrorhouse.operators.grouping import look_up, reduce_by_key
 
 _HOUR = timedelta(hours=1)
 
@@ -81,10 +81,11 @@ def overtaken_updates(updates: DataFrame, deletes: DataFrame, keys: Sequence[str
         F.col(ARRIVAL).alias("_from"),
         (F.col(ARRIVAL) + span_literal(within)).alias("_until"),
     )
-    reached = removals.join(hours, list(keys)).where(f"{BATCH} <= _deleted_on AND _last > _from AND _first <= _until")
+    holds_a_match = f"{BATCH} <= _deleted_on AND _last > _from AND _first <= _until"
+    reached = look_up(removals, hours, keys, "inner").where(holds_a_match)
     delay = whole_seconds(F.col("_from"), F.col(ARRIVAL)).alias("delay_seconds")
     return (
-        slotted.join(reached, cell)
+        look_up(slotted, reached, cell, "inner")
         .where(f"{ARRIVAL} > _from AND {ARRIVAL} <= _until")
         .select("update_id", "delete_id", *keys, delay)
     )

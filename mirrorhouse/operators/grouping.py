@@ -40,10 +40,10 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, however skewed, to a side that has at most one row per key. Their columns stay first.
+    """Join ``rows``, however skewed, to a side that has one row per key, or only a few. Their columns stay first.
 
-    If neither side is small, the rows of each hot key are salted over many slices, and its one partner is
-    repeated for each. The salt comes from a row's content and input partition, so a retried task repeats it.
+    If neither side is small, the rows of each hot key are salted over many slices, and its partner is repeated
+    for each. The salt comes from a row's content and input partition, so a retried task repeats it.
     """
     on = list(keys)
     if not (fits_broadcast(rows) or fits_broadcast(per_key)):

@@ -25,10 +25,16 @@ MOST_COLUMNS = 10
 ColumnSet = tuple[int, ...]
 
 
+def stray_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row of ``target`` whose key the source lacks, with its number of ``copies``."""
+    unknown = look_up(target, source.select(*keys), keys, "left_anti")
+    return reduce_by_key(unknown, target.columns, F.count("*").alias("copies"))
+
+
 def link_stray_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], weights: Mapping[str, int], threshold: int
+    source: DataFrame, strays: DataFrame, keys: Sequence[str], weights: Mapping[str, int], threshold: int
 ) -> DataFrame:
-    """One row per distinct row of ``target`` whose key the source lacks, with its number of ``copies``.
+    """Add to each of ``strays``, which are read several times, the source row that it most likely came from.
 
     ``status`` is linked if one source row scores at least ``threshold`` and more than all others, ambiguous if
     several tie, and else unmatched. A linked row gets the source's key as ``source_*`` columns, and its
@@ -37,20 +43,18 @@ def link_stray_rows(
     """
     columns = sorted(weights, key=weights.get, reverse=True)
     scores = _qualifying_sets([weights[name] for name in columns], threshold)
-    unknown = look_up(target, source.select(*keys), keys, "left_anti")
-    strays = _with_traits(reduce_by_key(unknown, target.columns, F.count("*").alias("copies")), columns)
+    described = _with_traits(strays, columns)
     origins = _with_traits(source, columns).select(F.struct(*keys).alias("_origin"), "_traits")
-    best = _best_origins(strays.select("_traits"), origins, scores)
+    best = _best_origins(described.select("_traits"), origins, scores)
 
     linked = F.col("_least") == F.col("_greatest")
     origin = F.when(linked, F.col("_least"))
-    key_fields = [target.schema[name] for name in keys]
+    key_fields = [strays.schema[name] for name in keys]
     own_key = F.struct(*(_undamaged(F.col(field.name), field.dataType) for field in key_fields))
     origin_key = F.struct(*(_undamaged(origin[field.name], field.dataType) for field in key_fields))
     defect = F.when(has_null(keys), "null_key").when(own_key == origin_key, "damaged_key").otherwise("changed_key")
-    return strays.join(best, "_traits", "left").select(
-        *target.columns,
-        "copies",
+    return look_up(described, best, ["_traits"]).select(
+        *strays.columns,
         F.when(linked, "linked").when(~linked, "ambiguous").otherwise("unmatched").alias("status"),
         *(origin[name].alias(f"source_{name}") for name in keys),
         F.when(linked, defect).alias("key_defect"),
@@ -75,8 +79,9 @@ def _best_origins(strays: DataFrame, origins: DataFrame, scores: Mapping[ColumnS
     holders = reduce_by_key(
         _signed(near, scores), ["_signature"], F.min("_origin").alias("_least"), F.max("_origin").alias("_greatest")
     )
+    # Spark's size estimates ignore that signing multiplies rows, so it must not broadcast either side.
     return reduce_by_key(
-        _signed(strays, scores).join(holders, "_signature"),
+        look_up(_signed(strays, scores), holders.hint("merge"), ["_signature"], "inner"),
         ["_traits"],
         F.max("_score").alias("_score"),
         F.min(F.struct(-F.col("_score"), "_least"))["_least"].alias("_least"),

@@ -44,13 +44,14 @@ def stranded_rows(source: DataFrame, target: DataFrame, identity: str, column: s
     """
     stale, current = f"stale_{column}", f"current_{column}"
     held = target.groupBy(identity, F.col(column).alias(stale)).agg(F.count("*").alias("stranded_rows"))
-    compared = look_up(held, source.select(identity, F.col(column).alias(current)), [identity], "inner")
-    is_current = F.equal_null(stale, current)
-    up_to_date = reduce_by_key(compared.where(is_current), [identity]).withColumn("_found", F.lit(True))
+    originals = source.select(identity, F.col(column).alias(current))
+    stored = held.select(F.col(identity).alias("_stored"), stale)
+    is_stored = (F.col(identity) == F.col("_stored")) & F.equal_null(stale, current)
+    currents = originals.join(stored, is_stored, "left").select(identity, current, "_stored")
     return (
-        compared.where(~is_current)
-        .join(up_to_date, identity, "left")
-        .select(identity, stale, current, "stranded_rows", F.isnotnull("_found").alias("has_current_row"))
+        look_up(held, currents, [identity], "inner")
+        .where(~F.equal_null(stale, current))
+        .select(identity, stale, current, "stranded_rows", F.isnotnull("_stored").alias("has_current_row"))
     )
 
 

@@ -39,7 +39,7 @@ def key_coverage(sides: Mapping[str, DataFrame], group: str, counted: Mapping[st
 def split_points(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """The ``upper_bound`` of all but the last of ``ranges`` that hold about equally many rows."""
     shares = [step / ranges for step in range(1, ranges)]
-    bounds = rows.agg(F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias("bounds"))
+    bounds = _in_few_tasks(rows).agg(F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias("bounds"))
     return bounds.select(F.posexplode("bounds")).selectExpr("pos + 1 AS split_no", "col AS upper_bound")
 
 
@@ -71,7 +71,8 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
         for name in columns
     ]
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        _in_few_tasks(rows)
+        .agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
         .select("total", F.inline("sketches"))
         .select("total", "column_name", F.inline("top").alias("key_value", "approx_rows"))
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= 0.75 * share * F.col("total")))
@@ -98,6 +99,11 @@ def absent_from_summary(rows: DataFrame, keys: Sequence[str], summary: DataFrame
     return found.where("coalesce(_bits, 0) & _wanted <> _wanted").select(*keys)
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number must follow the cluster and not the data."""
+    return rows.coalesce(max(4 * rows.sparkSession.sparkContext.defaultParallelism, 1000))
+
+
 def _bloom_place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
     """A key's word, and the bits that it sets there: one for each six bits of a second hash."""
     first = F.xxhash64(*keys)

@@ -11,7 +11,7 @@ from mirrorhouse.operators import parsing
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
 from mirrorhouse.sources.export import export_csv, read_export
-from mirrorhouse.sources.stage import read_staged, stage_files
+from mirrorhouse.sources.stage import stage_and_read
 from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table
 
@@ -36,9 +36,8 @@ def load_csv(
     spark = table.spark
     if _HISTORY in table.notes:
         records = look_up(records, load_history(table).where("accepted"), ["file_name"], "left_anti")
-    stage_files(records, stage, dialect)
     fields = StructType([column for column in table.schema if column.name != file_column])
-    parsed, counts = keep_parsed(parsing.parse_records(read_staged(spark, stage, dialect), fields, dialect))
+    parsed, counts = keep_parsed(parsing.parse_records(stage_and_read(records, stage, dialect), fields, dialect))
     if not counts["records"]:
         return local_frame(spark, [], VERDICTS)
 
@@ -55,11 +54,17 @@ def load_csv(
 
 
 def load_history(table: Table) -> DataFrame:
-    """The verdicts of all loads into ``table``. Those not ``accepted`` are its list of rejected files."""
+    """The verdicts of all loads into ``table``."""
     folders = table.notes.get(_HISTORY)
     return table.spark.read.schema(VERDICTS).parquet(*folders) if folders else local_frame(table.spark, [], VERDICTS)
 
 
+def rejected_files(table: Table) -> DataFrame:
+    """The files that loads into ``table`` have rejected and that have not been loaded since."""
+    per_file = load_history(table).groupBy("file_name").agg(F.bool_or("accepted").alias("accepted"))
+    return per_file.where("NOT accepted").select("file_name")
+
+
 def whole_or_nothing(parsed: DataFrame) -> DataFrame:
     """All parsed records, or none if any is malformed. Every field is checked before this returns."""
     rows, counts = keep_parsed(parsed)

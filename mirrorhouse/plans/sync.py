@@ -10,13 +10,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect
@@ -25,27 +25,16 @@ from mirrorhouse.operators import parsing
 from mirrorhouse.operators.catalog import Layout, SourceCatalog, table_layouts
 from mirrorhouse.operators.change_files import UPDATE, change_file_name, change_files, read_deletes, read_updates
 from mirrorhouse.operators.merge import audit_counts, merge, surviving_rows
+from mirrorhouse.plans import audit
+from mirrorhouse.plans.audit import Delivery, Outcome, Progress
 from mirrorhouse.plans.load import keep_parsed
-from mirrorhouse.session import Tally, in_parallel, local_frame
+from mirrorhouse.session import Tally, in_parallel
 from mirrorhouse.sources.drops import Drop
-from mirrorhouse.sources.stage import read_staged, stage_files
-from mirrorhouse.sources.tables import Table, Warehouse
-
-SYNCED = "synced"
-NO_KEY, MISSING_COLUMN, MALFORMED = "no_key", "missing_column", "malformed"
-STOPPED, FAILED = "stopped", "failed"
-
-_OUTCOMES = (
-    "table_name string, status string, rows_before bigint, inserted bigint, updated bigint, deleted bigint, "
-    "synced_at string, run_id string, staged_files array<string>, error string"
-)
-_CONSUMED = "file_name string, signature bigint"
+from mirrorhouse.sources.stage import stage_and_read
+from mirrorhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The signature of each of a table's change files, by file name.
-Delivery = dict[str, int]
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -66,21 +55,6 @@ class Feed:
     consume: bool = False
 
 
-class Outcome(NamedTuple):
-    """What a run did to one table. Only the status ``synced`` means that the table has changed."""
-
-    table_name: str
-    status: str
-    rows_before: int | None = None
-    inserted: int = 0
-    updated: int = 0
-    deleted: int = 0
-    synced_at: str | None = None
-    run_id: str = ""
-    staged_files: Sequence[str] = ()
-    error: str | None = None
-
-
 class SyncError(RuntimeError):
     """Tables failed for a reason other than their files' content. The other tables have been synced."""
 
@@ -89,8 +63,9 @@ def sync_tables(
     feed: Feed,
     catalog: SourceCatalog,
     warehouse: Warehouse,
+    *,
     only: Collection[str] | None = None,
-    ready: Callable[[Delivery], bool] | None = None,
+    pairs_only: bool = False,
     should_stop: Callable[[str], bool] | None = None,
     run_id: str | None = None,
     workers: int = 4,
@@ -100,33 +75,27 @@ def sync_tables(
     Tables are started in the order of their names, ``workers`` at a time. One that is not in the warehouse yet
     is created from the catalog. One that an earlier run finished reports that run's outcome.
 
-    ``only`` limits the run to some tables, and ``ready`` to those whose unapplied files it accepts.
-    ``should_stop`` is asked before a table is published, for instance whether the maintenance window is over.
-    ``run_id`` names the run in the logs and must not have been used before.
+    ``only`` limits the run to some tables, and ``pairs_only`` to those with both files waiting. ``should_stop``
+    is asked before each table, for instance whether the maintenance window is over. ``run_id`` names the run in
+    the logs and must not have been used before.
     """
-    spark = warehouse.spark
+    spark, run_id = warehouse.spark, run_id or uuid.uuid4().hex
     deliveries = _deliveries(pending_files(feed.drop, warehouse), only)
-    tables = {name: warehouse.table(name) for name in deliveries}
-    unapplied = {name: _unapplied(deliveries[name], _progress(table, feed)) for name, table in tables.items()}
-    tables = {name: table for name, table in tables.items() if ready is None or ready(unapplied[name])}
-    if not tables:
+    jobs = [_TableSync(feed, warehouse, run_id, name, files) for name, files in deliveries.items()]
+    jobs = [job for job in jobs if len(job.files) == 2 or not pairs_only]
+    if not jobs:
         return []
-    stage = warehouse.stage(feed.drop.name)
-    file_names = [file_name for name in tables for file_name in unapplied[name]]
-    layouts, staged = in_parallel(
-        spark, [partial(table_layouts, catalog, feed.owner, tables), partial(_stage, feed, file_names, stage)]
-    )
-
-    run = _Run(feed, warehouse, staged, run_id or uuid.uuid4().hex, should_stop or (lambda name: False))
-    steps = [partial(run.sync, name, table, layouts.get(name), unapplied[name]) for name, table in tables.items()]
-    outcomes = in_parallel(spark, steps, workers)
-    _audit(warehouse, feed, outcomes)
-
-    if failures := [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if outcome.status == FAILED]:
+    look_up_layouts = partial(table_layouts, catalog, feed.owner, [job.name for job in jobs])
+    stage = partial(_stage, feed, warehouse, [file_name for job in jobs for file_name in job.files])
+    layouts, staged = in_parallel(spark, [look_up_layouts, stage])
+
+    runs = [partial(job.run, staged, layouts.get(job.name), should_stop) for job in jobs]
+    outcomes = in_parallel(spark, runs, workers)
+    audit.record_outcomes(feed.drop, warehouse, outcomes)
+    if failures := [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if outcome.status == audit.FAILED]:
         raise SyncError("; ".join(failures))
-    if feed.consume and all(outcome.status == SYNCED for outcome in outcomes):
-        consumed = [file for name in tables for file in deliveries[name].items()]
-        _consumed_log(feed.drop, warehouse).append(local_frame(spark, consumed, _CONSUMED).coalesce(1))
+    if feed.consume and all(outcome.status == audit.SYNCED for outcome in outcomes):
+        audit.record_consumed(feed.drop, warehouse, dict(file for job in jobs for file in deliveries[job.name].items()))
     return outcomes
 
 
@@ -137,145 +106,98 @@ def sync_named_table(table_name: str, feed: Feed, catalog: SourceCatalog, wareho
 
 def pending_files(drop: Drop, warehouse: Warehouse) -> DataFrame:
     """The drop's change files that have not been marked as consumed. Landed files are never removed."""
-    files, consumed = change_files(drop.files()), _consumed_log(drop, warehouse)
+    files, consumed = change_files(drop.files()), audit.consumed_log(drop, warehouse)
     return files.join(consumed.read(), ["file_name", "signature"], "left_anti") if consumed.exists else files
 
 
-def audit_log(drop: Drop, warehouse: Warehouse) -> Table:
-    """One row of ``sync_audit`` for each time that a table was synced from the drop, or could not be."""
-    return warehouse.log(f"sync_audit.{drop.name}")
-
-
-def quarantine_log(table_name: str, warehouse: Warehouse) -> Table:
-    """The malformed records that were set aside from a table's files, with their text and the reason."""
-    return warehouse.log(f"quarantine.{table_name}")
+class _TableSync:
+    """One table's part of a run. ``files`` are the delivered ones that it does not contain yet."""
 
+    def __init__(self, feed: Feed, warehouse: Warehouse, run_id: str, name: str, delivery: Delivery) -> None:
+        self.feed = feed
+        self.warehouse = warehouse
+        self.run_id = run_id
+        self.name = name
+        self.table = warehouse.table(name)
+        self.progress = Progress.of(self.table, feed.drop)
+        self.files = self.progress.unapplied(delivery)
 
-def sync_audit(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
-    """Outcomes as the rows of the audit log, which add each table's ``rows_after``."""
-    return local_frame(spark, outcomes, _OUTCOMES).selectExpr(
-        *("table_name", "status", "rows_before", "inserted", "updated", "deleted"),
-        "rows_before + inserted - deleted AS rows_after",
-        "CAST(synced_at AS timestamp_ntz) AS synced_at",
-        *("run_id", "staged_files", "error"),
-    )
-
-
-@dataclass(frozen=True)
-class _Run:
-    feed: Feed
-    warehouse: Warehouse
-    staged: DataFrame | None
-    run_id: str
-    should_stop: Callable[[str], bool]
-
-    def sync(self, name: str, table: Table, layout: Layout | None, files: Delivery) -> Outcome:
-        """Sync one table. An error is reported instead of raised, so that it holds up no other table."""
-        started = Outcome(name, FAILED, run_id=self.run_id, staged_files=sorted(files))
+    def run(self, staged: DataFrame, layout: Layout | None, should_stop: Callable[[str], bool] | None) -> Outcome:
+        """Sync the table. An error is reported instead of raised, so that it holds up no other table."""
+        if not self.files:
+            return self.progress.outcome
         try:
-            outcome = self._sync(started, table, layout, files)
+            is_stopped = should_stop is not None and should_stop(self.name)
+            outcome = self._outcome(audit.STOPPED) if is_stopped else self._validate_and_apply(staged, layout)
         except Exception as error:
-            log.exception("Could not sync %s", name)
-            return started._replace(error=f"{type(error).__name__}: {error}")
-        log.log(logging.INFO if outcome.status == SYNCED else logging.WARNING, "%s", outcome)
+            log.exception("Could not sync %s", self.name)
+            return self._outcome(audit.FAILED, error=f"{type(error).__name__}: {error}")
+        log.log(logging.INFO if outcome.status == audit.SYNCED else logging.WARNING, "%s", outcome)
         return outcome
 
-    def _sync(self, started: Outcome, table: Table, layout: Layout | None, files: Delivery) -> Outcome:
-        name, progress = started.table_name, _progress(table, self.feed)
-
-        def unchanged(status: str, error: str) -> Outcome:
-            return started._replace(status=status, error=error, rows_before=table.row_count())
-
-        if not files:
-            return Outcome(**progress["outcome"])
+    def _validate_and_apply(self, staged: DataFrame, layout: Layout | None) -> Outcome:
         if layout is None:
-            return unchanged(NO_KEY, f"the catalog has no unique index on {self.feed.owner}.{name}")
-        if missing := layout.missing_from(table.create(layout.schema).schema):
-            return unchanged(MISSING_COLUMN, f"the warehouse table lacks {', '.join(missing)}")
-
-        layout = layout.typed_like(table.schema)
-        attempt = [files, layout.fields.simpleString(), repr(self.feed.dialect), self.feed.quarantine]
-        if attempt == progress.get("refused"):
-            return Outcome(**progress["refusal"])
-        parsed, bad_records = self._parse(name, layout)
-        if bad_records and not self.feed.quarantine:
-            refusal = unchanged(MALFORMED, f"{bad_records} malformed records")
-            table.commit(**{_note(self.feed): progress | {"refused": attempt, "refusal": refusal._asdict()}})
+            return self._unchanged(audit.NO_KEY, f"the catalog has no unique index on {self.feed.owner}.{self.name}")
+        if missing := layout.missing_from(self.table.schema if self.table.exists else layout.schema):
+            return self._unchanged(audit.MISSING_COLUMN, f"the warehouse table lacks {', '.join(missing)}")
+        layout = layout.typed_like(self.table.create(layout.schema).schema)
+        attempt = repr((self.files, layout.fields.simpleString(), self.feed.dialect, self.feed.quarantine))
+        if attempt == self.progress.refused:
+            return self.progress.outcome
+
+        updates = read_updates(staged, self.name, layout, self.feed.dialect)
+        deletes = read_deletes(staged, self.name, layout, self.feed.dialect)
+        parsed, counts = keep_parsed(updates.unionByName(deletes, allowMissingColumns=True))
+        if counts["bad"] and not self.feed.quarantine:
+            refusal = self._unchanged(audit.MALFORMED, f"{counts['bad']} of {counts['records']} records are malformed")
+            self.table.commit(**Progress(self.progress.applied, refusal, attempt).as_note(self.feed.drop))
             return refusal
-        if bad_records:
-            self._set_aside(name, parsing.malformed(parsed), files)
+        if counts["bad"]:
+            self._set_aside(parsing.malformed(parsed))
+        return self._apply(parsing.well_formed(parsed), layout.keys)
+
+    def _apply(self, changes: DataFrame, keys: list[str]) -> Outcome:
+        is_update = F.col(parsing.FILE) == change_file_name(self.name, UPDATE)
+        updates, deletes = changes.where(is_update), changes.where(~is_update)
+        merged = merge(self.table.read(), updates, deletes, keys, parsing.RECORD, self.feed.null_safe)
+        tally = Tally(**audit_counts())
+        folders = self.table.write(surviving_rows(tally.watch(merged)))
 
-        folders, counts = self._merge(name, table, layout, parsing.well_formed(parsed))
-        if self.should_stop(name):
-            return unchanged(STOPPED, "the run was stopped before the table was published")
         now = datetime.now().replace(microsecond=0)
-        outcome = started._replace(status=SYNCED, synced_at=now.isoformat(sep=" "), **counts)
-        notes = {_note(self.feed): {"applied": progress.get("applied", {}) | files, "outcome": outcome._asdict()}}
-        table.commit(folders, **notes, **({"comment": sync_stamp(now)} if self.feed.stamp else {}))
+        outcome = self._outcome(audit.SYNCED, synced_at=now.isoformat(sep=" "), **tally.counts())
+        notes = Progress({**self.progress.applied, **self.files}, outcome).as_note(self.feed.drop)
+        if self.feed.stamp:
+            notes["comment"] = sync_stamp(now)
+        self.table.commit(folders, **notes)
         return outcome
 
-    def _parse(self, name: str, layout: Layout) -> tuple[DataFrame, int]:
-        """The records of both files, and how many of them are malformed."""
-        updates = read_updates(self.staged, name, layout, self.feed.dialect)
-        deletes = read_deletes(self.staged, name, layout, self.feed.dialect)
-        parsed, counts = keep_parsed(updates.unionByName(deletes, allowMissingColumns=True))
-        return parsed, counts["bad"]
+    def _set_aside(self, records: DataFrame) -> None:
+        quarantine = audit.quarantine_log(self.name, self.warehouse)
+        if quarantine.notes.get("files") != self.files:
+            quarantine.append(records.withColumn("run_id", F.lit(self.run_id)), files=self.files)
 
-    def _merge(
-        self, name: str, table: Table, layout: Layout, changes: DataFrame
-    ) -> tuple[dict[str, str], dict[str, int]]:
-        """Write the table's next version without publishing it, and count what changes on the way."""
-        is_update = F.col(parsing.FILE) == change_file_name(name, UPDATE)
-        updates, deletes = changes.where(is_update), changes.where(~is_update)
-        merged = merge(table.read(), updates, deletes, layout.keys, parsing.RECORD, self.feed.null_safe)
-        tally = Tally(**audit_counts())
-        return table.write(surviving_rows(tally.watch(merged))), tally.counts()
+    def _unchanged(self, status: str, error: str) -> Outcome:
+        return self._outcome(status, error=error, rows_before=self.table.row_count())
 
-    def _set_aside(self, name: str, records: DataFrame, files: Delivery) -> None:
-        quarantine = quarantine_log(name, self.warehouse)
-        if quarantine.notes.get("files") != files:
-            quarantine.append(records.withColumn("run_id", F.lit(self.run_id)), files=files)
+    def _outcome(self, status: str, **details: Any) -> Outcome:
+        return Outcome(self.name, status, run_id=self.run_id, staged_files=sorted(self.files), **details)
 
 
 def _deliveries(files: DataFrame, only: Collection[str] | None) -> dict[str, Delivery]:
     """Collect the listing, which has at most two rows per table."""
+    if only is not None:
+        files = files.where(F.col("table_name").isin(list(only)))
     deliveries = defaultdict(dict)
     for table_name, file_name, signature in sorted(files.select("table_name", "file_name", "signature").collect()):
-        if table_name.strip(".") and (only is None or table_name in only):
+        if table_name.strip("."):
             deliveries[table_name][file_name] = signature
     return deliveries
 
 
-def _stage(feed: Feed, file_names: list[str], path: str) -> DataFrame | None:
+def _stage(feed: Feed, warehouse: Warehouse, file_names: list[str]) -> DataFrame | None:
     if not file_names:
         return None
-    records = feed.drop.records(feed.dialect, file_names)
-    stage_files(records, path, feed.dialect)
+    path = warehouse.stage(feed.drop.name)
+    staged = stage_and_read(feed.drop.records(feed.dialect, file_names), path, feed.dialect)
     log.info("Staged %s in %s", ", ".join(file_names), path)
-    return read_staged(records.sparkSession, path, feed.dialect)
-
-
-def _audit(warehouse: Warehouse, feed: Feed, outcomes: Sequence[Outcome]) -> None:
-    """Append the outcomes, including those of a run that died between finishing a table and auditing it."""
-    audit = audit_log(feed.drop, warehouse)
-    audited = audit.notes.get("finished_in", {})
-    if new := [outcome for outcome in outcomes if outcome.run_id != audited.get(outcome.table_name)]:
-        finished = {outcome.table_name: outcome.run_id for outcome in new if outcome.status in (SYNCED, MALFORMED)}
-        audit.append(sync_audit(warehouse.spark, new).coalesce(1), finished_in=audited | finished)
-
-
-def _note(feed: Feed) -> str:
-    return f"drop {feed.drop.name}"
-
-
-def _progress(table: Table, feed: Feed) -> dict[str, Any]:
-    return table.notes.get(_note(feed), {})
-
-
-def _unapplied(delivery: Delivery, progress: dict[str, Any]) -> Delivery:
-    applied = progress.get("applied", {})
-    return {name: signature for name, signature in delivery.items() if applied.get(name) != signature}
-
-
-def _consumed_log(drop: Drop, warehouse: Warehouse) -> Table:
-    return warehouse.log(f"consumed_files.{drop.name}")
+    return staged

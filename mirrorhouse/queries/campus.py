@@ -117,6 +117,13 @@ class Campus:
         """Make that copy the first version of a table in this run's warehouse."""
         return self.warehouse.table(table.name).adopt(self._path(f"wh_{table.name.lower()}"), table.schema)
 
+    def area(self, owner: str) -> Warehouse:
+        """This run's warehouse, starting with the copies of all tables of ``owner``."""
+        for table in TABLES.values():
+            if table.owner == owner:
+                self.stored(table)
+        return self.warehouse
+
     def changes(self) -> DataFrame:
         """The backlog of nightly changes to ENROLLMENT."""
         return self.read("enrollment_changes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,66 +11,63 @@ from pyspark.sql.types import StructField
 from mirrorhouse.functions.delimited import EXTRACT_FILE, value_text
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.functions.types import OPEN_NUMBER
+from mirrorhouse.plans.audit import Outcome, sync_audit
 from mirrorhouse.plans.extract import extract_by_comparison
-from mirrorhouse.plans.sync import Feed, sync_audit, sync_named_table, sync_tables
-from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, Campus, CampusTable
+from mirrorhouse.plans.sync import Feed, sync_named_table, sync_tables
+from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, Campus
 from mirrorhouse.session import local_frame, work_folder
 from mirrorhouse.sources.drops import FileDrop
 from mirrorhouse.sources.tables import Warehouse
 
 
-def sync_table_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync ENROLLMENT from its two change files, stamp it with the time, and return the table afterwards."""
+def sync_table_stamped(spark: SparkSession, data_dir: str, table_name: str = ENROLLMENT.name) -> DataFrame:
+    """Sync one table of the campus system from its two change files, stamp it, and return it afterwards."""
     campus = Campus(spark, data_dir)
-    return _sync_one(campus, ENROLLMENT, campus.feed("cs", stamp=True))
+    return _sync_one(campus, table_name, campus.feed("cs", stamp=True))
 
 
-def sync_table_plain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync ADDRESS, whose key columns do not come first in the table, and return it afterwards."""
+def sync_table_plain(spark: SparkSession, data_dir: str, table_name: str = ADDRESS.name) -> DataFrame:
+    """Sync one table without housekeeping columns, whose key need not come first, and return it afterwards."""
     campus = Campus(spark, data_dir)
-    return _sync_one(campus, ADDRESS, campus.feed("cs_nohk"))
+    return _sync_one(campus, table_name, campus.feed("cs_nohk"))
 
 
 def sync_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync ADDRESS from hand-edited files, setting their malformed records aside, and return it afterwards."""
     campus = Campus(spark, data_dir)
-    return _sync_one(campus, ADDRESS, campus.feed("resend", quarantine=True))
+    return _sync_one(campus, ADDRESS.name, campus.feed("resend", quarantine=True))
 
 
-def sync_folder_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync and stamp every table of the campus system's drop, and return what the audit log says of each."""
+def sync_folder_stamped(spark: SparkSession, data_dir: str, folder: str = "cs", owner: str = "DWH") -> DataFrame:
+    """Sync and stamp every table of a drop folder, and return what the audit log says of each."""
     campus = Campus(spark, data_dir)
-    campus.stored(ENROLLMENT)
-    campus.stored(PERSON)
-    outcomes = sync_tables(campus.feed("cs", stamp=True), campus.catalog(), campus.warehouse)
+    outcomes = sync_tables(Feed(campus.drop(folder), owner, stamp=True), campus.catalog(), campus.area(owner))
     return sync_audit(spark, outcomes).drop("run_id", "staged_files", "error")
 
 
-def sync_folder_and_clear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the drop of tables without housekeeping columns, mark it as consumed, and return all their rows."""
+def sync_folder_and_clear(spark: SparkSession, data_dir: str, folder: str = "cs_nohk", owner: str = "APP") -> DataFrame:
+    """Sync a drop of tables without housekeeping columns, mark it as consumed, and return all their rows."""
     campus = Campus(spark, data_dir)
-    campus.stored(ADDRESS)
-    outcomes = sync_tables(campus.feed("cs_nohk", consume=True), campus.catalog(), campus.warehouse)
-    return rows_as_text(campus.warehouse, [outcome.table_name for outcome in outcomes])
+    area = campus.area(owner)
+    return rows_as_text(area, sync_tables(Feed(campus.drop(folder), owner, consume=True), campus.catalog(), area))
 
 
-def sync_folder_dimensional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the drop of dimension and fact tables into a warehouse area of its own, and return all their rows."""
+def sync_folder_dimensional(
+    spark: SparkSession, data_dir: str, folder: str = "dw", owner: str = "DWH", area: Warehouse | None = None
+) -> DataFrame:
+    """Sync a drop of dimension and fact tables into a warehouse ``area`` of its own, and return all their rows."""
     campus = Campus(spark, data_dir)
-    campus.stored(PERSON)
-    outcomes = sync_tables(campus.feed("dw"), campus.catalog(), campus.warehouse)
-    return rows_as_text(campus.warehouse, [outcome.table_name for outcome in outcomes])
+    area = area or campus.area(owner)
+    return rows_as_text(area, sync_tables(Feed(campus.drop(folder), owner), campus.catalog(), area))
 
 
 def sync_folder_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a sync between ENROLLMENT and PERSON, run it again, and show that each was applied exactly once."""
     campus = Campus(spark, data_dir)
     tables = {table.name: table for table in (ENROLLMENT, PERSON)}
-    for table in tables.values():
-        campus.stored(table)
-    job = (campus.feed("cs"), campus.catalog(), campus.warehouse, tables)
-    sync_tables(*job, run_id="1", workers=1, should_stop=lambda name: name == PERSON.name)
-    finished_in = {outcome.table_name: int(outcome.run_id) for outcome in sync_tables(*job, run_id="2")}
+    run = partial(sync_tables, campus.feed("cs"), campus.catalog(), campus.area("DWH"), only=tables, workers=1)
+    run(run_id="1", should_stop=lambda name: name == PERSON.name)
+    finished_in = {outcome.table_name: int(outcome.run_id) for outcome in run(run_id="2")}
 
     # A table without files has nothing to do, so it is finished by the first run that gets to it.
     figures = [
@@ -92,13 +89,13 @@ def resync_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     drop = FileDrop(spark, work_folder(spark, "drop"))
     extract_by_comparison(campus.source(ADDRESS), campus.copy(ADDRESS), ADDRESS.name, ADDRESS.keys, drop.path)
-    return _sync_one(campus, ADDRESS, Feed(drop, ADDRESS.owner, EXTRACT_FILE, null_safe=True))
+    return _sync_one(campus, ADDRESS.name, Feed(drop, ADDRESS.owner, EXTRACT_FILE, null_safe=True))
 
 
-def rows_as_text(warehouse: Warehouse, table_names: list[str]) -> DataFrame:
-    """The rows of tables with different columns in one result, as ``table_name`` and ``row_values``."""
+def rows_as_text(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
+    """The rows of all tables of a run in one result, as ``table_name`` and ``row_values``."""
     listed = local_frame(warehouse.spark, [], "table_name string, row_values array<string>")
-    for name in table_names:
+    for name in (outcome.table_name for outcome in outcomes):
         if (table := warehouse.table(name)).exists:
             listed = listed.union(table.read().select(F.lit(name), F.array(*map(_as_text, table.schema))))
     return listed
@@ -110,7 +107,7 @@ def _as_text(field: StructField) -> Column:
     return F.regexp_replace(text, r"\.?0*\z", "") if field.dataType.simpleString() == OPEN_NUMBER.lower() else text
 
 
-def _sync_one(campus: Campus, table: CampusTable, feed: Feed) -> DataFrame:
-    campus.stored(table)
-    sync_named_table(table.name, feed, campus.catalog(), campus.warehouse)
-    return campus.warehouse.table(table.name).read()
+def _sync_one(campus: Campus, table_name: str, feed: Feed) -> DataFrame:
+    area = campus.area(feed.owner)
+    sync_named_table(table_name, feed, campus.catalog(), area)
+    return area.table(table_name.strip()).read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mirrorhouse.operators.backlog import is_delete, is_update
-from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, LOAD_FOLDER, PERSON, Campus
+from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, LOAD_FOLDER, Campus
 from mirrorhouse.queries.file_syncs import rows_as_text
 from mirrorhouse.streaming import changes, folders
 
@@ -67,8 +67,6 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sync_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync each table of the campus system's drop once its pair of files is there, and return all their rows."""
     campus = Campus(spark, data_dir)
-    campus.stored(ENROLLMENT)
-    campus.stored(PERSON)
-    job = (campus.feed("cs"), campus.catalog(), campus.warehouse)
-    folders.sync_arriving_pairs(*job).awaitTermination()
-    return rows_as_text(campus.warehouse, [outcome.table_name for outcome in folders.finish_drop(*job)])
+    feed, catalog, area = campus.feed("cs"), campus.catalog(), campus.area("DWH")
+    folders.sync_arriving_pairs(feed, catalog, area).awaitTermination()
+    return rows_as_text(area, folders.finish_drop(feed, catalog, area))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +33,22 @@ from mirrorhouse.sources import export, stage
 FIRST_LOAD_AT = datetime(2024, 10, 14, 12)
 
 
-def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export ADDRESS as headerless CSV with all but numbers quoted, and return the records that were written."""
-    folder = work_folder(spark, "exports")
-    export.export_csv(Campus(spark, data_dir).source(ADDRESS), ADDRESS.name, folder)
-    return export.read_export(spark, ADDRESS.name, folder).select(F.col("text").alias("csv_record"))
+def export_table_csv(
+    spark: SparkSession, data_dir: str, table_name: str = ADDRESS.name, folder: str | None = None
+) -> DataFrame:
+    """Export a table as headerless CSV with all but numbers quoted, and return the records that were written."""
+    folder = folder or work_folder(spark, "exports")
+    export.export_csv(Campus(spark, data_dir).source(TABLES[table_name]), table_name, folder)
+    return export.read_export(spark, table_name, folder).select(F.col("text").alias("csv_record"))
 
 
-def export_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three source tables in one run, and report the records and bytes of each."""
+def export_table_list(
+    spark: SparkSession, data_dir: str, table_names: Collection[str] = tuple(TABLES), folder: str | None = None
+) -> DataFrame:
+    """Export several source tables in one run, and report the records and bytes of each."""
     campus = Campus(spark, data_dir)
-    tables = {name: campus.source(table) for name, table in TABLES.items()}
-    return export.export_tables(spark, tables, work_folder(spark, "exports"))
+    tables = {name: campus.source(TABLES[name]) for name in table_names}
+    return export.export_tables(spark, tables, folder or work_folder(spark, "exports"))
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +154,14 @@ def _read_change_file(campus: Campus, table: CampusTable, kind: str, schema: Str
     """Stage and read one file of the campus system's drop. Without a key in the catalog it has no meaning."""
     folder, file_name = campus.warehouse.stage("cs"), change_files.change_file_name(table.name, kind)
     records = campus.drop("cs").records(CHANGE_FILE, [file_name])
-    layouts, _ = in_parallel(
+    layouts, staged = in_parallel(
         campus.spark,
         [
             lambda: table_layouts(campus.catalog(), table.owner, [table.name]),
-            lambda: stage.stage_files(records, folder, CHANGE_FILE),
+            lambda: stage.stage_and_read(records, folder, CHANGE_FILE),
         ],
     )
     if not layouts:
         return local_frame(campus.spark, [], schema)
     read = change_files.read_updates if kind == change_files.UPDATE else change_files.read_deletes
-    staged = stage.read_staged(campus.spark, folder, CHANGE_FILE)
     return load.whole_or_nothing(read(staged, table.name, layouts[table.name])).to(schema)

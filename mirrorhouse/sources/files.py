@@ -41,9 +41,12 @@ def read_records(
     folder: str,
     dialect: Dialect,
     names: Collection[str] | None = None,
-    whole_piece_bytes: int = WHOLE_PIECE_BYTES,
+    whole_piece_bytes: int | None = WHOLE_PIECE_BYTES,
 ) -> DataFrame:
-    """The records, still undecoded, of all files directly inside ``folder`` or of those with ``names``."""
+    """The records, still undecoded, of all files directly inside ``folder`` or of those with ``names``.
+
+    Pieces with more text than ``whole_piece_bytes`` are read in blocks. ``None`` says that there are none.
+    """
     name = logical_name(spark, folder)
     is_wanted = name.isNotNull() if names is None else name.isin(list(names))
 
@@ -52,7 +55,9 @@ def read_records(
         placed = texts.where(is_wanted & condition).select(name, _first_record_id(), "_metadata.file_block_start", "*")
         return placed.toDF(*_BLOCK, "value")
 
-    large_from = _smallest_large_piece(list_objects(spark.read, folder).where(is_wanted), whole_piece_bytes)
+    large_from = None
+    if whole_piece_bytes is not None:
+        large_from = _smallest_large_piece(list_objects(spark.read, folder).where(is_wanted), whole_piece_bytes)
     if large_from is None:
         return _cut_whole(scan(F.lit(True), whole=True), dialect)
     is_large = F.col("_metadata.file_size") >= large_from

@@ -4,41 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.charset import SHIFT_OUT, non_ascii_characters
 from mirrorhouse.functions.delimited import Dialect, is_whole_record
+from mirrorhouse.session import Tally
 from mirrorhouse.sources import storage
-from mirrorhouse.sources.files import BYTE_ORDER_MARK, RECORDS_PER_PIECE, read_records
+from mirrorhouse.sources.files import BYTE_ORDER_MARK, RECORDS_PER_PIECE, WHOLE_PIECE_BYTES, read_records
 
 # Starts a line that holds a record in Base64. Decoding removes this code from all other text.
 _WRAPPED = SHIFT_OUT
 
 
-def stage_files(records: DataFrame, path: str, dialect: Dialect, within: Sequence[str] = ()) -> None:
+def stage_files(records: DataFrame, path: str, dialect: Dialect, within: Sequence[str] = ()) -> int:
     """Decode ``(file_name, record_id, raw_text)`` rows and make them the whole content of the stage.
 
     Each file becomes a folder whose pieces, taken in the order of their numbers, give its records in order.
     Files are cut by ranges of records, so a large one is written by many tasks. ``within`` names further
-    columns, such as the drop folder, that become folder levels above the file.
+    columns, such as the drop folder, that become folder levels above the file. Returns the bytes of text.
     """
     place = [*within, "file_name"]
     in_order = records.repartitionByRange(*place, "record_id").sortWithinPartitions(*place, "record_id")
     decoded = in_order.select(*place, dialect.decode(F.col("raw_text")).alias("text"))
-    lines = decoded.select(*place, _self_contained(F.col("text"), Dialect(dialect.separator)))
+    tally = Tally(text_bytes=F.sum(F.octet_length("value") + 1))
+    lines = tally.watch(decoded.select(*place, _self_contained(F.col("text"), Dialect(dialect.separator))))
     with storage.replacing(records.sparkSession, path) as draft:
         writer = lines.write.partitionBy(*place).option("maxRecordsPerFile", RECORDS_PER_PIECE)
         writer.text(draft, compression="gzip")
+    return tally.counts()["text_bytes"]
 
 
-def read_staged(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The staged files as ``(file_name, record_id, text)``: exactly the records that were staged."""
+def stage_and_read(records: DataFrame, path: str, dialect: Dialect) -> DataFrame:
+    """``stage_files``, and then the staged files as ``(file_name, record_id, text)``, record for record."""
+    is_small = stage_files(records, path, dialect) <= WHOLE_PIECE_BYTES
+    limit = None if is_small else WHOLE_PIECE_BYTES
+    staged = read_records(records.sparkSession, path, Dialect(dialect.separator), whole_piece_bytes=limit)
     line = F.col("raw_text")
-    unwrapped = F.unbase64(F.substr(line, F.lit(2))).cast("string")
-    text = F.when(line.startswith(_WRAPPED), unwrapped).otherwise(line)
-    records = read_records(spark, path, Dialect(dialect.separator))
-    return records.select("file_name", "record_id", text.alias("text"))
+    text = F.when(line.startswith(_WRAPPED), F.unbase64(F.substr(line, F.lit(2))).cast("string")).otherwise(line)
+    return staged.select("file_name", "record_id", text.alias("text"))
 
 
 def staged_sizes(records: DataFrame, dialect: Dialect, within: Sequence[str] = ()) -> DataFrame:

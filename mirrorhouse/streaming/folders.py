@@ -13,8 +13,9 @@ from mirrorhouse.functions.delimited import LOAD_FILE, Dialect
 from mirrorhouse.operators.catalog import SourceCatalog
 from mirrorhouse.operators.change_files import change_files
 from mirrorhouse.operators.grouping import with_key_in
+from mirrorhouse.plans.audit import Outcome
 from mirrorhouse.plans.load import load_csv
-from mirrorhouse.plans.sync import Feed, Outcome, sync_tables
+from mirrorhouse.plans.sync import Feed, sync_tables
 from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.tables import Table, Warehouse
 from mirrorhouse.streaming.runner import checkpoint_of, start
@@ -47,7 +48,7 @@ def sync_arriving_pairs(
 
     def sync(arrived: DataFrame, number: int) -> None:
         if not change_files(arrived).isEmpty():
-            sync_tables(feed, catalog, warehouse, ready=lambda files: len(files) == 2)
+            sync_tables(feed, catalog, warehouse, pairs_only=True)
 
     return start(feed.drop.arrivals(), checkpoint_of(warehouse.log(f"arrivals.{feed.drop.name}")), sync, every)
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from mirrorhouse.operators.key_discovery import minimal_keys
-from mirrorhouse.operators.linkage import link_stray_rows
+from mirrorhouse.operators.linkage import link_stray_rows, stray_rows
 from mirrorhouse.queries import quality
 from mirrorhouse.queries.campus import ADDRESS, Campus
 from mirrorhouse.session import local_frame
@@ -48,7 +48,8 @@ def test_links_equal_those_found_by_scoring_every_pair(spark):
         best = [origin[0] for origin in source if score(stray, origin) == top]
         status = ["unmatched", "linked", "ambiguous"][min(len(best), 2)]
         expected.append((*stray, copies, status, best[0] if status == "linked" else None))
-    links = link_stray_rows(local_frame(spark, source, schema), local_frame(spark, target, schema), ["k"], weights, 3)
+    origins = local_frame(spark, source, schema)
+    links = link_stray_rows(origins, stray_rows(origins, local_frame(spark, target, schema), ["k"]), ["k"], weights, 3)
     assert {link[5] for link in expected} == {"unmatched", "linked", "ambiguous"}
     assert bag(links.drop("key_defect", "agreement")) == bag(expected)
 

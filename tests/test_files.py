@@ -85,23 +85,23 @@ def test_staged_pieces_add_up_to_the_decoded_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stage, "RECORDS_PER_PIECE", 7)
     texts = [f'{n}\t"中\n文"\t "x' for n in range(100)] + ['"closed" late', ""]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stage.stage_files(landed(spark, {"T.csv": map(iso2022cn, texts)}), str(tmp_path / "s"), CHANGE_FILE)
+        staged = stage.stage_and_read(landed(spark, {"T.csv": map(iso2022cn, texts)}), str(tmp_path / "s"), CHANGE_FILE)
     written = pieces(tmp_path / "s" / "file_name=T.csv")
     assert len({piece.name.split("-")[1] for piece in written}) > 1
     assert b"".join(gzip.decompress(piece.read_bytes()) for piece in written).decode() == "\n".join(texts) + "\n"
-    assert by_file(stage.read_staged(spark, str(tmp_path / "s"), CHANGE_FILE)) == {"T.csv": texts}
+    assert by_file(staged) == {"T.csv": texts}
 
 
 def test_the_stage_keeps_records_apart_that_would_run_into_each_other(spark, tmp_path):
     texts = [files.BYTE_ORDER_MARK + "a", '1,"open', '2,5"', "bare\nbreak", "\x0eQQ==", '"' + "long" * 99, "3,fine"]
-    stage.stage_files(landed(spark, {"f": texts}), str(tmp_path / "s"), LOAD_FILE)
-    assert by_file(stage.read_staged(spark, str(tmp_path / "s"), LOAD_FILE)) == {"f": texts}
+    staged = stage.stage_and_read(landed(spark, {"f": texts}), str(tmp_path / "s"), LOAD_FILE)
+    assert by_file(staged) == {"f": texts}
 
 
 def test_staging_again_leaves_no_stale_file(spark, tmp_path):
     for texts_by_file in ({"a": ["1", "2"], "b": ["3"]}, {"a": ["4"]}, {}):
-        stage.stage_files(landed(spark, texts_by_file), str(tmp_path / "s"), LOAD_FILE)
-        assert by_file(stage.read_staged(spark, str(tmp_path / "s"), LOAD_FILE)) == texts_by_file
+        staged = stage.stage_and_read(landed(spark, texts_by_file), str(tmp_path / "s"), LOAD_FILE)
+        assert by_file(staged) == texts_by_file
 
 
 def test_an_export_replaces_only_its_own_table_and_reports_its_true_size(spark, tmp_path):

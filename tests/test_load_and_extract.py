@@ -50,7 +50,7 @@ def test_each_good_file_of_a_growing_folder_loads_once(spark, folder, warehouse,
 
     table = warehouse.table("T")
     assert bag(table.read()) == bag([(1, 'x,\n"y"')] * 2)
-    assert {row.file_name for row in load.load_history(table).where("NOT accepted").collect()} == {"bad.csv"}
+    assert bag(load.rejected_files(table)) == bag([("bad.csv",)])
     assert table.folders == Table(spark, table.root, version).folders
 
 
@@ -59,6 +59,7 @@ def test_a_rejected_file_loads_once_it_is_fixed(spark, folder, warehouse):
         (folder / "a.csv").write_text(text)
         assert [row.accepted for row in run_load(spark, folder, warehouse).collect()] == accepted
     assert bag(warehouse.table("T").read()) == bag([(1, "a")])
+    assert load.rejected_files(warehouse.table("T")).count() == 0
 
 
 @pytest.mark.parametrize("run", [run_load, run_stream])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import EXTRACT_FILE
 from mirrorhouse.operators.catalog_checks import stale_tables
-from mirrorhouse.plans import sync
+from mirrorhouse.plans import audit, sync
 from mirrorhouse.plans.extract import extract_by_comparison
 from mirrorhouse.plans.reconcile import describe_warehouse
 from mirrorhouse.session import local_frame
@@ -82,7 +82,7 @@ def test_each_table_is_synced_on_its_own_key(folder, drop, catalog, warehouse):
     assert bag(warehouse.table("LINK").read()) == bag([("a", "b")])
     assert re.fullmatch(r"Updated at \d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.", warehouse.table("PLACE").notes["comment"])
     assert stale_tables(describe_warehouse(warehouse, "APP")).count() == 0
-    audited = sync.audit_log(drop, warehouse).read().where("table_name = 'PLACE'").first()
+    audited = audit.audit_log(drop, warehouse).read().where("table_name = 'PLACE'").first()
     assert tuple(audited)[2:7] == (2, 1, 1, 1, 2)
     assert audited.staged_files == ["PLACE_Delete.csv", "PLACE_Update.csv"]
 
@@ -100,7 +100,7 @@ def test_no_file_is_applied_twice_but_a_new_delivery_is(folder, drop, catalog, w
     deliver(folder, PLACE_Update="\tH\tkeyless\n", PLACE_Delete="1\tH\n")
     for _ in range(2):
         sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
-    assert (cities(warehouse), sync.audit_log(drop, warehouse).row_count()) == (["Rome", "keyless"], 1)
+    assert (cities(warehouse), audit.audit_log(drop, warehouse).row_count()) == (["Rome", "keyless"], 1)
 
     deliver(folder, PLACE_Update="1\tH\tback again\n")
     sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
@@ -125,13 +125,15 @@ def test_a_malformed_record_holds_back_both_files_until_it_is_fixed(folder, drop
     assert len(list(folder.iterdir())) == 3
 
 
-def test_with_a_quarantine_each_record_is_used_or_set_aside(folder, drop, catalog, warehouse):
+def test_with_a_quarantine_each_record_is_used_or_set_aside(folder, drop, catalog, warehouse, monkeypatch):
     deliver(folder, PLACE_Update='1\tH\tBern\n1\tH\t"Graz" late\n', PLACE_Delete="7.0\tH\n7\n")
     feed = sync.Feed(drop, "APP", quarantine=True)
-    sync.sync_tables(feed, catalog, warehouse, should_stop=lambda name: True)
+    with monkeypatch.context() as patch, pytest.raises(sync.SyncError):
+        patch.setattr(sync, "merge", lambda *_: 1 / 0)
+        sync.sync_tables(feed, catalog, warehouse)
     sync.sync_tables(feed, catalog, warehouse)
     assert cities(warehouse) == ["Bern", "Rome"]
-    assert bag(sync.quarantine_log("PLACE", warehouse).read().select("file_name", "text", "reason")) == bag(
+    assert bag(audit.quarantine_log("PLACE", warehouse).read().select("file_name", "text", "reason")) == bag(
         [
             ("PLACE_Update.csv", '1\tH\t"Graz" late', "quoting"),
             ("PLACE_Delete.csv", "7.0\tH", "bad_value"),
@@ -152,10 +154,10 @@ def test_a_stopped_run_leaves_the_old_table_and_is_completed_by_the_next(folder,
 def test_a_crash_before_the_audit_loses_no_audit_row(folder, drop, catalog, warehouse, monkeypatch):
     deliver(folder, PLACE_Update="\tH\tkeyless\n")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(sync, "audit_log", lambda *_: 1 / 0)
+        patch.setattr(audit, "record_outcomes", lambda *_: 1 / 0)
         sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse, run_id="crashed")
     sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
-    assert bag(sync.audit_log(drop, warehouse).read().select("run_id", "inserted")) == bag([("crashed", 1)])
+    assert bag(audit.audit_log(drop, warehouse).read().select("run_id", "inserted")) == bag([("crashed", 1)])
     assert cities(warehouse) == ["Oslo", "Rome", "keyless"]
 
 
@@ -164,7 +166,7 @@ def test_a_failing_table_holds_up_no_other_and_fails_the_job(folder, drop, catal
     deliver(folder, LINK_Update="b\ta\n", PLACE_Delete="1\tH\n")
     with pytest.raises(sync.SyncError, match="LINK"):
         sync.sync_tables(sync.Feed(drop, "APP", consume=True), catalog, warehouse)
-    assert statuses(sync.audit_log(drop, warehouse).read().collect()) == {"LINK": "failed", "PLACE": "synced"}
+    assert statuses(audit.audit_log(drop, warehouse).read().collect()) == {"LINK": "failed", "PLACE": "synced"}
     assert (cities(warehouse), sync.pending_files(drop, warehouse).count()) == (["Rome"], 2)
 
 
