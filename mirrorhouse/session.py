@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -40,7 +39,7 @@ def work_folder(spark: SparkSession, job: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="mirrorhouse-"))
         shared = context.getCheckpointDir()

@@ -65,14 +65,14 @@ class FileDrop:
 
 @dataclass(frozen=True)
 class RecordDrop:
-    """One folder of a Parquet table in which an ingestion service keeps files as one row per record."""
+    """One folder of a Parquet table in which files land as one row per record, each under a new id."""
 
     spark: SparkSession
     path: str
     name: str
 
     def files(self) -> DataFrame:
-        return _per_file(self._rows(), "record_id", "landed_at", "raw_text")
+        return _per_file(self._rows(), "record_id", "landed_at")
 
     def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
         records = self._rows().select("file_name", "record_id", "raw_text")

@@ -17,9 +17,6 @@ from pyspark.sql.streaming import DataStreamReader
 from mirrorhouse.functions.delimited import Dialect, is_whole_record, split_records
 from mirrorhouse.sources import storage
 
-# Writers cut their output into pieces of this many records, so that it can be read back in parallel.
-RECORDS_PER_PIECE = 50_000
-
 # A piece with up to this much text is held in memory whole.
 WHOLE_PIECE_BYTES = 64 << 20
 

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.charset import SHIFT_OUT, non_ascii_characters
 from mirrorhouse.functions.delimited import Dialect, is_whole_record
-from mirrorhouse.session import Tally
+from mirrorhouse.session import Tally, fits_broadcast
 from mirrorhouse.sources import storage
-from mirrorhouse.sources.files import BYTE_ORDER_MARK, RECORDS_PER_PIECE, WHOLE_PIECE_BYTES, read_records
+from mirrorhouse.sources.files import BYTE_ORDER_MARK, WHOLE_PIECE_BYTES, read_records
+
+# Gzip cannot be split, so files are cut into pieces, typically of 10 MB of text.
+RECORDS_PER_PIECE = 100_000
+
+# Spark would give a small drop a single task, but decoding and parsing are worth a few.
+TASKS_FOR_SMALL_DROP = 6
 
 # Starts a line that holds a record in Base64. Decoding removes this code from all other text.
 _WRAPPED = SHIFT_OUT
@@ -25,7 +31,8 @@ def stage_files(records: DataFrame, path: str, dialect: Dialect, within: Sequenc
     columns, such as the drop folder, that become folder levels above the file. Returns the bytes of text.
     """
     place = [*within, "file_name"]
-    in_order = records.repartitionByRange(*place, "record_id").sortWithinPartitions(*place, "record_id")
+    tasks = [TASKS_FOR_SMALL_DROP] if fits_broadcast(records) else []
+    in_order = records.repartitionByRange(*tasks, *place, "record_id").sortWithinPartitions(*place, "record_id")
     decoded = in_order.select(*place, dialect.decode(F.col("raw_text")).alias("text"))
     tally = Tally(text_bytes=F.sum(F.octet_length("value") + 1))
     lines = tally.watch(decoded.select(*place, _self_contained(F.col("text"), Dialect(dialect.separator))))
