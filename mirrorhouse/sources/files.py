@@ -1,20 +1,23 @@
 """Delimited files as rows of ``(file_name, record_id, raw_text)``, where ``record_id`` rises in file order.
 
 A file is a single object, gzipped or not, or a folder of the pieces that Spark wrote for it. A quoted field
-can span lines, so where a record ends depends on all text before it. Small pieces are cut up in one step.
-Larger ones are read line by line in parallel blocks, which then settle among them which start inside quotes.
+can span lines, so where a record ends depends on all text before it. Small pieces are cut up in one step, and
+larger ones are read line by line in parallel blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from mirrorhouse.functions.delimited import Dialect, is_whole_record, split_records
+from mirrorhouse.functions.delimited import Dialect, split_records
+from mirrorhouse.operators.grouping import look_up
+from mirrorhouse.operators.lines import lines_to_records
+from mirrorhouse.session import local_frame
 from mirrorhouse.sources import storage
 
 # A piece with up to this much text is held in memory whole.
@@ -23,14 +26,9 @@ WHOLE_PIECE_BYTES = 64 << 20
 # Gzip ends with the length of its text in 32 bits, which cannot overflow in an object smaller than this.
 SMALL_GZIP_BYTES = 4_000_000
 
-# A block this long in which no record ends means that a quote was never closed.
-LONGEST_RECORD_BYTES = 64 << 20
-
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _PIECE_NAME = r"\Apart-(\d+)-.*[-.]c(\d+)(?:\.[a-z]+)*\z"
-_FILE_AND_PIECE = ["file_name", "_piece"]
-_BLOCK = [*_FILE_AND_PIECE, "_block"]
 
 
 def read_records(
@@ -44,21 +42,29 @@ def read_records(
 
     Pieces with more text than ``whole_piece_bytes`` are read in blocks. ``None`` says that there are none.
     """
-    name = logical_name(spark, folder)
+    name, piece = logical_name(spark, folder), F.xxhash64("_metadata.file_path")
     is_wanted = name.isNotNull() if names is None else name.isin(list(names))
+    place = [name.alias("file_name"), _first_record_id().alias("first_id")]
+    record = ["file_name", "first_id + place AS record_id", "raw_text"]
+
+    def scan(whole: bool) -> DataFrame:
+        return spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
 
-    def scan(condition: Column, whole: bool) -> DataFrame:
-        texts = spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-        placed = texts.where(is_wanted & condition).select(name, _first_record_id(), "_metadata.file_block_start", "*")
-        return placed.toDF(*_BLOCK, "value")
+    def cut_whole(condition: Column) -> DataFrame:
+        records = F.posexplode(split_records(_without_mark(F.col("value")), dialect)).alias("place", "raw_text")
+        pieces = scan(whole=True).where(condition).select(*place, "value")
+        return pieces.select("file_name", "first_id", records).selectExpr(*record)
 
-    large_from = None
-    if whole_piece_bytes is not None:
-        large_from = _smallest_large_piece(list_objects(spark.read, folder).where(is_wanted), whole_piece_bytes)
-    if large_from is None:
-        return _cut_whole(scan(F.lit(True), whole=True), dialect)
-    is_large = F.col("_metadata.file_size") >= large_from
-    return _cut_whole(scan(~is_large, whole=True), dialect).union(_join_lines(scan(is_large, whole=False), dialect))
+    if whole_piece_bytes is None:
+        return cut_whole(is_wanted)
+    large = _large_pieces(list_objects(spark.read, folder).where(is_wanted), [piece, *place], whole_piece_bytes)
+    if not large:
+        return cut_whole(is_wanted)
+    is_large = piece.isin([row[0] for row in large])
+    lines = scan(whole=False).where(is_large).select(piece, "_metadata.file_block_start", "value")
+    listed = local_frame(spark, large, "piece bigint, file_name string, first_id bigint")
+    placed = look_up(lines_to_records(lines.toDF("piece", "block", "line"), dialect), listed, ["piece"])
+    return cut_whole(is_wanted & ~is_large).union(placed.selectExpr(*record))
 
 
 def list_objects(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -70,7 +76,8 @@ def list_objects(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 def logical_name(spark: SparkSession, folder: str) -> Column:
     """The file to which a scanned object belongs, or null for objects in other subfolders of ``folder``.
 
-    ``X``, ``X.gz``, ``X/part-*`` and ``file_name=X/part-*`` all belong to the file ``X``.
+    ``X``, ``X.gz``, ``X/part-*`` and ``file_name=X/part-*`` all belong to the file ``X``. A filter on this
+    prunes the listing, so that other objects are never opened.
     """
     depth = len([step for step in storage.full_uri(spark, folder).split("/") if step])
     path = F.col("_metadata.file_path")
@@ -80,19 +87,14 @@ def logical_name(spark: SparkSession, folder: str) -> Column:
     return name.when(entry != "", F.regexp_replace(entry, r"\.gz\z", ""))
 
 
-def _smallest_large_piece(objects: DataFrame, whole_piece_bytes: int) -> int | None:
-    """The stored size from which pieces may have too much text. Repetitive text can shrink a thousandfold."""
+def _large_pieces(objects: DataFrame, columns: list[Column], whole_piece_bytes: int) -> list[Row]:
+    """List the pieces that may have too much text. Size does not tell, as gzip can shrink it a thousandfold."""
     is_gzipped, length = F.col("_metadata.file_name").endswith(".gz"), F.col("length")
     trailer = F.concat(*(F.substring("content", -place, 1) for place in (1, 2, 3, 4)))
     text_length = F.conv(F.hex(trailer), 16, 10).cast("bigint")
     inflating = objects.where(is_gzipped & (length < SMALL_GZIP_BYTES)).where(text_length > whole_piece_bytes)
     large = objects.where(F.when(is_gzipped, length >= SMALL_GZIP_BYTES).otherwise(length > whole_piece_bytes))
-    smallest = inflating.select(length).union(large.select(length)).sort(length).first()
-    return smallest and smallest.length
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return inflating.select(*columns).union(large.select(*columns)).collect()
 
 
 def _first_record_id() -> Column:
@@ -104,78 +106,9 @@ def _first_record_id() -> Column:
     return F.shiftleft(F.shiftleft(task, 14) + counter, 29)
 
 
-def _cut_whole(pieces: DataFrame, dialect: Dialect) -> DataFrame:
-    value = F.col("value")
-    text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
-    cut = pieces.select(*_FILE_AND_PIECE, F.posexplode(split_records(text, dialect)).alias("_place", "raw_text"))
-    return cut.selectExpr("file_name", "_piece + _place AS record_id", "raw_text")
-
-
-def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Group lines into records without any task seeing more than one block of a file.
-
-    Each line is judged twice: whether a quote is open after it if none was open before (``_if_closed``), and
-    if one was (``_if_open``). Those answers are chained within each block, then across one row per block.
-    """
-    judged = lines.withColumns(
-        {
-            # Only compared within a block, which one task reads in the same order on every attempt.
-            "_line": F.monotonically_increasing_id(),
-            "_if_closed": ~is_whole_record(F.col("value"), dialect),
-            "_if_open": ~is_whole_record(F.concat(F.lit('"'), "value"), dialect),
-        }
-    )
-    chained = _chain(judged, _BLOCK, "_line")
-    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
-    counted = chained.withColumns(
-        {
-            "_ends_if_closed": F.count_if(~F.col("_if_closed")).over(earlier_lines),
-            "_ends_if_open": F.count_if(~F.col("_if_open")).over(earlier_lines),
-        }
-    )
-    record_id = F.expr("_piece + _ends_before + if(_starts_open, _ends_if_open, _ends_if_closed)")
-    in_order = F.sort_array(F.collect_list(F.struct("_block", "_line", "value")))
-    return (
-        counted.join(_block_starts(chained), _BLOCK)
-        .groupBy("file_name", record_id.alias("record_id"))
-        .agg(F.array_join(in_order["value"], "\n").alias("raw_text"))
-    )
-
-
-def _block_starts(chained: DataFrame) -> DataFrame:
-    """Per block, whether it starts inside quotes and how many records have ended before it."""
-    blocks = chained.groupBy(*_BLOCK).agg(
-        F.max_by("_if_closed", "_line").alias("_if_closed"),
-        F.max_by("_if_open", "_line").alias("_if_open"),
-        F.count_if(~F.col("_if_closed")).alias("_ends_if_closed"),
-        F.count_if(~F.col("_if_open")).alias("_ends_if_open"),
-        F.sum(F.octet_length("value")).alias("_bytes"),
-    )
-    in_order = Window.partitionBy(*_FILE_AND_PIECE).orderBy("_block")
-    started = _chain(blocks, _FILE_AND_PIECE, "_block").withColumn(
-        "_starts_open", F.lag("_if_closed", 1, False).over(in_order)
-    )
-    ends = F.expr("if(_starts_open, _ends_if_open, _ends_if_closed)")
-    runaway = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_name"))
-    checked = F.when((ends == 0) & (F.col("_bytes") > LONGEST_RECORD_BYTES), runaway).otherwise(ends)
-    before = F.sum(checked).over(in_order) - ends
-    return started.select(*_BLOCK, "_starts_open", before.alias("_ends_before"))
-
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-def _chain(steps: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Make ``_if_closed`` and ``_if_open`` refer to the start of the group instead of the step itself.
 
-    A step keeps the state, swaps it or forces it. So the state is the last one forced, or else the first one,
-    swapped as often as steps have swapped since.
-    """
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    if_closed, if_open = F.col("_if_closed"), F.col("_if_open")
-    swapped, forced = F.col("_swapped"), F.col("_forced")
-    forcing = F.when(if_closed == if_open, if_closed != swapped)
-    return (
-        steps.withColumn("_swapped", F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1)
-        .withColumn("_forced", F.last(forcing, ignorenulls=True).over(so_far))
-        .withColumn("_if_closed", F.coalesce(forced, F.lit(False)) != swapped)
-        .withColumn("_if_open", F.coalesce(forced, F.lit(True)) != swapped)
-        .drop("_swapped", "_forced")
-    )
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.delimited import CHANGE_FILE, LOAD_FILE
+from mirrorhouse.operators import lines
 from mirrorhouse.session import local_frame
 from mirrorhouse.sources import export, files, stage
 from mirrorhouse.sources.drops import FileDrop
@@ -56,7 +57,7 @@ def test_a_tiny_gzip_file_with_much_text_is_not_held_whole(spark, tmp_path):
 
 def test_a_quote_that_never_closes_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text('"' + "line\n" * 100)
-    monkeypatch.setattr(files, "LONGEST_RECORD_BYTES", 50)
+    monkeypatch.setattr(lines, "LONGEST_RECORD_BYTES", 50)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="never closed"):
         files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=0).collect()
 
