@@ -52,8 +52,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table, dialect = warehouse.table(options.table), EXPORT_FILE if options.exported else LOAD_FILE
     if not table.exists:
         table.create(table_schema(jdbc.read_catalog(spark, options.source).columns, options.owner, options.table))
-    records = drop.records(dialect, [f"{options.table}.csv"] if options.exported else None)
-    return load.load_csv(records, table, warehouse.stage(drop.name), dialect)
+    files = drop.files().where(F.col("file_name") == f"{options.table}.csv") if options.exported else None
+    return load.load_csv(drop, table, warehouse.stage(drop.name), dialect, files)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +28,17 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def visibly_differs(old: Column, new: Column, fields: Sequence[str]) -> Column:
-    """True if two structs differ in a field that both fill, as a merge guarded by ``<>`` sees it."""
-    return is_true(reduce(operator.or_, (old[name] != new[name] for name in fields), F.lit(False)))
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR as a balanced tree. A chain of hundreds would overflow Spark's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
+def visibly_differs(old: Column | Mapping[str, Column], new: Column, fields: Sequence[str]) -> Column:
+    """True if two rows differ in a field that both fill, as a merge guarded by ``<>`` sees it."""
+    return is_true(any_of([old[name] != new[name] for name in fields]))
 
 
 def row_hash(columns: Sequence[str]) -> Column:

@@ -42,25 +42,18 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a side that has one row per key, or only a few. Their columns stay first.
 
-    If neither side is small, the rows of each hot key are salted over many slices, and its partner is repeated
-    for each. The salt comes from a row's content and input partition, so a retried task repeats it.
+    If neither side is small, a quick job looks for hot keys. Their rows are salted over many slices, and their
+    partners are repeated for each. The salt comes from a row's content and input partition, so a retried task
+    repeats it.
     """
-    on = list(keys)
-    if not (fits_broadcast(rows) or fits_broadcast(per_key)):
-        own_hash = partner_hash = key_hash = F.hash(*keys)
-        slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if hot := _hot_hashes(rows.select(key_hash.alias(KEY_HASH)), 1 / slices):
-            is_hot = key_hash.isin(hot)
-            salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
-            own_hash = F.when(is_hot, salt).otherwise(key_hash)
-            every_salt = F.sequence(F.lit(0), F.lit(slices - 1))
-            partner_hash = F.explode(F.when(is_hot, every_salt).otherwise(F.array(key_hash)))
-        # Equal keys hash alike only if their types are equal.
-        if all(rows.schema[name].dataType == per_key.schema[name].dataType for name in keys):
-            rows, per_key = rows.withColumn(KEY_HASH, own_hash), per_key.withColumn(KEY_HASH, partner_hash)
-            on = [KEY_HASH, *keys]
-    joined = rows.join(per_key, on, how)
-    return joined.select(*other_columns(dict.fromkeys([*rows.columns, *joined.columns]), [KEY_HASH]))
+    # Equal keys hash alike only if their types are equal.
+    is_hashable = all(rows.schema[name].dataType == per_key.schema[name].dataType for name in keys)
+    if not is_hashable or fits_broadcast(rows) or fits_broadcast(per_key):
+        joined = rows.join(per_key, list(keys), how)
+    else:
+        own, partner = _salted_hashes(rows, keys)
+        joined = rows.withColumn(KEY_HASH, own).join(per_key.withColumn(KEY_HASH, partner), [KEY_HASH, *keys], how)
+    return joined.select(*rows.columns, *other_columns(joined.columns, [*rows.columns, KEY_HASH]))
 
 
 def matchable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,6 +86,18 @@ def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return matchable(rows, keys)
 
 
+def _salted_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+    """A further join key for the rows and for their partners: the key's hash, or a salt where the key is hot."""
+    key_hash = F.hash(*keys)
+    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_hashes(rows.select(key_hash.alias(KEY_HASH)), 1 / slices)
+    if not hot:
+        return key_hash, key_hash
+    is_hot, every_salt = key_hash.isin(hot), F.sequence(F.lit(0), F.lit(slices - 1))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
+    return F.when(is_hot, salt).otherwise(key_hash), F.explode(F.when(is_hot, every_salt).otherwise(F.array(key_hash)))
+
+
 def _hot_hashes(hashes: DataFrame, share: float) -> list[int]:
     fraction = min(max(PROBE_BYTES / max(estimated_bytes(hashes), 1), SMALLEST_PROBE), 1.0)
     top = F.call_function("approx_top_k", F.col(KEY_HASH), F.lit(MOST_HOT_KEYS))

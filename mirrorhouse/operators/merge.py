@@ -242,9 +242,9 @@ def _existing_rows(
         matchable(changes, keys), keys, F.max_by(_NEW, "_order").alias(_NEW), F.bool_or(DELETED).alias(DELETED)
     )
 
-    old, new = F.col(_OLD), F.col(_NEW)
+    old, new = {name: F.col(name) for name in values}, F.col(_NEW)
     # Whole structs compare with null equal to null and unequal to anything else.
-    overwritten = is_true(old != new) if null_safe else visibly_differs(old, new, values)
+    overwritten = is_true(F.col(_OLD) != new) if null_safe else visibly_differs(old, new, values)
     after = [
         f"if(_overwritten, {_NEW}.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
         if name in values

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import EXPORT_FILE, LOAD_FILE, Dialect
 from mirrorhouse.operators import parsing
-from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
+from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.export import export_csv, read_export
 from mirrorhouse.sources.stage import stage_and_read
 from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table
 
-VERDICTS = "file_name string, data_records bigint, bad_records bigint, accepted boolean"
+# A larger load is published in several steps, each of which a restart can build on.
+FILES_PER_STEP = 10_000
 
+_VERDICTS = "file_name string, header_id bigint, data_records bigint, bad_records bigint, accepted boolean"
 _HISTORY = "load_history"
 
 
@@ -25,38 +29,36 @@ class CountMismatchError(RuntimeError):
 
 
 def load_csv(
-    records: DataFrame, table: Table, stage: str, dialect: Dialect = LOAD_FILE, file_column: str | None = None
+    drop: Drop,
+    table: Table,
+    stage: str,
+    dialect: Dialect = LOAD_FILE,
+    files: DataFrame | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Append landed files to ``table``, binding fields by position. Returns the verdict on each file tried.
+    """Append the drop's files to ``table``, binding fields by position. Returns the verdict on each file tried.
+
+    One malformed record rejects its whole file. Files are known by name: those loaded before are not even read,
+    and rejected ones are tried again. The verdicts are published in the same step as the rows, so no stop can come
+    between the two.
 
-    One malformed record rejects its whole file. Files are known by name: those loaded before are skipped, and
-    rejected ones are tried again. The verdicts are published in the same step as the rows, so no stop can come
-    between the two. ``file_column`` names a column of the table that takes the file's name instead of a field.
+    ``files`` limits the load to its values of ``file_name``. ``file_column`` names a column of the table that
+    takes the file's name instead of a field.
     """
-    spark = table.spark
-    if _HISTORY in table.notes:
-        records = look_up(records, load_history(table).where("accepted"), ["file_name"], "left_anti")
+    listed = (drop.files() if files is None else files).select("file_name").distinct()
+    pending = listed.join(load_history(table).where("accepted"), "file_name", "left_anti")
     fields = StructType([column for column in table.schema if column.name != file_column])
-    parsed, counts = keep_parsed(parsing.parse_records(stage_and_read(records, stage, dialect), fields, dialect))
-    if not counts["records"]:
-        return local_frame(spark, [], VERDICTS)
-
-    judged = parsing.file_verdicts(parsed, dialect.header)
-    tally = Tally(rows=F.sum(F.when(F.col("accepted"), F.col("data_records"))))
-    (verdict_folder,) = table.write(tally.watch(judged)).values()
-    verdicts = spark.read.schema(judged.schema).parquet(verdict_folder)
-    rows = parsing.skip_bad_files(parsed, verdicts)
-    if file_column:
-        rows = rows.withColumnRenamed(parsing.FILE, file_column)
-    added = table.write(rows.to(table.schema)) if tally.counts()["rows"] else {}
-    table.commit(table.folders | added, **{_HISTORY: [*table.notes.get(_HISTORY, []), verdict_folder]})
-    return verdicts.drop("header_id")
+    earlier_loads = len(table.notes.get(_HISTORY, []))
+    for names in _in_portions(pending):
+        staged = stage_and_read(drop.records(dialect, names), stage, dialect)
+        parsed, _ = keep_parsed(parsing.parse_records(staged, fields, dialect))
+        _append_accepted(parsed.withColumn(file_column, F.col(parsing.FILE)) if file_column else parsed, table, dialect)
+    return _read_verdicts(table, table.notes.get(_HISTORY, [])[earlier_loads:]).drop("header_id")
 
 
 def load_history(table: Table) -> DataFrame:
     """The verdicts of all loads into ``table``."""
-    folders = table.notes.get(_HISTORY)
-    return table.spark.read.schema(VERDICTS).parquet(*folders) if folders else local_frame(table.spark, [], VERDICTS)
+    return _read_verdicts(table, table.notes.get(_HISTORY, [])).drop("header_id")
 
 
 def rejected_files(table: Table) -> DataFrame:
@@ -97,3 +99,25 @@ def bootstrap(source: DataFrame, table_name: str, schema: StructType, table: Tab
             f"{table_name} has {source_rows} rows, but {loaded['records'] - loaded['bad']} could be loaded"
         )
     return table.commit(folders, schema)
+
+
+def _in_portions(files: DataFrame) -> Iterator[list[str]]:
+    """All values of ``file_name`` in order, ``FILES_PER_STEP`` at a time."""
+    rest = files
+    while names := [row.file_name for row in rest.sort("file_name").take(FILES_PER_STEP)]:
+        yield names
+        if len(names) < FILES_PER_STEP:
+            return
+        rest = files.where(F.col("file_name") > names[-1])
+
+
+def _append_accepted(parsed: DataFrame, table: Table, dialect: Dialect) -> None:
+    tally = Tally(rows=F.sum(F.when(F.col("accepted"), F.col("data_records"))))
+    verdicts = list(table.write(tally.watch(parsing.file_verdicts(parsed, dialect.header))).values())
+    rows = parsing.skip_bad_files(parsed, _read_verdicts(table, verdicts)).to(table.schema)
+    added = table.write(rows) if tally.counts()["rows"] else {}
+    table.commit(table.folders | added, **{_HISTORY: table.notes.get(_HISTORY, []) + verdicts})
+
+
+def _read_verdicts(table: Table, folders: list[str]) -> DataFrame:
+    return table.spark.read.schema(_VERDICTS).parquet(*folders) if folders else local_frame(table.spark, [], _VERDICTS)

@@ -13,7 +13,6 @@ from mirrorhouse.functions.delimited import CHANGE_FILE, LOAD_FILE
 from mirrorhouse.functions.times import time_literal
 from mirrorhouse.operators import change_files
 from mirrorhouse.operators.catalog import table_layouts, table_schema
-from mirrorhouse.operators.grouping import with_key_in
 from mirrorhouse.operators.parsing import check_load_files
 from mirrorhouse.plans import extract, load
 from mirrorhouse.queries.campus import (
@@ -123,7 +122,7 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the load files to ADDRESS, skipping each header and every file with a malformed record."""
     campus = Campus(spark, data_dir)
     table = campus.stored(ADDRESS)
-    load.load_csv(campus.drop(LOAD_FOLDER).records(LOAD_FILE), table, campus.warehouse.stage(LOAD_FOLDER))
+    load.load_csv(campus.drop(LOAD_FOLDER), table, campus.warehouse.stage(LOAD_FOLDER))
     return table.read()
 
 
@@ -133,14 +132,13 @@ def load_restart_once(spark: SparkSession, data_dir: str, first_run_at: datetime
     drop, folder = campus.drop(LOAD_FOLDER), campus.warehouse.stage(LOAD_FOLDER)
     campus.warehouse.table(ADDRESS.name).create(ADDRESS.schema.add("file_name", "string"))
 
-    def run(records: DataFrame, name: str) -> DataFrame:
-        verdicts = load.load_csv(records, campus.warehouse.table(ADDRESS.name), folder, file_column="file_name")
+    def run(files: DataFrame, name: str) -> DataFrame:
+        table = campus.warehouse.table(ADDRESS.name)
+        verdicts = load.load_csv(drop, table, folder, files=files, file_column="file_name")
         return verdicts.select("file_name", F.when(F.col("accepted"), "loaded").otherwise("rejected").alias(name))
 
-    records = drop.records(LOAD_FILE)
-    early = drop.files().where(F.col("landed_at") < time_literal(first_run_at))
-    first = run(with_key_in(records, early, ["file_name"]), "first_run")
-    second = run(records, "second_run")
+    first = run(drop.files().where(F.col("landed_at") < time_literal(first_run_at)), "first_run")
+    second = run(drop.files(), "second_run")
     stored = campus.warehouse.table(ADDRESS.name).read().groupBy("file_name").agg(F.count("*").alias("rows_in_table"))
     report = first.join(second, "file_name", "full").join(stored, "file_name", "left")
     return report.fillna({"first_run": "absent", "second_run": "skipped", "rows_in_table": 0})

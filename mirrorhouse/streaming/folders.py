@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorhouse.functions.delimited import LOAD_FILE, Dialect
 from mirrorhouse.operators.catalog import SourceCatalog
 from mirrorhouse.operators.change_files import change_files
-from mirrorhouse.operators.grouping import with_key_in
 from mirrorhouse.plans.audit import Outcome
 from mirrorhouse.plans.load import load_csv
 from mirrorhouse.plans.sync import Feed, sync_tables
@@ -32,7 +31,7 @@ def load_arriving_files(
     """Load each file as it lands, by the rules of ``plans.load.load_csv``."""
 
     def load(arrived: DataFrame, number: int) -> None:
-        load_csv(with_key_in(drop.records(dialect), arrived, ["file_name"]), table, stage, dialect, file_column)
+        load_csv(drop, table, stage, dialect, arrived, file_column)
 
     return start(drop.arrivals(), checkpoint_of(table), load, every)
 

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from mirrorhouse.functions.delimited import LOAD_FILE
 from mirrorhouse.operators.counts import Housekeeping
 from mirrorhouse.plans import extract, load
 from mirrorhouse.session import local_frame
@@ -25,8 +24,7 @@ def folder(tmp_path, warehouse):
 
 
 def run_load(spark, folder, warehouse):
-    records = FileDrop(spark, str(folder)).records(LOAD_FILE)
-    return load.load_csv(records, warehouse.table("T"), warehouse.stage("T"))
+    return load.load_csv(FileDrop(spark, str(folder)), warehouse.table("T"), warehouse.stage("T"))
 
 
 def run_stream(spark, folder, warehouse):
@@ -54,6 +52,15 @@ def test_each_good_file_of_a_growing_folder_loads_once(spark, folder, warehouse,
     assert table.folders == Table(spark, table.root, version).folders
 
 
+def test_many_files_load_in_steps_and_none_is_left_out(spark, folder, warehouse, monkeypatch):
+    monkeypatch.setattr(load, "FILES_PER_STEP", 2)
+    for key in "12x4":
+        (folder / f"{key}.csv").write_text(f"k,v\n{key},a\n")
+    verdicts = run_load(spark, folder, warehouse).select("file_name", "accepted")
+    assert bag(verdicts) == bag((f"{key}.csv", key != "x") for key in "12x4")
+    assert bag(warehouse.table("T").read()) == bag([(1, "a"), (2, "a"), (4, "a")])
+
+
 def test_a_rejected_file_loads_once_it_is_fixed(spark, folder, warehouse):
     for text, accepted in (("k,v\nx,a\n", [False]), ("k,v\n1,a\n", [True]), ("k,v\n2,b\n", [])):
         (folder / "a.csv").write_text(text)

@@ -87,6 +87,16 @@ def test_each_table_is_synced_on_its_own_key(folder, drop, catalog, warehouse):
     assert audited.staged_files == ["PLACE_Delete.csv", "PLACE_Update.csv"]
 
 
+def test_a_table_with_hundreds_of_columns_is_synced(spark, folder, drop, warehouse):
+    types = ["VARCHAR2", "VARCHAR2", "NUMBER 9 0"] * 200
+    columns = ", ".join(f"C{place} {data_type}" for place, data_type in enumerate(types))
+    job = (sync.Feed(drop, "APP"), build_catalog(spark, {"APP.WIDE": columns}, [("APP.WIDE", "U", "UNIQUE", "C0")]))
+    for last in (1, 22):
+        deliver(folder, WIDE_Update="1\t" * (len(types) - 1) + str(last))
+        sync.sync_tables(*job, warehouse)
+    assert bag(warehouse.table("WIDE").read()) == bag([("1", "1", 1) * 199 + ("1", "1", 22)])
+
+
 def test_a_named_table_is_synced_alone(folder, drop, catalog, warehouse):
     deliver(folder, PLACE_Delete="1\tH\n", LINK_Update="b\ta\n")
     feed = sync.Feed(drop, "APP")
