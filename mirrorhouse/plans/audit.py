@@ -53,12 +53,12 @@ class Progress(NamedTuple):
     @classmethod
     def of(cls, table: Table, drop: Drop) -> Progress:
         """Read the note."""
-        applied, outcome, refused = table.notes.get(f"drop {drop.name}", cls({}))
-        return cls(applied, outcome and Outcome(*outcome), refused)
+        note = table.notes.get(f"drop {drop.name}")
+        return cls(note["applied"], Outcome(**note["outcome"]), note["refused"]) if note else cls({})
 
     def as_note(self, drop: Drop) -> dict[str, Any]:
         """The note to publish."""
-        return {f"drop {drop.name}": self}
+        return {f"drop {drop.name}": self._asdict() | {"outcome": self.outcome._asdict()}}
 
     def unapplied(self, delivery: Delivery) -> Delivery:
         """The files of ``delivery`` that the table does not contain yet."""

@@ -38,6 +38,7 @@ def extract_since_mark(
 
     The mark is the one stored in ``marks``, or at first the latest edit that ``target`` holds. The source is read
     once, so both files and the new mark show the same moment, and the mark moves only when both are complete.
+    The files replace earlier ones, so sync between two runs or give each run a folder of its own.
     """
     mark = marks.notes.get("mark") or _latest_edit(target, housekeeping)
     changes = materialize(edited_since(source, mark, housekeeping), work_folder(marks.spark, "changes"))

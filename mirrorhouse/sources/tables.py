@@ -69,7 +69,7 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> Table:
         """Publish existing Parquet data as the table. It is neither copied nor ever changed."""
-        return self.commit({"adopted": path}, schema)
+        return self.commit({"adopted": storage.full_uri(self.spark, path)}, schema)
 
     def publish(self, rows: DataFrame, **notes: Any) -> Table:
         """Replace the table's rows. ``rows`` may be computed from the table itself."""
@@ -114,7 +114,7 @@ class Table:
 
     def _new_folder(self) -> tuple[str, str]:
         label = f"rows-{uuid.uuid4().hex}"
-        return label, f"{self.root}/{label}"
+        return label, storage.full_uri(self.spark, f"{self.root}/{label}")
 
     def _load(self, text: str) -> None:
         version = json.loads(text)

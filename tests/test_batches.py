@@ -1,11 +1,11 @@
 import random
-from pathlib import Path
 
 import pytest
 
 from mirrorhouse.operators import backlog, replay
 from mirrorhouse.plans import batches, partitions
 from mirrorhouse.session import local_frame
+from mirrorhouse.sources import storage
 from tests import models
 from tests.support import CHANGES, KEYS, TABLE, bag, night, random_changes, random_rows
 
@@ -80,7 +80,7 @@ def test_only_partitions_that_change_are_rewritten(spark, warehouse):
     assert sorted(rewritten) == ["", "CHANGED", "EMPTIED"]
     assert {label for label, _ in table.folders.items() & before.items()} == {"SAME", "QUIET", "null-value"}
     assert bag(table.read()) == bag(models.sync_changes(rows, changes)[0])
-    assert all(Path(folder).exists() for folder in before.values())
+    assert all(storage.exists(spark, folder) for folder in before.values())
 
 
 def test_rows_appended_to_a_partitioned_table_are_synced_too(spark, table, rows, changes):
