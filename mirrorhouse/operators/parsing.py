@@ -6,6 +6,8 @@ collide with a table's own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -37,6 +39,19 @@ def with_reason(checked: DataFrame) -> DataFrame:
     return checked.withColumns({REASON: reason, BAD_COLUMN: bad_column}).drop("_shape_fault", "_misfit")
 
 
+def bind_fields(texts: Sequence[Column], schema: StructType, dialect: Dialect) -> tuple[list[Column], Column]:
+    """Field texts as the columns of ``schema``, and the name of the first column that its text does not fit."""
+    values = [field_value(text, field.dataType, dialect) for text, field in zip(texts, schema, strict=True)]
+    # All checks are evaluated, which lets Spark share each conversion with its column instead of repeating it.
+    lost = [
+        F.lit(False) if isinstance(field.dataType, StringType) else F.isnull(value) != F.isnull(text)
+        for text, value, field in zip(texts, values, schema, strict=True)
+    ]
+    first_lost = F.array_position(F.array(*lost), True).cast("int")
+    columns = [value.alias(name) for value, name in zip(values, schema.names, strict=True)]
+    return columns, F.get(F.lit(schema.names), first_lost - 1)
+
+
 def parse_records(
     records: DataFrame, schema: StructType, dialect: Dialect, ignore_further_fields: bool = False
 ) -> DataFrame:
@@ -45,13 +60,7 @@ def parse_records(
     ``_reason`` is quoting, field_count or bad_value, whichever columns are selected later, and the typed columns
     mean something only where it is null. For a bad value, ``_column_name`` names the first.
     """
-    values, misfits = [], [F.lit(None).cast("string")]
-    for place, field in enumerate(schema):
-        text = field_text(F.get("_fields", place))
-        value = field_value(text, field.dataType, dialect)
-        values.append(value.alias(field.name))
-        if not isinstance(field.dataType, StringType):
-            misfits.append(F.when(F.isnull(value) & F.isnotnull(text), field.name))
+    values, misfit = bind_fields([field_text(F.get("_fields", place)) for place in range(len(schema))], schema, dialect)
     count = F.array_size("_fields")
     fault = shape_fault(dialect, count < len(schema) if ignore_further_fields else count != len(schema))
     # The lambda in the quote check makes Spark compile this one projection as many small methods. Fused into a
@@ -62,7 +71,7 @@ def parse_records(
         F.col("text").alias(TEXT),
         *values,
         fault.alias("_shape_fault"),
-        F.coalesce(*misfits).alias("_misfit"),
+        misfit.alias("_misfit"),
     )
     return with_reason(checked)
 
@@ -109,9 +118,10 @@ def check_load_files(records: DataFrame, schema: StructType, dialect: Dialect) -
     The place is a count of the records up to it, since numbering them would pass a file through one task.
     """
     places = records.select("file_name", "record_id")
-    firsts = reduce_by_key(places, ["file_name"], F.min("record_id").alias("first_id"))
-    data = look_up(records, firsts, ["file_name"]).where("record_id > first_id") if dialect.header else records
-    bad = malformed(parse_records(data, schema, dialect))
+    firsts = reduce_by_key(places, ["file_name"], F.min("record_id").alias("record_id"))
+    bad = malformed(parse_records(records, schema, dialect))
+    if dialect.header:
+        bad = bad.join(firsts, ["file_name", "record_id"], "left_anti")
     faults = reduce_by_key(bad, ["file_name"], F.count("*").alias("faults"), F.min("record_id").alias("bad_id"))
     return (
         look_up(places, faults, ["file_name"])

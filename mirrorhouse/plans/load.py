@@ -12,7 +12,7 @@ from mirrorhouse.functions.delimited import EXPORT_FILE, LOAD_FILE, Dialect
 from mirrorhouse.operators import parsing
 from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
 from mirrorhouse.sources.drops import Drop
-from mirrorhouse.sources.export import export_csv, read_export
+from mirrorhouse.sources.export import export_csv, read_export_fields
 from mirrorhouse.sources.stage import stage_and_read
 from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table
@@ -90,9 +90,10 @@ def bootstrap(source: DataFrame, table_name: str, schema: StructType, table: Tab
     _, source_rows = in_parallel(
         spark, [lambda: export_csv(source.select(*schema.names), table_name, export_folder), source.count]
     )
-    parsed = parsing.parse_records(read_export(spark, table_name, export_folder), schema, EXPORT_FILE)
-    tally = Tally(records=F.count("*"), bad=F.count(parsing.REASON))
-    folders = table.write(tally.watch(parsed.select(parsing.REASON, *schema.names)).drop(parsing.REASON))
+    texts = read_export_fields(spark, table_name, export_folder, schema.names)
+    values, misfit = parsing.bind_fields([texts[name] for name in schema.names], schema, EXPORT_FILE)
+    tally = Tally(records=F.count("*"), bad=F.count("_misfit"))
+    folders = table.write(tally.watch(texts.select(*values, misfit.alias("_misfit"))).drop("_misfit"))
     loaded = tally.counts()
     if loaded["bad"] or loaded["records"] != source_rows:
         raise CountMismatchError(

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mirrorhouse.functions.delimited import EXPORT_FILE, EXTRACT_FILE, Dialect, format_record
 from mirrorhouse.functions.rows import other_columns
@@ -55,6 +56,14 @@ def read_export(spark: SparkSession, table_name: str, folder: str) -> DataFrame:
     return read_records(spark, folder, EXPORT_FILE, [f"{table_name}.csv"]).withColumnRenamed("raw_text", "text")
 
 
+def read_export_fields(spark: SparkSession, table_name: str, folder: str, columns: Sequence[str]) -> DataFrame:
+    """A table's export as text ``columns``. Its quoting is known to be sound, so Spark's faster reader will do."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    # The defaults would alter backslashes, NUL characters beside a quote, and carriage returns.
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+    return spark.read.csv(f"{folder}/{table_name}.csv", schema, multiLine=True, mode="FAILFAST", **options)
+
+
 def write_change_files(changes: DataFrame, table_name: str, keys: Sequence[str], folder: str) -> None:
     """Write rows with a ``file_kind`` as a table's update and delete file, keys first.
 

@@ -1,6 +1,7 @@
 """Bulk loads and extracts over real files. The malformed records are made up for the tests."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
@@ -87,6 +88,15 @@ def test_a_crash_around_publishing_loads_no_file_twice(spark, folder, warehouse,
     assert bag(warehouse.table("T").read()) == bag([(1, "a")])
 
 
+@pytest.mark.parametrize("width", [1, 2])
+def test_every_short_text_survives_a_first_copy(spark, warehouse, tmp_path, width):
+    texts = ["".join(letters) for size in range(5) for letters in product('a",\n\r\\ \t\0#\N{BOM}', repeat=size)]
+    texts.append("".join(texts) * 20)
+    source = local_frame(spark, [[text] * width for text in texts], ", ".join(["a string", "b string"][:width]))
+    table = load.bootstrap(source, "T", source.schema, warehouse.table("T"), str(tmp_path / "exports"))
+    assert bag(table.read()) == bag([text or None] * width for text in texts)
+
+
 def test_a_first_copy_that_loses_rows_is_not_published(spark, warehouse, tmp_path):
     too_narrow = StructType.fromDDL("id decimal(1,0)")
     with pytest.raises(load.CountMismatchError, match="12 rows, but 10"):
