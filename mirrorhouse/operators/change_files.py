@@ -6,15 +6,12 @@ follows them means nothing. Neither has a header, so the source's catalog says w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect, field_text, field_value
-from mirrorhouse.operators.catalog import TABLE, Layout, SourceCatalog, change_layout
-from mirrorhouse.operators.grouping import look_up
-from mirrorhouse.operators.parsing import BAD_COLUMN, REASON, parse_records, shape_fault, with_fields, with_reason
-from mirrorhouse.session import local_frame
+from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect
+from mirrorhouse.operators.catalog import Layout
+from mirrorhouse.operators.parsing import parse_records
 
 UPDATE, DELETE = "Update", "Delete"
 
@@ -27,11 +24,11 @@ def change_file_name(table_name: str, kind: str) -> str:
 def change_files(files: DataFrame) -> DataFrame:
     """Keep the rows whose ``file_name`` ends like a change file's, and add ``table_name`` and ``file_kind``."""
     name = F.col("file_name")
-    endings = [name.endswith(change_file_name("", kind)) for kind in (UPDATE, DELETE)]
-    return files.where(endings[0] | endings[1]).withColumns(
+    is_update, is_delete = (name.endswith(change_file_name("", kind)) for kind in (UPDATE, DELETE))
+    return files.where(is_update | is_delete).withColumns(
         {
             "table_name": F.left(name, F.length(name) - len(change_file_name("", UPDATE))),
-            "file_kind": F.when(endings[0], UPDATE).otherwise(DELETE),
+            "file_kind": F.when(is_update, UPDATE).otherwise(DELETE),
         }
     )
 
@@ -62,45 +59,3 @@ def read_deletes(records: DataFrame, table_name: str, layout: Layout, dialect: D
     """Parse the keys of a table's delete file out of decoded records."""
     own = records.where(F.col("file_name") == change_file_name(table_name, DELETE))
     return parse_records(own, layout.key_fields, dialect, ignore_further_fields=True)
-
-
-def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialect = CHANGE_FILE) -> DataFrame:
-    """The malformed ones among landed ``(table_owner, file_name, raw_text)`` rows of any number of tables.
-
-    Adds ``reason`` and, for a bad value, the ``column_name`` of the first. Each record is joined to its
-    table's layout, so one pass and one plan check all tables. Only those layouts are collected.
-    """
-    named = change_files(records)
-    present = change_files(records.select("table_owner", "file_name").distinct())
-    typed = F.when(F.col("field_type") != "STRING", F.struct("file_position", "column_name", "field_type"))
-    per_table = (
-        change_layout(catalog.of_tables(present))
-        .groupBy(*TABLE)
-        .agg(
-            F.count_if("is_key").alias("_key_width"),
-            F.count("*").alias("_width"),
-            F.sort_array(F.collect_list(typed)).alias("_typed"),
-        )
-    )
-    tables = per_table.collect()
-    layouts = local_frame(records.sparkSession, tables, per_table.schema)
-    type_names = sorted({column.field_type for table in tables for column in table["_typed"]})
-    is_delete, count = F.col("file_kind") == DELETE, F.array_size("_fields")
-
-    def misfits(column: Column) -> Column:
-        text = field_text(F.try_element_at("_fields", column.file_position.cast("int")))
-        verdict = F.when(text.isNull() | (is_delete & (column.file_position > F.col("_key_width"))), False)
-        for name in type_names:
-            value = field_value(text, DataType.fromDDL(name), dialect)
-            verdict = verdict.when(column.field_type == name, value.isNull())
-        return verdict
-
-    has_wrong_count = F.when(is_delete, count < F.col("_key_width")).otherwise(count != F.col("_width"))
-    decoded = look_up(named, layouts, TABLE, "inner").withColumn("text", dialect.decode(F.col("raw_text")))
-    checked = with_fields(decoded, dialect).select(
-        *records.columns,
-        shape_fault(dialect, has_wrong_count).alias("_shape_fault"),
-        F.get(F.filter("_typed", misfits), 0).column_name.alias("_misfit"),
-    )
-    bad = with_reason(checked.where("coalesce(_shape_fault, _misfit) IS NOT NULL"))
-    return bad.withColumnsRenamed({REASON: "reason", BAD_COLUMN: "column_name"})

@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null, is_true, other_columns, quoted, visibly_differs
-from mirrorhouse.operators.grouping import look_up, matchable, narrowed_to, reduce_by_key, with_key_not_in
+from mirrorhouse.operators.grouping import look_up, matchable, narrowed_to, reduce_by_key, with_key_in, with_key_not_in
 
-ACTION = "_action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+
+# The columns that ``merge`` adds to the table's own.
+ACTION = "_action"
 DELETED = "_deleted"
+OLD_VALUES = "_old"
 
-_OLD, _NEW = "_old", "_new"
+_NEW = "_new"
 
 
 def merge(
@@ -41,16 +44,17 @@ def merge(
 ) -> DataFrame:
     """Every row after the upsert, tagged with what happened to it; the other operators are views of this.
 
-    ``_action`` is kept, updated or inserted, and ``_deleted`` says whether the delete then hits the
-    row. The target's whole rows pass through a single join; finding the new keys reads only its key columns.
+    ``_action`` is kept, updated or inserted, ``_deleted`` says whether the delete then hits the row, and ``_old``
+    holds its former values. The target's whole rows pass through a single join; finding the new keys reads only
+    its key columns.
     """
     existing = _existing_rows(target, updates, deletes, keys, order_by, null_safe)
-    return existing.unionByName(_inserted_rows(target, updates, deletes, keys), allowMissingColumns=True)
+    return existing.unionByName(inserted_rows(target, updates, keys, deletes), allowMissingColumns=True)
 
 
 def surviving_rows(merged: DataFrame) -> DataFrame:
     """The table that a ``merge`` leaves."""
-    return merged.where(~F.col(DELETED)).drop(ACTION, DELETED, _OLD)
+    return merged.where(~F.col(DELETED)).drop(ACTION, DELETED, OLD_VALUES)
 
 
 def is_touched() -> Column:
@@ -107,18 +111,33 @@ def update_matched(
 
 def insert_missing(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the updates that match no row and overwrite nothing. ``was_inserted`` marks them."""
-    added = _inserted_rows(target, updates, None, keys).drop(ACTION, DELETED).withColumn("was_inserted", F.lit(True))
+    added = inserted_rows(target, updates, keys).drop(ACTION, DELETED).withColumn("was_inserted", F.lit(True))
     return target.withColumn("was_inserted", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
+def inserted_rows(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None
+) -> DataFrame:
+    """The part of a ``merge`` that comes from updates which match no row."""
+    carried = updates.select(*keys, *_value_columns(target, updates, keys))
+    return (
+        look_up(carried, new_keys(target, updates, keys, deletes), keys)
+        .where(F.col("_is_new") | has_null(keys))
+        .select(*carried.columns, F.lit(INSERTED).alias(ACTION), is_true(DELETED).alias(DELETED))
+    )
+
+
 def new_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> DataFrame:
-    """The keys of ``updates`` that ``target`` lacks, each once, and whether they are also ``_deleted``."""
-    sides = {"_known": narrowed_to(target.select(*keys), updates, keys), "_sent": matchable(updates, keys)}
-    sides[DELETED] = updates.limit(0) if deletes is None else deletes
-    seen = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides.values())]
+    """Each key of ``updates`` that ``target`` lacks, marked ``_is_new``, and whether it is also ``_deleted``."""
+    sides = {
+        "_known": narrowed_to(target.select(*keys), updates, keys),
+        "_sent": matchable(updates, keys),
+        DELETED: updates.limit(0) if deletes is None else deletes,
+    }
+    sightings = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides.values())]
     flags = [F.expr(f"bool_or(_side = {side}) AS {name}") for side, name in enumerate(sides)]
-    per_key = reduce_by_key(reduce(DataFrame.union, seen), keys, *flags)
-    return per_key.where("_sent AND NOT _known").select(*keys, DELETED)
+    per_key = reduce_by_key(reduce(DataFrame.union, sightings), keys, *flags)
+    return per_key.where("_sent AND NOT _known").select(*keys, F.lit(True).alias("_is_new"), DELETED)
 
 
 def delete_keys(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,34 +148,7 @@ def delete_keys(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> D
 def flag_deleted(merged: DataFrame, column: str, flag: str) -> DataFrame:
     """The table that a ``merge`` leaves if deleted rows stay and get ``flag`` in ``column``."""
     flagged = merged.withColumn(column, F.when(F.col(DELETED), flag).otherwise(F.col(column)))
-    return flagged.drop(ACTION, DELETED, _OLD)
-
-
-def change_feed(merged: DataFrame) -> DataFrame:
-    """The net effect of a ``merge`` as row images.
-
-    ``change_type`` is insert, update_before, update_after or delete. A deleted row shows its original
-    values, and a row that was inserted and deleted again does not show.
-    """
-    columns = other_columns(merged.columns, [ACTION, DELETED, _OLD])
-    values = merged.schema[_OLD].dataType.names
-    inserted, deleted = F.col(ACTION) == INSERTED, F.col(DELETED)
-
-    def image(change_type: str, row: Column) -> Column:
-        return F.struct(F.lit(change_type).alias("change_type"), row.alias("_image"))
-
-    old, new = F.col(_OLD), F.struct(*values)
-    images = (
-        F.when(deleted, F.array(image("delete", old)))
-        .when(inserted, F.array(image("insert", new)))
-        .otherwise(F.array(image("update_before", old), image("update_after", new)))
-    )
-    return (
-        merged.where(is_touched() & ~(inserted & deleted))
-        .select(*other_columns(columns, values), F.inline(images))
-        .select("*", "_image.*")
-        .select("change_type", *columns)
-    )
+    return flagged.drop(ACTION, DELETED, OLD_VALUES)
 
 
 def resolve_duplicates(updates: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
@@ -185,7 +177,7 @@ def changed_rows(
         compared = [f"struct({', '.join(compared)})"]
     bounds = {f"_{end}{i}": (end, value) for i, value in enumerate(compared) for end in ("min", "max")}
     extremes = reduce_by_key(
-        narrowed_to(target, updates, keys),
+        with_key_in(target, updates, keys),
         keys,
         *(F.expr(f"{end}({value}) AS {name}") for name, (end, value) in bounds.items()),
     )
@@ -205,8 +197,8 @@ def lost_null_updates(target: DataFrame, updates: DataFrame, keys: Sequence[str]
         F.max_by(F.struct(*values), order_by).alias(_NEW),
         F.max(order_by).alias(order_by),
     )
-    old, new = F.col(_OLD), F.col(_NEW)
-    pairs = look_up(target.select(*keys, F.struct(*values).alias(_OLD)), last, keys, "inner")
+    old, new = F.col(OLD_VALUES), F.col(_NEW)
+    pairs = look_up(target.select(*keys, F.struct(*values).alias(OLD_VALUES)), last, keys, "inner")
     nulls = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -244,7 +236,7 @@ def _existing_rows(
 
     old, new = {name: F.col(name) for name in values}, F.col(_NEW)
     # Whole structs compare with null equal to null and unequal to anything else.
-    overwritten = is_true(F.col(_OLD) != new) if null_safe else visibly_differs(old, new, values)
+    overwritten = is_true(F.col(OLD_VALUES) != new) if null_safe else visibly_differs(old, new, values)
     after = [
         f"if(_overwritten, {_NEW}.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
         if name in values
@@ -253,26 +245,17 @@ def _existing_rows(
     ]
     return (
         look_up(target, per_key, keys)
-        .withColumn(_OLD, F.struct(*values))
+        .withColumn(OLD_VALUES, F.struct(*values))
         .withColumn("_overwritten", overwritten)
         .selectExpr(
             *after,
             f"if(_overwritten, '{UPDATED}', '{KEPT}') AS {ACTION}",
             f"{DELETED} IS TRUE AS {DELETED}",
-            _OLD,
+            OLD_VALUES,
         )
     )
 
 
-def _inserted_rows(target: DataFrame, updates: DataFrame, deletes: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    carried = updates.select(*keys, *_value_columns(target, updates, keys))
-    return (
-        look_up(carried, new_keys(target, updates, keys, deletes), keys)
-        .where(F.isnotnull(DELETED) | has_null(keys))
-        .withColumns({ACTION: F.lit(INSERTED), DELETED: is_true(DELETED)})
-    )
-
-
 def _value_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that updates overwrite. Those that only the target has are left alone."""
     if not keys:

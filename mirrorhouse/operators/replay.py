@@ -69,7 +69,7 @@ def _lives(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     original = look_up(target.select(*keys, _life(values, F.lit(None).cast("date"))), first_spells, keys)
 
     updates = changes.where(is_update())
-    fresh = new_keys(target, updates, keys).select(*keys, F.lit(True).alias("_is_new"))
+    fresh = new_keys(target, updates, keys).select(*keys, "_is_new")
     openings = spells.join(fresh, list(keys), "left").where("_spell > 0 OR _is_new").drop("_is_new")
     placed = look_up(updates.select(*keys, BATCH, _life(values, F.col(BATCH))), openings, [*keys, BATCH])
     inserted = placed.where(F.isnotnull("_spell") | has_null(keys)).drop(BATCH)

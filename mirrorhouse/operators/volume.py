@@ -57,44 +57,53 @@ def backtest_forecast(changes: DataFrame, group: str, horizon: int = 7) -> DataF
     the group's share. The first two are medians, so a rush or a lost night does not bend them.
     """
     counts = changes.groupBy(BATCH, group).agg(F.count(group).alias("actual_rows"))
+    # A date's age counts back from the last one to learn from, so the dates to predict have negative ages.
     days = _on_calendar(counts.groupBy(BATCH).agg(F.sum("actual_rows").alias("total"))).select(
         BATCH,
         "total",
         F.dayofweek(BATCH).alias("weekday"),
         (F.datediff("last_date", BATCH) - horizon).alias("age"),
     )
-    is_past, all_days, same_weekday = F.col("age") >= 0, Window.partitionBy(), Window.partitionBy("weekday")
-    past_total = F.when(is_past, F.col("total"))
+    overall_share = F.col("own_rows") / F.col("past_rows")
+    share = (F.col("own_weekday_rows") + PRIOR_ROWS * overall_share) / (F.col("weekday_rows") + PRIOR_ROWS)
+    return (
+        _past_rows_by_weekday(counts, days, group)
+        .join(_coming_totals(days), "weekday")
+        .join(counts, [BATCH, group], "left")
+        .select(
+            BATCH,
+            group,
+            F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"),
+            (F.col("predicted_total") * share).alias("predicted_rows"),
+        )
+    )
+
+
+def _coming_totals(days: DataFrame) -> DataFrame:
+    """Per date to predict, its ``predicted_total``, all ``past_rows`` and the past ``weekday_rows``."""
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy("weekday")
+    past_total = F.when(F.col("age") >= 0, F.col("total"))
     usual = F.coalesce(F.median(past_total).over(same_weekday), F.avg(past_total).over(all_days))
     against_usual = F.when(F.col("age") < RECENT_DAYS, F.try_divide(past_total, "usual"))
-    coming = (
+    level = F.coalesce(F.median(against_usual).over(all_days), F.lit(1.0))
+    return (
         days.withColumns({"usual": usual, "weekday_rows": F.coalesce(F.sum(past_total).over(same_weekday), F.lit(0))})
-        .withColumn("level", F.coalesce(F.median(against_usual).over(all_days), F.lit(1.0)))
-        .withColumn("past_rows", F.sum(past_total).over(all_days))
-        .where(~is_past)
+        .withColumns({"predicted_total": F.col("usual") * level, "past_rows": F.sum(past_total).over(all_days)})
+        .where("age < 0")
     )
 
+
+def _past_rows_by_weekday(counts: DataFrame, days: DataFrame, group: str) -> DataFrame:
+    """Per group with a past and per weekday, even a silent one: ``own_weekday_rows`` and all its ``own_rows``."""
     by_weekday = [F.sum(F.when(F.col("weekday") == day, F.col("actual_rows")).otherwise(0)) for day in range(1, 8)]
-    groups = (
+    return (
         counts.where(F.isnotnull(group))
-        .join(days.where(is_past), BATCH)
+        .join(days.where("age >= 0"), BATCH)
         .groupBy(group)
         .agg(F.sum("actual_rows").alias("own_rows"), F.array(*by_weekday).alias("by_weekday"))
         .select(group, "own_rows", F.posexplode("by_weekday").alias("place", "own_weekday_rows"))
         .withColumn("weekday", F.col("place") + 1)
     )
-    overall_share = F.col("own_rows") / F.col("past_rows")
-    share = (F.col("own_weekday_rows") + PRIOR_ROWS * overall_share) / (F.col("weekday_rows") + PRIOR_ROWS)
-    return (
-        groups.join(coming, "weekday")
-        .join(counts, [BATCH, group], "left")
-        .select(
-            BATCH,
-            group,
-            F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"),
-            (F.col("usual") * F.col("level") * share).alias("predicted_rows"),
-        )
-    )
 
 
 def _on_calendar(daily: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.operators.merge import is_touched, surviving_rows
+from mirrorhouse.operators.backlog import is_update
+from mirrorhouse.operators.merge import inserted_rows, is_touched, surviving_rows
 from mirrorhouse.plans.batches import merge_batch
 from mirrorhouse.sources.tables import Table
 
@@ -34,13 +35,18 @@ def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str], colum
     """
     require_in_key(column, keys)
     partition_table(table, column)
+
+    def merged(labels: Collection[str]) -> DataFrame:
+        return merge_batch(table.read(labels), changes.where(_label(column).isin(list(labels))), keys)
+
+    # Key columns alone show which partitions get new rows. Only the others need a trial merge.
     mentioned = partitions_of(changes, column)
-    merged = merge_batch(table.read(mentioned), changes, keys)
-    touched = partitions_of(merged.where(is_touched()), column)
-    if 0 < len(touched) < len(mentioned):
-        merged = merge_batch(table.read(touched), changes.where(_label(column).isin(list(touched))), keys)
+    sent_keys = changes.where(is_update()).select(*keys)
+    touched = partitions_of(inserted_rows(table.read(mentioned), sent_keys, keys), column)
+    if doubtful := mentioned.keys() - touched.keys():
+        touched |= partitions_of(merged(doubtful).where(is_touched()), column)
     if touched:
-        replace_partitions(table, column, touched, surviving_rows(merged))
+        replace_partitions(table, column, touched, surviving_rows(merged(touched)))
     return list(touched.values())
 
 

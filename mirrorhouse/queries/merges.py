@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import exact_sum
-from mirrorhouse.operators import merge
+from mirrorhouse.operators import images, merge
 from mirrorhouse.operators.backlog import CHANGE_ID, is_delete, is_update
 from mirrorhouse.operators.counts import gap_by_group
 from mirrorhouse.plans import batches, partitions
 from mirrorhouse.queries.campus import ENROLLMENT, HOUSEKEEPING, Campus
-from mirrorhouse.session import local_frame
+from mirrorhouse.session import in_parallel, local_frame
 
 KEYS = ENROLLMENT.keys
 
@@ -90,7 +90,17 @@ def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the before and after images of all that a sync changes, for review, downstream tables and undo."""
     campus = Campus(spark, data_dir)
     merged = batches.merge_batch(campus.copy(ENROLLMENT), campus.changes(), KEYS)
-    return campus.warehouse.log("change_feed").publish(merge.change_feed(merged)).read()
+    return campus.warehouse.log("change_feed").publish(images.change_feed(merged)).read()
+
+
+def undo_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync with a change feed, then roll the table back from that feed alone, as after a bad delivery."""
+    campus = Campus(spark, data_dir)
+    table, feed = campus.stored(ENROLLMENT), campus.warehouse.log("change_feed")
+    merged = batches.merge_batch(table.read(), campus.changes(), KEYS)
+    synced, changed = merge.surviving_rows(merged), images.change_feed(merged)
+    in_parallel(spark, [lambda: table.publish(synced), lambda: feed.publish(changed)])
+    return table.publish(images.undo(table.read(), feed.read())).read()
 
 
 def sync_touched_terms(spark: SparkSession, data_dir: str) -> DataFrame:

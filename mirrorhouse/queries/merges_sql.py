@@ -76,6 +76,8 @@ UNION ALL SELECT 'update_before', {each("was.@", COLUMNS)} FROM merged WHERE act
 UNION ALL SELECT 'delete', {each("was.@", COLUMNS)} FROM merged WHERE action <> 'inserted' AND is_deleted
 """
 
+UNDO_SYNC = "SELECT * FROM wh_enrollment"
+
 SYNC_TOUCHED_TERMS = f"""
 SELECT term_code, bool_or(action <> 'kept' OR is_deleted) AS rewritten,
     count(*) FILTER (NOT is_deleted) AS rows_after, coalesce(sum(fee) FILTER (NOT is_deleted), 0) AS fee_after

@@ -14,6 +14,7 @@ from mirrorhouse.functions.times import time_literal
 from mirrorhouse.operators import change_files
 from mirrorhouse.operators.catalog import table_layouts, table_schema
 from mirrorhouse.operators.parsing import check_load_files
+from mirrorhouse.operators.validation import validate_records
 from mirrorhouse.plans import extract, load
 from mirrorhouse.queries.campus import (
     ADDRESS,
@@ -97,7 +98,7 @@ def validate_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     owners = F.map_from_arrays(F.lit(list(FOLDER_OWNERS)), F.lit(list(FOLDER_OWNERS.values())))
     records = campus.read("landed_records").where(F.col("folder").isin(*FOLDER_OWNERS))
-    bad = change_files.validate_records(records.withColumn("table_owner", owners[F.col("folder")]), campus.catalog())
+    bad = validate_records(records.withColumn("table_owner", owners[F.col("folder")]), campus.catalog())
     return bad.select("record_id", "folder", "file_name", "reason", "column_name")
 
 

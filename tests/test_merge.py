@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mirrorhouse.operators import merge
+from mirrorhouse.operators import images, merge
 from mirrorhouse.session import local_frame
 from tests import models
 from tests.support import KEYS, TABLE, bag, random_rows
@@ -95,8 +95,18 @@ def test_undoing_the_change_feed_restores_the_table(spark):
     table = random_rows(rng, 60)
     result = merged(spark, table, random_rows(rng, 80), random_rows(rng, 5))
     restored, kinds = bag(merge.surviving_rows(result)), Counter()
-    for change_type, *row in merge.change_feed(result).collect():
+    for change_type, *row in images.change_feed(result).collect():
         restored[tuple(row)] += -1 if change_type in ("insert", "update_after") else 1
         kinds[change_type] += 1
     assert restored == bag(table)
     assert len(kinds) == 4
+
+
+def test_undo_gives_back_every_copy_and_refuses_a_table_that_has_moved_on(spark, monkeypatch):
+    monkeypatch.setattr(images, "COPIES_PER_SLICE", 3)
+    table = [(None, "H", "a", 1)] * 7 + [("1", "H", "a", 1)] * 3 + [("1", "H", "b", 2)]
+    result = merged(spark, table, [(None, "H", "a", 1), ("1", "H", "b", 2)], [])
+    synced, feed = merge.surviving_rows(result), images.change_feed(result)
+    assert bag(images.undo(synced, feed)) == bag(table)
+    with pytest.raises(Exception, match="has changed since"):
+        images.undo(synced.where("id IS NULL"), feed).collect()
