@@ -1,3 +1 @@
 """Keep warehouse tables in step with a relational source, on Apache Spark."""
-
-__version__ = "0.1.0"
