@@ -1,8 +1,14 @@
-"""Grouping and joining that stay even when one key holds a third of all rows.
+"""Grouping and joining that stay cheap on a huge table, and even when one key holds a third of its rows.
 
 The operators never join two unreduced sides. One side is first reduced to a row per key, which happens mostly
-before the shuffle, and the rows of the other are looked up in it. Nothing carries a broadcast hint: Spark
-broadcasts a side only if it is below the session's threshold.
+before the shuffle, and the rows of the other are looked up in it. How depends on the reduced side's size:
+
+* Below the session's threshold, Spark broadcasts it, and the rows are not shuffled at all.
+* Up to ``MOST_FILTERED_KEYS``, and if it is much the smaller side, a Bloom filter of its keys is broadcast. Only
+  the rows that pass it are shuffled.
+* Beyond that, all rows are.
+
+Wherever rows are shuffled, their hot keys are salted.
 """
 
 from __future__ import annotations
@@ -13,10 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null, other_columns
-from mirrorhouse.session import estimated_bytes, fits_broadcast
+from mirrorhouse.operators import bloom
+from mirrorhouse.session import broadcast_threshold, estimated_bytes, fits_broadcast
 
 KEY_HASH = "_key_hash"
 
+# The filter then has at most a million blocks, or 64 MB of bits. It pays if the rows are this many times larger.
+MOST_FILTERED_KEYS = 32_000_000
+LEAST_SIZE_RATIO = 16
+
 # Hot keys are recognised in about this much of the input. The result of a join never depends on them.
 PROBE_BYTES = 4 << 20
 SMALLEST_PROBE = 1e-5
@@ -42,17 +53,18 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a side that has one row per key, or only a few. Their columns stay first.
 
-    If neither side is small, a quick job looks for hot keys. Their rows are salted over many slices, and their
-    partners are repeated for each. The salt comes from a row's content and input partition, so a retried task
-    repeats it.
+    ``how`` is left, inner, left_semi or left_anti. If neither side is small, this runs quick jobs over the key
+    columns to choose the plan.
     """
-    # Equal keys hash alike only if their types are equal.
-    is_hashable = all(rows.schema[name].dataType == per_key.schema[name].dataType for name in keys)
-    if not is_hashable or fits_broadcast(rows) or fits_broadcast(per_key):
+    if fits_broadcast(rows) or fits_broadcast(per_key) or not _hash_alike(rows, per_key, keys):
         joined = rows.join(per_key, list(keys), how)
     else:
-        own, partner = _salted_hashes(rows, keys)
-        joined = rows.withColumn(KEY_HASH, own).join(per_key.withColumn(KEY_HASH, partner), [KEY_HASH, *keys], how)
+        candidates, strangers = _split_by_filter(rows, per_key, keys)
+        own_hash, partner_hash = _salted_hashes(rows, keys)
+        partners = per_key.withColumn(KEY_HASH, partner_hash)
+        joined = candidates.withColumn(KEY_HASH, own_hash).join(partners, [KEY_HASH, *keys], how)
+        if strangers is not None and how in ("left", "left_anti"):
+            joined = joined.unionByName(strangers, allowMissingColumns=True)
     return joined.select(*rows.columns, *other_columns(joined.columns, [*rows.columns, KEY_HASH]))
 
 
@@ -79,15 +91,40 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a full key, among them all whose key occurs in ``others``.
 
-    The rest is left out only where that takes no shuffle, so a small batch never shuffles a large table.
+    The rest is left out only as far as that takes no shuffle, ahead of an aggregate that would shuffle it.
     """
-    if not fits_broadcast(rows) and fits_broadcast(wanted := distinct_keys(others, keys)):
+    rows = matchable(rows, keys)
+    if fits_broadcast(rows) or not _hash_alike(rows, others, keys):
+        return rows
+    wanted = distinct_keys(others, keys)
+    if fits_broadcast(wanted):
         return rows.join(wanted, list(keys), "left_semi")
-    return matchable(rows, keys)
+    return _split_by_filter(rows, wanted, keys)[0]
+
+
+def _hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
+    return all(one.schema[name].dataType == other.schema[name].dataType for name in keys)
+
+
+def _split_by_filter(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that may have a partner and those that have none; or all rows, if no filter is worth its cost."""
+    if broadcast_threshold(rows) < 0 or estimated_bytes(rows) < LEAST_SIZE_RATIO * estimated_bytes(per_key):
+        return rows, None
+    key_count = per_key.count()
+    if key_count > MOST_FILTERED_KEYS:
+        return rows, None
+    blocks = bloom.blocks_for(key_count)
+    checked = bloom.check(rows, keys, F.broadcast(bloom.build(per_key, keys, blocks)), blocks)
+    may_match = F.col(bloom.MAY_MATCH)
+    return checked.where(may_match).drop(bloom.MAY_MATCH), checked.where(~may_match).drop(bloom.MAY_MATCH)
 
 
 def _salted_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
-    """A further join key for the rows and for their partners: the key's hash, or a salt where the key is hot."""
+    """A further join key for the rows and for their partners: the key's hash, or a salt where the key is hot.
+
+    A hot key's partners are repeated for every salt. A row's salt comes from its content and its input partition,
+    so identical copies are spread too, and a retried task repeats it.
+    """
     key_hash = F.hash(*keys)
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_hashes(rows.select(key_hash.alias(KEY_HASH)), 1 / slices)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.functions.types import stored_family
+from mirrorhouse.operators import bloom
 from mirrorhouse.operators.catalog_checks import WAREHOUSE_CATALOG, base_tables
 from mirrorhouse.operators.counts import Housekeeping, count_report, live_source_counts, source_counts, watched_tables
-from mirrorhouse.operators.sketches import absent_from_summary, key_summary, summary_words
 from mirrorhouse.session import in_parallel, local_frame
 from mirrorhouse.sources.jdbc import Connection, count_at_source
 from mirrorhouse.sources.tables import Table, Warehouse
@@ -67,11 +67,13 @@ def describe_warehouse(warehouse: Warehouse, owner: str) -> DataFrame:
 
 
 def publish_key_summary(rows: DataFrame, keys: Sequence[str], summary: Table) -> Table:
-    """Publish a summary of a table's keys that takes a few bytes per row, to be sent to the other side."""
-    words = summary_words(rows.count())
-    return summary.publish(key_summary(rows, keys, words), keys=list(keys), words=words)
+    """Publish a Bloom filter of a table's keys, two bytes per row, to be sent to the other side."""
+    blocks = bloom.blocks_for(rows.count())
+    return summary.publish(bloom.build(rows, keys, blocks), keys=list(keys), blocks=blocks)
 
 
 def missing_keys(rows: DataFrame, summary: Table) -> DataFrame:
     """Nearly all keys of ``rows`` that the summarised table lacks, and no others. Key types must be equal."""
-    return absent_from_summary(rows, summary.notes["keys"], summary.read(), summary.notes["words"])
+    keys = summary.notes["keys"]
+    checked = bloom.check(rows.select(*keys), keys, summary.read(), summary.notes["blocks"])
+    return checked.where(~F.col(bloom.MAY_MATCH)).select(*keys)

@@ -66,9 +66,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The size up to which the session broadcasts a side of a join. It is negative if that is switched off."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are expected to stay below the session's threshold for broadcast joins."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` are expected to stay within that size."""
+    return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:

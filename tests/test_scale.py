@@ -1,18 +1,20 @@
 """What keeps the jobs going on large, skewed data and on machines that fail."""
 
 import os
+import random
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from mirrorhouse.operators import merge, replay
+from mirrorhouse.operators import bloom, grouping, merge, replay
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.operators.repair import mark_surplus
 from mirrorhouse.plans.batches import merge_batch
 from mirrorhouse.queries import backlogs, catalogs, merges, quality, reconciliation, transfers
-from mirrorhouse.session import Tally
-from tests.support import KEYS, bag, plan_of, settings
+from mirrorhouse.session import Tally, local_frame
+from tests import models
+from tests.support import CHANGES, KEYS, TABLE, bag, plan_of, random_changes, random_rows, settings
 
 ROWS = 60_000
 
@@ -63,6 +65,31 @@ def test_salting_changes_no_result(spark, no_broadcasts, how):
     assert bag(salted) == bag(rows.join(per_key, KEYS, how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("most_keys", "is_filtered"), [(1000, True), (10, False)])
+def test_a_key_filter_changes_no_result_and_has_a_size_limit(spark, monkeypatch, how, most_keys, is_filtered):
+    # Two overfull blocks let many strangers through.
+    monkeypatch.setattr(bloom, "blocks_for", lambda key_count: 2)
+    monkeypatch.setattr(grouping, "MOST_FILTERED_KEYS", most_keys)
+    rows = skewed(spark).union(skewed(spark, "NULL"))
+    per_key = spark.range(300).selectExpr("if(id = 0, 'hot', string(id)) AS id", "'H' AS kind", "id AS partner")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        filtered = look_up(rows, per_key, KEYS, how)
+        assert ("Broadcast" in plan_of(filtered)) == is_filtered
+        assert bag(filtered) == bag(rows.join(per_key, KEYS, how))
+
+
+def test_merging_and_replaying_through_key_filters_equal_the_plain_loops(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "LEAST_SIZE_RATIO", 0)
+    rows, changes = random_rows(random.Random(9), 80), random_changes(random.Random(10), 40)
+    frames = local_frame(spark, rows, TABLE), local_frame(spark, changes, CHANGES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        synced = merge.surviving_rows(merge_batch(*frames, KEYS))
+        assert "bit_or" in plan_of(synced)
+        assert bag(synced) == bag(models.sync_changes(rows, changes)[0])
+        assert bag(replay.replay(*frames, KEYS)) == bag(models.replay(rows, changes)[0])
+
+
 def test_keys_of_different_types_still_match_by_value(spark, no_broadcasts):
     rows, per_key = spark.range(90).selectExpr("int(id % 3) AS k"), spark.range(2).selectExpr("decimal(id) AS k")
     assert look_up(rows, per_key, ["k"], "left_semi").count() == 60
