@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import Dialect
+from mirrorhouse.sources import storage
 from mirrorhouse.sources.files import list_objects, logical_name, read_records
 
 LANDED_RECORDS = "record_id bigint, folder string, file_name string, landed_at timestamp_ntz, raw_text string"
@@ -42,9 +45,10 @@ class FileDrop:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
+        uri = storage.full_uri(self.spark, self.path)
+        return f"{uri.rpartition('/')[2]}-{zlib.crc32(uri.encode()):08x}"
 
     def files(self) -> DataFrame:
         return _per_file(self._listing(self.spark.read), "path", "length", "modificationTime")
@@ -53,8 +57,7 @@ class FileDrop:
         return read_records(self.spark, self.path, dialect, names)
 
     def arrivals(self) -> DataFrame:
-        # By default a stream ignores a file that is a week older than the newest one it has seen.
-        return self._listing(self.spark.readStream.option("maxFileAge", "36500d")).select("file_name")
+        return self._listing(_stream_reader(self.spark)).select("file_name")
 
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         objects = list_objects(reader, self.path)
@@ -90,7 +93,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = _stream_reader(spark).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only as the match of a pattern.
@@ -98,6 +101,11 @@ def stream_parquet(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    """By default a stream would ignore a file that is a week older than the newest one it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _per_file(parts: DataFrame, *identity: str) -> DataFrame:
     return parts.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"), F.bit_xor(F.xxhash64(*identity)).alias("signature")

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns exactly that statement's columns and rows."""
 
+import inspect
 from importlib import import_module
 
 import pytest
@@ -10,12 +11,16 @@ from tests.support import bag, run_sql
 AREAS = ("transfers", "file_syncs", "merges", "backlogs", "catalogs", "reconciliation", "quality", "streams")
 
 
-def _stated_queries():
+def _statements():
+    """Each query with the statement of the same name beside it, or with None."""
     for area in AREAS:
         queries, statements = (import_module(f"mirrorhouse.queries.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if callable(query) and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if not name.startswith("_") and "data_dir" in inspect.signature(query).parameters:
+                yield query, getattr(statements, name.upper(), None)
+
+
+STATED = [pytest.param(query, statement, id=query.__name__) for query, statement in _statements() if statement]
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
@@ -26,7 +31,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
+@pytest.mark.parametrize(("query", "statement"), STATED)
 def test_query_matches_its_statement(spark, data_dir, query, statement):
     columns, rows = run_sql(data_dir, statement)
     result = query(spark, data_dir)
@@ -35,6 +40,12 @@ def test_query_matches_its_statement(spark, data_dir, query, statement):
     assert (returned - expected, expected - returned) == ({}, {})
 
 
+def test_only_queries_without_one_exact_result_lack_a_statement():
+    unstated = {query.__name__ for query, statement in _statements() if not statement}
+    open_ended = {"forecast_change_volume", "match_rekeyed_rows", "sync_folder_stamped"}
+    assert {name for name in unstated if not name.startswith("approx_")} == open_ended
+
+
 def test_folder_audit_matches_but_for_the_clock(spark, small_dir):
     audit = file_syncs.sync_folder_stamped(spark, small_dir).collect()
     _, keyed = run_sql(small_dir, file_syncs_sql.KEYED_TABLES_AUDIT)

@@ -1,6 +1,7 @@
 """Streams give the same result however the changes are ordered and cut, and wherever a run crashes."""
 
 import itertools
+import os
 import random
 from datetime import timedelta
 
@@ -76,6 +77,22 @@ def test_each_change_is_kept_once(warehouse, follow):
     assert bag(warehouse.log("distinct").read()) == bag({(*change[1:3], *change[4:]) for change in FEED})
 
 
+def test_a_running_stream_picks_up_new_files_however_old(spark, warehouse, tmp_path):
+    folder = tmp_path / "feed"
+    local_frame(spark, FEED[:300], CHANGES).write.parquet(str(folder))
+    local_frame(spark, FEED[300:], CHANGES).write.parquet(str(tmp_path / "delayed"))
+    query = streams.drop_resends(stream_parquet(spark, str(folder), CHANGES), warehouse.log("distinct"), "1 second")
+    try:
+        query.processAllAvailable()
+        for piece in (tmp_path / "delayed").glob("part-*"):
+            os.utime(piece, (0, 0))
+            os.link(piece, folder / piece.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(warehouse.log("distinct").read()) == bag({(*change[1:3], *change[4:]) for change in FEED})
+
+
 def test_late_rows_unite_deliveries(warehouse, follow):
     follow(lambda feed: streams.track_deliveries(feed, warehouse.log("deliveries")))
     expected = []

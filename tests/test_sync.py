@@ -117,6 +117,16 @@ def test_no_file_is_applied_twice_but_a_new_delivery_is(folder, drop, catalog, w
     assert cities(warehouse) == ["Rome", "back again", "keyless"]
 
 
+def test_two_drops_of_the_same_name_keep_their_own_progress(spark, tmp_path, catalog, warehouse):
+    folders = [tmp_path / side / "drop" for side in ("east", "west")]
+    for folder in folders:
+        folder.mkdir(parents=True)
+        deliver(folder, PLACE_Update=f"\tH\t{folder.parent.name}\n")
+    for folder in folders * 2:
+        sync.sync_tables(sync.Feed(FileDrop(spark, str(folder)), "APP"), catalog, warehouse)
+    assert cities(warehouse) == ["Oslo", "Rome", "east", "west"]
+
+
 def test_a_malformed_record_holds_back_both_files_until_it_is_fixed(folder, drop, catalog, warehouse):
     feed = sync.Feed(drop, "APP", stamp=True, consume=True)
     deliver(folder, PLACE_Update="2\tH\tBern\n", PLACE_Delete="1\tH\nx\tH\n", LINK_Update="b\t\n")
