@@ -48,8 +48,10 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append a folder's comma files to a table, skipping every file that has a malformed record."""
-    warehouse, drop = Warehouse(spark, options.warehouse), FileDrop(spark, options.folder)
-    table, dialect = warehouse.table(options.table), EXPORT_FILE if options.exported else LOAD_FILE
+    warehouse = Warehouse(spark, options.warehouse)
+    drop = FileDrop(spark, options.folder)
+    table = warehouse.table(options.table)
+    dialect = EXPORT_FILE if options.exported else LOAD_FILE
     if not table.exists:
         table.create(table_schema(jdbc.read_catalog(spark, options.source).columns, options.owner, options.table))
     files = drop.files().where(F.col("file_name") == f"{options.table}.csv") if options.exported else None
@@ -61,7 +63,8 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     switches = {name: getattr(options, name) for name in ("stamp", "quarantine", "null_safe", "consume")}
     dialect = EXTRACT_FILE if options.utf8 else CHANGE_FILE
     feed = sync.Feed(FileDrop(spark, options.folder), options.owner, dialect, **switches)
-    catalog, only = jdbc.read_catalog(spark, options.source), [name.strip() for name in options.tables] or None
+    catalog = jdbc.read_catalog(spark, options.source)
+    only = [name.strip() for name in options.tables] or None
     return audit.sync_audit(spark, sync.sync_tables(feed, catalog, Warehouse(spark, options.warehouse), only=only))
 
 
@@ -74,7 +77,8 @@ def _ddl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the row counts of the named tables on both sides, and list the empty warehouse tables."""
-    warehouse, live = Warehouse(spark, options.warehouse), Housekeeping(options.live) if options.live else None
+    warehouse = Warehouse(spark, options.warehouse)
+    live = Housekeeping(options.live) if options.live else None
     return reconcile.reconcile_with_database(options.tables, options.source, options.owner, warehouse, live).read()
 
 

@@ -66,7 +66,8 @@ def column_drift(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     """Per value column, how the pairs of a source row and a copy of it agree or differ."""
     per_column = []
     for name in other_columns(source.columns, keys):
-        ours, theirs = f"_source.{quoted(name)}", f"_target.{quoted(name)}"
+        ours = f"_source.{quoted(name)}"
+        theirs = f"_target.{quoted(name)}"
         cases = {
             "equal_pairs": f"{ours} <=> {theirs}",
             "null_in_source": f"{ours} IS NULL AND {theirs} IS NOT NULL",
@@ -119,7 +120,8 @@ def control_totals(source: DataFrame, target: DataFrame, grains: Mapping[str, st
 
     ``grains`` maps each grain's name to the column that it adds, from the coarsest to the finest.
     """
-    groups, scale = list(grains.values()), source.schema[amount].dataType.scale
+    groups = list(grains.values())
+    scale = source.schema[amount].dataType.scale
     is_source = F.col("_is_source")
     rows = source.select(*groups, amount, F.lit(True).alias("_is_source")).union(
         target.select(*groups, amount, F.lit(False))
@@ -206,5 +208,6 @@ def _side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], *of
 def _pairs(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of the copy beside its one source row."""
     values = F.struct(*other_columns(source.columns, keys))
-    copies, originals = target.select(*keys, values.alias("_target")), source.select(*keys, values.alias("_source"))
+    copies = target.select(*keys, values.alias("_target"))
+    originals = source.select(*keys, values.alias("_source"))
     return look_up(copies, originals, keys, "inner")

@@ -22,7 +22,8 @@ def change_feed(merged: DataFrame) -> DataFrame:
     """
     columns = other_columns(merged.columns, [ACTION, DELETED, OLD_VALUES])
     values = merged.schema[OLD_VALUES].dataType.names
-    inserted, deleted = F.col(ACTION) == INSERTED, F.col(DELETED)
+    inserted = F.col(ACTION) == INSERTED
+    deleted = F.col(DELETED)
 
     def image(change_type: str, row: Column) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), row.alias("_image"))

@@ -106,7 +106,8 @@ def _agreements(rows: DataFrame, found: Mapping[ColumnSet, _Repeats], seed: int)
 
 def _digests(rows: DataFrame, sets: Sequence[ColumnSet], seed: int) -> DataFrame:
     """Each ``_row`` once per ``_set``, with the two halves of its digest. Every value is hashed only once."""
-    names, halves = [quoted(name) for name in rows.columns], ("_digest", "_check")
+    names = [quoted(name) for name in rows.columns]
+    halves = ("_digest", "_check")
     hashed = rows.selectExpr(
         "struct(*) AS _row",
         f"{_mask(f'{name} IS NULL' for name in names)} AS _nulls",

@@ -234,7 +234,8 @@ def _existing_rows(
         matchable(changes, keys), keys, F.max_by(_NEW, "_order").alias(_NEW), F.bool_or(DELETED).alias(DELETED)
     )
 
-    old, new = {name: F.col(name) for name in values}, F.col(_NEW)
+    old = {name: F.col(name) for name in values}
+    new = F.col(_NEW)
     # Whole structs compare with null equal to null and unequal to anything else.
     overwritten = is_true(F.col(OLD_VALUES) != new) if null_safe else visibly_differs(old, new, values)
     after = [

@@ -15,7 +15,11 @@ from pyspark.sql.types import StringType, StructType
 from mirrorhouse.functions.delimited import Dialect, field_text, field_value, has_broken_quotes, split_fields
 from mirrorhouse.operators.grouping import look_up, reduce_by_key
 
-FILE, RECORD, TEXT, REASON, BAD_COLUMN = "_file_name", "_record_id", "_text", "_reason", "_column_name"
+FILE = "_file_name"
+RECORD = "_record_id"
+TEXT = "_text"
+REASON = "_reason"
+BAD_COLUMN = "_column_name"
 
 
 def with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:

@@ -52,7 +52,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def unencodable_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The texts in ``columns`` with characters that a change file cannot carry: how many, and the first."""
-    text, first = F.col("_text"), F.substring("_lost", 1, 1)
+    text = F.col("_text")
+    first = F.substring("_lost", 1, 1)
     return (
         rows.unpivot(list(keys), list(columns), "column_name", "_text")
         .where(F.octet_length(text) > F.length(text))

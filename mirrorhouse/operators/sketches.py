@@ -57,7 +57,8 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     A frequent-items sketch is off by at most 3.5 rows in as many as it has counters. It gets enough of them to
     stay within a quarter of ``share``, and values are reported from three quarters of ``share`` up.
     """
-    most_reported, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(3.5 / (share / 4)))
+    most_reported = F.lit(math.ceil(2 / share))
+    counters = F.lit(math.ceil(3.5 / (share / 4)))
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),

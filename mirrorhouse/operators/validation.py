@@ -29,7 +29,9 @@ def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialec
     layouts = local_frame(records.sparkSession, tables, per_table.schema)
     type_names = sorted({column.field_type for table in tables for column in table.typed_columns})
 
-    is_delete, count, expected = F.col("file_kind") == DELETE, F.array_size("_fields"), F.col("expected_fields")
+    is_delete = F.col("file_kind") == DELETE
+    count = F.array_size("_fields")
+    expected = F.col("expected_fields")
     described = look_up(change_files(records), layouts, TABLE, "inner").withColumns(
         {
             "text": dialect.decode(F.col("raw_text")),

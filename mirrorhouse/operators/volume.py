@@ -27,7 +27,10 @@ def volume_anomalies(changes: DataFrame, tolerance: float = 2.0) -> DataFrame:
     daily = changes.groupBy(BATCH).agg(F.count_if(is_update()).alias(UPDATE), F.count_if(is_delete()).alias(DELETE))
     files = _on_calendar(daily).unpivot(BATCH, [UPDATE, DELETE], KIND, "change_rows")
     peers = Window.partitionBy(KIND, "weekday")
-    rank, others, rows, usual = F.col("rank"), F.col("others"), F.col("change_rows"), F.col("usual_rows")
+    rank = F.col("rank")
+    others = F.col("others")
+    rows = F.col("change_rows")
+    usual = F.col("usual_rows")
 
     def nth_other(n: Column) -> Column:
         """Leaving a date out moves the counts above it down one rank, so no date is paired with another."""
@@ -81,7 +84,8 @@ def backtest_forecast(changes: DataFrame, group: str, horizon: int = 7) -> DataF
 
 def _coming_totals(days: DataFrame) -> DataFrame:
     """Per date to predict, its ``predicted_total``, all ``past_rows`` and the past ``weekday_rows``."""
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy("weekday")
+    all_days = Window.partitionBy()
+    same_weekday = Window.partitionBy("weekday")
     past_total = F.when(F.col("age") >= 0, F.col("total"))
     usual = F.coalesce(F.median(past_total).over(same_weekday), F.avg(past_total).over(all_days))
     against_usual = F.when(F.col("age") < RECENT_DAYS, F.try_divide(past_total, "usual"))

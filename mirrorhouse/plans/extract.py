@@ -53,7 +53,8 @@ def extract_since_mark(
 
 def edited_since(source: DataFrame, mark: str | None, housekeeping: Housekeeping) -> DataFrame:
     """The system's rows edited after ``mark``, with the ``file_kind`` that their last action calls for."""
-    edited, action = F.col(housekeeping.edited_column), F.col(housekeeping.action_column)
+    edited = F.col(housekeeping.edited_column)
+    action = F.col(housekeeping.action_column)
     is_newer = edited.isNotNull() if mark is None else edited > F.lit(mark).cast("timestamp_ntz")
     is_ours = F.col(housekeeping.system_column) == housekeeping.system
     kind = F.when(action == housekeeping.deleted_flag, DELETE).otherwise(UPDATE)

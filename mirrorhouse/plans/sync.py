@@ -106,7 +106,8 @@ def sync_named_table(table_name: str, feed: Feed, catalog: SourceCatalog, wareho
 
 def pending_files(drop: Drop, warehouse: Warehouse) -> DataFrame:
     """The drop's change files that have not been marked as consumed. Landed files are never removed."""
-    files, consumed = change_files(drop.files()), audit.consumed_log(drop, warehouse)
+    files = change_files(drop.files())
+    consumed = audit.consumed_log(drop, warehouse)
     return files.join(consumed.read(), ["file_name", "signature"], "left_anti") if consumed.exists else files
 
 
@@ -158,7 +159,8 @@ class _TableSync:
 
     def _apply(self, changes: DataFrame, keys: list[str]) -> Outcome:
         is_update = F.col(parsing.FILE) == change_file_name(self.name, UPDATE)
-        updates, deletes = changes.where(is_update), changes.where(~is_update)
+        updates = changes.where(is_update)
+        deletes = changes.where(~is_update)
         merged = merge(self.table.read(), updates, deletes, keys, parsing.RECORD, self.feed.null_safe)
         tally = Tally(**audit_counts())
         folders = self.table.write(surviving_rows(tally.watch(merged)))

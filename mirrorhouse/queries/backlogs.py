@@ -38,7 +38,8 @@ def restore_table_as_of(spark: SparkSession, data_dir: str, batch_date: date = L
 def compact_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the backlog into one net update or delete per key, setting changes with a null key aside."""
     campus = Campus(spark, data_dir)
-    net, set_aside = campus.warehouse.log("net_changes"), campus.warehouse.log("unusable_changes")
+    net = campus.warehouse.log("net_changes")
+    set_aside = campus.warehouse.log("unusable_changes")
     return batches.compact_backlog(campus.changes(), KEYS, net, set_aside).read()
 
 

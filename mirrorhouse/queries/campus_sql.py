@@ -25,7 +25,9 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
     return separator.join(template.replace("@", name) for name in names)
 
 
-KEYS, VALUES, COLUMNS = ENROLLMENT.keys, value_names(ENROLLMENT), list(column_types(ENROLLMENT))
+KEYS = ENROLLMENT.keys
+VALUES = value_names(ENROLLMENT)
+COLUMNS = list(column_types(ENROLLMENT))
 KEY, ROW = ", ".join(KEYS), ", ".join(COLUMNS)
 NULL_IN_KEY = f"({each('@ IS NULL', KEYS, ' OR ')})"
 IS_LIVE = "src_sys_id = 'CS' AND data_origin <> 'D'"
@@ -91,7 +93,8 @@ def split_records(condition: str, separator: str) -> str:
 def typed_records(records: str, table: CampusTable, names: Sequence[str], count: str = "=") -> str:
     """``split_records`` with their fields as the table's columns ``names``, and whether each is ``ok``."""
     types = column_types(table)
-    checks, values = ["well_quoted", f"len(fields) {count} {len(names)}"], []
+    checks = ["well_quoted", f"len(fields) {count} {len(names)}"]
+    values = []
     for place, name in enumerate(names, start=1):
         field = f"fields[{place}]"
         value = f"TRY_CAST({field} AS {types[name]})"

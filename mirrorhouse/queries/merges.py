@@ -96,9 +96,11 @@ def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def undo_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync with a change feed, then roll the table back from that feed alone, as after a bad delivery."""
     campus = Campus(spark, data_dir)
-    table, feed = campus.stored(ENROLLMENT), campus.warehouse.log("change_feed")
+    table = campus.stored(ENROLLMENT)
+    feed = campus.warehouse.log("change_feed")
     merged = batches.merge_batch(table.read(), campus.changes(), KEYS)
-    synced, changed = merge.surviving_rows(merged), images.change_feed(merged)
+    synced = merge.surviving_rows(merged)
+    changed = images.change_feed(merged)
     in_parallel(spark, [lambda: table.publish(synced), lambda: feed.publish(changed)])
     return table.publish(images.undo(table.read(), feed.read())).read()
 

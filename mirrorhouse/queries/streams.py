@@ -50,7 +50,8 @@ def stream_overtaken_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on updates that arrive up to a week after the delete that supersedes them."""
     campus = Campus(spark, data_dir)
     feed = campus.change_stream()
-    alerts, seen = campus.warehouse.log("overtaken_updates"), campus.warehouse.log("seen_changes")
+    alerts = campus.warehouse.log("overtaken_updates")
+    seen = campus.warehouse.log("seen_changes")
     changes.alert_on_overtaken(feed.where(is_update()), feed.where(is_delete()), KEYS, alerts, seen).awaitTermination()
     return alerts.read()
 

@@ -130,7 +130,8 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_restart_once(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_LOAD_AT) -> DataFrame:
     """Load a growing folder twice, at ``first_run_at`` and at the end, and show that no file loads twice."""
     campus = Campus(spark, data_dir)
-    drop, folder = campus.drop(LOAD_FOLDER), campus.warehouse.stage(LOAD_FOLDER)
+    drop = campus.drop(LOAD_FOLDER)
+    folder = campus.warehouse.stage(LOAD_FOLDER)
     campus.warehouse.table(ADDRESS.name).create(ADDRESS.schema.add("file_name", "string"))
 
     def run(files: DataFrame, name: str) -> DataFrame:
@@ -151,7 +152,8 @@ def _dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_change_file(campus: Campus, table: CampusTable, kind: str, schema: StructType) -> DataFrame:
     """Stage and read one file of the campus system's drop. Without a key in the catalog it has no meaning."""
-    folder, file_name = campus.warehouse.stage("cs"), change_files.change_file_name(table.name, kind)
+    folder = campus.warehouse.stage("cs")
+    file_name = change_files.change_file_name(table.name, kind)
     records = campus.drop("cs").records(CHANGE_FILE, [file_name])
     layouts, staged = in_parallel(
         campus.spark,

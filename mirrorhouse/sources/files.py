@@ -42,7 +42,8 @@ def read_records(
 
     Pieces with more text than ``whole_piece_bytes`` are read in blocks. ``None`` says that there are none.
     """
-    name, piece = logical_name(spark, folder), F.xxhash64("_metadata.file_path")
+    name = logical_name(spark, folder)
+    piece = F.xxhash64("_metadata.file_path")
     is_wanted = name.isNotNull() if names is None else name.isin(list(names))
     place = [name.alias("file_name"), _first_record_id().alias("first_id")]
     record = ["file_name", "first_id + place AS record_id", "raw_text"]
@@ -89,7 +90,8 @@ def logical_name(spark: SparkSession, folder: str) -> Column:
 
 def _large_pieces(objects: DataFrame, columns: list[Column], whole_piece_bytes: int) -> list[Row]:
     """List the pieces that may have too much text. Size does not tell, as gzip can shrink it a thousandfold."""
-    is_gzipped, length = F.col("_metadata.file_name").endswith(".gz"), F.col("length")
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    length = F.col("length")
     trailer = F.concat(*(F.substring("content", -place, 1) for place in (1, 2, 3, 4)))
     text_length = F.conv(F.hex(trailer), 16, 10).cast("bigint")
     inflating = objects.where(is_gzipped & (length < SMALL_GZIP_BYTES)).where(text_length > whole_piece_bytes)

@@ -118,7 +118,9 @@ class Table:
 
     def _load(self, text: str) -> None:
         version = json.loads(text)
-        self.version, self.folders, self.notes = version["version"], version["folders"], version["notes"]
+        self.version = version["version"]
+        self.folders = version["folders"]
+        self.notes = version["notes"]
         self.schema = StructType.fromJson(version["schema"])
 
 

@@ -150,7 +150,8 @@ def _landed(rng, made):
 
 def _catalogs(rng):
     source_types = {"string": "VARCHAR2", "timestamp": "DATE", "bigint": "NUMBER 19 0"}
-    described, indexes = {"OLD.ADDRESS": "CITY VARCHAR2"}, [("OLD.ADDRESS", "ADDRESS_U1", "UNIQUE", "CITY")]
+    described = {"OLD.ADDRESS": "CITY VARCHAR2"}
+    indexes = [("OLD.ADDRESS", "ADDRESS_U1", "UNIQUE", "CITY")]
     for table in dict.fromkeys(table for dropped in DROPS.values() for table in dropped):
         described[f"{table.owner}.{table.name}"] = ", ".join(
             f"{name.upper()} {source_types.get(kind) or ' '.join(['NUMBER', *re.findall('[0-9]+', kind)])}"

@@ -32,7 +32,8 @@ def until(changes, number):
 @pytest.mark.parametrize("seed", range(4))
 def test_replay_equals_syncing_night_by_night(spark, seed):
     rng = random.Random(seed)
-    rows, changes = random_rows(rng, 15 * seed), random_changes(rng, 400, nights=14)
+    rows = random_rows(rng, 15 * seed)
+    changes = random_changes(rng, 400, nights=14)
     expected_rows, expected_ledger = models.replay(rows, changes)
     frames = local_frame(spark, rows, TABLE), local_frame(spark, changes, CHANGES)
     assert bag(replay.replay(*frames, KEYS)) == bag(expected_rows)

@@ -33,7 +33,9 @@ def test_a_table_with_a_repeated_row_has_no_key(spark):
 
 
 def test_links_equal_those_found_by_scoring_every_pair(spark):
-    rng, weights, schema = random.Random(7), {"k": 3, "a": 2, "b": 2, "c": 1}, "k int, a int, b int, c int"
+    rng = random.Random(7)
+    weights = {"k": 3, "a": 2, "b": 2, "c": 1}
+    schema = "k int, a int, b int, c int"
 
     def row(key):
         return key, *(rng.choice([None, *range(size)]) for size in (8, 5, 2))
@@ -41,7 +43,8 @@ def test_links_equal_those_found_by_scoring_every_pair(spark):
     def score(one, other):
         return sum(w for w, x, y in zip(weights.values(), one, other, strict=True) if x is not None and x == y)
 
-    source, target = [row(key) for key in range(30)], [row(rng.choice([None, 1, 98, 99])) for _ in range(200)]
+    source = [row(key) for key in range(30)]
+    target = [row(rng.choice([None, 1, 98, 99])) for _ in range(200)]
     expected = []
     for stray, copies in bag(copy for copy in target if copy[0] != 1).items():
         top = max(3, *(score(stray, origin) for origin in source))
@@ -56,7 +59,8 @@ def test_links_equal_those_found_by_scoring_every_pair(spark):
 
 def test_damaged_addresses_find_their_origin_and_foreign_ones_do_not(spark, data_root):
     # The damage is made up for the test. Every tenth row is withheld from the source, so it has no origin.
-    rng, rows = random.Random(8), Campus(spark, str(data_root / "sf0.01")).source(ADDRESS).collect()
+    rng = random.Random(8)
+    rows = Campus(spark, str(data_root / "sf0.01")).source(ADDRESS).collect()
     damages = [
         ("null_key", lambda row: {rng.choice(ADDRESS.keys): None}),
         ("damaged_key", lambda row: {"person_id": rng.choice([row.person_id.lstrip("0"), row.person_id + " "])}),

@@ -22,7 +22,9 @@ def data_dir(request, data_root):
 
 
 def is_quantile(value, values, share):
-    below, up_to, slack = sum(v < value for v in values), sum(v <= value for v in values), 0.001 * len(values) + 1
+    below = sum(v < value for v in values)
+    up_to = sum(v <= value for v in values)
+    slack = 0.001 * len(values) + 1
     return below < up_to and below - slack <= share * len(values) <= up_to + slack
 
 
@@ -86,7 +88,8 @@ def test_the_forecast_beats_each_terms_daily_mean(spark, data_root, scale, allow
     forecast = backlogs.forecast_change_volume(spark, data_dir).collect()
     cut = min(row.batch_date for row in forecast)
     past = run_sql(data_dir, f"SELECT batch_date, term_code FROM enrollment_changes WHERE batch_date < '{cut}'")[1]
-    totals, days = Counter(term for _, term in past if term is not None), (cut - min(day for day, _ in past)).days
+    totals = Counter(term for _, term in past if term is not None)
+    days = (cut - min(day for day, _ in past)).days
     assert bag(row[:2] for row in forecast) == bag((cut + timedelta(n), term) for n in range(7) for term in totals)
     error = sum(abs(row.predicted_rows - row.actual_rows) for row in forecast)
     assert error <= allowed * sum(abs(totals[row.term_code] / days - row.actual_rows) for row in forecast)

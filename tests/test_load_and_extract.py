@@ -109,7 +109,8 @@ def test_extracts_move_the_mark_only_after_both_files_are_written(spark, warehou
         return f"v{k}", k, system, action, hour and datetime(2024, 3, 10, hour, 30)
 
     def run(*edits):
-        source, copy = local_frame(spark, edits, EDITED), local_frame(spark, [edit(1, "I", 1)], EDITED)
+        source = local_frame(spark, edits, EDITED)
+        copy = local_frame(spark, [edit(1, "I", 1)], EDITED)
         marks = warehouse.log("mark")
         extract.extract_since_mark(source, copy, "T", ["k"], str(tmp_path / "drop"), marks, Housekeeping())
         return [text_of(tmp_path / "drop" / f"T_{kind}.csv") for kind in ("Update", "Delete")]

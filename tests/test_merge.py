@@ -33,7 +33,8 @@ few_rows = st.lists(
 
 def merged(spark, table, updates, deletes, null_safe=False):
     numbered = local_frame(spark, [(*row, place) for place, row in enumerate(updates)], f"{TABLE}, place int")
-    target, doomed = local_frame(spark, table, TABLE), local_frame(spark, deletes, TABLE)
+    target = local_frame(spark, table, TABLE)
+    doomed = local_frame(spark, deletes, TABLE)
     return merge.merge(target, numbered, doomed, KEYS, "place", null_safe)
 
 
@@ -94,7 +95,8 @@ def test_undoing_the_change_feed_restores_the_table(spark):
     rng = random.Random(3)
     table = random_rows(rng, 60)
     result = merged(spark, table, random_rows(rng, 80), random_rows(rng, 5))
-    restored, kinds = bag(merge.surviving_rows(result)), Counter()
+    restored = bag(merge.surviving_rows(result))
+    kinds = Counter()
     for change_type, *row in images.change_feed(result).collect():
         restored[tuple(row)] += -1 if change_type in ("insert", "update_after") else 1
         kinds[change_type] += 1
@@ -106,7 +108,8 @@ def test_undo_gives_back_every_copy_and_refuses_a_table_that_has_moved_on(spark,
     monkeypatch.setattr(images, "COPIES_PER_SLICE", 3)
     table = [(None, "H", "a", 1)] * 7 + [("1", "H", "a", 1)] * 3 + [("1", "H", "b", 2)]
     result = merged(spark, table, [(None, "H", "a", 1), ("1", "H", "b", 2)], [])
-    synced, feed = merge.surviving_rows(result), images.change_feed(result)
+    synced = merge.surviving_rows(result)
+    feed = images.change_feed(result)
     assert bag(images.undo(synced, feed)) == bag(table)
     with pytest.raises(Exception, match="has changed since"):
         images.undo(synced.where("id IS NULL"), feed).collect()

@@ -135,7 +135,8 @@ def test_a_byte_of_a_two_byte_character_is_no_quote(spark):
 def test_one_bad_record_rejects_its_file_whichever_columns_are_read(spark):
     files = {"a": ["1,1", "2,2"], "b": ["3,3", "4,x"], "c": ["5,5,5"], "d": ["6"], "e": ["7,"], "f": []}
     rows = [(name, 10 * place, text) for name, texts in files.items() for place, text in enumerate(["k,v", *texts])]
-    records, schema = local_frame(spark, rows, RECORDS), StructType.fromDDL("k int, v int")
+    records = local_frame(spark, rows, RECORDS)
+    schema = StructType.fromDDL("k int, v int")
     parsed = parsing.parse_records(records, schema, LOAD_FILE)
     loaded = parsing.skip_bad_files(parsed, parsing.file_verdicts(parsed, header=True))
     assert bag(loaded.select("k")) == bag([(1,), (2,), (7,)])

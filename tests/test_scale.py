@@ -81,7 +81,8 @@ def test_a_key_filter_changes_no_result_and_has_a_size_limit(spark, monkeypatch,
 
 def test_merging_and_replaying_through_key_filters_equal_the_plain_loops(spark, monkeypatch):
     monkeypatch.setattr(grouping, "LEAST_SIZE_RATIO", 0)
-    rows, changes = random_rows(random.Random(9), 80), random_changes(random.Random(10), 40)
+    rows = random_rows(random.Random(9), 80)
+    changes = random_changes(random.Random(10), 40)
     frames = local_frame(spark, rows, TABLE), local_frame(spark, changes, CHANGES)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         synced = merge.surviving_rows(merge_batch(*frames, KEYS))
@@ -91,7 +92,8 @@ def test_merging_and_replaying_through_key_filters_equal_the_plain_loops(spark,
 
 
 def test_keys_of_different_types_still_match_by_value(spark, no_broadcasts):
-    rows, per_key = spark.range(90).selectExpr("int(id % 3) AS k"), spark.range(2).selectExpr("decimal(id) AS k")
+    rows = spark.range(90).selectExpr("int(id % 3) AS k")
+    per_key = spark.range(2).selectExpr("decimal(id) AS k")
     assert look_up(rows, per_key, ["k"], "left_semi").count() == 60
 
 

@@ -67,7 +67,8 @@ def test_every_row_is_counted_in_its_hour(warehouse, follow):
     expected = []
     for group, members in itertools.groupby(sorted(FEED, key=hour_and_kind), hour_and_kind):
         rows = list(members)
-        late, keyless = sum((c[3].date() - c[1]).days > 1 for c in rows), sum(None in c[4:6] for c in rows)
+        late = sum((c[3].date() - c[1]).days > 1 for c in rows)
+        keyless = sum(None in c[4:6] for c in rows)
         expected.append((*group, len(rows), late, keyless, min(c[1] for c in rows)))
     assert bag(warehouse.log("hours").read()) == bag(expected)
 
