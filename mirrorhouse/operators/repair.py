@@ -22,18 +22,26 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where("copies > 1").withColumn("has_null_key", has_null(keys))
 
 
-def mark_surplus(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], row_id: Column) -> DataFrame:
-    """Add each row's ``_fate``: keep for one row per key, surplus for the others, or null_key.
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys free of nulls that several rows hold. Only the key columns are read."""
+    counted = reduce_by_key(matchable(rows, keys), keys, F.count("*").alias("_copies"))
+    return counted.where("_copies > 1").select(*keys)
 
-    The row with the greatest values in ``prefer`` is kept, and a null always loses. ``row_id`` tells identical
-    copies apart and must be the same on every read. Numbering a key's rows in a window would send a hot key
-    through one task, so the winners are aggregated, and those of the repeated keys are joined back.
+
+def best_copies(rows: DataFrame, repeated: DataFrame, prefer: Sequence[str], row_id: Column) -> DataFrame:
+    """Per ``repeated`` key, the ``_winner``: the id of its row with the greatest values in ``prefer``.
+
+    A null always loses. ``row_id`` tells identical copies apart and must be the same on every read. An aggregate
+    picks the winner, because numbering a key's rows in a window would send a hot key through one task.
     """
-    identified = rows.withColumn("_row_id", row_id)
-    winner = F.max(F.struct(*prefer, "_row_id"))["_row_id"].alias("_winner")
-    winners = reduce_by_key(matchable(identified, keys), keys, winner, F.count("*").alias("_copies"))
+    rivals = look_up(rows.withColumn("_row_id", row_id), repeated, repeated.columns, "left_semi")
+    return reduce_by_key(rivals, repeated.columns, F.max(F.struct(*prefer, "_row_id"))["_row_id"].alias("_winner"))
+
+
+def mark_surplus(rows: DataFrame, winners: DataFrame, keys: Sequence[str], row_id: Column) -> DataFrame:
+    """Add each row's ``_fate``, given the ``best_copies``: keep for one row per key, surplus, or null_key."""
     fate = F.when(has_null(keys), NULL_KEY).when(F.col("_winner") != F.col("_row_id"), SURPLUS).otherwise(KEEP)
-    return look_up(identified, winners.where("_copies > 1"), keys).select(*rows.columns, fate.alias(FATE))
+    return look_up(rows.withColumn("_row_id", row_id), winners, keys).select(*rows.columns, fate.alias(FATE))
 
 
 def stranded_rows(source: DataFrame, target: DataFrame, identity: str, column: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from mirrorhouse.operators import backlog
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, KIND, is_delete, is_update
 from mirrorhouse.operators.merge import merge, surviving_rows
-from mirrorhouse.operators.repair import FATE, KEEP, mark_surplus
+from mirrorhouse.operators.repair import FATE, KEEP, best_copies, mark_surplus, repeated_keys
 from mirrorhouse.operators.replay import replay
 from mirrorhouse.session import in_parallel
+from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table
 
 LAST_BATCH = "last_batch_date"
@@ -85,8 +86,12 @@ def dedupe_table(table: Table, quarantine: Table, keys: Sequence[str], prefer: S
     """
     if not table.folders:
         return table
+    rows = table.read()
     place_in_files = F.struct("_metadata.file_path", "_metadata.row_index")
-    marked = mark_surplus(table.read(), keys, prefer, place_in_files)
+    # Written out, both steps show their true and usually small size, which spares the table a shuffle.
+    repeated = materialize(repeated_keys(rows, keys), "repeated")
+    winners = materialize(best_copies(rows, repeated, prefer, place_in_files), "winners")
+    marked = mark_surplus(rows, winners, keys, place_in_files)
     folders = table.write_split(marked, F.col(FATE), table.schema.names)
     # Labelled by the version they left, so that repeating an interrupted repair does not add them twice.
     removed = {f"{fate} of version {table.version}": folder for fate, folder in folders.items() if fate != KEEP}

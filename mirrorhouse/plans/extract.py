@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.operators.change_files import DELETE, UPDATE
 from mirrorhouse.operators.compare import snapshot_diff
 from mirrorhouse.operators.counts import Housekeeping
-from mirrorhouse.session import in_parallel, work_folder
+from mirrorhouse.session import in_parallel
 from mirrorhouse.sources.export import write_change_files
 from mirrorhouse.sources.storage import materialize
 from mirrorhouse.sources.tables import Table
@@ -20,7 +20,7 @@ def extract_by_comparison(
     source: DataFrame, target: DataFrame, table_name: str, keys: Sequence[str], folder: str
 ) -> DataFrame:
     """Write the change files that turn ``target`` into ``source``, and return their rows."""
-    changes = materialize(snapshot_diff(source, target, keys), work_folder(source.sparkSession, "changes"))
+    changes = materialize(snapshot_diff(source, target, keys), "changes")
     write_change_files(changes, table_name, keys, folder)
     return changes
 
@@ -41,7 +41,7 @@ def extract_since_mark(
     The files replace earlier ones, so sync between two runs or give each run a folder of its own.
     """
     mark = marks.notes.get("mark") or _latest_edit(target, housekeeping)
-    changes = materialize(edited_since(source, mark, housekeeping), work_folder(marks.spark, "changes"))
+    changes = materialize(edited_since(source, mark, housekeeping), "changes")
     _, new_mark = in_parallel(
         marks.spark,
         [lambda: write_change_files(changes, table_name, keys, folder), lambda: _latest_edit(changes, housekeeping)],

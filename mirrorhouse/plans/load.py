@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import EXPORT_FILE, LOAD_FILE, Dialect
 from mirrorhouse.operators import parsing
-from mirrorhouse.session import Tally, in_parallel, local_frame, work_folder
+from mirrorhouse.session import Tally, in_parallel, local_frame
 from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.export import export_csv, read_export_fields
 from mirrorhouse.sources.stage import stage_and_read
@@ -77,7 +77,7 @@ def keep_parsed(parsed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Parse once, into Parquet, and count the ``records`` and the ``bad`` ones. Only those keep their text."""
     tally = Tally(records=F.count("*"), bad=F.count(parsing.REASON))
     slim = parsed.withColumn(parsing.TEXT, F.when(F.isnotnull(parsing.REASON), F.col(parsing.TEXT)))
-    return materialize(tally.watch(slim), work_folder(parsed.sparkSession, "parsed")), tally.counts()
+    return materialize(tally.watch(slim), "parsed"), tally.counts()
 
 
 def bootstrap(source: DataFrame, table_name: str, schema: StructType, table: Table, export_folder: str) -> Table:

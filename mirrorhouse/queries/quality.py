@@ -9,7 +9,6 @@ from mirrorhouse.operators.key_discovery import minimal_keys
 from mirrorhouse.operators.linkage import link_stray_rows, stray_rows
 from mirrorhouse.plans.batches import dedupe_table
 from mirrorhouse.queries.campus import ADDRESS, ADDRESS_TEXTS, ENROLLMENT, HOUSEKEEPING, PERSON, TABLES, Campus
-from mirrorhouse.session import work_folder
 from mirrorhouse.sources.storage import materialize
 
 # Of several rows with one key the latest edit is kept. The other columns only settle ties.
@@ -78,5 +77,5 @@ def match_rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the warehouse addresses with a null, damaged or changed key to the source rows they came from."""
     campus = Campus(spark, data_dir)
     source = campus.source(ADDRESS)
-    strays = materialize(stray_rows(source, campus.copy(ADDRESS), ADDRESS.keys), work_folder(spark, "strays"))
+    strays = materialize(stray_rows(source, campus.copy(ADDRESS), ADDRESS.keys), "strays")
     return link_stray_rows(source, strays, ADDRESS.keys, ADDRESS_WEIGHTS, ADDRESS_LINK_THRESHOLD)

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorhouse.session import work_folder
+
 REPLACED_FOLDER = "_replaced"
 
 
@@ -73,8 +75,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     _rename(spark, draft, path)
 
 
-def materialize(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new folder and read them from there, so that no lost executor recomputes them."""
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new work folder and read them from there, so that no lost executor recomputes them."""
+    path = work_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

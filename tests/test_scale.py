@@ -7,9 +7,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from mirrorhouse.operators import bloom, grouping, merge, replay
+from mirrorhouse.operators import bloom, grouping, merge, repair, replay
 from mirrorhouse.operators.grouping import look_up
-from mirrorhouse.operators.repair import mark_surplus
 from mirrorhouse.plans.batches import merge_batch
 from mirrorhouse.queries import backlogs, catalogs, merges, quality, reconciliation, transfers
 from mirrorhouse.session import Tally, local_frame
@@ -38,6 +37,12 @@ def skewed_changes(spark):
     )
 
 
+def deduped(rows):
+    row_id = F.monotonically_increasing_id()
+    winners = repair.best_copies(rows, repair.repeated_keys(rows, KEYS), ["score"], row_id)
+    return repair.mark_surplus(rows, winners, KEYS, row_id)
+
+
 @pytest.mark.parametrize("hot_id", ["'hot'", "NULL"])
 @pytest.mark.parametrize(
     "operator",
@@ -45,7 +50,7 @@ def skewed_changes(spark):
         lambda rows, changes: merge_batch(rows, changes, KEYS),
         lambda rows, changes: merge.delete_keys(rows, changes, KEYS),
         lambda rows, changes: replay.replay(rows, changes, KEYS),
-        lambda rows, changes: mark_surplus(rows, KEYS, ["score"], F.monotonically_increasing_id()),
+        lambda rows, changes: deduped(rows),
     ],
     ids=["merge", "delete", "replay", "dedupe"],
 )
