@@ -13,7 +13,7 @@ from mirrorhouse.session import local_frame
 from mirrorhouse.sources.drops import stream_parquet
 from mirrorhouse.sources.tables import Table
 from mirrorhouse.streaming import changes as streams
-from tests.support import CHANGES, KEYS, TABLE, bag, random_changes, random_rows
+from tests.support import CHANGES, KEYS, TABLE, bag, night, random_changes, random_rows
 
 ROWS = random_rows(random.Random(5), 40)
 FEED = random_changes(random.Random(6), 600, nights=2)
@@ -58,6 +58,22 @@ def test_the_newest_change_of_each_key_decides(spark, warehouse, follow):
     assert bag(warehouse.log("Q").read()) == bag(FEED) - bag(USABLE)
 
 
+def test_a_straggler_of_the_same_night_undoes_nothing_and_rewrites_only_its_partition(spark, warehouse, tmp_path):
+    def deliver(*changes):
+        rows = [(change_id, night(0), file, None, *row) for change_id, file, *row in changes]
+        local_frame(spark, rows, CHANGES).write.parquet(str(tmp_path / "feed"), mode="append")
+        feed = stream_parquet(spark, str(tmp_path / "feed"), CHANGES)
+        streams.sync_continuously(feed, table, KEYS, "kind", *map(warehouse.log, "PQ")).awaitTermination()
+        return dict(table.folders)
+
+    table = warehouse.table("T").publish(local_frame(spark, [("1", "H", "old", 0)], TABLE))
+    before = deliver((1, "Delete", "1", "H", None, None), (5, "Update", "2", "H", "newer", 0))
+    stragglers = [(2, "Update", "1", "H", "late", 0), (4, "Update", "2", "H", "late", 0)]
+    after = deliver(*stragglers, (6, "Update", "3", "M", "", 0))
+    assert bag(table.read()) == bag([("2", "H", "newer", 0), ("3", "M", "", 0)])
+    assert after["H"] == before["H"]
+
+
 def test_every_row_is_counted_in_its_hour(warehouse, follow):
     follow(lambda feed: streams.count_by_hour(feed, warehouse.log("hours"), KEYS))
 
