@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from mirrorhouse.sources.drops import FileDrop
 from mirrorhouse.sources.export import export_tables
 from mirrorhouse.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
@@ -30,9 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mirrorhouse").setLevel(logging.INFO)
+    started = time.monotonic()
     report = options.job(SparkSession.getActiveSession() or build_session(), options)
     for row in report.toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), default=str))
+    log.info("Finished in %.1f seconds", time.monotonic() - started)
     return 0 if report.where(options.alarm).isEmpty() else 1
 
 
@@ -41,8 +46,10 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables = {}
     for name, _, column in (table.partition(":") for table in options.tables):
         table = f"{options.owner}.{name}"
-        borders = jdbc.spread_borders(spark, options.source, table, column, options.ranges) if column else []
-        tables[name] = jdbc.scan_table(spark, options.source, table, column, borders)
+        if column:
+            tables[name] = jdbc.scan_in_ranges(spark, options.source, table, column, options.ranges)
+        else:
+            tables[name] = jdbc.scan_table(spark, options.source, table)
     return export_tables(spark, tables, options.folder)
 
 
@@ -65,7 +72,8 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     feed = sync.Feed(FileDrop(spark, options.folder), options.owner, dialect, **switches)
     catalog = jdbc.read_catalog(spark, options.source)
     only = [name.strip() for name in options.tables] or None
-    return audit.sync_audit(spark, sync.sync_tables(feed, catalog, Warehouse(spark, options.warehouse), only=only))
+    warehouse = Warehouse(spark, options.warehouse)
+    return audit.sync_audit(spark, sync.sync_tables(feed, catalog, warehouse, only=only, pairs_only=options.pairs_only))
 
 
 def _ddl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -115,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--quarantine", action="store_true", help="set malformed records aside and go on")
     sub.add_argument("--null-safe", action="store_true", help="also apply changes only to or from null")
     sub.add_argument("--consume", action="store_true", help="mark the files as done after a full success")
+    sub.add_argument("--pairs-only", action="store_true", help="let tables wait until both their files are there")
     sub.add_argument("--utf8", action="store_true", help="the files are UTF-8 instead of ISO-2022-CN")
 
     command("ddl", _ddl, ["folder", "warehouse"], alarm="column_count = 0")

@@ -42,7 +42,7 @@ def sync_arriving_pairs(
     """Sync each table as soon as both its change files have landed.
 
     Spark notices a path only once, so files that replace earlier ones of the same name wait for the next new
-    path, or for ``finish_drop``.
+    path, or for ``finish_drop``. If names recur every night, schedule ``sync_tables`` with ``pairs_only`` instead.
     """
 
     def sync(arrived: DataFrame, number: int) -> None:
