@@ -191,7 +191,7 @@ def _deliveries(files: DataFrame, only: Collection[str] | None) -> dict[str, Del
         files = files.where(F.col("table_name").isin(list(only)))
     deliveries = defaultdict(dict)
     for table_name, file_name, signature in sorted(files.select("table_name", "file_name", "signature").collect()):
-        if table_name.strip("."):
+        if table_name:
             deliveries[table_name][file_name] = signature
     return deliveries
 

@@ -28,6 +28,8 @@ SMALL_GZIP_BYTES = 4_000_000
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# How Spark names the folder for an empty value, and the pieces that it writes.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PIECE_NAME = r"\Apart-(\d+)-.*[-.]c(\d+)(?:\.[a-z]+)*\z"
 
 
@@ -84,8 +86,11 @@ def logical_name(spark: SparkSession, folder: str) -> Column:
     path = F.col("_metadata.file_path")
     entry = _unescape(F.regexp_extract(path, rf"\A(?:[^/]++/++){{{depth}}}([^/]++)(?:/part-\d[^/]*+)?\z", 1))
     is_partition = entry.startswith("file_name=")
-    name = F.when(is_partition, _unescape(F.substr(entry, F.lit(len("file_name=") + 1))))
-    return name.when(entry != "", F.regexp_replace(entry, r"\.gz\z", ""))
+    return (
+        F.when(entry == f"file_name={_EMPTY_PARTITION}", "")
+        .when(is_partition, _unescape(F.substr(entry, F.lit(len("file_name=") + 1))))
+        .when(entry != "", F.regexp_replace(entry, r"\.gz\z", ""))
+    )
 
 
 def _large_pieces(objects: DataFrame, columns: list[Column], whole_piece_bytes: int) -> list[Row]:

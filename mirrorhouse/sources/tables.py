@@ -154,6 +154,7 @@ class Warehouse:
 
     def _path(self, kind: str, name: str) -> str:
         # Names can come from file names, so none may reach outside its own folder.
-        if not name.strip("."):
-            raise ValueError(f"{name!r} is not a usable name")
-        return f"{self.root}/{kind}/{quote(name, safe='')}"
+        if not name:
+            raise ValueError("a name cannot be empty")
+        folder = quote(name, safe="") if name.strip(".") else name.replace(".", "%2E")
+        return f"{self.root}/{kind}/{folder}"

@@ -138,7 +138,7 @@ def _landed(rng, made):
                 further = [rng.choice(TEXTS)] * rng.randrange(3) if kind == "Delete" else []
                 texts = [_record(rng, [*(row[name] for name in names), *further], "\t", bad_share) for row in rows]
                 files[folder, f"{table.name}_{kind}.csv"] = [iso2022cn(text) for text in texts]
-    for number, name in enumerate(["a b+%2F.csv", "_x", ".y", "p/q=r*[.csv", "中.gz", "007", *map(str, range(14))]):
+    for number, name in enumerate(["a b+%2F.csv", "_x", ".y", "p/q=r*[.csv", "中.gz", "", "007", *"0123456789abc"]):
         rows = [list(_row(rng, ADDRESS).values()) for _ in range(number % 7 * 2)]
         header = rng.choice(["A,B", '"never closed', "", "\ufeffA", "1,,,,,,,"])
         files["load", name] = [header, *(_record(rng, row, ",", 0.3 * (number > 9)) for row in rows)]

@@ -45,12 +45,16 @@ def test_adopted_files_are_never_changed(spark, warehouse, tmp_path):
     assert bag(spark.read.parquet(path)) == bag([(0,), (1,)])
 
 
-def test_names_cannot_leave_the_warehouse(spark, warehouse):
-    table = warehouse.table("../a b/$#*").publish(spark.range(1))
+@pytest.mark.parametrize("name", ["../a b/$#*", "..", "."])
+def test_names_cannot_leave_the_warehouse(spark, warehouse, name):
+    table = warehouse.table(name).publish(spark.range(1))
     assert Path(table.root).resolve().parent == Path(warehouse.root, "tables")
-    assert (warehouse.table_names(), ids(table.read())) == (["../a b/$#*"], [0])
+    assert (warehouse.table_names(), ids(table.read())) == ([name], [0])
+
+
+def test_a_table_needs_a_name_and_a_first_version(warehouse):
     with pytest.raises(ValueError):
-        warehouse.table("..")
+        warehouse.table("")
     with pytest.raises(FileNotFoundError):
         warehouse.table("NEVER").read()
 
