@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.operators.grouping import look_up, reduce_by_key, with_key_in
+from mirrorhouse.operators.merge import inserted_rows
 
 # Signatures double with every compared column.
 MOST_COLUMNS = 10
@@ -62,6 +63,21 @@ def link_stray_rows(
     )
 
 
+def restore_keys(target: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``target`` with its linked rows back under their source keys. Other stray rows stay as they are.
+
+    No key becomes repeated. Of several rows linked to one key the closest is kept, and none is if the table
+    already has a row under that key.
+    """
+    linked = links.where("status = 'linked'")
+    whole_row = F.struct(*target.columns).alias("_row")
+    unlinked = look_up(target.select(whole_row), linked.select(whole_row), ["_row"], "left_anti")
+    rekeyed = linked.withColumns({name: F.col(f"source_{name}") for name in keys})
+    closest = reduce_by_key(rekeyed, keys, F.max(F.struct("agreement", whole_row))["_row"].alias("_row"))
+    returning = inserted_rows(target, closest.select("_row.*"), keys)
+    return unlinked.select("_row.*").union(returning.select(*target.columns))
+
+
 def _qualifying_sets(weights: Sequence[int], threshold: int) -> dict[ColumnSet, int]:
     if len(weights) > MOST_COLUMNS or sum(weights) < threshold:
         raise ValueError(f"compare at most {MOST_COLUMNS} columns whose weights can reach the threshold")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse.operators import profile, repair, sketches
 from mirrorhouse.operators.key_discovery import minimal_keys
-from mirrorhouse.operators.linkage import link_stray_rows, stray_rows
+from mirrorhouse.operators.linkage import link_stray_rows, restore_keys, stray_rows
 from mirrorhouse.plans.batches import dedupe_table
 from mirrorhouse.queries.campus import ADDRESS, ADDRESS_TEXTS, ENROLLMENT, HOUSEKEEPING, PERSON, TABLES, Campus
 from mirrorhouse.sources.storage import materialize
@@ -79,3 +79,11 @@ def match_rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     source = campus.source(ADDRESS)
     strays = materialize(stray_rows(source, campus.copy(ADDRESS), ADDRESS.keys), "strays")
     return link_stray_rows(source, strays, ADDRESS.keys, ADDRESS_WEIGHTS, ADDRESS_LINK_THRESHOLD)
+
+
+def repair_rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the linked addresses their source keys back, keeping the links as a record of what was changed."""
+    campus = Campus(spark, data_dir)
+    links = campus.warehouse.log("address_links").publish(match_rekeyed_rows(spark, data_dir))
+    table = campus.stored(ADDRESS)
+    return table.publish(restore_keys(table.read(), links.read(), ADDRESS.keys)).read()

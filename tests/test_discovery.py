@@ -88,3 +88,23 @@ def test_every_stray_address_is_reported(spark, request, folder):
     strays = f"SELECT *, count(*) FROM wh_address ANTI JOIN src_address USING ({', '.join(ADDRESS.keys)}) GROUP BY ALL"
     reported = quality.match_rekeyed_rows(spark, data_dir).select(*ADDRESS.schema.names, "copies")
     assert bag(reported) == bag(run_sql(data_dir, strays)[1])
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+def test_repairing_moves_the_closest_linked_row_to_each_free_key(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    stored = Campus(spark, data_dir).copy(ADDRESS).collect()
+    names = ADDRESS.schema.names
+    taken = {tuple(row[key] for key in ADDRESS.keys) for row in stored}
+    links = quality.match_rekeyed_rows(spark, data_dir).where("status = 'linked'").collect()
+
+    def rekeyed(link):
+        return tuple(link[f"source_{name}" if name in ADDRESS.keys else name] for name in names)
+
+    closest = {}
+    for link in sorted(links, key=lambda link: (link.agreement, [(v is not None, v) for v in rekeyed(link)])):
+        closest[tuple(link[f"source_{key}"] for key in ADDRESS.keys)] = rekeyed(link)
+    moved = {link[: len(names)] for link in links}
+    expected = [row for row in stored if row not in moved] + [row for key, row in closest.items() if key not in taken]
+    assert bool(moved) == bool(stored)
+    assert bag(quality.repair_rekeyed_rows(spark, data_dir)) == bag(expected)

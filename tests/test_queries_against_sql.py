@@ -42,7 +42,7 @@ def test_query_matches_its_statement(spark, data_dir, query, statement):
 
 def test_only_queries_without_one_exact_result_lack_a_statement():
     unstated = {query.__name__ for query, statement in _statements() if not statement}
-    open_ended = {"forecast_change_volume", "match_rekeyed_rows", "sync_folder_stamped"}
+    open_ended = {"forecast_change_volume", "match_rekeyed_rows", "repair_rekeyed_rows", "sync_folder_stamped"}
     assert {name for name in unstated if not name.startswith("approx_")} == open_ended
 
 
