@@ -44,13 +44,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_note(spark: SparkSession, path: str, text: str) -> None:
+def create_note(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
     draft = _draft_beside(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     _rename(spark, draft, path)
