@@ -33,7 +33,8 @@ _WORDINGS = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": [
         "BSD 3-Clause License",
-        "may be used to endorse or promote products derived from this software without specific prior written permission",
+        "may be used to endorse or promote products derived from this software without specific prior written "
+        "permission",
     ],
     "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
@@ -74,5 +75,6 @@ def common_templates() -> list[Template]:
 
 
 def _family(name: str) -> str:
+    """The GNU, Mozilla and Eclipse licenses are all called "Public License" and have a version."""
     stem = name.partition("-")[0]
-    return "GNU" if stem in _GNU else stem
+    return "Public License" if stem in (*_GNU, "MPL", "EPL") else stem
