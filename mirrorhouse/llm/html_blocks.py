@@ -133,6 +133,8 @@ class _BlockParser(HTMLParser):
             self._link_length += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
+        # A page that was cut off inside a tag would end with that tag as text.
+        self.rawdata = re.sub(r"(?s)\A<[a-zA-Z/!].*", "", self.rawdata)
         super().close()
         self._end_block()
         for element in self._open:

@@ -171,6 +171,8 @@ def _main_text(
     article = _find_article(blocks, spreads)
     inside = range(article.start, article.stop)
     own_spread = _spread_of(blocks[article.start : article.stop], spreads[article.start : article.stop])
+    # An article that is neither declared nor has its own title may go on outside its element.
+    goes_on = article.article is None and not any(blocks[place].element.tag == "h1" for place in inside)
     paragraphs, removed = [], 0
     for place, (block, spread) in enumerate(zip(blocks, spreads, strict=True)):
         if place in inside:
@@ -178,7 +180,7 @@ def _main_text(
             words, is_wanted = [] if is_repeated else block.words, True
         else:
             words = _unique_runs(block.words, spread, min(own_spread + 1, sitewide), shortest_run)
-            is_wanted = article.article is None and not block.is_links
+            is_wanted = goes_on and not block.is_links
         removed += len(block.words) - len(words)
         if is_wanted and not block.element.is_furniture:
             paragraphs.append(words)
