@@ -67,6 +67,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def to_list(items: pa.Array) -> list:
+    """Strings or binary values as Python's own. By way of numpy, this is ten times faster than ``to_pylist``."""
+    return items.to_numpy(zero_copy_only=False).tolist()
+
+
 def flat_bytes(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values without nulls, and their bounds. The bytes are not copied."""
     items = items.cast(pa.large_binary())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, owners
+from mirrorhouse.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, owners, to_list
 from mirrorhouse.llm.tasks import over_texts, ship_package
 
 LEVELS = ("sections", "paragraphs", "sentences")
@@ -105,7 +105,7 @@ def compare_trees(old: pa.Array, new: pa.Array) -> pa.Array:
 
 
 def _digests(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    digests = b"".join([sha256(piece).digest() for piece in binary_array(content, cuts).to_numpy(False)])
+    digests = b"".join([sha256(piece).digest() for piece in to_list(binary_array(content, cuts))])
     return np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
 
 

@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirrorhouse.llm.arrays import bounds_of
+from mirrorhouse.llm.arrays import bounds_of, to_list
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,7 +45,7 @@ class Words:
 
         All but letters and their marks become 0. There is also a 0 before each entry and after the last.
         """
-        points = _code_points(f" {' '.join(self.vocabulary.to_pylist())} ".lower())
+        points = _code_points(f" {' '.join(to_list(self.vocabulary))} ".lower())
         entries = np.minimum(np.cumsum(points == ord(" ")) - 1, max(len(self.vocabulary) - 1, 0))
         return np.where(_letter_table()[points], points, 0).astype(np.uint64), entries
 
