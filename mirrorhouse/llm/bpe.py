@@ -149,4 +149,5 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """``encode`` and then ``decode`` in a single pass, for checking that the ids lose nothing."""
-    return with_fields(docs, over_texts(docs.sparkSession, vocabulary.round_trip, text, "ids array<int>, decoded binary"))
+    coded = over_texts(docs.sparkSession, vocabulary.round_trip, text, "ids array<int>, decoded binary")
+    return with_fields(docs, coded)

@@ -78,7 +78,8 @@ def scan_licenses(
     match = F.struct("license", "containment", "word", "length", "family")
     best = verified.groupBy("key", "license").agg(F.max_by(match, F.struct("containment", -F.col("word"), "template")))
     everyone = texts.select("key", F.lit(None), F.lit(None))
-    found = best.union(everyone).toDF("key", "license", "match").groupBy("key").agg(F.collect_list("match").alias("all"))
+    per_key = best.union(everyone).toDF("key", "license", "match").groupBy("key")
+    found = per_key.agg(F.collect_list("match").alias("all"))
 
     def is_closest(one: Column) -> Column:
         def outdoes(other: Column) -> Column:
@@ -92,7 +93,7 @@ def scan_licenses(
 
 
 def _retrieve(texts: DataFrame, known: DataFrame, scan: Scan) -> DataFrame:
-    """``(key, template, word, passage)``: where a template may start, and the words from just before to just after it."""
+    """``(key, template, word, passage)``: where a template may start, and the words that it would then cover."""
     length = F.size("words")
     pieces = _runs(known.select("template", "words", length.alias("length")), scan.piece, 1, "piece", scan)
     index = pieces.select("bucket", "template", "length", F.col("start").alias("offset"), *_names("piece", scan.piece))
@@ -127,7 +128,7 @@ def _runs(texts: DataFrame, size: int, stride: int, name: str, scan: Scan) -> Da
 
 def _known_templates(spark: SparkSession, templates: Sequence[Template], scan: Scan) -> DataFrame:
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
-        raise ValueError(f"the templates have more than {MOST_TEMPLATE_CHARACTERS} characters; keep their telling parts")
+        raise ValueError(f"the templates have more than {MOST_TEMPLATE_CHARACTERS} characters; shorten them")
     rows = [(number, *template) for number, template in enumerate(templates)]
     listed = local_frame(spark, rows, "template int, license string, family string, text string")
     known = listed.withColumn("words", _words("text")).withColumn("length", F.size("words"))
@@ -142,7 +143,8 @@ def _words(text: str) -> Column:
 
 def _shingles(words: Column, scan: Scan) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - scan.shingle_words + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, scan.shingle_words), " ")))
+    shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, scan.shingle_words), " "))
+    return F.array_distinct(shingles)
 
 
 def _names(stem: str, count: int) -> list[str]:

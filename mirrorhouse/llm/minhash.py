@@ -75,7 +75,7 @@ class MinHash:
         return [distinct(shingles[start : start + n]) for start, n in zip(words.bounds.tolist(), counts, strict=False)]
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """``SKETCH`` for each text. A signature holds the lowest bit of all minima, then their second bit, and so on."""
+        """``SKETCH`` for each text. A signature holds the lowest bit of all minima, then the next, and so on."""
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         minima = np.zeros((len(sets), self.hashes), np.uint64)

@@ -93,8 +93,8 @@ def _candidates(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
     different = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
     placed = look_up(banded, materialize(different.drop("members"), "buckets"), ["group"], "inner")
     per_node = placed.groupBy("node").agg(F.collect_list("group").alias("groups"), F.sum("size").alias("centrality"))
-    signed = per_node.join(sketches.select("node", "signature"), "node")
-    return signed.select(F.explode("groups").alias("group"), "node", F.lit(1).alias("weight"), "centrality", "signature")
+    signed = per_node.join(sketches.select("node", "signature", F.lit(1).alias("weight")), "node")
+    return signed.select(F.explode("groups").alias("group"), "node", "weight", "centrality", "signature")
 
 
 def _with_texts(neighbourhoods: DataFrame, candidates: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:

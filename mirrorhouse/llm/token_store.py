@@ -123,7 +123,7 @@ class TokenStore:
         store = wanted.sparkSession.sparkContext.broadcast(self)
         number = F.col(occurrence).cast("int") if occurrence else F.lit(0)
         keys = wanted.select(F.col(key or self.key).alias("key"), number.alias("occurrence")).distinct()
-        columns = f"key {keys.schema['key'].dataType.simpleString()}, occurrence int"
+        columns = _key_columns(keys)
         by_file = _by_index_file(keys, len(self.index_files))
         places = by_file.applyInArrow(lambda rows: store.value._find_places(rows), f"{columns}, {_PLACE}")
         stretches = places.groupBy("shard", F.floor(F.col("offset") / TOKENS_PER_READ))
@@ -182,7 +182,7 @@ def write_token_store(
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).repartitionByRange(in_order)
     numbered = texts.withColumn("occurrence", F.row_number().over(Window.partitionBy("key").orderBy("text")) - 1)
     write = partial(_write_shards, folder, spark.sparkContext.broadcast(encoder), tokens_per_shard)
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, occurrence int, file string, offset long, n_tokens long"
+    schema = f"{_key_columns(texts)}, file string, offset bigint, n_tokens bigint"
     numbered.sortWithinPartitions(in_order, "occurrence").mapInArrow(write, schema).write.parquet(f"{folder}/keys")
 
     keys = spark.read.schema(schema).parquet(f"{folder}/keys")
@@ -242,6 +242,10 @@ def _by_index_file(keys: DataFrame, file_count: int) -> GroupedData:
     return hashed.withColumn("index_file", F.pmod("fingerprint", F.lit(file_count))).groupBy("index_file")
 
 
+def _key_columns(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}, occurrence int"
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether a tokenizer does nothing but split by ``chunks.SPLIT_PATTERN`` before its model sees the text."""
     splitter = definition.get("pre_tokenizer") or {}

@@ -64,7 +64,8 @@ def top_k(
     queries, rows = _usable(queries, key, vector).distinct(), _usable(rows, key, vector)
     row_blocks = max(math.ceil(rows.count() / rows_per_block), 1)
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    asked = _deal(queries.withColumn("version", F.xxhash64("vector")), "query_block", query_blocks, "row_block", row_blocks)
+    versioned = queries.withColumn("version", F.xxhash64("vector"))
+    asked = _deal(versioned, "query_block", query_blocks, "row_block", row_blocks)
     offered = _deal(rows, "row_block", row_blocks, "query_block", query_blocks)
 
     def search(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:

@@ -32,6 +32,8 @@ EXTRA_WORDS = 30
 LEAST_TOXIC_EXAMPLES = 2
 LEAST_EVIDENCE = 10.83
 
+_VECTOR = "columns array<int>, values array<float>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -77,7 +79,7 @@ def fit_toxicity(
 
     toxic_count = int((sample["grade"].to_numpy() > 0).sum())
     features = _telling_features(examples, len(sample) - toxic_count, toxic_count, max_features)
-    vector = over_texts(docs.sparkSession, partial(_vectors, features), "text", "columns array<int>, values array<float>")
+    vector = over_texts(docs.sparkSession, partial(_vectors, features), "text", _VECTOR)
     vectors = examples.select("key", "grade", vector.alias("vector")).select("key", "grade", "vector.*")
     table = vectors.orderBy(*in_draw_order).limit(max_examples).toArrow()
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
@@ -102,8 +104,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` does not call toxic, with all their columns unchanged."""
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), model, "text", threshold)
-    return scored.where(~F.col("is_toxic")).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return score_toxicity(rows, model, "text", threshold).where(~F.col("is_toxic")).select("row.*")
 
 
 def _telling_features(examples: DataFrame, clean_count: int, toxic_count: int, most: int) -> np.ndarray:
