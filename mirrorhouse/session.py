@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM interprets longer methods, which would slow down tables with dozens of columns.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task then writes to a few folders at once, instead of sorting all its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -61,6 +64,13 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], worke
         return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action beside a block, which can wait for its result wherever it first needs it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer expects ``rows`` to have. No data is read."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,15 +1,17 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes a file."""
+"""Folder operations on any file system that Spark can reach. Nothing here deletes what it did not just write."""
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from mirrorhouse.session import work_folder
+from mirrorhouse.session import local_frame, work_folder
 
 REPLACED_FOLDER = "_replaced"
 
@@ -34,6 +36,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The visible files, or folders of pieces, in ``folder`` that hold no byte, with their times in milliseconds."""
+    system, location = _locate(spark, folder)
+
+    def is_empty(status: JavaObject) -> bool:
+        if status.isFile():
+            return status.getLen() == 0
+        content = system.getContentSummary(status.getPath())
+        return content.getFileCount() > 0 and content.getLength() == 0
+
+    entries = {status.getPath().getName(): status for status in system.listStatus(location)}
+    visible = {name: status for name, status in entries.items() if not name.startswith((".", "_"))}
+    return {name: status.getModificationTime() for name, status in visible.items() if is_empty(status)}
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     system, location = _locate(spark, path)
@@ -53,7 +70,17 @@ def create_note(spark: SparkSession, path: str, content: str | bytes) -> None:
         stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
-    _rename(spark, draft, path)
+    if _link(spark, draft, path):
+        system.delete(location, False)
+    else:
+        rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a file or folder. Raises ``FileExistsError`` if ``new`` is taken."""
+    system, target = _locate(spark, new)
+    if system.exists(target) or not system.rename(_path(spark, old), target):
+        raise FileExistsError(new) if system.exists(target) else OSError(f"could not rename {old} to {new}")
 
 
 @contextmanager
@@ -71,15 +98,20 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         kept = f"{parent}{slash}{REPLACED_FOLDER}"
         system, location = _locate(spark, kept)
         system.mkdirs(location)
-        _rename(spark, path, f"{kept}/{name}-{uuid.uuid4().hex}")
-    _rename(spark, draft, path)
+        rename(spark, path, f"{kept}/{name}-{uuid.uuid4().hex}")
+    rename(spark, draft, path)
+
+
+def read_folders(spark: SparkSession, folders: Collection[str], schema: StructType | str) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new work folder and read them from there, so that no lost executor recomputes them."""
     path = work_folder(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_folders(rows.sparkSession, [path], rows.schema)
 
 
 def _draft_beside(path: str) -> str:
@@ -87,12 +119,18 @@ def _draft_beside(path: str) -> str:
     return f"{parent}{slash}_draft-{uuid.uuid4().hex}"
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
+def _link(spark: SparkSession, old: str, new: str) -> bool:
+    """Give a local file a second name, if its file system can. Unlike a local rename, that never replaces a file."""
     system, target = _locate(spark, new)
-    if system.exists(target):
-        raise FileExistsError(new)
-    if not system.rename(_path(spark, old), target):
-        raise OSError(f"could not rename {old} to {new}")
+    if system.getUri().getScheme() != "file":
+        return False
+    try:
+        os.link(*(system.makeQualified(path).toUri().getPath() for path in (_path(spark, old), target)))
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
