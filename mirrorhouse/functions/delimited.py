@@ -10,7 +10,7 @@ and checks only the columns that a query selects. Its writer cannot quote by typ
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mirrorhouse.functions.charset import decode_iso2022cn
 from mirrorhouse.functions.times import DATE_PATTERN, SECONDS_PATTERN
+from mirrorhouse.functions.types import HAS_FRACTIONS
 
 UTF_8 = "UTF-8"
 ISO_2022_CN = "ISO-2022-CN"
@@ -27,6 +28,7 @@ ISO_2022_CN = "ISO-2022-CN"
 class Dialect:
     """How one kind of delimited file is written.
 
+    With ``crlf``, a record may also end in a carriage return and a line feed. Line breaks in quotes stay as they are.
     All patterns are possessive, so they run in linear time and constant stack on fields of any length.
     """
 
@@ -34,6 +36,7 @@ class Dialect:
     encoding: str = UTF_8
     header: bool = False
     fractional_seconds: bool = False
+    crlf: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator in '"\n':
@@ -56,8 +59,14 @@ class Dialect:
 
     def decode(self, raw: Column) -> Column:
         """The text of a record as it landed."""
+        if self.crlf:
+            raw = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
         return decode_iso2022cn(raw) if self.encoding == ISO_2022_CN else raw
 
+    def for_column(self, column: T.StructField) -> Dialect:
+        """The dialect of one column's fields. A timestamp that the source declares with fractions always has them."""
+        return replace(self, fractional_seconds=True) if column.metadata.get(HAS_FRACTIONS) else self
+
     def _run_without(self, stops: str) -> str:
         if self.encoding == ISO_2022_CN:
             # The bytes of a two-byte character can look like a quote or a separator.

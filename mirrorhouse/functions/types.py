@@ -20,6 +20,11 @@ WIDEST_TEXT = "VARCHAR (16777216)"
 # A number declared without precision or scale may have decimals, so its scale is never taken as 0.
 OPEN_NUMBER = "DECIMAL(38,10)"
 
+# What a column's Spark type cannot say about it is kept in its metadata, under these names.
+HAS_FRACTIONS = "has_fractions"
+HAS_OPEN_SCALE = "has_open_scale"
+IS_HIDDEN = "is_hidden"
+
 # The families in which the warehouse's catalog lists types.
 _FAMILIES = {
     "TEXT": T.StringType,
@@ -83,3 +88,14 @@ def field_type() -> Column:
                 least(greatest(data_scale, 0), 38))
         END"""
     )
+
+
+def column_traits() -> Column:
+    """The names of the metadata that apply. A column without a type is one that only an index knows of."""
+    name = F.col("data_type")
+    traits = {
+        HAS_FRACTIONS: name.startswith("TIMESTAMP("),
+        HAS_OPEN_SCALE: (name == "NUMBER") & F.isnull("data_scale"),
+        IS_HIDDEN: name.isNull(),
+    }
+    return F.array_compact(F.array(*(F.when(applies, trait) for trait, applies in traits.items())))

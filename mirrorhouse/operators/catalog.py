@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from mirrorhouse.functions.rows import other_columns, quoted
-from mirrorhouse.functions.types import field_type, spark_type, warehouse_type
+from mirrorhouse.functions.types import IS_HIDDEN, column_traits, field_type, spark_type, warehouse_type
 
 TABLE = ["table_owner", "table_name"]
 COLUMN = [*TABLE, "column_name"]
@@ -44,13 +44,15 @@ class SourceCatalog:
 class Layout:
     """One table's columns, in lower case, as its change files carry them.
 
-    ``fields`` is in file order with the ``keys`` first. ``columns`` is in table order and lacks hidden key
-    columns, which take a field in the files but are no part of the table.
+    ``fields`` is in file order with the ``keys`` first, and ``catalog_names`` spells them as the source does.
+    ``columns`` is in table order. It ends with any hidden key columns, which the source shows in no table but which
+    a copy needs to match its rows.
     """
 
     keys: list[str]
     fields: StructType
     columns: list[str]
+    catalog_names: list[str]
 
     @property
     def key_fields(self) -> StructType:
@@ -62,13 +64,20 @@ class Layout:
         """The schema for a new copy of the table."""
         return StructType([self.fields[name] for name in self.columns])
 
+    def with_hidden(self, schema: StructType) -> StructType:
+        """The schema of an existing copy, followed by the hidden key columns that it lacks."""
+        lacking = [field for field in self.fields if field.metadata.get(IS_HIDDEN) and field.name not in schema.names]
+        return StructType([*schema, *lacking])
+
     def missing_from(self, schema: StructType) -> list[str]:
         """The fields for which a table with ``schema`` has no column."""
         return other_columns(self.fields.names, schema.names)
 
     def typed_like(self, schema: StructType) -> Layout:
-        """The layout with the types of an existing copy, so that fields compare as its columns do."""
-        return replace(self, fields=StructType([schema[name] for name in self.fields.names]))
+        """The layout with the types of an existing copy, so that fields fit and compare as its columns do."""
+        types = {column.name: column.dataType for column in schema}
+        fields = [StructField(f.name, types.get(f.name, f.dataType), metadata=f.metadata) for f in self.fields]
+        return replace(self, fields=StructType(fields))
 
 
 def unique_index_columns(catalog: SourceCatalog) -> DataFrame:
@@ -91,26 +100,24 @@ def value_columns(catalog: SourceCatalog) -> DataFrame:
 
 
 def change_layout(catalog: SourceCatalog) -> DataFrame:
-    """The ``file_position`` and ``field_type`` of every column of the tables that have a key."""
-    described = catalog.columns.select(*COLUMN, "column_id", field_type().alias("field_type"))
+    """The ``file_position``, ``field_type`` and ``traits`` of every column of the tables that have a key."""
+    facts = ["column_id", "data_type", "data_precision", "data_scale"]
     used = unique_index_columns(catalog).select(*COLUMN, F.struct("index_name", "column_position").alias("use"))
     # One shuffle by table serves both the aggregate and the windows.
     columns = (
-        described.unionByName(used, allowMissingColumns=True)
+        catalog.columns.select(*COLUMN, *facts)
+        .unionByName(used, allowMissingColumns=True)
         .repartition(*TABLE)
         .groupBy(*COLUMN)
-        .agg(
-            F.min("use").alias("first_use"),
-            F.min("column_id").alias("column_id"),
-            F.coalesce(F.min("field_type"), F.lit("STRING")).alias("field_type"),
-        )
+        .agg(F.min("use").alias("first_use"), *(F.min(fact).alias(fact) for fact in facts))
     )
     laid_out = columns.select(
         *COLUMN,
         _position_by(F.asc_nulls_last("first_use"), "column_id", "column_name").alias("file_position"),
         F.isnotnull("first_use").alias("is_key"),
         "column_id",
-        "field_type",
+        field_type().alias("field_type"),
+        column_traits().alias("traits"),
         F.count("first_use").over(Window.partitionBy(*TABLE)).alias("key_width"),
     )
     return laid_out.where("key_width > 0").drop("key_width")
@@ -119,10 +126,15 @@ def change_layout(catalog: SourceCatalog) -> DataFrame:
 def table_layouts(catalog: SourceCatalog, owner: str, table_names: Collection[str]) -> dict[str, Layout]:
     """The layouts of the named tables. A table that is unknown or has no key is left out."""
     wanted = (F.col("table_owner") == owner) & F.col("table_name").isin(list(table_names))
+    return {name: layout for (_, name), layout in collect_layouts(change_layout(catalog).where(wanted)).items()}
+
+
+def collect_layouts(laid_out: DataFrame) -> dict[tuple[str, str], Layout]:
+    """Rows of ``change_layout`` as one layout per owner and table name."""
     tables = defaultdict(list)
-    for column in change_layout(catalog).where(wanted).collect():
-        tables[column.table_name].append(column)
-    return {name: _layout(columns) for name, columns in tables.items()}
+    for column in laid_out.collect():
+        tables[column.table_owner, column.table_name].append(column)
+    return {table: _layout(columns) for table, columns in tables.items()}
 
 
 def map_types(columns: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
@@ -149,12 +161,13 @@ def table_schema(
 ) -> StructType:
     """One table's schema, with names in lower case."""
     own = columns.where((F.col("table_owner") == owner) & (F.col("table_name") == table_name))
-    mapped = sorted(map_types(own, overrides).select("column_id", "column_name", "spark_type").collect())
+    described = map_types(own, overrides).select("column_id", "column_name", "spark_type", column_traits())
+    mapped = sorted(described.collect())
     if not mapped:
         raise LookupError(f"the catalog has no table {owner}.{table_name}")
     if unmapped := [column.column_name for column in mapped if column.spark_type is None]:
         raise TypeError(f"{owner}.{table_name} needs a type override for {', '.join(unmapped)}")
-    return _struct([(column.column_name, column.spark_type) for column in mapped])
+    return _struct([column[1:] for column in mapped])
 
 
 def create_statements(tables: DataFrame, columns: DataFrame, warehouse_catalog: DataFrame) -> DataFrame:
@@ -196,13 +209,18 @@ def _definition(type_column: str) -> Column:
 
 def _layout(columns: list[Row]) -> Layout:
     in_file = sorted(columns, key=lambda column: column.file_position)
-    in_table = sorted((column.column_id, column.column_name) for column in columns if column.column_id is not None)
+    in_table = sorted(columns, key=lambda column: (column.column_id is None, column.column_id, column.column_name))
     return Layout(
         keys=[column.column_name.lower() for column in in_file if column.is_key],
-        fields=_struct([(column.column_name, column.field_type) for column in in_file]),
-        columns=[name.lower() for _, name in in_table],
+        fields=_struct([(column.column_name, column.field_type, column.traits) for column in in_file]),
+        columns=[column.column_name.lower() for column in in_table],
+        catalog_names=[column.column_name for column in in_file],
     )
 
 
-def _struct(columns: list[tuple[str, str]]) -> StructType:
-    return StructType.fromDDL(", ".join(f"{quoted(name.lower())} {data_type}" for name, data_type in columns))
+def _struct(columns: list[tuple[str, str, list[str]]]) -> StructType:
+    """A schema from the name, type and traits of each column."""
+    schema = StructType.fromDDL(", ".join(f"{quoted(name.lower())} {data_type}" for name, data_type, _ in columns))
+    for field, (_, _, traits) in zip(schema, columns, strict=True):
+        field.metadata = dict.fromkeys(traits, True)
+    return schema

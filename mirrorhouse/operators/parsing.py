@@ -45,7 +45,9 @@ def with_reason(checked: DataFrame) -> DataFrame:
 
 def bind_fields(texts: Sequence[Column], schema: StructType, dialect: Dialect) -> tuple[list[Column], Column]:
     """Field texts as the columns of ``schema``, and the name of the first column that its text does not fit."""
-    values = [field_value(text, field.dataType, dialect) for text, field in zip(texts, schema, strict=True)]
+    values = [
+        field_value(text, field.dataType, dialect.for_column(field)) for text, field in zip(texts, schema, strict=True)
+    ]
     # All checks are evaluated, which lets Spark share each conversion with its column instead of repeating it.
     lost = [
         F.lit(False) if isinstance(field.dataType, StringType) else F.isnull(value) != F.isnull(text)
@@ -91,22 +93,24 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return kept.toDF("file_name", "record_id", "text", "reason", "column_name")
 
 
-def file_verdicts(parsed: DataFrame, header: bool) -> DataFrame:
+def file_verdicts(parsed: DataFrame, header: bool, *further: Column) -> DataFrame:
     """Per file: its ``header_id``, ``data_records``, ``bad_records`` and whether it is ``accepted``.
 
     The header is the record with the lowest id. It is found in the same pass and taken out of the counts.
+    ``further`` aggregates cover all records.
     """
     bad_id = F.when(F.isnotnull(REASON), F.col(RECORD))
     header_id = F.min(RECORD) if header else F.lit(None).cast("bigint")
     bad_headers = F.when(F.min(bad_id) == header_id, 1).otherwise(0)
     verdicts = reduce_by_key(
-        parsed.select(F.col(FILE).alias("file_name"), RECORD, REASON),
-        ["file_name"],
+        parsed,
+        [FILE],
         header_id.alias("header_id"),
         (F.count("*") - int(header)).alias("data_records"),
         (F.count(bad_id) - bad_headers).alias("bad_records"),
+        *further,
     )
-    return verdicts.withColumn("accepted", F.col("bad_records") == 0)
+    return verdicts.withColumnRenamed(FILE, "file_name").withColumn("accepted", F.col("bad_records") == 0)
 
 
 def skip_bad_files(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from mirrorhouse.functions.delimited import CHANGE_FILE, Dialect, field_text, field_value
-from mirrorhouse.operators.catalog import TABLE, SourceCatalog, change_layout
+from mirrorhouse.operators.catalog import TABLE, SourceCatalog, change_layout, collect_layouts
 from mirrorhouse.operators.change_files import DELETE, change_files
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.operators.parsing import BAD_COLUMN, REASON, shape_fault, with_fields, with_reason
 from mirrorhouse.session import local_frame
 
+_LAYOUTS = (
+    "table_owner string, table_name string, width int, key_width int, "
+    "typed_columns array<struct<file_position: int, column_name: string, rule: int>>"
+)
 
-def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialect = CHANGE_FILE) -> DataFrame:
+
+def validate_records(
+    records: DataFrame,
+    catalog: SourceCatalog,
+    stored_schema: Callable[[str, str], StructType] = lambda owner, table_name: StructType(),
+    dialect: Dialect = CHANGE_FILE,
+) -> DataFrame:
     """The malformed ones among landed ``(table_owner, file_name, raw_text)`` rows.
 
+    Fields are typed as in a sync: by the columns of the table's copy, which ``stored_schema`` gives for an owner and
+    a name, and by the catalog where there is no copy yet.
+
     Adds ``reason`` and, for a bad value, the ``column_name`` of the first. Other files, and those of tables
     without a key, are skipped. Each record is joined to its table's layout, so the plan does not grow with the
     number of tables. Only those layouts are collected.
     """
     present = change_files(records.select("table_owner", "file_name").distinct())
-    per_table = _layouts(catalog.of_tables(present))
-    tables = per_table.collect()
-    layouts = local_frame(records.sparkSession, tables, per_table.schema)
-    type_names = sorted({column.field_type for table in tables for column in table.typed_columns})
+    tables, rules = [], {}
+    for table, layout in collect_layouts(change_layout(catalog.of_tables(present))).items():
+        fields = zip(layout.catalog_names, layout.typed_like(stored_schema(*table)).fields, strict=True)
+        typed_columns = [
+            (position, name, rules.setdefault((field.dataType, dialect.for_column(field)), len(rules)))
+            for position, (name, field) in enumerate(fields, start=1)
+            if not isinstance(field.dataType, StringType)
+        ]
+        tables.append((*table, len(layout.fields), len(layout.keys), typed_columns))
+    layouts = local_frame(records.sparkSession, tables, _LAYOUTS)
 
     is_delete = F.col("file_kind") == DELETE
     count = F.array_size("_fields")
@@ -41,35 +60,20 @@ def validate_records(records: DataFrame, catalog: SourceCatalog, dialect: Dialec
     checked = with_fields(described, dialect).select(
         *records.columns,
         shape_fault(dialect, (count < expected) | (~is_delete & (count > expected))).alias("_shape_fault"),
-        _first_misfit(type_names, dialect).alias("_misfit"),
+        _first_misfit(list(rules)).alias("_misfit"),
     )
     bad = with_reason(checked.where("coalesce(_shape_fault, _misfit) IS NOT NULL"))
     return bad.withColumnsRenamed({REASON: "reason", BAD_COLUMN: "column_name"})
 
 
-def _layouts(catalog: SourceCatalog) -> DataFrame:
-    """Per table, its number of fields and of key fields, and the columns that are not text."""
-    typed = F.when(F.col("field_type") != "STRING", F.struct("file_position", "column_name", "field_type"))
-    return (
-        change_layout(catalog)
-        .groupBy(*TABLE)
-        .agg(
-            F.count("*").alias("width"),
-            F.count_if("is_key").alias("key_width"),
-            F.sort_array(F.collect_list(typed)).alias("typed_columns"),
-        )
-    )
-
-
-def _first_misfit(type_names: Collection[str], dialect: Dialect) -> Column:
+def _first_misfit(rules: Sequence[tuple[DataType, Dialect]]) -> Column:
     """The name of the first of a record's ``typed_columns`` that its field does not fit."""
 
     def misfits(column: Column) -> Column:
-        text = field_text(F.try_element_at("_fields", column.file_position.cast("int")))
+        text = field_text(F.try_element_at("_fields", column.file_position))
         verdict = F.when(text.isNull() | (column.file_position > F.col("expected_fields")), False)
-        for name in type_names:
-            value = field_value(text, DataType.fromDDL(name), dialect)
-            verdict = verdict.when(column.field_type == name, value.isNull())
+        for number, rule in enumerate(rules):
+            verdict = verdict.when(column.rule == number, field_value(text, *rule).isNull())
         return verdict
 
     return F.get(F.filter("typed_columns", misfits), 0).column_name

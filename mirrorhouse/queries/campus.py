@@ -85,6 +85,12 @@ SCHEMAS = {
 }
 
 
+def copy_schema(owner: str, table_name: str) -> StructType:
+    """The columns of the warehouse's copy of a source table; none if it has no copy."""
+    table = TABLES.get(table_name)
+    return table.schema if table and table.owner == owner else StructType()
+
+
 @dataclass
 class Campus:
     """The campus tables in ``data_dir``, each a Parquet file or folder, and a new warehouse to work in."""

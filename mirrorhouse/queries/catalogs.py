@@ -24,7 +24,7 @@ def catalog_value_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every column's position in its table's update file: the key first, then the values."""
-    return catalog.change_layout(Campus(spark, data_dir).catalog()).drop("field_type")
+    return catalog.change_layout(Campus(spark, data_dir).catalog()).drop("field_type", "traits")
 
 
 def map_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

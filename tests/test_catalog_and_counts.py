@@ -32,8 +32,9 @@ def test_a_layout_merges_the_unique_indexes_of_its_own_owner(source_catalog):
         "struct<id:bigint,hidden$:string,email:string,opened:timestamp_ntz,share:decimal(38,10),"
         "rough:decimal(7,0),rate:string>"
     )
-    assert layout.schema.names == ["opened", "email", "id", "share", "rough", "rate"]
-    assert layout.missing_from(layout.schema) == ["hidden$"]
+    assert layout.schema.names == ["opened", "email", "id", "share", "rough", "rate", "hidden$"]
+    visible = layout.schema[:-1]
+    assert (layout.missing_from(visible), layout.with_hidden(visible)) == (["hidden$"], layout.schema)
 
 
 def test_a_schema_needs_a_known_table_and_a_type_for_every_column(source_catalog):
