@@ -1,7 +1,7 @@
 """A split-block Bloom filter (Putze, Sanders and Singler, 2007) as a table, so that no machine must hold it.
 
 A key belongs to one block, a row of eight 64-bit words, and sets one bit in each of them. The filter and the rows
-that are checked against it must have key columns of equal types.
+that are checked against it must have keys of equal types.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.rows import has_null
+from mirrorhouse.functions.rows import any_of
 
 MAY_MATCH = "_may_match"
 
@@ -29,19 +29,20 @@ def blocks_for(key_count: int) -> int:
     return max(math.ceil(key_count / KEYS_PER_BLOCK), FEWEST_BLOCKS)
 
 
-def build(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+def build(rows: DataFrame, keys: Sequence[Column | str], blocks: int) -> DataFrame:
     """The filter of the keys of ``rows``. It has at most ``blocks`` rows, whatever the data."""
     words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _WORD_BITS.items()]
-    return _hashed(rows.where(~has_null(keys)), keys, blocks).groupBy("_block").agg(*words)
+    matchable = rows.where(~any_of([F.isnull(key) for key in keys]))
+    return _hashed(matchable, keys, blocks).groupBy("_block").agg(*words)
 
 
-def check(rows: DataFrame, keys: Sequence[str], key_filter: DataFrame, blocks: int) -> DataFrame:
+def check(rows: DataFrame, keys: Sequence[Column | str], key_filter: DataFrame, blocks: int) -> DataFrame:
     """Add ``_may_match``, which is false only if the filter certainly lacks the row's key."""
     all_set = " AND ".join(f"{word} & {bit} <> 0" for word, bit in _WORD_BITS.items())
     probed = _hashed(rows, keys, blocks).join(key_filter, "_block", "left")
     return probed.select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(MAY_MATCH))
 
 
-def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+def _hashed(rows: DataFrame, keys: Sequence[Column | str], blocks: int) -> DataFrame:
     first_hash = F.xxhash64(*keys)
     return rows.withColumns({"_block": F.pmod(first_hash, F.lit(blocks)), "_second_hash": F.xxhash64(first_hash)})

@@ -1,18 +1,15 @@
 """Grouping and joining that stay cheap on a huge table, and even when one key holds a third of its rows.
 
 The operators never join two unreduced sides. One side is first reduced to a row per key, which happens mostly
-before the shuffle, and the rows of the other are looked up in it. How depends on the reduced side's size:
-
-* Below the session's threshold, Spark broadcasts it, and the rows are not shuffled at all.
-* Up to ``MOST_FILTERED_KEYS``, and if it is much the smaller side, a Bloom filter of its keys is broadcast. Only
-  the rows that pass it are shuffled.
-* Beyond that, all rows are.
-
-Wherever rows are shuffled, their hot keys are salted.
+before the shuffle, and the rows of the other are looked up in it. Below the session's threshold Spark broadcasts the
+reduced side, and the rows are not shuffled at all. Above it they are, with their hot keys salted; but a Bloom filter
+first drops those without a partner, if they are not wanted and that is worth its cost. Either way the rows are read
+whole only once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +28,9 @@ LEAST_SIZE_RATIO = 16
 # Hot keys are recognised in about this much of the input. The result of a join never depends on them.
 PROBE_BYTES = 4 << 20
 SMALLEST_PROBE = 1e-5
-MOST_HOT_KEYS = 500
 LEAST_SIGHTINGS = 20
 
-# A key is hot from a quarter of an even partition's rows, and is then cut into four slices per partition.
+# A key is hot from a quarter of an even partition's rows, and is then cut into slices of that size.
 SLICES_PER_PARTITION = 4
 
 
@@ -56,15 +52,13 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     ``how`` is left, inner, left_semi or left_anti. If neither side is small, this runs quick jobs over the key
     columns to choose the plan.
     """
-    if fits_broadcast(rows) or fits_broadcast(per_key) or not _hash_alike(rows, per_key, keys):
+    if fits_broadcast(rows) or fits_broadcast(per_key):
         joined = rows.join(per_key, list(keys), how)
     else:
-        candidates, strangers = _split_by_filter(rows, per_key, keys)
-        own_hash, partner_hash = _salted_hashes(rows, keys)
+        candidates = _candidates(rows, per_key, keys) if how in ("inner", "left_semi") else rows
+        own_hash, partner_hash = _salted_hashes(rows, _comparable(rows, per_key, keys))
         partners = per_key.withColumn(KEY_HASH, partner_hash)
         joined = candidates.withColumn(KEY_HASH, own_hash).join(partners, [KEY_HASH, *keys], how)
-        if strangers is not None and how in ("left", "left_anti"):
-            joined = joined.unionByName(strangers, allowMissingColumns=True)
     return joined.select(*rows.columns, *other_columns(joined.columns, [*rows.columns, KEY_HASH]))
 
 
@@ -94,50 +88,58 @@ def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     The rest is left out only as far as that takes no shuffle, ahead of an aggregate that would shuffle it.
     """
     rows = matchable(rows, keys)
-    if fits_broadcast(rows) or not _hash_alike(rows, others, keys):
+    if fits_broadcast(rows):
         return rows
     wanted = distinct_keys(others, keys)
     if fits_broadcast(wanted):
         return rows.join(wanted, list(keys), "left_semi")
-    return _split_by_filter(rows, wanted, keys)[0]
+    return _candidates(rows, others.select(*keys), keys)
+
 
+def with_may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``rows`` checked against a Bloom filter of the keys of ``others``; none if no filter is worth its cost."""
+    if broadcast_threshold(rows) < 0 or estimated_bytes(rows) < LEAST_SIZE_RATIO * estimated_bytes(others):
+        return None
+    key_count = others.count()
+    if key_count > MOST_FILTERED_KEYS:
+        return None
+    blocks, values = bloom.blocks_for(key_count), _comparable(rows, others, keys)
+    return bloom.check(rows, values, F.broadcast(bloom.build(others, values, blocks)), blocks)
 
-def _hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
-    return all(one.schema[name].dataType == other.schema[name].dataType for name in keys)
 
+def _candidates(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    checked = with_may_match(rows, others, keys)
+    return rows if checked is None else checked.where(bloom.MAY_MATCH).drop(bloom.MAY_MATCH)
 
-def _split_by_filter(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that may have a partner and those that have none; or all rows, if no filter is worth its cost."""
-    if broadcast_threshold(rows) < 0 or estimated_bytes(rows) < LEAST_SIZE_RATIO * estimated_bytes(per_key):
-        return rows, None
-    key_count = per_key.count()
-    if key_count > MOST_FILTERED_KEYS:
-        return rows, None
-    blocks = bloom.blocks_for(key_count)
-    checked = bloom.check(rows, keys, F.broadcast(bloom.build(per_key, keys, blocks)), blocks)
-    may_match = F.col(bloom.MAY_MATCH)
-    return checked.where(may_match).drop(bloom.MAY_MATCH), checked.where(~may_match).drop(bloom.MAY_MATCH)
+
+def _comparable(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in types that hold both sides' values, so that equal values hash alike."""
+    common = one.select(*keys).union(other.select(*keys)).schema
+    return [F.col(name).cast(field.dataType) for name, field in zip(keys, common, strict=True)]
 
 
-def _salted_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
-    """A further join key for the rows and for their partners: the key's hash, or a salt where the key is hot.
+def _salted_hashes(rows: DataFrame, keys: Sequence[Column]) -> tuple[Column, Column]:
+    """A further join key for the rows and for their partners: the key's hash, plus a salt where the key is hot.
 
-    A hot key's partners are repeated for every salt. A row's salt comes from its content and its input partition,
-    so identical copies are spread too, and a retried task repeats it.
+    A hot key's partners are repeated for each of its slices. A row's salt comes from its content and its input
+    partition, so identical copies are spread too, and a retried task repeats it.
     """
-    key_hash = F.hash(*keys)
-    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_hashes(rows.select(key_hash.alias(KEY_HASH)), 1 / slices)
+    key_hash = F.hash(*keys).cast("bigint")
+    hot = _slices_by_hash(rows.select(key_hash.alias(KEY_HASH)))
     if not hot:
         return key_hash, key_hash
-    is_hot = key_hash.isin(hot)
-    every_salt = F.sequence(F.lit(0), F.lit(slices - 1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
-    return F.when(is_hot, salt).otherwise(key_hash), F.explode(F.when(is_hot, every_salt).otherwise(F.array(key_hash)))
+    is_hot = key_hash.isin(list(hot))
+    slices = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))[key_hash]
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)).otherwise(0)
+    return key_hash + salt, F.explode(F.sequence(key_hash, key_hash + F.when(is_hot, slices - 1).otherwise(0)))
 
 
-def _hot_hashes(hashes: DataFrame, share: float) -> list[int]:
+def _slices_by_hash(hashes: DataFrame) -> dict[int, int]:
+    """Into how many slices each hot key is cut. No more keys can be hot than there are slices in all."""
+    slices = SLICES_PER_PARTITION * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(max(PROBE_BYTES / max(estimated_bytes(hashes), 1), SMALLEST_PROBE), 1.0)
-    top = F.call_function("approx_top_k", F.col(KEY_HASH), F.lit(MOST_HOT_KEYS))
+    tracked = min(max(10 * slices, 10_000), 1_000_000)
+    top = F.call_function("approx_top_k", F.col(KEY_HASH), F.lit(min(slices, tracked)), F.lit(tracked))
     total, frequent = hashes.sample(fraction, seed=0).agg(F.count("*"), top).first()
-    return [value for value, sightings in frequent if sightings >= max(share * total, LEAST_SIGHTINGS)]
+    least = max(total / slices, LEAST_SIGHTINGS)
+    return {value: math.ceil(slices * sightings / total) for value, sightings in frequent if sightings >= least}
