@@ -41,10 +41,10 @@ def visibly_differs(old: Column | Mapping[str, Column], new: Column, fields: Seq
     return is_true(any_of([old[name] != new[name] for name in fields]))
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. ``xxhash64`` skips nulls, so their places are hashed as well."""
-    parts = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
-    return F.expr(f"xxhash64({parts})")
+    parts = [f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns]
+    return F.expr(f"xxhash64({', '.join([str(seed), *parts])})")
 
 
 def exact_sum(amount: Column, scale: int) -> Column:

@@ -9,32 +9,39 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.rows import exact_sum, has_null, other_columns, quoted, row_hash
+from mirrorhouse.functions.rows import any_of, exact_sum, has_null, other_columns, quoted, row_hash
 from mirrorhouse.operators.change_files import DELETE, UPDATE
 from mirrorhouse.operators.grouping import look_up, matchable, reduce_by_key
 
-CHECKSUMS = ("checksum_low", "checksum_middle", "checksum_high")
-
 
 def key_verdicts(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key of either side, its ``target_rows`` and a ``verdict``.
 
-    That is the first of null_key, missing, extra, duplicated, different and equal that applies.
+    That is the first of null_key, missing, extra, duplicated, different and equal that applies. Only the keys and a
+    128-bit digest of each row's values are shuffled, and the two digests of an equal pair cancel out.
     """
-    copies = F.col("_copies")
+    both = source.withColumn("_is_copy", F.lit(False)).union(target.select(*source.columns, F.lit(True)))
+    halves = {f"_digest{seed}": row_hash(other_columns(source.columns, keys), seed) for seed in range(2)}
+    per_key = reduce_by_key(
+        both.withColumns(halves).select(*keys, "_is_copy", *halves),
+        keys,
+        F.bool_and("_is_copy").alias("_is_extra"),
+        F.count_if("_is_copy").alias("target_rows"),
+        any_of([F.bit_xor(half) != 0 for half in halves]).alias("_differs"),
+    )
+    copies = F.col("target_rows")
     verdict = (
         F.when(has_null(keys), "null_key")
         .when(copies == 0, "missing")
-        .when(F.isnull("_source"), "extra")
+        .when(F.col("_is_extra"), "extra")
         .when(copies > 1, "duplicated")
-        .when(F.col("_source") != F.col("_target"), "different")
+        .when(F.col("_differs"), "different")
         .otherwise("equal")
     )
-    per_key = _side_by_side(source, target, keys, F.first("_target", True).alias("_target"))
-    return per_key.select(*keys, verdict.alias("verdict"), copies.alias("target_rows"))
+    return per_key.select(*keys, verdict.alias("verdict"), copies)
 
 
 def in_sample(subject: str, sixteenths: int) -> Column:
@@ -52,10 +59,14 @@ def sampled_verdicts(
 
 def snapshot_diff(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The updates and deletes, told apart by ``file_kind``, that bring the copy in line with the source."""
-    # All copies equal the source's row exactly if the least and the greatest of them do.
+    values = F.struct(*other_columns(source.columns, keys))
+    copies = matchable(target, keys).select(*keys, values.alias("_target"))
+    both = source.select(*keys, values.alias("_source")).unionByName(copies, allowMissingColumns=True)
+    # One aggregate does it, as Spark cannot split a hot key in a full outer join: all copies equal the source's row
+    # exactly if the least and the greatest of them do.
     extremes = F.min("_target").alias("_least"), F.max("_target").alias("_greatest")
     return (
-        _side_by_side(source, matchable(target, keys), keys, *extremes)
+        reduce_by_key(both, keys, F.first("_source", True).alias("_source"), *extremes)
         .where("NOT (_source <=> _least AND _source <=> _greatest)")
         .select(F.when(F.isnull("_source"), DELETE).otherwise(UPDATE).alias("file_kind"), *keys, "_source.*")
         .select("file_kind", *source.columns)
@@ -151,60 +162,6 @@ def control_totals(source: DataFrame, target: DataFrame, grains: Mapping[str, st
     )
 
 
-def range_checksums(rows: DataFrame, group: str, id_column: str, prefix_length: int) -> DataFrame:
-    """Per ``group`` and ``id_prefix``, the ``row_count`` and three checksums of the whole rows.
-
-    They are sums, so ranges add up to coarser ones and a repeated row does not cancel itself out. Each takes 21
-    bits of a row's hash, which leaves room for four trillion rows.
-    """
-    prefix = F.substring(F.coalesce(id_column, F.lit("")), 1, prefix_length).alias("id_prefix")
-    sums = [F.expr(f"sum((_hash >> {21 * n}) & {2**21 - 1}) AS {name}") for n, name in enumerate(CHECKSUMS)]
-    hashed = rows.select(group, prefix, row_hash(rows.columns).alias("_hash"))
-    return hashed.groupBy(group, "id_prefix").agg(F.count("*").alias("row_count"), *sums)
-
-
-def differing_ranges(
-    source: DataFrame, target: DataFrame, group: str, step: int, longest: int, small_enough: int
-) -> DataFrame:
-    """Narrow a mismatch down from two sides' ``range_checksums`` at prefix length ``longest``.
-
-    A differing range is split into prefixes ``step`` longer while it has more than ``small_enough`` rows. The
-    ranges above a differing one differ too, and those above a large one are large too. So a range is final
-    if it differs, is not split and has a large parent, and all levels are decided in one pass.
-    """
-    place = [quoted(group), "id_prefix"]
-    finest = source.selectExpr(*place, "row_count AS source_rows", "0 AS target_rows", *CHECKSUMS).union(
-        target.selectExpr(*place, "0", "row_count", *(f"-{name}" for name in CHECKSUMS))
-    )
-    length = F.col("prefix_length")
-    ranges = (
-        finest.withColumn("prefix_length", F.explode(F.lit(list(range(0, longest + 1, step)))))
-        .groupBy(group, length, F.left("id_prefix", length).alias("id_prefix"))
-        .agg(*(F.sum(name).alias(name) for name in ("source_rows", "target_rows", *CHECKSUMS)))
-    )
-    size = F.col("source_rows") + F.col("target_rows")
-    # Siblings differ in ``step`` characters, which limits their number whatever the size of the table.
-    siblings = Window.partitionBy(group, length, F.left("id_prefix", length - step))
-    return (
-        ranges.withColumn("_parent_size", F.sum(size).over(siblings))
-        .where(" OR ".join(["source_rows <> target_rows", *(f"{name} <> 0" for name in CHECKSUMS)]))
-        .where((size <= small_enough) | (length + step > longest))
-        .where((length == 0) | (F.col("_parent_size") > small_enough))
-        .select(group, length, "id_prefix", "source_rows", "target_rows")
-    )
-
-
-def _side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], *of_target: Column) -> DataFrame:
-    """A full outer comparison as one aggregate, because Spark cannot split a hot key in a full outer join."""
-    values = F.struct(*other_columns(source.columns, keys))
-    both = source.select(*keys, values.alias("_source")).unionByName(
-        target.select(*keys, values.alias("_target")), allowMissingColumns=True
-    )
-    return reduce_by_key(
-        both, keys, F.first("_source", True).alias("_source"), F.count("_target").alias("_copies"), *of_target
-    )
-
-
 def _pairs(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of the copy beside its one source row."""
     values = F.struct(*other_columns(source.columns, keys))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.operators import compare, counts, sketches
-from mirrorhouse.plans import reconcile
+from mirrorhouse.plans import drilldown, reconcile
 from mirrorhouse.queries.campus import ADDRESS, ADDRESS_TEXTS, ENROLLMENT, HOUSEKEEPING, PERSON, TABLES, Campus
 
 KEYS = ENROLLMENT.keys
@@ -64,12 +64,8 @@ def sampled_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow ENROLLMENT's mismatches down to small ranges of people per term, from checksums alone."""
-    id_length = 10
-    source, target = (
-        compare.range_checksums(side, "term_code", "person_id", id_length)
-        for side in _enrollment_sides(spark, data_dir)
-    )
-    return compare.differing_ranges(source, target, "term_code", step=2, longest=id_length, small_enough=50)
+    sides = _enrollment_sides(spark, data_dir)
+    return drilldown.differing_ranges(*sides, "term_code", "person_id", step=2, longest=10, small_enough=50)
 
 
 def text_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:

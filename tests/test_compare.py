@@ -1,6 +1,7 @@
 import pytest
 
 from mirrorhouse.operators import compare
+from mirrorhouse.plans import drilldown
 from mirrorhouse.session import local_frame
 from tests.support import bag
 
@@ -8,8 +9,8 @@ SCHEMA = "term string, id string, a string, b string"
 
 
 def differing(spark, source, target):
-    sides = (compare.range_checksums(local_frame(spark, rows, SCHEMA), "term", "id", 2) for rows in (source, target))
-    return bag(compare.differing_ranges(*sides, "term", step=1, longest=2, small_enough=4))
+    sides = (local_frame(spark, rows, SCHEMA) for rows in (source, target))
+    return bag(drilldown.differing_ranges(*sides, "term", "id", step=1, longest=2, small_enough=4))
 
 
 @pytest.mark.parametrize(
@@ -33,6 +34,21 @@ def test_a_mismatch_is_narrowed_down_to_its_smallest_range(spark):
     assert differing(spark, rows, rows[1:-1]) == bag([(None, 2, "00", 1, 0), (None, 1, "2", 1, 0)])
 
 
+@pytest.mark.parametrize(("lost", "expected"), [(-1, [10, 10]), (12345, [10, 10, 100, 100, 100, 99])])
+def test_finer_checksums_are_exchanged_only_for_ranges_that_differ(spark, monkeypatch, lost, expected):
+    def counted(*arguments):
+        checksums = range_checksums(*arguments)
+        exchanged.append(checksums.count())
+        return checksums
+
+    exchanged, range_checksums = [], drilldown.range_checksums
+    monkeypatch.setattr(drilldown, "range_checksums", counted)
+    source = spark.range(100_000).selectExpr("'T' AS term", "lpad(id, 5, '0') AS id", "id AS number")
+    target = source.where(source.number != lost).withColumn("number", source.number.cast("decimal(19,0)"))
+    found = drilldown.differing_ranges(source, target, "term", "id", step=1, longest=5, small_enough=4)
+    assert (exchanged, [row.id_prefix for row in found.collect()]) == (expected, [str(lost)] * (lost > 0))
+
+
 def test_each_kind_of_damage_gets_its_first_fitting_cause(spark):
     cases = {
         (" a ", "a"): "spaces",
