@@ -1,8 +1,9 @@
 """Discover from a table's rows which column sets could serve as its merge key.
 
 A set inside one with repeats has repeats too, and a set around a unique one is unique too. So only the border
-between the two kinds must be checked. How often single columns repeat suggests where it runs; each pass checks
-those sets over all rows, and passes go on until every set is decided.
+between the two kinds must be checked. A repeat among some of the rows is one in the table, so that border is first
+traced in a probe of neighbouring rows. The smallest sets that survive it are then checked over all rows, in as many
+passes as it takes to decide every set.
 
 Only 128-bit digests are shuffled, yet the answer is exact. Digests that all differ prove that a set is unique.
 That it is not is proved by two actual rows, and they refute every other set in which they agree as well.
@@ -11,7 +12,7 @@ That it is not is proved by two actual rows, and they refute every other set in
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations, count
 from typing import NamedTuple
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import quoted
 from mirrorhouse.session import local_frame
+from mirrorhouse.sources.storage import materialize
+
+# The probe only saves work. The answer is the same whatever its size.
+PROBE_ROWS = 200_000
 
 # Limits the shuffle of one pass over the table. Further column sets wait for the next pass.
 SETS_PER_PASS = 32
@@ -42,30 +47,47 @@ def minimal_keys(rows: DataFrame, max_width: int) -> DataFrame:
     if len(rows.columns) > MOST_COLUMNS:
         raise ValueError(f"select at most {MOST_COLUMNS} columns that could be part of a key")
     bits = {1 << place: name for place, name in enumerate(rows.columns)}
-    undecided = [sum(chosen) for width in range(max_width) for chosen in combinations(bits, width + 1)]
+    sets = [sum(chosen) for width in range(max_width) for chosen in combinations(bits, width + 1)]
+    probe_keys = _unique(_decide(materialize(rows.limit(PROBE_ROWS), "probe"), sets, _border))
+    survivors = [columns for columns in sets if any(_is_inside(key, columns) for key in probe_keys)]
+    checked = _decide(rows, survivors, lambda undecided, _: _smallest(undecided)[:SETS_PER_PASS])
+    keys = [
+        (",".join(name for bit, name in bits.items() if bit & key), key.bit_count(), checked[key].null_rows)
+        for key in _unique(checked)
+    ]
+    return local_frame(rows.sparkSession, keys, "key_columns string, width int, null_rows bigint")
+
+
+def _decide(
+    rows: DataFrame,
+    undecided: Sequence[ColumnSet],
+    choose: Callable[[Sequence[ColumnSet], Mapping[ColumnSet, _Repeats]], list[ColumnSet]],
+) -> dict[ColumnSet, _Repeats]:
+    """Check the sets that ``choose`` picks, pass after pass, until the results decide all of ``undecided``."""
     checked: dict[ColumnSet, _Repeats] = {}
-    for seed in count():
-        found = _count_repeats(rows, _border(undecided, checked) if seed else list(bits), seed)
+    seeds = count()
+    while undecided:
+        seed = next(seeds)
+        found = _count_repeats(rows, choose(undecided, checked), seed)
         checked |= found
-        unique = [columns for columns, repeats in found.items() if not repeats.pairs]
-        refuted = _agreements(rows, found, seed)
+        unique, refuted = _unique(found), _agreements(rows, found, seed)
         undecided = [
             columns
             for columns in undecided
             if not any(_is_inside(key, columns) for key in unique)
             and not any(_is_inside(columns, agreed) for agreed in refuted)
         ]
-        if not undecided:
-            break
-    keys = [
-        (",".join(name for bit, name in bits.items() if bit & key), key.bit_count(), checked[key].null_rows)
-        for key in _smallest(columns for columns, repeats in checked.items() if not repeats.pairs)
-    ]
-    return local_frame(rows.sparkSession, keys, "key_columns string, width int, null_rows bigint")
+    return checked
+
+
+def _unique(checked: Mapping[ColumnSet, _Repeats]) -> list[ColumnSet]:
+    return _smallest(columns for columns, repeats in checked.items() if not repeats.pairs)
 
 
 def _border(undecided: Sequence[ColumnSet], checked: Mapping[ColumnSet, _Repeats]) -> list[ColumnSet]:
-    """The largest sets that would repeat if columns were independent, and the smallest that would not."""
+    """First the single columns. Then the largest sets that would repeat if these were independent, and the next."""
+    if not checked:
+        return _smallest(undecided)
     singles = {bit: repeats for bit, repeats in checked.items() if bit.bit_count() == 1}
     all_pairs = math.comb(singles[1].rows, 2)
 

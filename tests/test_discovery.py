@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from mirrorhouse.operators import key_discovery
 from mirrorhouse.operators.key_discovery import minimal_keys
 from mirrorhouse.operators.linkage import link_stray_rows, stray_rows
 from mirrorhouse.queries import quality
@@ -14,8 +15,9 @@ from mirrorhouse.session import local_frame
 from tests.support import bag, run_sql
 
 
-@pytest.mark.parametrize("count", [1, 2, 12, 40])
-def test_minimal_keys_equal_those_found_by_trying_every_set(spark, count):
+@pytest.mark.parametrize(("count", "probe_rows"), [(1, 99), (2, 99), (12, 99), (40, 99), (40, 1), (40, 10)])
+def test_minimal_keys_equal_those_found_by_trying_every_set(spark, monkeypatch, count, probe_rows):
+    monkeypatch.setattr(key_discovery, "PROBE_ROWS", probe_rows)
     rng, names = random.Random(count), "abcdef"
     rows = [[rng.choice([None, *range(size)]) for size in (1, 2, 4, 8, 30, 200)] for _ in range(count)]
     sets = [set(places) for width in (1, 2, 3) for places in combinations(range(6), width)]
