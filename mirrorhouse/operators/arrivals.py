@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.functions.times import span_literal, time_slot, whole_seconds
-from mirrorhouse.operators.backlog import ARRIVAL, BATCH, CHANGE_ID, KIND, is_delete
+from mirrorhouse.operators.backlog import ARRIVAL, BATCH, CHANGE_ID, KIND, is_delete, is_late
 from mirrorhouse.operators.grouping import look_up, reduce_by_key
 
 _HOUR = timedelta(hours=1)
@@ -22,7 +22,7 @@ def hourly_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         changes.groupBy(F.window(ARRIVAL, "1 hour"), KIND)
         .agg(
             F.count("*").alias("change_rows"),
-            F.count_if(F.datediff(F.col(ARRIVAL).cast("date"), BATCH) > 1).alias("late_rows"),
+            F.count_if(is_late()).alias("late_rows"),
             F.count_if(has_null(keys)).alias("null_key_rows"),
             F.min(BATCH).alias("oldest_batch"),
         )
@@ -66,13 +66,13 @@ def unite_deliveries(fragments: DataFrame, pause: timedelta) -> DataFrame:
 def overtaken_updates(updates: DataFrame, deletes: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
     """Pair each delete with the updates that it supersedes but that arrive after it, by at most ``within``.
 
-    A hot key's updates are never tried against all its deletes. They are summed up per batch and hour, a delete
-    picks the hours that hold a match, and only those are joined, which also spreads the key over many tasks.
+    A hot key's updates are never tried against all its deletes. They are summed up per batch and hour, and a delete
+    looks only at the hours in the two spans as long as ``within`` that it reaches. It picks those that hold a match,
+    and only they are joined, which also spreads the key over many tasks.
     """
-    cell = [*keys, BATCH, "_hour"]
-    slotted = updates.select(
-        *keys, BATCH, ARRIVAL, time_slot(F.col(ARRIVAL), _HOUR).alias("_hour"), F.col(CHANGE_ID).alias("update_id")
-    )
+    cell = [*keys, "_span", BATCH, "_hour"]
+    slots = {"_span": time_slot(F.col(ARRIVAL), within), "_hour": time_slot(F.col(ARRIVAL), _HOUR)}
+    slotted = updates.select(*keys, BATCH, ARRIVAL, F.col(CHANGE_ID).alias("update_id")).withColumns(slots)
     hours = reduce_by_key(slotted, cell, F.min(ARRIVAL).alias("_first"), F.max(ARRIVAL).alias("_last"))
     removals = deletes.select(
         *keys,
@@ -80,9 +80,10 @@ def overtaken_updates(updates: DataFrame, deletes: DataFrame, keys: Sequence[str
         F.col(BATCH).alias("_deleted_on"),
         F.col(ARRIVAL).alias("_from"),
         (F.col(ARRIVAL) + span_literal(within)).alias("_until"),
+        F.explode(F.array(slots["_span"], slots["_span"] + 1)).alias("_span"),
     )
     holds_a_match = f"{BATCH} <= _deleted_on AND _last > _from AND _first <= _until"
-    reached = look_up(removals, hours, keys, "inner").where(holds_a_match)
+    reached = look_up(removals, hours, [*keys, "_span"], "inner").where(holds_a_match)
     delay = whole_seconds(F.col("_from"), F.col(ARRIVAL)).alias("delay_seconds")
     return (
         look_up(slotted, reached, cell, "inner")

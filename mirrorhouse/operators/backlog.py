@@ -28,6 +28,11 @@ def is_delete() -> Column:
     return F.col(KIND) == DELETE
 
 
+def is_late() -> Column:
+    """True for changes that arrived later than on the day after their batch."""
+    return F.datediff(F.col(ARRIVAL).cast("date"), BATCH) > 1
+
+
 def is_applicable(keys: Sequence[str]) -> Column:
     """True for updates and deletes whose key can match."""
     return F.col(KIND).isin(UPDATE, DELETE) & ~has_null([KIND, *keys])
