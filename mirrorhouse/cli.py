@@ -7,13 +7,15 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mirrorhouse.functions.delimited import CHANGE_FILE, EXPORT_FILE, EXTRACT_FILE, LOAD_FILE
-from mirrorhouse.operators.catalog import create_statements, table_schema
+from mirrorhouse.operators.catalog import Layout, create_statements, table_layouts, table_schema
 from mirrorhouse.operators.change_files import discover_tables
 from mirrorhouse.operators.counts import Housekeeping
 from mirrorhouse.plans import audit, load, reconcile, sync
@@ -43,32 +45,43 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export source tables as headerless CSV."""
+    named = dict(table.partition(":")[::2] for table in options.tables)
+    unsplit = [name for name, column in named.items() if not column]
+    layouts = table_layouts(jdbc.read_catalog(spark, options.source), options.owner, unsplit) if unsplit else {}
     tables = {}
-    for name, _, column in (table.partition(":") for table in options.tables):
+    for name, column in (named | {name: _split_column(layout) for name, layout in layouts.items()}).items():
         table = f"{options.owner}.{name}"
         if column:
             tables[name] = jdbc.scan_in_ranges(spark, options.source, table, column, options.ranges)
         else:
+            log.warning("Reading %s through one connection; name a numeric or date column to split it by", table)
             tables[name] = jdbc.scan_table(spark, options.source, table)
     return export_tables(spark, tables, options.folder)
 
 
+def _split_column(layout: Layout) -> str | None:
+    """The first numeric or date column. Those of the key come first, since an index serves their ranges."""
+    fields = zip(layout.catalog_names, layout.fields, strict=True)
+    return next((name for name, field in fields if not isinstance(field.dataType, StringType)), None)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append a folder's comma files to a table, skipping every file that has a malformed record."""
     warehouse = Warehouse(spark, options.warehouse)
     drop = FileDrop(spark, options.folder)
     table = warehouse.table(options.table)
-    dialect = EXPORT_FILE if options.exported else LOAD_FILE
+    dialect = replace(EXPORT_FILE if options.exported else LOAD_FILE, crlf=options.crlf)
     if not table.exists:
         table.create(table_schema(jdbc.read_catalog(spark, options.source).columns, options.owner, options.table))
     files = drop.files().where(F.col("file_name") == f"{options.table}.csv") if options.exported else None
-    return load.load_csv(drop, table, warehouse.stage(drop.name), dialect, files)
+    stage = warehouse.stage(drop.name, options.table)
+    return load.load_csv(drop, table, stage, dialect, files, reload_changed=options.reload_changed)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply a drop folder's update and delete files to all their tables, or to the named ones."""
     switches = {name: getattr(options, name) for name in ("stamp", "quarantine", "null_safe", "consume")}
-    dialect = EXTRACT_FILE if options.utf8 else CHANGE_FILE
+    dialect = replace(EXTRACT_FILE if options.utf8 else CHANGE_FILE, crlf=options.crlf)
     feed = sync.Feed(FileDrop(spark, options.folder), options.owner, dialect, **switches)
     catalog = jdbc.read_catalog(spark, options.source)
     only = [name.strip() for name in options.tables] or None
@@ -111,11 +124,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("export", _export, ["folder"])
     sub.add_argument("tables", nargs="+", metavar="TABLE[:SPLIT_COLUMN]")
-    sub.add_argument("--ranges", type=int, default=8, help="connections per table that has a split column")
+    sub.add_argument("--ranges", type=int, default=8, help="connections per table")
 
     sub = command("load", _load, ["folder", "warehouse"], alarm="NOT accepted")
     sub.add_argument("table")
     sub.add_argument("--exported", action="store_true", help="load TABLE.csv as the export command wrote it")
+    sub.add_argument("--reload-changed", action="store_true", help="also load new content under a known file name")
+    sub.add_argument("--crlf", action="store_true", help="records may end in CRLF")
 
     sub = command("sync", _sync, ["folder", "warehouse"], alarm=f"status <> '{audit.SYNCED}'")
     sub.add_argument("tables", nargs="*")
@@ -125,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--consume", action="store_true", help="mark the files as done after a full success")
     sub.add_argument("--pairs-only", action="store_true", help="let tables wait until both their files are there")
     sub.add_argument("--utf8", action="store_true", help="the files are UTF-8 instead of ISO-2022-CN")
+    sub.add_argument("--crlf", action="store_true", help="records may end in CRLF")
 
     command("ddl", _ddl, ["folder", "warehouse"], alarm="column_count = 0")
 

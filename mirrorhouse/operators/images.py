@@ -42,6 +42,12 @@ def change_feed(merged: DataFrame) -> DataFrame:
     )
 
 
+def row_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows whose number of copies differs, with the ``row_delta`` from ``before`` to ``after``."""
+    weighted = before.withColumn("_weight", F.lit(-1)).unionByName(after.withColumn("_weight", F.lit(1)))
+    return reduce_by_key(weighted, before.columns, F.sum("_weight").alias("row_delta")).where("row_delta <> 0")
+
+
 def undo(synced: DataFrame, feed: DataFrame) -> DataFrame:
     """The table as it was before the sync that ``feed`` describes, repeated rows and null keys included.
 

@@ -13,21 +13,31 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.delimited import Dialect, is_whole_record
 
-# A block this long in which no record ends means that a quote was never closed.
+# A block is at most this many lines of one task's input, so even a gzip file is only decompressed by a single task.
+LINES_PER_BLOCK = 1 << 14
+
+# A record that is longer than this has a quote that was never closed.
 LONGEST_RECORD_BYTES = 64 << 20
 
+# Stands for the blocks inside such a record. Its quotes are broken whether or not one is open before it.
+LEFT_OUT = '"text" left out after a quote that was never closed'
+
 _BLOCK = ["piece", "block"]
 
 
 def lines_to_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """From ``(piece, block, line)`` straight out of a scan to ``(piece, place, raw_text)``, with places from 0."""
+    """From ``(piece, split, line)`` straight out of a scan to ``(piece, place, raw_text)``, with places from 0.
+
+    ``split`` is where in the piece the task began to read. Of a runaway record only both ends are gathered, around
+    ``LEFT_OUT``. It is thus malformed by its quoting, just as it would be in a small file.
+    """
     line = F.col("line")
     has_quote = line.contains('"')
-    checked = lines.withColumns(
+    # Only compared within a split, which one task reads in the same order on every attempt.
+    checked = lines.withColumn("line_no", F.monotonically_increasing_id()).withColumns(
         {
-            # Only compared within a block, which one task reads in the same order on every attempt.
-            "line_no": F.monotonically_increasing_id(),
-            "bytes": F.octet_length(line),
+            "block": F.struct("split", F.expr(f"line_no DIV {LINES_PER_BLOCK} AS lines")),
+            "bytes": F.octet_length(line) + 1,
             "if_closed": has_quote & ~is_whole_record(line, dialect),
             "if_open": ~has_quote | ~is_whole_record(F.concat(F.lit('"'), line), dialect),
         }
@@ -41,26 +51,35 @@ def lines_to_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     return (
         counted.join(_block_starts(chained), _BLOCK)
-        .groupBy(place.alias("place"), "piece")
+        .where("NOT is_runaway OR line_no = marker_line")
+        .withColumn("line", F.when(F.col("is_runaway"), LEFT_OUT).otherwise(line))
+        .groupBy("piece", place.alias("place"))
         .agg(F.array_join(in_order["line"], "\n").alias("raw_text"))
     )
 
 
 def _block_starts(chained: DataFrame) -> DataFrame:
-    """Per block, whether it starts inside quotes and how many records have ended before it."""
+    """Per block: whether it starts inside quotes, how many records have ended before it, and if it is in a runaway."""
     blocks = chained.groupBy(*_BLOCK).agg(
         F.max_by("if_closed", "line_no").alias("if_closed"),
         F.max_by("if_open", "line_no").alias("if_open"),
         F.count_if(~F.col("if_closed")).alias("ends_if_closed"),
         F.count_if(~F.col("if_open")).alias("ends_if_open"),
         F.sum("bytes").alias("bytes"),
+        F.min("line_no").alias("first_line"),
     )
     in_order = Window.partitionBy("piece").orderBy("block")
-    started = _chain(blocks, ["piece"], "block").withColumn("starts_open", F.lag("if_closed", 1, False).over(in_order))
-    ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
-    is_runaway = (ends == 0) & (F.col("bytes") > LONGEST_RECORD_BYTES)
-    checked = F.when(is_runaway, F.raise_error("a quote in a large file is never closed")).otherwise(ends)
-    return started.select(*_BLOCK, "starts_open", (F.sum(checked).over(in_order) - ends).alias("ends_before"))
+    ends, same_record = F.col("ends"), Window.partitionBy("piece", "ends_before")
+    inner_bytes = F.sum(F.when(ends == 0, F.col("bytes"))).over(same_record)
+    return (
+        _chain(blocks, ["piece"], "block")
+        .withColumn("starts_open", F.lag("if_closed", 1, False).over(in_order))
+        .withColumn("ends", F.expr("if(starts_open, ends_if_open, ends_if_closed)"))
+        .withColumn("ends_before", F.sum(ends).over(in_order) - ends)
+        .withColumn("is_runaway", (ends == 0) & (inner_bytes > LONGEST_RECORD_BYTES))
+        .withColumn("marker_line", F.min("first_line").over(same_record))
+        .select(*_BLOCK, "starts_open", "ends_before", "is_runaway", "marker_line")
+    )
 
 
 def _chain(steps: DataFrame, group: list[str], order: str) -> DataFrame:

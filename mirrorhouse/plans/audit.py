@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorhouse.session import local_frame
 from mirrorhouse.sources.drops import Drop
-from mirrorhouse.sources.tables import Table, Warehouse
+from mirrorhouse.sources.tables import ConcurrentWriteError, Table, Warehouse
 
 SYNCED = "synced"
 NO_KEY, MISSING_COLUMN, MALFORMED = "no_key", "missing_column", "malformed"
 STOPPED, FAILED = "stopped", "failed"
 
+MOST_RETRIES = 100
+
 _OUTCOMES = (
     "table_name string, status string, rows_before bigint, inserted bigint, updated bigint, deleted bigint, "
     "synced_at string, run_id string, staged_files array<string>, error string"
@@ -79,17 +82,21 @@ def sync_audit(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
 
 def record_outcomes(drop: Drop, warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
     """Append each outcome to the audit log once, also if its own run died before it got that far."""
-    audit = audit_log(drop, warehouse)
-    audited = audit.notes.get("finished_in", {})
-    if new := [outcome for outcome in outcomes if outcome.run_id != audited.get(outcome.table_name)]:
-        finished = {outcome.table_name: outcome.run_id for outcome in new if outcome.status in (SYNCED, MALFORMED)}
-        audit.append(sync_audit(warehouse.spark, new).coalesce(1), finished_in=audited | finished)
+
+    def append() -> None:
+        audit = audit_log(drop, warehouse)
+        audited = audit.notes.get("finished_in", {})
+        if new := [outcome for outcome in outcomes if outcome.run_id != audited.get(outcome.table_name)]:
+            finished = {outcome.table_name: outcome.run_id for outcome in new if outcome.status in (SYNCED, MALFORMED)}
+            audit.append(sync_audit(warehouse.spark, new).coalesce(1), finished_in=audited | finished)
+
+    _in_turn(append)
 
 
 def record_consumed(drop: Drop, warehouse: Warehouse, files: Delivery) -> None:
     """Mark files as done, which takes the place of emptying the drop folder."""
     rows = local_frame(warehouse.spark, list(files.items()), "file_name string, signature bigint")
-    consumed_log(drop, warehouse).append(rows.coalesce(1))
+    _in_turn(lambda: consumed_log(drop, warehouse).append(rows.coalesce(1)))
 
 
 def audit_log(drop: Drop, warehouse: Warehouse) -> Table:
@@ -105,3 +112,12 @@ def consumed_log(drop: Drop, warehouse: Warehouse) -> Table:
 def quarantine_log(table_name: str, warehouse: Warehouse) -> Table:
     """The malformed records that were set aside from a table's files, with their text and the reason."""
     return warehouse.log(f"quarantine.{table_name}")
+
+
+def _in_turn(append: Callable[[], Any]) -> None:
+    """Runs on different tables share a drop's logs. One that loses the race for a version tries the next."""
+    for _ in range(MOST_RETRIES):
+        with suppress(ConcurrentWriteError):
+            append()
+            return
+    append()

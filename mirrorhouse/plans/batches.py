@@ -1,25 +1,42 @@
-"""Apply typed changes to stored tables: as one batch, as a backlog, and with a way back."""
+"""Apply typed changes to stored tables: as one batch, as a backlog, after the fact, and with a way back."""
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorhouse.functions.rows import has_null
 from mirrorhouse.operators import backlog
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, KIND, is_delete, is_update
-from mirrorhouse.operators.merge import merge, surviving_rows
+from mirrorhouse.operators.grouping import with_key_in, with_key_not_in
+from mirrorhouse.operators.images import change_feed, row_deltas
+from mirrorhouse.operators.merge import inserted_rows, is_touched, merge, surviving_rows
 from mirrorhouse.operators.repair import FATE, KEEP, best_copies, mark_surplus, repeated_keys
 from mirrorhouse.operators.replay import replay
+from mirrorhouse.plans.partitions import Partitioning, partition_table, require_in_key
+from mirrorhouse.plans.rewrite import Rewrite, read_partitions, split_off
 from mirrorhouse.session import in_parallel
-from mirrorhouse.sources.storage import materialize
+from mirrorhouse.sources.storage import materialize, read_folders
 from mirrorhouse.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+# A table's notes: its last batch, and per batch date the number of changes that came after it had been applied.
 LAST_BATCH = "last_batch_date"
+LATE_COUNTS = "late_changes_by_batch"
+
+_LATE = "late_changes"
+_KNOWN = "known_changes"
 
+# A list of stretches. Each has the table's ``base`` version, its last batch then (``after``), the ``keys``, and the
+# ``journal`` of what was applied to it: folders of changes, with the last batch that still counts of each.
 _HISTORY = "batch_history"
 
 
@@ -30,32 +47,127 @@ def merge_batch(target: DataFrame, changes: DataFrame, keys: Sequence[str], null
 
 def sync_batch(table: Table, changes: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Table:
     """Apply ``changes`` as a single batch and publish the table."""
-    return table.publish(surviving_rows(merge_batch(table.read(), changes, keys, null_safe)))
+    rewrite = Rewrite(table, changes, keys)
+    return rewrite.publish(surviving_rows(merge_batch(rewrite.rows, changes, keys, null_safe)))
+
+
+def sync_with_feed(table: Table, changes: DataFrame, keys: Sequence[str], feed: Table) -> Table:
+    """``sync_batch``, with its images in ``feed``. Those are published first, so there is always a way back."""
+    rewrite = Rewrite(table, changes, keys)
+    merged = merge_batch(rewrite.rows, changes, keys)
+    steps = [partial(rewrite.write, surviving_rows(merged)), partial(feed.publish, change_feed(merged))]
+    folders, _ = in_parallel(table.spark, steps)
+    return rewrite.commit(folders)
+
+
+def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str], column: str) -> list[Any]:
+    """Apply one batch to a table stored by ``column``. Returns the values of the rewritten partitions.
+
+    Unlike with ``sync_batch``, a partition also keeps its files if the changes that mention it turn out to be idle.
+    """
+    require_in_key(column, keys)
+    partitioning = Partitioning.of(partition_table(table, column))
+    partitions_of = partial(partitioning.partitions_of, table=table)
+    label = partitioning.label(table)
+
+    # Key columns alone show which partitions get new rows. Only the others need a trial merge.
+    mentioned = partitions_of(changes)
+    sent_keys = changes.where(is_update()).select(*keys)
+    touched = partitions_of(inserted_rows(read_partitions(table, mentioned), sent_keys, keys))
+    if doubtful := mentioned.keys() - touched.keys():
+        trial = merge_batch(read_partitions(table, doubtful), changes.where(label.isin(doubtful)), keys)
+        touched |= partitions_of(trial.where(is_touched()))
+    if touched:
+        effective = changes.where(label.isin(list(touched)))
+        rewrite = Rewrite(table, effective, keys, partitions=touched)
+        rewrite.publish(surviving_rows(merge_batch(rewrite.rows, effective, keys)))
+    return list(touched.values())
 
 
 def catch_up(table: Table, changes: DataFrame, keys: Sequence[str], keep_history: bool = False) -> Table:
     """Apply the batches after the last one that the table has seen, as if each had been synced on its night.
 
-    With ``keep_history``, the new version also holds a journal of these batches and names the version to which
-    they were applied. That is all that ``restore`` needs, and it is as small as the changes themselves.
+    A new change of a batch that was applied before is neither applied nor lost, but given to ``quarantine_late``.
+
+    With ``keep_history``, the new version also holds a journal of these batches and names the version to which they
+    were applied. That is all that ``restore`` and ``absorb_late`` need, and it is as small as the changes themselves.
     """
-    applied = table.notes.get(LAST_BATCH)
-    waiting = changes.where(F.col(BATCH) > date.fromisoformat(applied)) if applied else changes
-    last = waiting.agg(F.max(BATCH).cast("string")).first()[0]
+    if applied := table.notes.get(LAST_BATCH):
+        quarantine_late(table, changes.where(F.col(BATCH) <= date.fromisoformat(applied)))
+        changes = changes.where(F.col(BATCH) > date.fromisoformat(applied))
+    last = changes.agg(F.max(BATCH).cast("string")).first()[0]
     if last is None:
         return table
-    rows = replay(table.read(), waiting, keys)
-    if not keep_history:
-        return table.publish(rows, **{LAST_BATCH: last, _HISTORY: []})
-    folders, journal = in_parallel(table.spark, [partial(table.write, rows), partial(table.write, waiting)])
-    stretch = {"after": applied, "base": table.version, "journal": list(journal.values()), "keys": list(keys)}
-    return table.commit(folders, **{LAST_BATCH: last, _HISTORY: [*table.notes.get(_HISTORY, []), stretch]})
+    rewrite = Rewrite(table, changes, keys)
+    folders, written = in_parallel(
+        table.spark,
+        [
+            lambda: rewrite.write(replay(rewrite.rows, changes, keys)),
+            lambda: table.write(changes if keep_history else changes.select(CHANGE_ID)),
+        ],
+    )
+    journal = dict.fromkeys(written.values(), last)
+    stretch = {"after": applied, "base": table.version, "journal": journal, "keys": list(keys)}
+    history = [*table.notes.get(_HISTORY, []), stretch] if keep_history else []
+    known = [*table.notes.get(_KNOWN, []), *journal]
+    return rewrite.commit(folders, **{LAST_BATCH: last, _HISTORY: history, _KNOWN: known})
+
+
+def quarantine_late(table: Table, changes: DataFrame) -> Table:
+    """Keep those of ``changes`` that the table has not met yet for ``absorb_late``, and count them in its notes."""
+    known = read_folders(table.spark, table.notes.get(_KNOWN, []), changes.select(CHANGE_ID).schema)
+    late = changes.where(is_update() | is_delete()).join(known, CHANGE_ID, "left_anti").select(*changes.columns)
+    folders = list(table.write(late).values())
+    per_batch = read_folders(table.spark, folders, late.schema).groupBy(F.col(BATCH).cast("string")).count()
+    if not (counts := Counter(dict(per_batch.collect()))):
+        return table
+    log.warning("%d changes to %s came after their batch, and wait to be absorbed", counts.total(), table.root)
+    lists = {name: [*table.notes.get(name, []), *folders] for name in (_LATE, _KNOWN)}
+    return table.commit(**lists, **{LATE_COUNTS: counts + Counter(table.notes.get(LATE_COUNTS))})
+
+
+def late_changes(table: Table) -> DataFrame | None:
+    """The changes that wait to be absorbed, if there are any."""
+    return table.spark.read.parquet(*table.notes[_LATE]) if table.notes.get(_LATE) else None
+
+
+def absorb_late(table: Table, keys: Sequence[str], corrections: Table) -> Table:
+    """Correct the table to what it would be had each quarantined change been in its batch.
+
+    Only the keys of those changes are replayed, from the stored history, so newer changes still win. ``corrections``
+    gets the rows whose number of copies this changes, with that ``row_delta``. The table is published last, together
+    with an empty quarantine, so a repeated run changes nothing.
+    """
+    if (late := late_changes(table)) is None:
+        corrections.create(row_deltas(table.read(), table.read()).schema)
+        return table
+    dates, applied = table.notes[LATE_COUNTS], table.notes.get(LAST_BATCH)
+    now = {"after": applied, "base": table.version, "journal": {}, "keys": list(keys)}
+    stretches = [*table.notes.get(_HISTORY, []), now]
+    history = [stretch for stretch in stretches if (stretch["after"] or "") < min(dates)]
+    if not history:
+        raise ValueError(f"the history of {table.root} does not reach back to {min(dates)}")
+    journal = {path: last for stretch in stretches[len(history) - 1 :] for path, last in stretch["journal"].items()}
+    journal |= dict.fromkeys(table.notes[_LATE], max(dates))
+
+    base = Table(table.spark, table.root, history[-1]["base"]).read()
+    own_changes = with_key_in(_read_journal(table, journal), late, keys).unionByName(late.where(has_null(keys)))
+    corrected = materialize(replay(materialize(with_key_in(base, late, keys), "base"), own_changes, keys), "corrected")
+    rewrite = Rewrite(table, late, keys)
+    deltas = row_deltas(with_key_in(rewrite.rows, late, keys), corrected)
+    rows = with_key_not_in(rewrite.rows, late, keys).union(corrected)
+    folders, written = in_parallel(table.spark, [partial(rewrite.write, rows), partial(corrections.write, deltas)])
+    # Labelled by the version they correct, so that repeating an interrupted run does not add them twice.
+    corrections.commit(corrections.folders | {f"version {table.version}": written.popitem()[1]}, deltas.schema)
+    history[-1] = history[-1] | {"journal": journal}
+    notes = {LAST_BATCH: max(applied or "", *dates), _HISTORY: history, _LATE: [], LATE_COUNTS: {}}
+    return rewrite.commit(folders, **notes)
 
 
 def restore(table: Table, batch_date: date) -> Table:
     """Publish the table as the batches up to ``batch_date`` left it, from its stored history alone.
 
-    Later batches leave no trace, so corrected ones can be applied in their place.
+    Later batches leave no trace, in the quarantine either, so corrected ones can be applied in their place.
     """
     wanted = batch_date.isoformat()
     if wanted >= table.notes.get(LAST_BATCH, wanted):
@@ -63,10 +175,14 @@ def restore(table: Table, batch_date: date) -> Table:
     history = [stretch for stretch in table.notes[_HISTORY] if (stretch["after"] or wanted) <= wanted]
     if not history:
         raise ValueError(f"the history of {table.root} does not reach back to {wanted}")
-    stretch = history[-1]
+    stretch = history.pop()
+    journal = {path: min(last, wanted) for path, last in stretch["journal"].items()}
+    notes = {LAST_BATCH: wanted, _HISTORY: [*history, stretch | {"journal": journal}], _LATE: []}
+    notes[LATE_COUNTS] = {day: count for day, count in table.notes.get(LATE_COUNTS, {}).items() if day <= wanted}
+    if notes[LATE_COUNTS]:
+        notes[_LATE] = list(table.write(late_changes(table).where(F.col(BATCH) <= batch_date)).values())
     base = Table(table.spark, table.root, stretch["base"]).read()
-    journal = table.spark.read.parquet(*stretch["journal"]).where(F.col(BATCH) <= batch_date)
-    return table.publish(replay(base, journal, stretch["keys"]), **{LAST_BATCH: wanted, _HISTORY: history})
+    return table.publish(replay(base, _read_journal(table, journal), stretch["keys"]), **notes)
 
 
 def compact_backlog(changes: DataFrame, keys: Sequence[str], net: Table, set_aside: Table) -> Table:
@@ -86,14 +202,21 @@ def dedupe_table(table: Table, quarantine: Table, keys: Sequence[str], prefer: S
     """
     if not table.folders:
         return table
-    rows = table.read()
     place_in_files = F.struct("_metadata.file_path", "_metadata.row_index")
     # Written out, both steps show their true and usually small size, which spares the table a shuffle.
-    repeated = materialize(repeated_keys(rows, keys), "repeated")
+    repeated = materialize(repeated_keys(table.read(), keys), "repeated")
+    rows, kept = split_off(table, table.read(), repeated, keys)
+    if not rows.inputFiles():
+        return table
     winners = materialize(best_copies(rows, repeated, prefer, place_in_files), "winners")
     marked = mark_surplus(rows, winners, keys, place_in_files)
     folders = table.write_split(marked, F.col(FATE), table.schema.names)
     # Labelled by the version they left, so that repeating an interrupted repair does not add them twice.
     removed = {f"{fate} of version {table.version}": folder for fate, folder in folders.items() if fate != KEEP}
     quarantine.commit(quarantine.folders | removed, table.schema)
-    return table.commit({KEEP: folders[KEEP]} if KEEP in folders else {})
+    return table.commit(kept | {fate: folder for fate, folder in folders.items() if fate == KEEP})
+
+
+def _read_journal(table: Table, journal: dict[str, str]) -> DataFrame:
+    parts = (table.spark.read.parquet(path).where(F.col(BATCH) <= last) for path, last in journal.items())
+    return reduce(DataFrame.unionByName, parts)

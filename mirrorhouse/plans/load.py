@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,20 @@ from mirrorhouse.operators import parsing
 from mirrorhouse.session import Tally, in_parallel, local_frame
 from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.export import export_csv, read_export_fields
-from mirrorhouse.sources.stage import stage_and_read
-from mirrorhouse.sources.storage import materialize
+from mirrorhouse.sources.stage import read_stage, require_whole, stage_files
+from mirrorhouse.sources.storage import materialize, read_folders
 from mirrorhouse.sources.tables import Table
 
 # A larger load is published in several steps, each of which a restart can build on.
 FILES_PER_STEP = 10_000
 
-_VERDICTS = "file_name string, header_id bigint, data_records bigint, bad_records bigint, accepted boolean"
+_VERDICTS = (
+    "file_name string, header_id bigint, data_records bigint, bad_records bigint, accepted boolean, loaded boolean, "
+    "signature bigint, content bigint, step int"
+)
+_REPORTED = ["file_name", "data_records", "bad_records", "accepted", "loaded"]
 _HISTORY = "load_history"
+_RECORD_HASH = "_record_hash"
 
 
 class CountMismatchError(RuntimeError):
@@ -35,6 +41,8 @@ def load_csv(
     dialect: Dialect = LOAD_FILE,
     files: DataFrame | None = None,
     file_column: str | None = None,
+    reload_changed: bool = False,
+    tags: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Append the drop's files to ``table``, binding fields by position. Returns the verdict on each file tried.
 
@@ -42,28 +50,37 @@ def load_csv(
     and rejected ones are tried again. The verdicts are published in the same step as the rows, so no stop can come
     between the two.
 
-    ``files`` limits the load to its values of ``file_name``. ``file_column`` names a column of the table that
-    takes the file's name instead of a field.
+    With ``reload_changed``, a file that has been delivered anew is read again. It is then ``accepted`` as usual, but
+    only ``loaded`` if its name has never been loaded with these very records. Earlier rows always stay.
+
+    ``files`` limits the load to its values of ``file_name``. ``file_column`` names a column of the table that takes
+    the file's name instead of a field, and ``tags`` gives others a fixed value, such as the number of the run.
     """
-    listed = (drop.files() if files is None else files).select("file_name").distinct()
-    pending = listed.join(load_history(table).where("accepted"), "file_name", "left_anti")
-    fields = StructType([column for column in table.schema if column.name != file_column])
+    listed = drop.files() if files is None else drop.files().join(files, "file_name", "left_semi")
+    identity = ["file_name", "signature"] if reload_changed else ["file_name"]
+    pending = listed.join(_verdicts(table).where("accepted"), identity, "left_anti")
+    filled = {name: F.lit(value) for name, value in (tags or {}).items()}
+    if file_column:
+        filled[file_column] = F.col(parsing.FILE)
+    fields = StructType([column for column in table.schema if column.name not in filled])
     earlier_loads = len(table.notes.get(_HISTORY, []))
-    for names in _in_portions(pending):
-        staged = stage_and_read(drop.records(dialect, names), stage, dialect)
-        parsed, _ = keep_parsed(parsing.parse_records(staged, fields, dialect))
-        _append_accepted(parsed.withColumn(file_column, F.col(parsing.FILE)) if file_column else parsed, table, dialect)
-    return _read_verdicts(table, table.notes.get(_HISTORY, [])[earlier_loads:]).drop("header_id")
+    for signatures in _in_portions(pending.select("file_name", "signature")):
+        staged = stage_files(drop.records(dialect, signatures), stage, dialect)
+        records = parsing.parse_records(read_stage(table.spark, stage, dialect), fields, dialect)
+        parsed, counts = keep_parsed(records.withColumn(_RECORD_HASH, F.xxhash64(parsing.RECORD, parsing.TEXT)))
+        require_whole(stage, staged, counts["records"])
+        _append_accepted(parsed.withColumns(filled), signatures, table, dialect)
+    return _verdicts(table, earlier_loads).select(*_REPORTED)
 
 
 def load_history(table: Table) -> DataFrame:
     """The verdicts of all loads into ``table``."""
-    return _read_verdicts(table, table.notes.get(_HISTORY, [])).drop("header_id")
+    return _verdicts(table).select(*_REPORTED)
 
 
 def rejected_files(table: Table) -> DataFrame:
-    """The files that loads into ``table`` have rejected and that have not been loaded since."""
-    per_file = load_history(table).groupBy("file_name").agg(F.bool_or("accepted").alias("accepted"))
+    """The files that the last load to try them has rejected."""
+    per_file = _verdicts(table).groupBy("file_name").agg(F.max_by("accepted", "step").alias("accepted"))
     return per_file.where("NOT accepted").select("file_name")
 
 
@@ -102,23 +119,32 @@ def bootstrap(source: DataFrame, table_name: str, schema: StructType, table: Tab
     return table.commit(folders, schema)
 
 
-def _in_portions(files: DataFrame) -> Iterator[list[str]]:
-    """All values of ``file_name`` in order, ``FILES_PER_STEP`` at a time."""
+def _in_portions(files: DataFrame) -> Iterator[dict[str, int]]:
+    """The signatures of all files by name and in order, ``FILES_PER_STEP`` at a time."""
     rest = files
-    while names := [row.file_name for row in rest.sort("file_name").take(FILES_PER_STEP)]:
-        yield names
-        if len(names) < FILES_PER_STEP:
+    while signatures := dict(rest.sort("file_name").take(FILES_PER_STEP)):
+        yield signatures
+        if len(signatures) < FILES_PER_STEP:
             return
-        rest = files.where(F.col("file_name") > names[-1])
-
-
-def _append_accepted(parsed: DataFrame, table: Table, dialect: Dialect) -> None:
-    tally = Tally(rows=F.sum(F.when(F.col("accepted"), F.col("data_records"))))
-    verdicts = list(table.write(tally.watch(parsing.file_verdicts(parsed, dialect.header))).values())
-    rows = parsing.skip_bad_files(parsed, _read_verdicts(table, verdicts)).to(table.schema)
-    added = table.write(rows) if tally.counts()["rows"] else {}
-    table.commit(table.folders | added, **{_HISTORY: table.notes.get(_HISTORY, []) + verdicts})
+        rest = files.where(F.col("file_name") > max(signatures))
+
+
+def _append_accepted(parsed: DataFrame, signatures: Mapping[str, int], table: Table, dialect: Dialect) -> None:
+    history = table.notes.get(_HISTORY, [])
+    signed = local_frame(table.spark, list(signatures.items()), "file_name string, signature bigint")
+    earlier = _verdicts(table).where("loaded").select("file_name", "content", F.col("step").alias("loaded_in"))
+    judged = (
+        parsing.file_verdicts(parsed, dialect.header, F.bit_xor(_RECORD_HASH).alias("content"))
+        .join(signed, "file_name", "left")
+        .join(earlier, ["file_name", "content"], "left")
+        .withColumns({"loaded": F.col("accepted") & F.isnull("loaded_in"), "step": F.lit(len(history))})
+    )
+    tally = Tally(rows=F.sum(F.when(F.col("loaded"), F.col("data_records"))))
+    verdicts = list(table.write(tally.watch(judged)).values())
+    rows = parsing.skip_bad_files(parsed, read_folders(table.spark, verdicts, _VERDICTS).where("loaded"))
+    added = table.write(rows.to(table.schema)) if tally.counts()["rows"] else {}
+    table.commit(table.folders | added, **{_HISTORY: history + verdicts})
 
 
-def _read_verdicts(table: Table, folders: list[str]) -> DataFrame:
-    return table.spark.read.schema(_VERDICTS).parquet(*folders) if folders else local_frame(table.spark, [], _VERDICTS)
+def _verdicts(table: Table, first_step: int = 0) -> DataFrame:
+    return read_folders(table.spark, table.notes.get(_HISTORY, [])[first_step:], _VERDICTS)

@@ -1,85 +1,82 @@
-"""Keep a large table in one folder per value of a key column, so that a change rewrites only part of it.
-
-The functions pass partitions around as a mapping from folder label to value. It has as many entries as the table
-has folders, so choose a coarse column such as a term or a month.
-"""
+"""Keep a large table in one folder per partition of its key, so that a change rewrites only part of it."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorhouse.operators.backlog import is_update
-from mirrorhouse.operators.merge import inserted_rows, is_touched, surviving_rows
-from mirrorhouse.plans.batches import merge_batch
 from mirrorhouse.sources.tables import Table
 
-_NOTE = "partitions"
-
-
-def partition_table(table: Table, column: str) -> Table:
-    """Store the table by ``column``, unless it is stored that way already.
-
-    Rows are not shuffled by that column first, so a huge partition is written by as many tasks as read it.
-    """
-    return table if _is_partitioned(table, column) else replace_partitions(table, column, [], table.read())
-
+# Each partition has an entry in its table's version file.
+MOST_PARTITIONS = 50_000
 
-def sync_partitions(table: Table, changes: DataFrame, keys: Sequence[str], column: str) -> list[Any]:
-    """Apply one batch to a table stored by ``column``. Returns the values of the rewritten partitions.
+_NOTE = "partitioning"
 
-    Partitions that no change mentions are not read, and those in which no row changes keep their files.
-    """
-    require_in_key(column, keys)
-    partition_table(table, column)
 
-    def merged(labels: Collection[str]) -> DataFrame:
-        return merge_batch(table.read(labels), changes.where(_label(column).isin(list(labels))), keys)
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition is a value of a coarse ``column``, such as a term, and one of ``buckets`` hashes of other keys."""
 
-    # Key columns alone show which partitions get new rows. Only the others need a trial merge.
-    mentioned = partitions_of(changes, column)
-    sent_keys = changes.where(is_update()).select(*keys)
-    touched = partitions_of(inserted_rows(table.read(mentioned), sent_keys, keys), column)
-    if doubtful := mentioned.keys() - touched.keys():
-        touched |= partitions_of(merged(doubtful).where(is_touched()), column)
-    if touched:
-        replace_partitions(table, column, touched, surviving_rows(merged(touched)))
-    return list(touched.values())
+    column: str
+    bucket_keys: tuple[str, ...] = ()
+    buckets: int = 1
 
+    @classmethod
+    def of(cls, table: Table) -> Partitioning | None:
+        """How the table is stored. A job that publishes it in another way changes its labels, which voids the note."""
+        note = table.notes.get(_NOTE)
+        if note is None or note["labels"] != sorted(table.folders):
+            return None
+        return cls(note["column"], tuple(note["bucket_keys"]), note["buckets"])
 
-def require_in_key(column: str, keys: Sequence[str]) -> None:
-    """Refuse a partition column that an update could change, which would move its row to another folder."""
-    if column not in keys:
-        raise ValueError(f"{column} is not part of the key, so the table cannot be synced by partition")
-
+    def as_note(self, labels: Collection[str]) -> dict[str, Any]:
+        """The note to publish with folders of these labels."""
+        return {_NOTE: asdict(self) | {"labels": sorted(labels)}}
 
-def partitions_of(rows: DataFrame, column: str) -> dict[str, Any]:
-    """The partitions into which ``rows`` fall."""
-    return dict(rows.select(column).distinct().select(_label(column), column).collect())
+    def follows(self, keys: Sequence[str]) -> bool:
+        """Whether a row's key decides its partition, so that no update can move it to another."""
+        return {self.column, *self.bucket_keys} <= set(keys)
 
+    def label(self, table: Table) -> Column:
+        """Short codes name their folder. Others are hashed, so that null, empty text and case all stay apart."""
+        names = self.column, *self.bucket_keys
+        value, *hashed = (F.col(name).try_cast(table.schema[name].dataType) for name in names)
+        text = value.cast("string")
+        name = F.when(text.isNull(), "null-value").when(text.rlike(r"\A[0-9A-Z]{1,24}\z"), text).otherwise(F.md5(text))
+        return F.concat_ws("-", name, F.pmod(F.xxhash64(*hashed), F.lit(self.buckets))) if self.buckets > 1 else name
 
-def read_partitions(table: Table, column: str, labels: Collection[str]) -> DataFrame:
-    """The rows of some partitions, or all rows if the table is not stored by ``column`` yet."""
-    return table.read(labels if _is_partitioned(table, column) else None)
+    def partitions_of(self, rows: DataFrame, table: Table) -> dict[str, Any]:
+        """The labels of the table's partitions into which ``rows`` fall, with their values of the column."""
+        found = rows.select(self.label(table), self.column).distinct().take(MOST_PARTITIONS + 1)
+        if len(found) > MOST_PARTITIONS:
+            raise ValueError(f"{self.column} gives more than {MOST_PARTITIONS} partitions; choose a coarser column")
+        return dict(found)
 
+    def write(self, rows: DataFrame, table: Table) -> dict[str, str]:
+        """Write ``rows`` to a new folder per partition, a huge one by many tasks.
 
-def replace_partitions(table: Table, column: str, labels: Collection[str], rows: DataFrame, **notes: Any) -> Table:
-    """Publish ``rows``, stored by ``column``, in place of what ``read_partitions`` gives for ``labels``."""
-    stored = table.folders if _is_partitioned(table, column) else {}
-    untouched = {label: folder for label, folder in stored.items() if label not in labels}
-    folders = untouched | table.write_split(rows, _label(column))
-    return table.commit(folders, **notes, **{_NOTE: {column: sorted(folders)}})
+        They are only shuffled when a table first gets buckets, where every task would else add a file to each.
+        """
+        if self.buckets > 1 and self != Partitioning.of(table):
+            rows = rows.withColumn("_label", self.label(table)).hint("rebalance", "_label").drop("_label")
+        return table.write_split(rows, self.label(table))
 
 
-def _is_partitioned(table: Table, column: str) -> bool:
-    """Any other job that publishes the table changes its labels, and so voids the note."""
-    return table.notes.get(_NOTE) == {column: sorted(table.folders)}
+def partition_table(table: Table, column: str) -> Table:
+    """Store the table by ``column``, unless it is stored that way already. Syncs then keep it so."""
+    partitioning = Partitioning(column)
+    if Partitioning.of(table) == partitioning:
+        return table
+    partitioning.partitions_of(table.read(), table)
+    folders = partitioning.write(table.read(), table)
+    return table.commit(folders, **partitioning.as_note(folders))
 
 
-def _label(column: str) -> Column:
-    """Short codes name their folder. Others are hashed, so that null, empty text and case all stay apart."""
-    text = F.col(column).cast("string")
-    return F.when(text.isNull(), "null-value").when(text.rlike(r"\A[0-9A-Z]{1,24}\z"), text).otherwise(F.md5(text))
+def require_in_key(column: str, keys: Sequence[str]) -> None:
+    """Refuse a partition column that an update could change, which would move its row to another folder."""
+    if column not in keys:
+        raise ValueError(f"{column} is not part of the key, so the table cannot be synced by partition")

@@ -2,7 +2,8 @@
 
 The job stages the files, looks up each table's key in the source's catalog, validates every record, merges and
 publishes. Each table's new version names the files that it contains, so a run that stopped at any point can
-simply be started again: no file is applied twice. Run one job per drop folder at a time.
+simply be started again: no file is applied twice. Every table has its own stage, so runs on different tables of one
+drop can overlap.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -28,9 +30,10 @@ from mirrorhouse.operators.merge import audit_counts, merge, surviving_rows
 from mirrorhouse.plans import audit
 from mirrorhouse.plans.audit import Delivery, Outcome, Progress
 from mirrorhouse.plans.load import keep_parsed
-from mirrorhouse.session import Tally, in_parallel
+from mirrorhouse.plans.rewrite import Rewrite
+from mirrorhouse.session import Tally, in_parallel, meanwhile
 from mirrorhouse.sources.drops import Drop
-from mirrorhouse.sources.stage import stage_and_read
+from mirrorhouse.sources.stage import read_stage, require_whole, stage_files
 from mirrorhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,7 +69,8 @@ def sync_tables(
     *,
     only: Collection[str] | None = None,
     pairs_only: bool = False,
-    should_stop: Callable[[str], bool] | None = None,
+    should_stop: Callable[[str], bool] = lambda table_name: False,
+    on_staged: Callable[[str], None] = lambda table_name: None,
     run_id: str | None = None,
     workers: int = 4,
 ) -> list[Outcome]:
@@ -76,8 +80,8 @@ def sync_tables(
     is created from the catalog. One that an earlier run finished reports that run's outcome.
 
     ``only`` limits the run to some tables, and ``pairs_only`` to those with both files waiting. ``should_stop``
-    is asked before each table, for instance whether the maintenance window is over. ``run_id`` names the run in
-    the logs and must not have been used before.
+    is asked before each table, for instance whether the maintenance window is over, and ``on_staged`` is told when
+    its files have been staged. ``run_id`` names the run in the logs and must not have been used before.
     """
     spark, run_id = warehouse.spark, run_id or uuid.uuid4().hex
     deliveries = _deliveries(pending_files(feed.drop, warehouse), only)
@@ -85,12 +89,8 @@ def sync_tables(
     jobs = [job for job in jobs if len(job.files) == 2 or not pairs_only]
     if not jobs:
         return []
-    look_up_layouts = partial(table_layouts, catalog, feed.owner, [job.name for job in jobs])
-    stage = partial(_stage, feed, warehouse, [file_name for job in jobs for file_name in job.files])
-    layouts, staged = in_parallel(spark, [look_up_layouts, stage])
-
-    runs = [partial(job.run, staged, layouts.get(job.name), should_stop) for job in jobs]
-    outcomes = in_parallel(spark, runs, workers)
+    with meanwhile(spark, partial(table_layouts, catalog, feed.owner, [job.name for job in jobs])) as layouts:
+        outcomes = in_parallel(spark, [partial(job.run, layouts, should_stop, on_staged) for job in jobs], workers)
     audit.record_outcomes(feed.drop, warehouse, outcomes)
     if failures := [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if outcome.status == audit.FAILED]:
         raise SyncError("; ".join(failures))
@@ -105,8 +105,8 @@ def sync_named_table(table_name: str, feed: Feed, catalog: SourceCatalog, wareho
 
 
 def pending_files(drop: Drop, warehouse: Warehouse) -> DataFrame:
-    """The drop's change files that have not been marked as consumed. Landed files are never removed."""
-    files = change_files(drop.files())
+    """The drop's change files that are not marked as consumed, empty ones too. Landed files are never removed."""
+    files = change_files(drop.files().unionByName(drop.empty_files(), allowMissingColumns=True))
     consumed = audit.consumed_log(drop, warehouse)
     return files.join(consumed.read(), ["file_name", "signature"], "left_anti") if consumed.exists else files
 
@@ -120,35 +120,50 @@ class _TableSync:
         self.run_id = run_id
         self.name = name
         self.table = warehouse.table(name)
+        self.stage = warehouse.stage(feed.drop.name, name)
         self.progress = Progress.of(self.table, feed.drop)
         self.files = self.progress.unapplied(delivery)
 
-    def run(self, staged: DataFrame, layout: Layout | None, should_stop: Callable[[str], bool] | None) -> Outcome:
+    def run(self, layouts: Future, should_stop: Callable[[str], bool], on_staged: Callable[[str], None]) -> Outcome:
         """Sync the table. An error is reported instead of raised, so that it holds up no other table."""
         if not self.files:
             return self.progress.outcome
         try:
-            is_stopped = should_stop is not None and should_stop(self.name)
-            outcome = self._outcome(audit.STOPPED) if is_stopped else self._validate_and_apply(staged, layout)
+            if should_stop(self.name):
+                outcome = self._outcome(audit.STOPPED)
+            else:
+                staged_count = self._stage_files()
+                on_staged(self.name)
+                outcome = self._validate_and_apply(staged_count, layouts.result().get(self.name))
         except Exception as error:
             log.exception("Could not sync %s", self.name)
             return self._outcome(audit.FAILED, error=f"{type(error).__name__}: {error}")
         log.log(logging.INFO if outcome.status == audit.SYNCED else logging.WARNING, "%s", outcome)
         return outcome
 
-    def _validate_and_apply(self, staged: DataFrame, layout: Layout | None) -> Outcome:
+    def _stage_files(self) -> int:
+        count = stage_files(self.feed.drop.records(self.feed.dialect, self.files), self.stage, self.feed.dialect)
+        log.info("Staged %d records of %s in %s", count, ", ".join(self.files), self.stage)
+        return count
+
+    def _validate_and_apply(self, staged_count: int, layout: Layout | None) -> Outcome:
         if layout is None:
             return self._unchanged(audit.NO_KEY, f"the catalog has no unique index on {self.feed.owner}.{self.name}")
-        if missing := layout.missing_from(self.table.schema if self.table.exists else layout.schema):
+        schema = layout.with_hidden(self.table.schema) if self.table.exists else layout.schema
+        if missing := layout.missing_from(schema):
             return self._unchanged(audit.MISSING_COLUMN, f"the warehouse table lacks {', '.join(missing)}")
-        layout = layout.typed_like(self.table.create(layout.schema).schema)
+        if schema != self.table.schema:
+            self.table.commit(schema=schema)
+        layout = layout.typed_like(schema)
         attempt = repr((self.files, layout.fields.simpleString(), self.feed.dialect, self.feed.quarantine))
         if attempt == self.progress.refused:
             return self.progress.outcome
 
+        staged = read_stage(self.warehouse.spark, self.stage, self.feed.dialect)
         updates = read_updates(staged, self.name, layout, self.feed.dialect)
         deletes = read_deletes(staged, self.name, layout, self.feed.dialect)
         parsed, counts = keep_parsed(updates.unionByName(deletes, allowMissingColumns=True))
+        require_whole(self.stage, staged_count, counts["records"])
         if counts["bad"] and not self.feed.quarantine:
             refusal = self._unchanged(audit.MALFORMED, f"{counts['bad']} of {counts['records']} records are malformed")
             self.table.commit(**Progress(self.progress.applied, refusal, attempt).as_note(self.feed.drop))
@@ -161,16 +176,19 @@ class _TableSync:
         is_update = F.col(parsing.FILE) == change_file_name(self.name, UPDATE)
         updates = changes.where(is_update)
         deletes = changes.where(~is_update)
-        merged = merge(self.table.read(), updates, deletes, keys, parsing.RECORD, self.feed.null_safe)
+        rewrite = Rewrite(self.table, changes, keys)
+        merged = merge(rewrite.rows, updates, deletes, keys, parsing.RECORD, self.feed.null_safe)
         tally = Tally(**audit_counts())
-        folders = self.table.write(surviving_rows(tally.watch(merged)))
+        folders = rewrite.write(surviving_rows(tally.watch(merged)))
+        counts = tally.counts()
+        counts["rows_before"] += rewrite.other_rows()
 
         now = datetime.now().replace(microsecond=0)
-        outcome = self._outcome(audit.SYNCED, synced_at=now.isoformat(sep=" "), **tally.counts())
+        outcome = self._outcome(audit.SYNCED, synced_at=now.isoformat(sep=" "), **counts)
         notes = Progress({**self.progress.applied, **self.files}, outcome).as_note(self.feed.drop)
         if self.feed.stamp:
             notes["comment"] = sync_stamp(now)
-        self.table.commit(folders, **notes)
+        rewrite.commit(folders, **notes)
         return outcome
 
     def _set_aside(self, records: DataFrame) -> None:
@@ -186,20 +204,11 @@ class _TableSync:
 
 
 def _deliveries(files: DataFrame, only: Collection[str] | None) -> dict[str, Delivery]:
-    """Collect the listing, which has at most two rows per table."""
+    """Collect the listing, which has a row per file, or two if it lies there both plain and gzipped."""
     if only is not None:
         files = files.where(F.col("table_name").isin(list(only)))
     deliveries = defaultdict(dict)
     for table_name, file_name, signature in sorted(files.select("table_name", "file_name", "signature").collect()):
         if table_name:
-            deliveries[table_name][file_name] = signature
+            deliveries[table_name][file_name] = deliveries[table_name].get(file_name, 0) ^ signature
     return deliveries
-
-
-def _stage(feed: Feed, warehouse: Warehouse, file_names: list[str]) -> DataFrame | None:
-    if not file_names:
-        return None
-    path = warehouse.stage(feed.drop.name)
-    staged = stage_and_read(feed.drop.records(feed.dialect, file_names), path, feed.dialect)
-    log.info("Staged %s in %s", ", ".join(file_names), path)
-    return staged

@@ -35,6 +35,16 @@ def restore_table_as_of(spark: SparkSession, data_dir: str, batch_date: date = L
     return batches.restore(campus.warehouse.table(ENROLLMENT.name), batch_date).read()
 
 
+def absorb_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync without the changes that missed their night, then absorb those, and return the corrections."""
+    campus = Campus(spark, data_dir)
+    table, corrections = campus.stored(ENROLLMENT), campus.warehouse.log("corrections")
+    batches.catch_up(table, campus.changes().where(~backlog.is_late()), KEYS, keep_history=True)
+    batches.quarantine_late(table, campus.changes().where(backlog.is_late()))
+    batches.absorb_late(campus.warehouse.table(ENROLLMENT.name), KEYS, corrections)
+    return corrections.read()
+
+
 def compact_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the backlog into one net update or delete per key, setting changes with a null key aside."""
     campus = Campus(spark, data_dir)

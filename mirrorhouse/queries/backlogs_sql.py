@@ -49,6 +49,17 @@ REPLAY_BATCHES = f"""{_NIGHT_BY_NIGHT}
 SELECT {ROW} FROM states WHERE NOT is_deleted AND night = (SELECT count(*) FROM nights)
 """
 
+_ON_TIME = "SELECT * FROM main.enrollment_changes WHERE arrived_at::DATE - batch_date <= 1"
+
+ABSORB_LATE_CHANGES = f"""
+SELECT {ROW}, sum(copies)::BIGINT AS row_delta
+FROM (
+    SELECT *, 1 AS copies FROM ({REPLAY_BATCHES})
+    UNION ALL
+    (WITH enrollment_changes AS ({_ON_TIME}) SELECT *, -1 FROM ({REPLAY_BATCHES})))
+GROUP BY ALL HAVING row_delta <> 0
+"""
+
 RESTORE_TABLE_AS_OF = f"""{_NIGHT_BY_NIGHT}
 SELECT {ROW} FROM states WHERE NOT is_deleted AND night = (SELECT count(*) FROM nights WHERE batch_date <= '2024-09-18')
 """

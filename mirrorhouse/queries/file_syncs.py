@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial, reduce
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from mirrorhouse.functions.delimited import EXTRACT_FILE, value_text
+from mirrorhouse.functions.delimited import value_text
 from mirrorhouse.functions.rows import has_null
-from mirrorhouse.functions.types import OPEN_NUMBER
-from mirrorhouse.plans.audit import Outcome, sync_audit
-from mirrorhouse.plans.extract import extract_by_comparison
-from mirrorhouse.plans.sync import Feed, sync_named_table, sync_tables
+from mirrorhouse.functions.types import HAS_OPEN_SCALE, IS_HIDDEN
+from mirrorhouse.operators.catalog import table_layouts
+from mirrorhouse.plans.audit import SYNCED, Outcome, audit_log, sync_audit
+from mirrorhouse.plans.resync import resync
+from mirrorhouse.plans.sync import Feed, SyncError, sync_named_table, sync_tables
 from mirrorhouse.queries.campus import ADDRESS, ENROLLMENT, PERSON, Campus
-from mirrorhouse.session import local_frame, work_folder
+from mirrorhouse.session import in_parallel, local_frame, work_folder
 from mirrorhouse.sources.drops import FileDrop
+from mirrorhouse.sources.stage import read_stage
 from mirrorhouse.sources.tables import Warehouse
 
 
@@ -84,27 +89,64 @@ def sync_folder_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, figures)
 
 
+def sync_tables_concurrently(
+    spark: SparkSession, data_dir: str, table_names: Sequence[str] = (ENROLLMENT.name, PERSON.name, "TEST_SCORE")
+) -> DataFrame:
+    """Sync tables of one drop in separate runs that all stage before any merges, and report what each left behind."""
+    campus = Campus(spark, data_dir)
+    feed, catalog, area = campus.feed("cs"), campus.catalog(), campus.area("DWH")
+    has_staged = {name: Event() for name in table_names}
+
+    def await_the_others(name: str) -> None:
+        has_staged[name].set()
+        for event in has_staged.values():
+            event.wait()
+
+    def run(name: str) -> None:
+        try:
+            # The failure is in the audit log, and so in the report.
+            with suppress(SyncError):
+                sync_tables(feed, catalog, area, only=[name], on_staged=await_the_others)
+        finally:
+            has_staged[name].set()
+
+    def figures(name: str) -> tuple[str, int, int]:
+        staged = read_stage(spark, area.stage(feed.drop.name, name), feed.dialect)
+        return name, staged.count(), area.table(name).row_count()
+
+    runs = [partial(run, name) for name in table_names]
+    *_, keyed = in_parallel(spark, [*runs, partial(table_layouts, catalog, feed.owner, table_names)], len(runs) + 1)
+    stored = in_parallel(spark, [partial(figures, name) for name in table_names])
+    log = audit_log(feed.drop, area).create(sync_audit(spark, []).schema).read().drop("rows_after")
+    report = local_frame(spark, stored, "table_name string, staged_records bigint, rows_after bigint")
+    # A table without files leaves no outcome. It is as good as synced if it has a key.
+    synced = F.coalesce(F.col("status") == SYNCED, F.col("table_name").isin(list(keyed))).alias("synced")
+    audited = report.join(log, "table_name", "left").fillna({"updated": 0})
+    return audited.select("table_name", synced, "staged_records", "updated", "rows_after")
+
+
 def resync_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a drifted ADDRESS: write change files from a full comparison, sync from them, and return it."""
+    """Repair a drifted ADDRESS: sync it from the change files of a full comparison, and drop its surplus rows."""
     campus = Campus(spark, data_dir)
-    drop = FileDrop(spark, work_folder(spark, "drop"))
-    extract_by_comparison(campus.source(ADDRESS), campus.copy(ADDRESS), ADDRESS.name, ADDRESS.keys, drop.path)
-    return _sync_one(campus, ADDRESS.name, Feed(drop, ADDRESS.owner, EXTRACT_FILE, null_safe=True))
+    drop, area = FileDrop(spark, work_folder(spark, "drop")), campus.area(ADDRESS.owner)
+    table = resync(campus.source(ADDRESS), ADDRESS.owner, ADDRESS.name, ADDRESS.keys, drop, campus.catalog(), area)
+    return table.read()
 
 
 def rows_as_text(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
-    """The rows of all tables of a run in one result, as ``table_name`` and ``row_values``."""
+    """The rows of all tables of a run in one result, as ``table_name`` and ``row_values``, without hidden columns."""
     listed = local_frame(warehouse.spark, [], "table_name string, row_values array<string>")
     for name in (outcome.table_name for outcome in outcomes):
         if (table := warehouse.table(name)).exists:
-            listed = listed.union(table.read().select(F.lit(name), F.array(*map(_as_text, table.schema))))
+            texts = [_as_text(field) for field in table.schema if not field.metadata.get(IS_HIDDEN)]
+            listed = listed.union(table.read().select(F.lit(name), F.array(*texts)))
     return listed
 
 
 def _as_text(field: StructField) -> Column:
     """Numbers show the catalog's decimals. Where it leaves them open, they show as many as they need."""
     text = value_text(F.col(field.name), field.dataType, fractional_seconds=False)
-    return F.regexp_replace(text, r"\.?0*\z", "") if field.dataType.simpleString() == OPEN_NUMBER.lower() else text
+    return F.regexp_replace(text, r"\.?0*\z", "") if field.metadata.get(HAS_OPEN_SCALE) else text
 
 
 def _sync_one(campus: Campus, table_name: str, feed: Feed) -> DataFrame:

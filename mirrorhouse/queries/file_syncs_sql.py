@@ -81,16 +81,41 @@ SYNC_FOLDER_RESTART = " UNION ALL ".join(
     for run, table in enumerate((ENROLLMENT, PERSON), start=1)
 )
 
-# Empty text does not survive a file.
-_ADDRESS_TEXTS = each("nullif(@, '') AS @", [name for name, kind in column_types(ADDRESS).items() if kind == "string"])
+SYNC_TABLES_CONCURRENTLY = " UNION ALL ".join(
+    _sync(
+        "cs",
+        table,
+        f"""SELECT '{table.name}' AS table_name, NOT EXISTS (FROM malformed) AS synced,
+            (SELECT count(*) FROM updates) + (SELECT count(*) FROM deletes) AS staged_records,
+            count(*) FILTER (action = 'updated') AS updated, count(*) FILTER (NOT is_deleted) AS rows_after
+        FROM merged""",
+    )
+    for table in (ENROLLMENT, PERSON, TEST_SCORE)
+)
+
+
+def _without_empty_text(rows: str, names: list[str]) -> str:
+    """Empty text does not survive a file."""
+    texts = [name for name in names if column_types(ADDRESS)[name] == "string"]
+    return f"(SELECT * REPLACE ({each(_NULL_IF_EMPTY, texts)}) FROM {rows})"
+
+
+_NULL_IF_EMPTY = "nullif(@, '') AS @"
+_DIFF = f"""(
+    WITH src_address AS {_without_empty_text("main.src_address", value_names(ADDRESS))},
+    wh_address AS {_without_empty_text("main.wh_address", value_names(ADDRESS))}
+    SELECT *, 0 AS place FROM ({SNAPSHOT_DIFF_FILES}))"""
 _DIFF_UPDATES, _DIFF_DELETES = (
-    f"(SELECT * REPLACE ({_ADDRESS_TEXTS}), 0 AS place FROM ({SNAPSHOT_DIFF_FILES}) WHERE file_kind = '{kind}')"
+    f"(FROM {_without_empty_text(_DIFF, list(ADDRESS.keys))} WHERE file_kind = '{kind}')"
     for kind in ("Update", "Delete")
 )
 
 RESYNC_FROM_SNAPSHOT = f"""
 SELECT {", ".join(column_types(ADDRESS))}
-FROM {merged(ADDRESS, "wh_address", _DIFF_UPDATES, _DIFF_DELETES, "IS DISTINCT FROM")} WHERE NOT is_deleted
+FROM {merged(ADDRESS, "wh_address", _DIFF_UPDATES, _DIFF_DELETES, "IS DISTINCT FROM")}
+WHERE NOT is_deleted AND {each("@ IS NOT NULL", ADDRESS.keys, " AND ")}
+QUALIFY row_number() OVER (
+    PARTITION BY {", ".join(ADDRESS.keys)} ORDER BY {each("@ DESC NULLS LAST", value_names(ADDRESS))}) = 1
 """
 
 _AUDIT = """

@@ -10,8 +10,10 @@ from mirrorhouse.operators import images, merge
 from mirrorhouse.operators.backlog import CHANGE_ID, is_delete, is_update
 from mirrorhouse.operators.counts import gap_by_group
 from mirrorhouse.plans import batches, partitions
+from mirrorhouse.plans.rewrite import Rewrite
 from mirrorhouse.queries.campus import ENROLLMENT, HOUSEKEEPING, Campus
-from mirrorhouse.session import in_parallel, local_frame
+from mirrorhouse.session import local_frame
+from mirrorhouse.sources.storage import read_folders
 
 KEYS = ENROLLMENT.keys
 
@@ -46,17 +48,21 @@ def insert_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite changed rows, insert new keys, and publish the table with what happened to each row."""
+    """Overwrite changed rows, insert new keys, publish the table, and say what happened to each of its rows."""
     campus = Campus(spark, data_dir)
-    table = campus.stored(ENROLLMENT)
-    return table.publish(merge.upsert(table.read(), _updates(campus), KEYS, CHANGE_ID)).read()
+    rewrite = Rewrite(campus.stored(ENROLLMENT), _updates(campus), KEYS)
+    merged = merge.upsert(rewrite.rows, _updates(campus), KEYS, CHANGE_ID)
+    # The table keeps its own columns. The action can only be read from the files of this version.
+    folders = rewrite.publish(merged).folders
+    return read_folders(spark, folders.values(), merged.schema).fillna({"merge_action": merge.KEPT})
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the rows whose key is in a delete file, and publish what remains."""
     campus = Campus(spark, data_dir)
-    table = campus.stored(ENROLLMENT)
-    return table.publish(merge.delete_keys(table.read(), campus.changes().where(is_delete()), KEYS)).read()
+    deletes = campus.changes().where(is_delete()).select(*KEYS)
+    rewrite = Rewrite(campus.stored(ENROLLMENT), deletes, KEYS)
+    return rewrite.publish(merge.delete_keys(rewrite.rows, deletes, KEYS)).read()
 
 
 def sync_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +87,9 @@ def sync_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert, and flag the deleted rows as the source does instead of removing them."""
     campus = Campus(spark, data_dir)
-    table = campus.stored(ENROLLMENT)
-    merged = batches.merge_batch(table.read(), campus.changes(), KEYS)
-    return table.publish(merge.flag_deleted(merged, HOUSEKEEPING.action_column, HOUSEKEEPING.deleted_flag)).read()
+    rewrite = Rewrite(campus.stored(ENROLLMENT), campus.changes(), KEYS)
+    merged = batches.merge_batch(rewrite.rows, campus.changes(), KEYS)
+    return rewrite.publish(merge.flag_deleted(merged, HOUSEKEEPING.action_column, HOUSEKEEPING.deleted_flag)).read()
 
 
 def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +104,7 @@ def undo_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     table = campus.stored(ENROLLMENT)
     feed = campus.warehouse.log("change_feed")
-    merged = batches.merge_batch(table.read(), campus.changes(), KEYS)
-    synced = merge.surviving_rows(merged)
-    changed = images.change_feed(merged)
-    in_parallel(spark, [lambda: table.publish(synced), lambda: feed.publish(changed)])
+    batches.sync_with_feed(table, campus.changes(), KEYS, feed)
     return table.publish(images.undo(table.read(), feed.read())).read()
 
 
@@ -109,7 +112,7 @@ def sync_touched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ENROLLMENT by term, rewrite only the terms that change, and report each term as stored."""
     campus = Campus(spark, data_dir)
     table = partitions.partition_table(campus.stored(ENROLLMENT), "term_code")
-    rewritten = partitions.sync_partitions(table, campus.changes(), KEYS, "term_code")
+    rewritten = batches.sync_partitions(table, campus.changes(), KEYS, "term_code")
     markers = local_frame(spark, [(term, True) for term in rewritten], "term_code string, is_marker boolean")
     rows = table.read().select("term_code", "fee", F.lit(False).alias("is_marker"))
     return (

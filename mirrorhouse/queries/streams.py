@@ -60,7 +60,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each ADDRESS file once as it lands, skipping those with a malformed record."""
     campus = Campus(spark, data_dir)
     table = campus.warehouse.table(ADDRESS.name).create(StructType.fromDDL(f"file_name string, {ADDRESS.columns}"))
-    stage = campus.warehouse.stage(LOAD_FOLDER)
+    stage = campus.warehouse.stage(LOAD_FOLDER, ADDRESS.name)
     folders.load_arriving_files(campus.drop(LOAD_FOLDER), table, stage, file_column="file_name").awaitTermination()
     return table.read()
 

@@ -26,6 +26,7 @@ from mirrorhouse.queries.campus import (
     TABLES,
     Campus,
     CampusTable,
+    copy_schema,
 )
 from mirrorhouse.session import in_parallel, local_frame, work_folder
 from mirrorhouse.sources import export, stage
@@ -89,8 +90,9 @@ def discover_drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the change files of all drop folders as gzipped UTF-8, and report the size of each."""
     records = change_files.change_files(_dropped_records(spark, data_dir))
-    stage.stage_files(records, work_folder(spark, "stage"), CHANGE_FILE, within=["folder"])
-    return stage.staged_sizes(records, CHANGE_FILE, within=["folder"])
+    folder = work_folder(spark, "stage")
+    stage.stage_files(records, folder, CHANGE_FILE, within=["folder"])
+    return stage.staged_sizes(spark, folder, CHANGE_FILE, within=["folder"])
 
 
 def validate_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def validate_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     owners = F.map_from_arrays(F.lit(list(FOLDER_OWNERS)), F.lit(list(FOLDER_OWNERS.values())))
     records = campus.read("landed_records").where(F.col("folder").isin(*FOLDER_OWNERS))
-    bad = validate_records(records.withColumn("table_owner", owners[F.col("folder")]), campus.catalog())
+    bad = validate_records(records.withColumn("table_owner", owners[F.col("folder")]), campus.catalog(), copy_schema)
     return bad.select("record_id", "folder", "file_name", "reason", "column_name")
 
 
@@ -123,7 +125,7 @@ def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the load files to ADDRESS, skipping each header and every file with a malformed record."""
     campus = Campus(spark, data_dir)
     table = campus.stored(ADDRESS)
-    load.load_csv(campus.drop(LOAD_FOLDER), table, campus.warehouse.stage(LOAD_FOLDER))
+    load.load_csv(campus.drop(LOAD_FOLDER), table, campus.warehouse.stage(LOAD_FOLDER, ADDRESS.name))
     return table.read()
 
 
@@ -131,7 +133,7 @@ def load_restart_once(spark: SparkSession, data_dir: str, first_run_at: datetime
     """Load a growing folder twice, at ``first_run_at`` and at the end, and show that no file loads twice."""
     campus = Campus(spark, data_dir)
     drop = campus.drop(LOAD_FOLDER)
-    folder = campus.warehouse.stage(LOAD_FOLDER)
+    folder = campus.warehouse.stage(LOAD_FOLDER, ADDRESS.name)
     campus.warehouse.table(ADDRESS.name).create(ADDRESS.schema.add("file_name", "string"))
 
     def run(files: DataFrame, name: str) -> DataFrame:
@@ -152,17 +154,18 @@ def _dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_change_file(campus: Campus, table: CampusTable, kind: str, schema: StructType) -> DataFrame:
     """Stage and read one file of the campus system's drop. Without a key in the catalog it has no meaning."""
-    folder = campus.warehouse.stage("cs")
+    folder = campus.warehouse.stage("cs", table.name)
     file_name = change_files.change_file_name(table.name, kind)
     records = campus.drop("cs").records(CHANGE_FILE, [file_name])
-    layouts, staged = in_parallel(
+    layouts, _ = in_parallel(
         campus.spark,
         [
             lambda: table_layouts(campus.catalog(), table.owner, [table.name]),
-            lambda: stage.stage_and_read(records, folder, CHANGE_FILE),
+            lambda: stage.stage_files(records, folder, CHANGE_FILE),
         ],
     )
     if not layouts:
         return local_frame(campus.spark, [], schema)
     read = change_files.read_updates if kind == change_files.UPDATE else change_files.read_deletes
+    staged = stage.read_stage(campus.spark, folder, CHANGE_FILE)
     return load.whole_or_nothing(read(staged, table.name, layouts[table.name])).to(schema)

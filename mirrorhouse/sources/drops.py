@@ -15,11 +15,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from mirrorhouse.functions.delimited import Dialect
+from mirrorhouse.session import local_frame
 from mirrorhouse.sources import storage
 from mirrorhouse.sources.files import list_objects, logical_name, read_records
 
 LANDED_RECORDS = "record_id bigint, folder string, file_name string, landed_at timestamp_ntz, raw_text string"
 
+_SIGNED = "file_name string, signature bigint"
+
 
 class Drop(Protocol):
     """A folder of landed files. Each file must appear whole."""
@@ -29,21 +32,28 @@ class Drop(Protocol):
         """Tells this drop from the others that feed the same warehouse."""
 
     def files(self) -> DataFrame:
-        """``(file_name, landed_at, signature)``. The signature changes when a file is delivered anew."""
+        """``(file_name, landed_at, signature)`` of the files with records. A new delivery changes the signature."""
+
+    def empty_files(self) -> DataFrame:
+        """``(file_name, signature)`` of the files that were delivered without any."""
 
     def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
         """``(file_name, record_id, raw_text)`` of all files or the named ones. The id rises in file order."""
 
     def arrivals(self) -> DataFrame:
-        """A stream in which every ``file_name`` shows up at least once after its file has landed."""
+        """A stream in which every ``file_name`` shows up at least once after its file has first landed."""
+
+    def wake_ups(self) -> DataFrame:
+        """A stream that has a micro-batch after every delivery, also of a file under a name that was used before."""
 
 
 @dataclass(frozen=True)
 class FileDrop:
-    """A folder of real files on a file system that the executors can read."""
+    """A folder of real files that the executors can read. ``X.gz`` is the file ``X``, unless ``keep_gzip_suffix``."""
 
     spark: SparkSession
     path: str
+    keep_gzip_suffix: bool = False
 
     @cached_property
     def name(self) -> str:
@@ -53,15 +63,25 @@ class FileDrop:
     def files(self) -> DataFrame:
         return _per_file(self._listing(self.spark.read), "path", "length", "modificationTime")
 
+    def empty_files(self) -> DataFrame:
+        suffix = "" if self.keep_gzip_suffix else ".gz"
+        times = storage.empty_files(self.spark, self.path)
+        return local_frame(self.spark, [(name.removesuffix(suffix), time) for name, time in times.items()], _SIGNED)
+
     def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
-        return read_records(self.spark, self.path, dialect, names)
+        return read_records(self.spark, self.path, dialect, names, self.keep_gzip_suffix)
 
     def arrivals(self) -> DataFrame:
         return self._listing(_stream_reader(self.spark)).select("file_name")
 
+    def wake_ups(self) -> DataFrame:
+        # Spark's file source notices a path only once, so this is a clock with one tick per trigger.
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         objects = list_objects(reader, self.path)
-        named = objects.withColumn("file_name", logical_name(self.spark, self.path)).drop("content")
+        name = logical_name(self.spark, self.path, self.keep_gzip_suffix)
+        named = objects.withColumn("file_name", name).drop("content")
         landed_at = F.col("modificationTime").cast("timestamp_ntz")
         return named.where("file_name IS NOT NULL").withColumn("landed_at", landed_at)
 
@@ -77,6 +97,9 @@ class RecordDrop:
     def files(self) -> DataFrame:
         return _per_file(self._rows(), "record_id", "landed_at")
 
+    def empty_files(self) -> DataFrame:
+        return local_frame(self.spark, [], _SIGNED)
+
     def records(self, dialect: Dialect, names: Collection[str] | None = None) -> DataFrame:
         records = self._rows().select("file_name", "record_id", "raw_text")
         return records if names is None else records.where(F.col("file_name").isin(list(names)))
@@ -85,6 +108,9 @@ class RecordDrop:
         stream = stream_parquet(self.spark, self.path, LANDED_RECORDS)
         return stream.where(F.col("folder") == self.name).select("file_name")
 
+    def wake_ups(self) -> DataFrame:
+        return self.arrivals()
+
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(LANDED_RECORDS).parquet(self.path).where(F.col("folder") == self.name)
 

@@ -13,13 +13,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from mirrorhouse.functions.delimited import EXPORT_FILE, EXTRACT_FILE, Dialect, format_record
 from mirrorhouse.functions.rows import other_columns
 from mirrorhouse.operators.change_files import DELETE, UPDATE, change_file_name
-from mirrorhouse.session import Tally, fits_broadcast, in_parallel, local_frame
+from mirrorhouse.session import Tally, in_parallel, local_frame
 from mirrorhouse.sources import storage
 from mirrorhouse.sources.files import read_records
 
 # Records can span lines, so a piece is read back by one task. This many fields make about 30 MB.
 FIELDS_PER_PIECE = 3_000_000
-FIELDS_PER_PIECE_OF_SMALL_TABLE = 200_000
 
 
 class FileSize(NamedTuple):
@@ -33,9 +32,8 @@ def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> FileSize:
     """Replace ``path`` by a folder of headerless UTF-8 pieces."""
     tally = Tally(row_count=F.count("*"), byte_count=F.sum(F.octet_length("value") + 1))
     lines = tally.watch(rows.select(format_record(rows.schema, dialect).alias("value")))
-    piece_fields = FIELDS_PER_PIECE_OF_SMALL_TABLE if fits_broadcast(rows) else FIELDS_PER_PIECE
     with storage.replacing(rows.sparkSession, path) as draft:
-        lines.write.option("maxRecordsPerFile", piece_fields // len(rows.columns)).text(draft, compression="none")
+        lines.write.option("maxRecordsPerFile", FIELDS_PER_PIECE // len(rows.columns)).text(draft, compression="none")
     return FileSize(**tally.counts())
 
 

@@ -1,15 +1,15 @@
 """Delimited files as rows of ``(file_name, record_id, raw_text)``, where ``record_id`` rises in file order.
 
-A file is a single object, gzipped or not, or a folder of the pieces that Spark wrote for it. A quoted field
-can span lines, so where a record ends depends on all text before it. Small pieces are cut up in one step, and
-larger ones are read line by line in parallel blocks.
+A file is a single object, gzipped or not, or a folder of ``part-*`` pieces in the order of their names. A quoted
+field can span lines, so where a record ends depends on all text before it. Small pieces are cut up in one step, and
+larger ones are read line by line in parallel blocks. Both ways give the same records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -17,20 +17,18 @@ from pyspark.sql.streaming import DataStreamReader
 from mirrorhouse.functions.delimited import Dialect, split_records
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.operators.lines import lines_to_records
-from mirrorhouse.session import local_frame
 from mirrorhouse.sources import storage
 
 # A piece with up to this much text is held in memory whole.
 WHOLE_PIECE_BYTES = 64 << 20
 
-# Gzip ends with the length of its text in 32 bits, which cannot overflow in an object smaller than this.
-SMALL_GZIP_BYTES = 4_000_000
+# Gzip cannot shrink any text by more than this factor.
+GZIP_BEST_RATIO = 1032
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# How Spark names the folder for an empty value, and the pieces that it writes.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PIECE_NAME = r"\Apart-(\d+)-.*[-.]c(\d+)(?:\.[a-z]+)*\z"
+# A record's id is the rank of its piece, followed by this many bits for its place in it.
+_PLACE_BITS = 40
 
 
 def read_records(
@@ -38,79 +36,58 @@ def read_records(
     folder: str,
     dialect: Dialect,
     names: Collection[str] | None = None,
-    whole_piece_bytes: int | None = WHOLE_PIECE_BYTES,
+    keep_gzip_suffix: bool = False,
 ) -> DataFrame:
-    """The records, still undecoded, of all files directly inside ``folder`` or of those with ``names``.
-
-    Pieces with more text than ``whole_piece_bytes`` are read in blocks. ``None`` says that there are none.
-    """
-    name = logical_name(spark, folder)
-    piece = F.xxhash64("_metadata.file_path")
+    """The records, still undecoded, of all files directly inside ``folder`` or of those with ``names``."""
+    name = logical_name(spark, folder, keep_gzip_suffix)
     is_wanted = name.isNotNull() if names is None else name.isin(list(names))
-    place = [name.alias("file_name"), _first_record_id().alias("first_id")]
-    record = ["file_name", "first_id + place AS record_id", "raw_text"]
+    most_text = F.col("_metadata.file_size") * F.when(_object_name().endswith(".gz"), GZIP_BEST_RATIO).otherwise(1)
+    is_large = most_text > WHOLE_PIECE_BYTES
+    piece = F.struct(name.alias("file_name"), F.xxhash64(_object_name()).alias("name_hash")).alias("piece")
+    listing = list_objects(spark.read, folder).where(is_wanted)
+    has_large, is_pieced = listing.agg(F.bool_or(is_large), F.count("*") > F.count_distinct(name)).first()
 
     def scan(whole: bool) -> DataFrame:
-        return spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+        return spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True).where(is_wanted)
 
-    def cut_whole(condition: Column) -> DataFrame:
-        records = F.posexplode(split_records(_without_mark(F.col("value")), dialect)).alias("place", "raw_text")
-        pieces = scan(whole=True).where(condition).select(*place, "value")
-        return pieces.select("file_name", "first_id", records).selectExpr(*record)
-
-    if whole_piece_bytes is None:
-        return cut_whole(is_wanted)
-    large = _large_pieces(list_objects(spark.read, folder).where(is_wanted), [piece, *place], whole_piece_bytes)
-    if not large:
-        return cut_whole(is_wanted)
-    is_large = piece.isin([row[0] for row in large])
-    lines = scan(whole=False).where(is_large).select(piece, "_metadata.file_block_start", "value")
-    listed = local_frame(spark, large, "piece bigint, file_name string, first_id bigint")
-    placed = look_up(lines_to_records(lines.toDF("piece", "block", "line"), dialect), listed, ["piece"])
-    return cut_whole(is_wanted & ~is_large).union(placed.selectExpr(*record))
+    cut_up = F.posexplode(split_records(_without_mark(F.col("value")), dialect)).alias("place", "raw_text")
+    records = scan(whole=True).where(~is_large).select(piece, "value").select("piece", cut_up)
+    if has_large:
+        lines = scan(whole=False).where(is_large).select(piece, "_metadata.file_block_start", "value")
+        records = records.unionByName(lines_to_records(lines.toDF("piece", "split", "line"), dialect))
+    record_id = F.col("place").cast("bigint")
+    if is_pieced:
+        rank = F.row_number().over(Window.partitionBy(name).orderBy(_with_even_numbers(_object_name()), _object_name()))
+        records = look_up(records, storage.materialize(listing.select(piece, rank.alias("rank")), "pieces"), ["piece"])
+        record_id += F.shiftleft(F.col("rank").cast("bigint") - 1, _PLACE_BITS)
+    return records.select("piece.file_name", record_id.alias("record_id"), "raw_text")
 
 
 def list_objects(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``(path, modificationTime, length, content)`` of all under ``folder``. Content is read only if selected."""
+    """``(path, modificationTime, length, content)`` of all that is not empty. Content is read only if selected."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return reader.load(folder, "binaryFile", schema, recursiveFileLookup=True)
 
 
-def logical_name(spark: SparkSession, folder: str) -> Column:
+def logical_name(spark: SparkSession, folder: str, keep_gzip_suffix: bool = False) -> Column:
     """The file to which a scanned object belongs, or null for objects in other subfolders of ``folder``.
 
-    ``X``, ``X.gz``, ``X/part-*`` and ``file_name=X/part-*`` all belong to the file ``X``. A filter on this
-    prunes the listing, so that other objects are never opened.
+    ``X``, ``X.gz`` and ``X/part-*`` all belong to the file ``X``. A filter on this prunes the listing, so that other
+    objects are never opened.
     """
     depth = len([step for step in storage.full_uri(spark, folder).split("/") if step])
     path = F.col("_metadata.file_path")
-    entry = _unescape(F.regexp_extract(path, rf"\A(?:[^/]++/++){{{depth}}}([^/]++)(?:/part-\d[^/]*+)?\z", 1))
-    is_partition = entry.startswith("file_name=")
-    return (
-        F.when(entry == f"file_name={_EMPTY_PARTITION}", "")
-        .when(is_partition, _unescape(F.substr(entry, F.lit(len("file_name=") + 1))))
-        .when(entry != "", F.regexp_replace(entry, r"\.gz\z", ""))
-    )
-
-
-def _large_pieces(objects: DataFrame, columns: list[Column], whole_piece_bytes: int) -> list[Row]:
-    """List the pieces that may have too much text. Size does not tell, as gzip can shrink it a thousandfold."""
-    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
-    length = F.col("length")
-    trailer = F.concat(*(F.substring("content", -place, 1) for place in (1, 2, 3, 4)))
-    text_length = F.conv(F.hex(trailer), 16, 10).cast("bigint")
-    inflating = objects.where(is_gzipped & (length < SMALL_GZIP_BYTES)).where(text_length > whole_piece_bytes)
-    large = objects.where(F.when(is_gzipped, length >= SMALL_GZIP_BYTES).otherwise(length > whole_piece_bytes))
-    return inflating.select(*columns).union(large.select(*columns)).collect()
-
-
-def _first_record_id() -> Column:
-    """Spark names a piece after its task and a counter. Both go above the 29 bits of a record's place."""
-    task, counter = (
-        F.coalesce(F.regexp_extract("_metadata.file_name", _PIECE_NAME, group).try_cast("bigint"), F.lit(0))
-        for group in (1, 2)
-    )
-    return F.shiftleft(F.shiftleft(task, 14) + counter, 29)
+    entry = _unescape(F.regexp_extract(path, rf"\A(?:[^/]++/++){{{depth}}}([^/]++)(?:/part-[^/]++)?\z", 1))
+    return F.when(entry != "", entry if keep_gzip_suffix else F.regexp_replace(entry, r"\.gz\z", ""))
+
+
+def _object_name() -> Column:
+    return F.col("_metadata.file_name")
+
+
+def _with_even_numbers(name: Column) -> Column:
+    """Pad every number to twenty digits, so that ``part-9`` sorts before ``part-10``."""
+    return F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * 20 + "$0"), r"0*(\d{20})", "$1")
 
 
 def _unescape(text: Column) -> Column:

@@ -1,70 +1,107 @@
-"""The stage: landed files as gzipped UTF-8 text, in pieces that can be read in parallel."""
+"""The stage: landed files as gzipped UTF-8 text, in pieces that can be read in parallel.
+
+A file is the folder ``file_name=X``. Its pieces ``first_id=N``, in the order of their numbers, hold its decoded
+records unchanged, each followed by a line feed. A record that leaves a quote open cannot be told from the next one
+by that text, so the bounds of all records in such a piece are kept in a side table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorhouse.functions.charset import SHIFT_OUT, non_ascii_characters
-from mirrorhouse.functions.delimited import Dialect, is_whole_record
-from mirrorhouse.session import Tally, fits_broadcast
+from mirrorhouse.functions.charset import non_ascii_characters
+from mirrorhouse.functions.delimited import Dialect, is_whole_record, split_records
+from mirrorhouse.operators.grouping import look_up
+from mirrorhouse.session import Tally, local_frame
 from mirrorhouse.sources import storage
-from mirrorhouse.sources.files import BYTE_ORDER_MARK, WHOLE_PIECE_BYTES, read_records
 
-# Gzip cannot be split, so files are cut into pieces, typically of 10 MB of text.
-RECORDS_PER_PIECE = 100_000
+# Gzip cannot be split. So a piece holds the records whose ids differ only in so many bits, and ends at so much text.
+PIECE_ID_BITS = 17
+PIECE_BYTES = 32 << 20
+
+_BOUNDS = "_bounds/pieces"
 
-# Spark would give a small drop a single task, but decoding and parsing are worth a few.
-TASKS_FOR_SMALL_DROP = 6
 
-# Starts a line that holds a record in Base64. Decoding removes this code from all other text.
-_WRAPPED = SHIFT_OUT
+class StageChangedError(RuntimeError):
+    """The stage did not give back the records that were put there, as when another job has replaced it."""
 
 
 def stage_files(records: DataFrame, path: str, dialect: Dialect, within: Sequence[str] = ()) -> int:
-    """Decode ``(file_name, record_id, raw_text)`` rows and make them the whole content of the stage.
+    """Decode ``(file_name, record_id, raw_text)`` rows, make them the whole content of ``path``, and count them.
 
-    Each file becomes a folder whose pieces, taken in the order of their numbers, give its records in order.
-    Files are cut by ranges of records, so a large one is written by many tasks. ``within`` names further
-    columns, such as the drop folder, that become folder levels above the file. Returns the bytes of text.
+    A large file is written by many tasks. ``within`` names further columns, such as the drop folder, that become
+    folder levels above the file.
     """
-    place = [*within, "file_name"]
-    tasks = [TASKS_FOR_SMALL_DROP] if fits_broadcast(records) else []
-    in_order = records.repartitionByRange(*tasks, *place, "record_id").sortWithinPartitions(*place, "record_id")
-    decoded = in_order.select(*place, dialect.decode(F.col("raw_text")).alias("text"))
-    tally = Tally(text_bytes=F.sum(F.octet_length("value") + 1))
-    lines = tally.watch(decoded.select(*place, _self_contained(F.col("text"), Dialect(dialect.separator))))
+    piece = [*within, "file_name", "first_id"]
+    placed = _in_pieces(records, piece[:-1], dialect)
+    text = F.col("text")
+    is_unclear = (text.contains('"') | text.contains("\n")) & ~is_whole_record(text, Dialect(dialect.separator))
+    tally = Tally(records=F.count("*"), unclear=F.count_if(is_unclear))
     with storage.replacing(records.sparkSession, path) as draft:
-        writer = lines.write.partitionBy(*place).option("maxRecordsPerFile", RECORDS_PER_PIECE)
-        writer.text(draft, compression="gzip")
-    return tally.counts()["text_bytes"]
+        in_order = tally.watch(placed).sortWithinPartitions(*piece, "record_id")
+        in_order.select(*piece, text).write.partitionBy(*piece).text(draft, compression="gzip")
+        if tally.counts()["unclear"]:
+            bounds = F.sort_array(F.collect_list(F.struct("start", F.octet_length(text).alias("length"))))
+            pieces = placed.groupBy(*piece, "ids").agg(bounds.alias("bounds"), F.bool_or(is_unclear).alias("unclear"))
+            pieces.where("unclear").select(*piece, "bounds").write.parquet(f"{draft}/{_BOUNDS}")
+    return tally.counts()["records"]
 
 
-def stage_and_read(records: DataFrame, path: str, dialect: Dialect) -> DataFrame:
-    """``stage_files``, and then the staged files as ``(file_name, record_id, text)``, record for record."""
-    is_small = stage_files(records, path, dialect) <= WHOLE_PIECE_BYTES
-    limit = None if is_small else WHOLE_PIECE_BYTES
-    staged = read_records(records.sparkSession, path, Dialect(dialect.separator), whole_piece_bytes=limit)
-    line = F.col("raw_text")
-    text = F.when(line.startswith(_WRAPPED), F.unbase64(F.substr(line, F.lit(2))).cast("string")).otherwise(line)
-    return staged.select("file_name", "record_id", text.alias("text"))
-
-
-def staged_sizes(records: DataFrame, dialect: Dialect, within: Sequence[str] = ()) -> DataFrame:
-    """Per file, the records, uncompressed bytes and non-ASCII characters of its staged text."""
-    decoded = records.select(*within, "file_name", dialect.decode(F.col("raw_text")).alias("text"))
-    return decoded.groupBy(*within, "file_name").agg(
+def read_stage(spark: SparkSession, path: str, dialect: Dialect, within: Sequence[str] = ()) -> DataFrame:
+    """The staged files as ``(file_name, record_id, text)``, record for record."""
+    place = [*within, "file_name"]
+    columns = ", ".join(f"{name} string" for name in place)
+    if not any(name.startswith(f"{place[0]}=") for name in storage.list_names(spark, path)):
+        return local_frame(spark, [], f"{columns}, record_id bigint, text string")
+    # Spark reads an empty name back as null.
+    pieces = spark.read.schema(f"value string, {columns}, first_id bigint").text(path, wholetext=True).fillna("", place)
+    texts = split_records(F.col("value"), Dialect(dialect.separator))
+    if storage.exists(spark, f"{path}/{_BOUNDS}"):
+        schema = f"{columns}, first_id bigint, bounds array<struct<start: int, length: int>>"
+        pieces = look_up(pieces, spark.read.schema(schema).parquet(f"{path}/{_BOUNDS}"), [*place, "first_id"])
+        texts = F.coalesce(_cut_at(F.col("value"), F.col("bounds")), texts)
+    records = pieces.select(*place, "first_id", F.posexplode(texts).alias("place", "text"))
+    return records.selectExpr(*place, "first_id + place AS record_id", "text")
+
+
+def require_whole(path: str, staged: int, read: int) -> None:
+    """Refuse to go on unless as many records were ``read`` as were ``staged``."""
+    if read != staged:
+        raise StageChangedError(f"{staged} records were staged in {path}, but {read} were read back")
+
+
+def staged_sizes(spark: SparkSession, path: str, dialect: Dialect, within: Sequence[str] = ()) -> DataFrame:
+    """Per staged file, the records, uncompressed bytes and non-ASCII characters that it really holds."""
+    files = read_stage(spark, path, dialect, within).groupBy(*within, "file_name")
+    return files.agg(
         F.count("*").alias("record_count"),
         F.sum(F.octet_length("text") + 1).alias("byte_count"),
         F.sum(F.length(non_ascii_characters(F.col("text")))).alias("non_ascii_chars"),
     )
 
 
-def _self_contained(text: Column, dialect: Dialect) -> Column:
-    """A record that leaves a quote open would swallow the ones after it, so it is wrapped instead."""
-    is_plain = ~(text.contains('"') | text.contains("\n")) | is_whole_record(text, dialect)
-    is_safe = is_plain & ~text.startswith(_WRAPPED) & ~text.startswith(BYTE_ORDER_MARK)
-    wrapped = F.concat(F.lit(_WRAPPED), F.translate(F.base64(text.cast("binary")), "\r\n", ""))
-    return F.when(is_safe, text).otherwise(wrapped).alias("value")
+def _in_pieces(records: DataFrame, place: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Each record's ``text``, the ``first_id`` of its piece and the byte at which it starts there, in one shuffle."""
+    ranged = records.withColumn("ids", F.shiftright("record_id", PIECE_ID_BITS)).repartition(*place, "ids")
+    decoded = ranged.select(*place, "ids", "record_id", dialect.decode(F.col("raw_text")).alias("text"))
+    so_far = Window.partitionBy(*place, "ids").orderBy("record_id").rowsBetween(Window.unboundedPreceding, 0)
+    size, before = F.octet_length("text") + 1, F.col("before")
+    starts_piece = (before == 0) | (before % PIECE_BYTES + size >= PIECE_BYTES)
+    return decoded.withColumn("before", F.sum(size).over(so_far) - size).withColumns(
+        {
+            "first_id": F.max(F.when(starts_piece, F.col("record_id"))).over(so_far),
+            "start": (before - F.max(F.when(starts_piece, before)).over(so_far)).cast("int"),
+        }
+    )
+
+
+def _cut_at(text: Column, bounds: Column) -> Column:
+    """The outer lambda converts the text once. Inside the inner one, that would be done for every record."""
+
+    def cut(content: Column) -> Column:
+        return F.transform(bounds, lambda at: F.substring(content, at["start"] + 1, at["length"]).cast("string"))
+
+    return F.transform(F.array(text.cast("binary")), cut)[0]

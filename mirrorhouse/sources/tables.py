@@ -17,7 +17,6 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mirrorhouse.session import local_frame
 from mirrorhouse.sources import storage
 
 _PART = "_part"
@@ -55,9 +54,7 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.root}")
         paths = [path for label, path in self.folders.items() if labels is None or label in labels]
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return storage.read_folders(self.spark, paths, self.schema)
 
     def row_count(self) -> int:
         """The number of rows, 0 for a table that has never been published."""
@@ -148,13 +145,13 @@ class Warehouse:
         """Open a table that jobs keep about their own work, such as an audit trail or a quarantine."""
         return Table(self.spark, self._path("logs", name))
 
-    def stage(self, name: str) -> str:
-        """The staging folder of one feed."""
-        return self._path("stage", name)
+    def stage(self, drop_name: str, table_name: str) -> str:
+        """The staging folder for one table's files from one drop. Jobs on other tables never touch it."""
+        return self._path("stage", drop_name, table_name)
 
-    def _path(self, kind: str, name: str) -> str:
+    def _path(self, kind: str, *names: str) -> str:
         # Names can come from file names, so none may reach outside its own folder.
-        if not name:
+        if not all(names):
             raise ValueError("a name cannot be empty")
-        folder = quote(name, safe="") if name.strip(".") else name.replace(".", "%2E")
-        return f"{self.root}/{kind}/{folder}"
+        folders = [quote(name, safe="") if name.strip(".") else name.replace(".", "%2E") for name in names]
+        return "/".join([self.root, kind, *folders])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
@@ -14,10 +15,15 @@ from mirrorhouse.functions.times import span_literal, time_literal
 from mirrorhouse.operators import arrivals, backlog
 from mirrorhouse.operators.backlog import ARRIVAL, BATCH, CHANGE_ID, KIND, is_delete, is_update
 from mirrorhouse.operators.grouping import look_up, narrowed_to, reduce_by_key
-from mirrorhouse.plans.partitions import partitions_of, read_partitions, replace_partitions, require_in_key
-from mirrorhouse.session import in_parallel
+from mirrorhouse.plans.partitions import Partitioning, require_in_key
+from mirrorhouse.plans.rewrite import Rewrite
+from mirrorhouse.session import estimated_bytes, in_parallel
 from mirrorhouse.sources.tables import Table
-from mirrorhouse.streaming.runner import checkpoint_of, is_new, start
+from mirrorhouse.streaming.runner import checkpoint_of, is_new, merge_folders, start
+
+# By default, each partition of a table gets a bucket for so many bytes of the whole table.
+BYTES_PER_BUCKET = 1 << 30
+MOST_BUCKETS = 1024
 
 
 def sync_continuously(
@@ -28,14 +34,17 @@ def sync_continuously(
     positions: Table,
     quarantine: Table,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` at each key's newest change, in whatever order the changes come.
 
-    An update replaces all rows of its key by one, and each micro-batch rewrites only the partitions that it
-    changes. ``positions`` logs the changes that have won, deletes too, so that an older one can never undo them.
-    Changes that cannot be applied go to ``quarantine``.
+    An update replaces all rows of its key by one. The table is stored by ``partition_column`` and within that in
+    ``buckets`` by a hash of the key, and each micro-batch rewrites only the buckets that it changes. ``positions``
+    logs the changes that have won, deletes too, so that an older one can never undo them, and is folded to the
+    newest per key as it grows. Changes that cannot be applied go to ``quarantine``.
     """
     require_in_key(partition_column, keys)
+    partitioning = Partitioning(partition_column, tuple(keys), buckets or _default_buckets(table))
     positions.create(changes.select(*keys, CHANGE_ID, BATCH, KIND).schema)
     quarantine.create(changes.schema)
 
@@ -44,14 +53,15 @@ def sync_continuously(
         newest = _not_superseded(backlog.compact(batch, keys), batch, positions, keys)
         folders = positions.write(newest)
         winners = table.spark.read.schema(newest.schema).parquet(*folders.values())
-        if is_new(table, number) and (touched := partitions_of(winners, partition_column)):
-            kept = look_up(read_partitions(table, partition_column, touched), winners.select(*keys), keys, "left_anti")
-            rows = kept.union(winners.where(is_update()).select(*table.schema.names))
-            replace_partitions(table, partition_column, touched, rows, micro_batch=number)
+        if is_new(table, number):
+            rewrite = Rewrite(table, winners.select(*keys), keys, partitioning)
+            kept = look_up(rewrite.rows, winners.select(*keys), keys, "left_anti")
+            rewrite.publish(kept.union(winners.where(is_update()).select(*table.schema.names)), micro_batch=number)
         positions.commit(positions.folders | folders, micro_batch=number)
+        merge_folders(positions, lambda logged: backlog.compact(logged, keys).sortWithinPartitions(BATCH))
 
     def set_aside(batch: DataFrame, number: int) -> None:
-        quarantine.append(batch.where(~backlog.is_applicable(keys)), micro_batch=number)
+        merge_folders(quarantine.append(batch.where(~backlog.is_applicable(keys)), micro_batch=number))
 
     def handle(batch: DataFrame, number: int) -> None:
         steps = {apply: positions, set_aside: quarantine}
@@ -88,6 +98,7 @@ def drop_resends(changes: DataFrame, distinct: Table, every: str | None = None)
             fresh = fresh.subtract(distinct.read().where(F.col(BATCH).isin(dates)))
         # Sorted files let Parquet skip the other dates.
         distinct.append(fresh.sortWithinPartitions(BATCH), micro_batch=number)
+        merge_folders(distinct, lambda rows: rows.sortWithinPartitions(BATCH))
 
     return start(contents, checkpoint_of(distinct), append, every)
 
@@ -139,12 +150,20 @@ def alert_on_overtaken(
                 old = _near_in_time(seen.read(), new, within)
                 found = found.union(pairs(new.where(is_update()), old.where(is_delete())))
                 found = found.union(pairs(old.where(is_update()), new.where(is_delete())))
-            alerts.append(found, micro_batch=number)
-        seen.commit(seen.folders | folders, micro_batch=number)
+            merge_folders(alerts.append(found, micro_batch=number))
+        merge_folders(seen.commit(seen.folders | folders, micro_batch=number))
 
     return start(both, checkpoint_of(alerts), alert, every)
 
 
+def _default_buckets(table: Table) -> int:
+    """A table that has buckets keeps them, since changing their number rewrites all of it."""
+    stored = Partitioning.of(table)
+    if stored and stored.buckets > 1:
+        return stored.buckets
+    return min(math.ceil(max(estimated_bytes(table.read()), 1) / BYTES_PER_BUCKET), MOST_BUCKETS)
+
+
 def _not_superseded(newest: DataFrame, batch: DataFrame, positions: Table, keys: Sequence[str]) -> DataFrame:
     """Drop the changes that are no newer than a logged one. Nights before the batch's first are not read."""
     if not positions.folders:

@@ -1,6 +1,6 @@
 """Watch a drop folder.
 
-The stream only says which files have landed. They are then read whole and handled by the batch jobs, which
+The stream only says that files have landed. They are then read whole and handled by the batch jobs, which
 already make sure that no file is applied twice.
 """
 
@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorhouse.functions.delimited import LOAD_FILE, Dialect
 from mirrorhouse.operators.catalog import SourceCatalog
-from mirrorhouse.operators.change_files import change_files
 from mirrorhouse.plans.audit import Outcome
 from mirrorhouse.plans.load import load_csv
-from mirrorhouse.plans.sync import Feed, sync_tables
+from mirrorhouse.plans.sync import Feed, pending_files, sync_tables
+from mirrorhouse.session import work_folder
 from mirrorhouse.sources.drops import Drop
 from mirrorhouse.sources.tables import Table, Warehouse
 from mirrorhouse.streaming.runner import checkpoint_of, start
@@ -39,17 +39,21 @@ def load_arriving_files(
 def sync_arriving_pairs(
     feed: Feed, catalog: SourceCatalog, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Sync each table as soon as both its change files have landed.
+    """Sync each table as soon as both its change files have landed, night after night under the same names.
 
-    Spark notices a path only once, so files that replace earlier ones of the same name wait for the next new
-    path, or for ``finish_drop``. If names recur every night, schedule ``sync_tables`` with ``pairs_only`` instead.
+    Whenever the drop wakes the stream, its pending files are listed, and a sync runs if a name or signature is new.
     """
+    handled = set()
 
-    def sync(arrived: DataFrame, number: int) -> None:
-        if not change_files(arrived).isEmpty():
+    def sync(wake_up: DataFrame, number: int) -> None:
+        pending = set(pending_files(feed.drop, warehouse).select("file_name", "signature").collect())
+        if pending - handled:
             sync_tables(feed, catalog, warehouse, pairs_only=True)
+            handled.clear()
+            handled.update(pending)
 
-    return start(feed.drop.arrivals(), checkpoint_of(warehouse.log(f"arrivals.{feed.drop.name}")), sync, every)
+    # The tables record which files they contain. A checkpoint that outlived this run would only delay its first look.
+    return start(feed.drop.wake_ups(), work_folder(warehouse.spark, "watcher"), sync, every)
 
 
 def finish_drop(feed: Feed, catalog: SourceCatalog, warehouse: Warehouse) -> list[Outcome]:

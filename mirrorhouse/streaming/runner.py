@@ -10,12 +10,16 @@ lives in stored tables, where it costs disk and not executor memory.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mirrorhouse.sources.tables import Table
 
+# So many folders of one generation are merged into one of the next.
+FOLDERS_PER_MERGE = 4
+
 
 def start(
     stream: DataFrame,
@@ -38,3 +42,17 @@ def checkpoint_of(table: Table) -> str:
 def is_new(table: Table, micro_batch: int) -> bool:
     """Whether ``table`` has yet to be published with the note ``micro_batch``."""
     return micro_batch > table.notes.get("micro_batch", -1)
+
+
+def merge_folders(table: Table, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Keep few folders in a table that gains one per micro-batch. ``fold`` may drop rows that others supersede.
+
+    Over a million micro-batches, merging by generations leaves at most 30 folders and rewrites each row nine times.
+    """
+    for generation in count():
+        labels = {label for label in table.folders if label.count("+") == generation}
+        if len(labels) < FOLDERS_PER_MERGE:
+            return
+        label, folder = table.write(fold(table.read(labels))).popitem()
+        others = {other: path for other, path in table.folders.items() if other not in labels}
+        table.commit(others | {label + "+" * (generation + 1): folder})

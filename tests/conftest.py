@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from mirrorhouse.operators import grouping, lines
 from mirrorhouse.session import build_session
+from mirrorhouse.sources import files
 from mirrorhouse.sources.jdbc import Connection
 from mirrorhouse.sources.tables import Warehouse
 from tests import awkward_campus
@@ -38,6 +40,23 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def large_batches(spark, monkeypatch):
+    """Makes any changes too large to broadcast, and yet small beside their table."""
+    monkeypatch.setattr(grouping, "LEAST_SIZE_RATIO", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+@pytest.fixture(params=["small files", "large files"])
+def either_reader(request, monkeypatch):
+    """Runs a test with files that are read whole, and again with such as are read in blocks of a few lines."""
+    if request.param == "large files":
+        monkeypatch.setattr(files, "WHOLE_PIECE_BYTES", 0)
+        monkeypatch.setattr(lines, "LINES_PER_BLOCK", 8)
+        monkeypatch.setattr(lines, "LONGEST_RECORD_BYTES", 1500)
+
+
 @pytest.fixture
 def database(spark):
     """An empty in-memory database inside Spark's own process. It is no server and opens no port."""
@@ -47,6 +66,8 @@ def database(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

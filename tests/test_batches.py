@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -47,6 +48,42 @@ def test_catching_up_applies_no_batch_twice(spark, warehouse, table, rows, chang
     assert warehouse.table("T").version == table.version + 2
 
 
+def test_stragglers_are_counted_once_and_then_absorbed_as_if_on_time(spark, warehouse, table, rows, changes):
+    real = [change for change in until(changes, 5) if change[2] in ("Update", "Delete")]
+    late = [change for change in real if change[0] % 4 == 0 and change[1] > night(1)]
+    punctual = [change for change in changes if change not in late]
+    for seen in (until(punctual, 1), until(punctual, 5), changes, changes):
+        batches.catch_up(table, local_frame(spark, seen, CHANGES), KEYS, keep_history=True)
+    before = bag(table.read())
+    assert (before, bag(batches.late_changes(table))) == (bag(models.replay(rows, punctual)[0]), bag(late))
+    assert table.notes[batches.LATE_COUNTS] == Counter(change[1].isoformat() for change in late)
+
+    after = bag(models.replay(rows, changes)[0])
+    deltas = [(*row, after[row] - before[row]) for row in before | after if after[row] != before[row]]
+    for _ in range(2):
+        batches.absorb_late(table, KEYS, warehouse.log("corrections"))
+        assert (bag(table.read()), bag(warehouse.log("corrections").read())) == (after, bag(deltas))
+        assert batches.late_changes(batches.catch_up(table, local_frame(spark, changes, CHANGES), KEYS)) is None
+    assert bag(batches.restore(table, night(3)).read()) == bag(models.replay(rows, until(changes, 3))[0])
+
+
+def test_without_history_stragglers_are_still_kept_but_cannot_be_absorbed(spark, warehouse, table):
+    changes = [(number, night(0), "Update", None, "1", "H", "a", number) for number in (1, 2)]
+    for seen in (changes[:1], changes):
+        batches.catch_up(table, local_frame(spark, seen, CHANGES), KEYS)
+    assert bag(batches.late_changes(table)) == bag(changes[1:])
+    with pytest.raises(ValueError, match="does not reach back"):
+        batches.absorb_late(table, KEYS, warehouse.log("corrections"))
+
+
+def test_a_table_is_not_published_before_its_way_back(spark, warehouse, table, changes, monkeypatch):
+    feed = warehouse.log("feed")
+    monkeypatch.setattr(feed, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        batches.sync_with_feed(table, local_frame(spark, changes, CHANGES), KEYS, feed)
+    assert warehouse.table("T").version == 1
+
+
 def test_restoring_goes_back_across_several_catch_ups(spark, warehouse, table, rows, changes):
     for seen in (until(changes, 3), changes):
         batches.catch_up(table, local_frame(spark, seen, CHANGES), KEYS, keep_history=True)
@@ -76,7 +113,7 @@ def test_only_partitions_that_change_are_rewritten(spark, warehouse):
     table = partitions.partition_table(warehouse.table("T").publish(local_frame(spark, rows, TABLE)), "kind")
     before = dict(table.folders)
 
-    rewritten = partitions.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
+    rewritten = batches.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
 
     assert sorted(rewritten) == ["", "CHANGED", "EMPTIED"]
     assert {label for label, _ in table.folders.items() & before.items()} == {"SAME", "QUIET", "null-value"}
@@ -86,13 +123,19 @@ def test_only_partitions_that_change_are_rewritten(spark, warehouse):
 
 def test_rows_appended_to_a_partitioned_table_are_synced_too(spark, table, rows, changes):
     partitions.partition_table(table, "kind").append(local_frame(spark, rows, TABLE))
-    partitions.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
+    batches.sync_partitions(table, local_frame(spark, changes, CHANGES), KEYS, "kind")
     assert bag(table.read()) == bag(models.sync_changes(rows * 2, changes)[0])
 
 
 def test_partitions_must_follow_the_key(spark, table):
     with pytest.raises(ValueError, match="not part of the key"):
-        partitions.sync_partitions(table, local_frame(spark, [], CHANGES), KEYS, "city")
+        batches.sync_partitions(table, local_frame(spark, [], CHANGES), KEYS, "city")
+
+
+def test_a_column_with_too_many_values_is_refused_as_a_partitioning(table, monkeypatch):
+    monkeypatch.setattr(partitions, "MOST_PARTITIONS", 5)
+    with pytest.raises(ValueError, match="more than 5 partitions"):
+        partitions.partition_table(table, "id")
 
 
 def test_compacting_accounts_for_every_change_and_is_stable(spark, warehouse, changes):
@@ -104,7 +147,9 @@ def test_compacting_accounts_for_every_change_and_is_stable(spark, warehouse, ch
     assert bag(backlog.compact(once, KEYS).drop("folded_changes")) == bag(once)
 
 
-def test_repairing_loses_no_row_and_is_stable(warehouse, table, rows):
+@pytest.mark.parametrize("sizes", ["spark", "large_batches"])
+def test_repairing_loses_no_row_and_is_stable(request, warehouse, table, rows, sizes):
+    request.getfixturevalue(sizes)
     quarantine = warehouse.log("removed")
     for _ in range(2):
         kept = bag(batches.dedupe_table(table, quarantine, KEYS, ["score", "city"]).read())

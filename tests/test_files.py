@@ -35,31 +35,56 @@ def pieces(folder):
     return sorted(folder.glob("part-*"))
 
 
-@pytest.mark.parametrize("whole_piece_bytes", [0, 1 << 20], ids=["in blocks", "whole"])
-def test_records_are_found_wherever_blocks_begin(spark, tmp_path, whole_piece_bytes):
+def stage_and_read(spark, texts_by_file, path, dialect):
+    count = stage.stage_files(landed(spark, texts_by_file), str(path), dialect)
+    staged = stage.read_stage(spark, str(path), dialect)
+    assert staged.count() == count
+    return by_file(staged)
+
+
+def staged_pieces(folder):
+    in_order = sorted(folder.glob("first_id=*"), key=lambda piece: int(piece.name.partition("=")[2]))
+    return [gzip.decompress(part.read_bytes()) for piece in in_order for part in pieces(piece)]
+
+
+def test_records_are_found_wherever_blocks_begin(spark, tmp_path, either_reader):
     rng = random.Random(4)
     texts = {f"{n}.csv": "".join(rng.choices('aé\r,,"\n\n', k=1200)) for n in range(3)}
     texts["long.csv"] = '1,"' + "line\n" * 200 + '"\n\n2,b'
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        found = by_file(files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=whole_piece_bytes))
+        found = by_file(files.read_records(spark, str(tmp_path), LOAD_FILE))
     assert found == {name: models.records(text, ",") for name, text in texts.items()}
 
 
-def test_a_tiny_gzip_file_with_much_text_is_not_held_whole(spark, tmp_path):
+def test_a_tiny_gzip_file_with_much_text_is_not_held_whole(spark, tmp_path, monkeypatch):
     (tmp_path / "copies.csv.gz").write_bytes(gzip.compress(b'1,"a\nb"\n' * 5000))
-    for whole_piece_bytes, is_read_by_lines in ((40_000, False), (39_999, True)):
-        records = files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=whole_piece_bytes)
+    for whole_piece_bytes, is_read_by_lines in ((files.WHOLE_PIECE_BYTES, False), (39_999, True)):
+        monkeypatch.setattr(files, "WHOLE_PIECE_BYTES", whole_piece_bytes)
+        records = files.read_records(spark, str(tmp_path), LOAD_FILE)
         assert ("Window" in plan_of(records)) == is_read_by_lines
         assert by_file(records) == {"copies.csv": ['1,"a\nb"'] * 5000}
 
 
-def test_a_quote_that_never_closes_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
-    (tmp_path / "a.csv").write_text('"' + "line\n" * 100)
-    monkeypatch.setattr(lines, "LONGEST_RECORD_BYTES", 50)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="never closed"):
-        files.read_records(spark, str(tmp_path), LOAD_FILE, whole_piece_bytes=0).collect()
+@pytest.mark.parametrize("ending", ["", '"\nlast\n'], ids=["never closed", "closed far too late"])
+def test_a_runaway_quote_is_malformed_but_not_gathered_even_from_gzip(spark, tmp_path, monkeypatch, ending):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(("first\n" + '"' + "line\n" * 1000 + ending).encode()))
+    monkeypatch.setattr(files, "WHOLE_PIECE_BYTES", 0)
+    monkeypatch.setattr(lines, "LINES_PER_BLOCK", 8)
+    monkeypatch.setattr(lines, "LONGEST_RECORD_BYTES", 100)
+    first, runaway, *rest = by_file(files.read_records(spark, str(tmp_path), LOAD_FILE))["a.csv"]
+    assert (first, rest) == ("first", ending.split()[1:])
+    assert len(runaway) < 150 and models.fields(runaway, ",") is None
+
+
+def test_pieces_follow_their_names_with_numbers_by_value(spark, tmp_path, either_reader):
+    names = ["part-00000", "part-00001", "part-9", "part-10", "part-10-b", "part-20240901120000", "part-aa"]
+    (tmp_path / "A.csv").mkdir()
+    for name in names:
+        (tmp_path / "A.csv" / name).write_text(f"{name}\nend\n")
+    expected = [record for name in names for record in (name, "end")]
+    assert by_file(files.read_records(spark, str(tmp_path), LOAD_FILE)) == {"A.csv": expected}
 
 
 def test_a_drop_holds_plain_gzipped_and_pieced_files_but_no_subfolders(spark, tmp_path):
@@ -82,27 +107,29 @@ def test_a_drop_holds_plain_gzipped_and_pieced_files_but_no_subfolders(spark, tm
     assert {row.file_name for row in drop.files().collect()} == set(expected)
 
 
-def test_staged_pieces_add_up_to_the_decoded_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stage, "RECORDS_PER_PIECE", 7)
+def test_staged_pieces_are_bounded_and_add_up_to_the_decoded_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage, "PIECE_ID_BITS", 5)
+    monkeypatch.setattr(stage, "PIECE_BYTES", 200)
     texts = [f'{n}\t"中\n文"\t "x' for n in range(100)] + ['"closed" late', ""]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        staged = stage.stage_and_read(landed(spark, {"T.csv": map(iso2022cn, texts)}), str(tmp_path / "s"), CHANGE_FILE)
-    written = pieces(tmp_path / "s" / "file_name=T.csv")
-    assert len({piece.name.split("-")[1] for piece in written}) > 1
-    assert b"".join(gzip.decompress(piece.read_bytes()) for piece in written).decode() == "\n".join(texts) + "\n"
-    assert by_file(staged) == {"T.csv": texts}
+    assert stage_and_read(spark, {"T.csv": map(iso2022cn, texts)}, tmp_path / "s", CHANGE_FILE) == {"T.csv": texts}
+    written = staged_pieces(tmp_path / "s" / "file_name=T.csv")
+    assert max(map(len, written)) < 220
+    assert b"".join(written).decode() == "\n".join(texts) + "\n"
 
 
-def test_the_stage_keeps_records_apart_that_would_run_into_each_other(spark, tmp_path):
-    texts = [files.BYTE_ORDER_MARK + "a", '1,"open', '2,5"', "bare\nbreak", "\x0eQQ==", '"' + "long" * 99, "3,fine"]
-    staged = stage.stage_and_read(landed(spark, {"f": texts}), str(tmp_path / "s"), LOAD_FILE)
-    assert by_file(staged) == {"f": texts}
+def test_records_that_would_run_into_each_other_are_staged_unchanged_and_kept_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage, "PIECE_BYTES", 300)
+    texts = [files.BYTE_ORDER_MARK + "a", '1,"öpen', '2,5"', "bare\nbreak", "\x0eQQ==", '"' + "long" * 99, "3,fine", ""]
+    assert stage_and_read(spark, {"f": texts, "g": ["x"]}, tmp_path / "s", LOAD_FILE) == {"f": texts, "g": ["x"]}
+    content = b"".join(staged_pieces(tmp_path / "s" / "file_name=f"))
+    assert content.decode() == "\n".join(texts) + "\n"
+    sizes = stage.staged_sizes(spark, str(tmp_path / "s"), LOAD_FILE)
+    assert bag(sizes) == bag([("f", 8, len(content), 2), ("g", 1, 2, 0)])
 
 
 def test_staging_again_leaves_no_stale_file(spark, tmp_path):
-    for texts_by_file in ({"a": ["1", "2"], "b": ["3"]}, {"a": ["4"]}, {}):
-        staged = stage.stage_and_read(landed(spark, texts_by_file), str(tmp_path / "s"), LOAD_FILE)
-        assert by_file(staged) == texts_by_file
+    for texts_by_file in ({"a": ['"1', "2"], "b": ["3"]}, {"a": ["4"]}, {}):
+        assert stage_and_read(spark, texts_by_file, tmp_path / "s", LOAD_FILE) == texts_by_file
 
 
 def test_an_export_replaces_only_its_own_table_and_reports_its_true_size(spark, tmp_path):

@@ -1,11 +1,13 @@
 """Bulk loads and extracts over real files. The malformed records are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
 
+from mirrorhouse.functions.delimited import LOAD_FILE
 from mirrorhouse.operators.counts import Housekeeping
 from mirrorhouse.plans import extract, load
 from mirrorhouse.session import local_frame
@@ -24,12 +26,13 @@ def folder(tmp_path, warehouse):
     return tmp_path / "landing"
 
 
-def run_load(spark, folder, warehouse):
-    return load.load_csv(FileDrop(spark, str(folder)), warehouse.table("T"), warehouse.stage("T"))
+def run_load(spark, folder, warehouse, **options):
+    return load.load_csv(FileDrop(spark, str(folder)), warehouse.table("T"), warehouse.stage("landing", "T"), **options)
 
 
 def run_stream(spark, folder, warehouse):
-    load_arriving_files(FileDrop(spark, str(folder)), warehouse.table("T"), warehouse.stage("T")).awaitTermination()
+    stage = warehouse.stage("landing", "T")
+    load_arriving_files(FileDrop(spark, str(folder)), warehouse.table("T"), stage).awaitTermination()
 
 
 def text_of(folder):
@@ -53,6 +56,30 @@ def test_each_good_file_of_a_growing_folder_loads_once(spark, folder, warehouse,
     assert table.folders == Table(spark, table.root, version).folders
 
 
+def test_a_quote_that_never_closes_rejects_its_file_and_no_other(spark, folder, warehouse, either_reader):
+    (folder / "bad.csv").write_text('k,v\n1,"open\n' + "2,swallowed\n" * 500)
+    (folder / "good.csv").write_text("k,v\n" + "3,fine\n" * 500)
+    verdicts = run_load(spark, folder, warehouse)
+    assert bag(verdicts) == bag([("bad.csv", 1, 1, False, False), ("good.csv", 500, 0, True, True)])
+    assert bag(warehouse.table("T").read()) == {(3, "fine"): 500}
+
+
+def test_crlf_ends_a_record_only_outside_quotes_and_only_on_request(spark, folder, warehouse, either_reader):
+    (folder / "a.csv").write_bytes(b'k,v\r\n1,bare\r\n2,"two\r\nlines\r"\r\n3,unix\n4,\r\n')
+    assert not run_load(spark, folder, warehouse).first().accepted
+    run_load(spark, folder, warehouse, dialect=replace(LOAD_FILE, crlf=True))
+    assert bag(warehouse.table("T").read()) == bag([(1, "bare"), (2, "two\r\nlines\r"), (3, "unix"), (4, None)])
+
+
+def test_on_request_new_content_under_a_known_name_loads_but_known_content_never(spark, folder, warehouse):
+    deliveries = [("1,a\n2,b", True), ("1,a\n2,b", False), ("2,b\n1,a", True), ("1,a\n2,b", False), ("x,bad", False)]
+    for records, is_loaded in deliveries:
+        (folder / "a.csv").write_text(f"k,v\n{records}\n")
+        assert [row.loaded for row in run_load(spark, folder, warehouse, reload_changed=True).collect()] == [is_loaded]
+    assert bag(warehouse.table("T").read()) == {(1, "a"): 2, (2, "b"): 2}
+    assert bag(load.rejected_files(warehouse.table("T"))) == {("a.csv",): 1}
+
+
 def test_many_files_load_in_steps_and_none_is_left_out(spark, folder, warehouse, monkeypatch):
     monkeypatch.setattr(load, "FILES_PER_STEP", 2)
     for key in "12x4":

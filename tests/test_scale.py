@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirrorhouse.operators import bloom, grouping, merge, repair, replay
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.plans.batches import merge_batch
+from mirrorhouse.plans.rewrite import Rewrite
 from mirrorhouse.queries import backlogs, catalogs, merges, quality, reconciliation, transfers
 from mirrorhouse.session import Tally, local_frame
 from tests import models
@@ -80,7 +81,7 @@ def test_a_key_filter_changes_no_result_and_has_a_size_limit(spark, monkeypatch,
     per_key = spark.range(300).selectExpr("if(id = 0, 'hot', string(id)) AS id", "'H' AS kind", "id AS partner")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         filtered = look_up(rows, per_key, KEYS, how)
-        assert ("Broadcast" in plan_of(filtered)) == is_filtered
+        assert ("Broadcast" in plan_of(filtered)) == (is_filtered and how in ("inner", "left_semi"))
         assert bag(filtered) == bag(rows.join(per_key, KEYS, how))
 
 
@@ -102,6 +103,38 @@ def test_keys_of_different_types_still_match_by_value(spark, no_broadcasts):
     assert look_up(rows, per_key, ["k"], "left_semi").count() == 60
 
 
+def test_a_hot_key_is_split_where_decimals_meet_integers(spark, no_broadcasts):
+    rows = spark.range(0, ROWS, 1, 64).selectExpr("CAST(if(id % 3 = 0, 0, id) AS decimal(19,0)) AS k")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = look_up(rows, spark.range(ROWS).selectExpr("id AS k", "id AS partner"), ["k"])
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("partner")).collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
+
+
+def test_a_merge_reads_the_whole_rows_of_its_target_once(spark, warehouse, large_batches):
+    target = warehouse.table("T").publish(skewed(spark)).read()
+    plan = plan_of(merge.surviving_rows(merge_batch(target, skewed_changes(spark).where("change_id < 99"), KEYS)))
+    assert sum("FileScan" in line and "city" in line for line in plan.splitlines()) == 1
+
+
+def test_a_large_batch_meets_only_the_stored_rows_that_it_may_match(spark, warehouse, large_batches):
+    table = warehouse.table("T").publish(skewed(spark, "'0'").withColumn("id", F.col("id").cast("decimal(19,0)")))
+    changes = skewed_changes(spark).where("change_id < 999 AND change_id % 3 > 0")
+    changes = changes.withColumn("id", F.col("id").try_cast("bigint"))
+    expected, (old_folder,) = bag(merge.surviving_rows(merge_batch(table.read(), changes, KEYS))), table.folders
+    rewrite = Rewrite(table, changes, KEYS)
+    synced = merge.surviving_rows(merge_batch(rewrite.rows, changes, KEYS))
+    assert rewrite.rows.count() == ROWS - rewrite.other_rows() < 700
+    assert not [name for name in synced.inputFiles() if old_folder in name]
+    assert bag(rewrite.publish(synced).read()) == expected
+
+
+def test_comparing_keys_shuffles_no_value_and_sorts_nothing(spark, small_dir):
+    plan = plan_of(reconciliation.reconcile_keys(spark, small_dir))
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert len(aggregates) == 3 and not [line for line in aggregates if "remark" in line or "Sort" in line]
+
+
 def test_a_small_batch_never_shuffles_a_large_table(spark, warehouse):
     table = warehouse.table("T").publish(skewed(spark))
     batch = warehouse.log("B").publish(skewed_changes(spark).limit(9))

@@ -74,6 +74,22 @@ def test_a_straggler_of_the_same_night_undoes_nothing_and_rewrites_only_its_part
     assert after["H"] == before["H"]
 
 
+def test_over_many_micro_batches_each_rewrites_one_bucket_and_reads_few_folders(spark, warehouse, tmp_path):
+    rows = [(str(key), "H", "old", 0) for key in range(60)]
+    table = warehouse.table("T").publish(local_frame(spark, rows, TABLE))
+    for number, change_id in enumerate([*range(1, 17), 0]):
+        change = (change_id, night(0), "Update", None, str(number % 2), "H", "new", change_id)
+        local_frame(spark, [change], CHANGES).write.parquet(str(tmp_path / "feed"), mode="append")
+    feed = stream_parquet(spark, str(tmp_path / "feed"), CHANGES, files_per_batch=1)
+    logs = warehouse.log("positions"), warehouse.log("quarantine")
+    streams.sync_continuously(feed, table, KEYS, "kind", *logs, buckets=4).awaitTermination()
+
+    assert bag(table.read()) == bag([("0", "H", "new", 15), ("1", "H", "new", 16), *rows[2:]])
+    versions = [set(Table(spark, table.root, number).folders.values()) for number in range(2, table.version + 1)]
+    assert [len(new - old) for old, new in itertools.pairwise(versions)] == [1] * 15 + [0]
+    assert ([len(log.folders) for log in logs], len(table.folders), logs[0].row_count()) == ([2, 2], 4, 2)
+
+
 def test_every_row_is_counted_in_its_hour(warehouse, follow):
     follow(lambda feed: streams.count_by_hour(feed, warehouse.log("hours"), KEYS))
 

@@ -2,17 +2,24 @@
 
 import gzip
 import re
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
 
-from mirrorhouse.functions.delimited import EXTRACT_FILE
+from mirrorhouse.functions.delimited import CHANGE_FILE, EXTRACT_FILE
 from mirrorhouse.operators.catalog_checks import stale_tables
+from mirrorhouse.operators.validation import validate_records
 from mirrorhouse.plans import audit, sync
 from mirrorhouse.plans.extract import extract_by_comparison
+from mirrorhouse.plans.partitions import partition_table
 from mirrorhouse.plans.reconcile import describe_warehouse
-from mirrorhouse.session import local_frame
+from mirrorhouse.plans.resync import resync
+from mirrorhouse.queries.file_syncs import rows_as_text
+from mirrorhouse.session import in_parallel, local_frame
 from mirrorhouse.sources.drops import FileDrop
+from mirrorhouse.sources.stage import stage_files
 from mirrorhouse.streaming.folders import finish_drop, sync_arriving_pairs
 from tests.awkward_campus import iso2022cn
 from tests.support import bag, build_catalog
@@ -218,3 +225,106 @@ def test_a_watched_table_waits_for_its_second_file_or_the_end_of_the_drop(folder
 
     finish_drop(*job)
     assert (cities(warehouse), warehouse.table("LINK").row_count()) == (["Rome", "keyless"], 1)
+
+
+def test_a_watcher_applies_every_night_although_the_names_recur(folder, drop, catalog, warehouse):
+    for night, deleted in (("first", "1\tH\n"), ("second", "")):
+        deliver(folder, PLACE_Update=f"\tH\t{night} night\n", PLACE_Delete=deleted)
+        for _ in range(2):
+            sync_arriving_pairs(sync.Feed(drop, "APP"), catalog, warehouse).awaitTermination()
+    assert cities(warehouse) == ["Rome", "first night", "second night"]
+
+
+def test_an_empty_file_or_an_empty_piece_completes_its_pair(folder, drop, catalog, warehouse):
+    deliver(folder, PLACE_Update="2\tH\tBern\n", PLACE_Delete="", LINK_Update="b\ta\n")
+    (folder / "LINK_Delete.csv").mkdir()
+    (folder / "LINK_Delete.csv" / "part-00000").touch()
+    outcomes = sync.sync_tables(sync.Feed(drop, "APP", consume=True), catalog, warehouse, pairs_only=True)
+    assert statuses(outcomes) == {"LINK": "synced", "PLACE": "synced"}
+    assert (cities(warehouse), sync.pending_files(drop, warehouse).count()) == (["Bern", "Oslo", "Rome"], 0)
+
+
+def test_a_runaway_quote_or_an_unreadable_file_holds_up_only_its_table(folder, drop, catalog, warehouse, either_reader):
+    deliver(folder, PLACE_Update='2\tH\t"open\n' + "3\tH\tswallowed\n" * 500, LINK_Update="b\ta\n")
+    (folder / "NOTE_Update.csv.gz").write_bytes(b"this is no gzip")
+    with pytest.raises(sync.SyncError, match="NOTE"):
+        sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
+    audited = statuses(audit.audit_log(drop, warehouse).read().collect())
+    assert audited == {"LINK": "synced", "NOTE": "failed", "PLACE": "malformed"}
+    assert cities(warehouse) == ["Oslo", "Rome"]
+
+
+def test_the_last_piece_of_a_file_has_the_last_word(folder, drop, catalog, warehouse):
+    (folder / "PLACE_Update.csv").mkdir()
+    (folder / "PLACE_Update.csv" / "part-00000").write_text("7\tH\tRome\n1\tH\tearlier\n")
+    (folder / "PLACE_Update.csv" / "part-00001").write_text("1\tH\tlater\n")
+    sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
+    assert cities(warehouse) == ["Rome", "later"]
+
+
+def test_a_whole_sync_of_another_table_between_staging_and_merging_loses_nothing(folder, drop, catalog, warehouse):
+    deliver(folder, PLACE_Update="2\tH\tBern\n", LINK_Update="b\ta\n")
+    job = (sync.Feed(drop, "APP"), catalog, warehouse)
+    sync.sync_tables(*job, only=["PLACE"], on_staged=lambda _: sync.sync_named_table("LINK", *job))
+    assert (cities(warehouse), warehouse.table("LINK").row_count()) == (["Bern", "Oslo", "Rome"], 1)
+    assert statuses(audit.audit_log(drop, warehouse).read().collect()) == {"LINK": "synced", "PLACE": "synced"}
+
+
+def test_nothing_is_published_unless_every_staged_record_was_read(folder, drop, catalog, warehouse):
+    def empty_the_stage(name):
+        stage_files(drop.records(CHANGE_FILE).limit(0), warehouse.stage(drop.name, name), CHANGE_FILE)
+
+    deliver(folder, PLACE_Update="2\tH\tBern\n")
+    with pytest.raises(sync.SyncError, match="1 records were staged .* but 0 were read"):
+        sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse, on_staged=empty_the_stage)
+    sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
+    assert cities(warehouse) == ["Bern", "Oslo", "Rome"]
+
+
+def test_runs_that_finish_together_all_reach_the_audit_log(spark, drop, warehouse):
+    outcomes = [audit.Outcome(f"T{number}", "synced", run_id=str(number)) for number in range(6)]
+    in_parallel(spark, [partial(audit.record_outcomes, drop, warehouse, [outcome]) for outcome in outcomes])
+    assert statuses(audit.audit_log(drop, warehouse).read().collect()) == statuses(outcomes)
+
+
+def test_a_hidden_key_column_tells_rows_apart_but_is_not_shown(spark, folder, drop, warehouse):
+    columns = {"APP.RATE": "CODE VARCHAR2, FIXED NUMBER 38 10, OPEN NUMBER"}
+    catalog = build_catalog(spark, columns, [("APP.RATE", "U", "UNIQUE", "HIDDEN$ CODE")])
+    for updates in ("x\ta\t9\t9\ny\ta\t2\t20\n", "x\ta\t1.5\t1.5\n"):
+        deliver(folder, RATE_Update=updates)
+        outcomes = sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
+    assert (outcomes[0].status, outcomes[0].updated) == ("synced", 1)
+    shown = [("RATE", ["a", "1.5000000000", "1.5"]), ("RATE", ["a", "2.0000000000", "20"])]
+    assert bag(rows_as_text(warehouse, outcomes)) == bag(shown)
+
+
+def test_the_validator_and_the_sync_agree_on_timestamps_with_fractions(spark, folder, drop, warehouse):
+    columns = {"APP.EVENT": "ID VARCHAR2, EXACT TIMESTAMP(6), DAY DATE"}
+    catalog = build_catalog(spark, columns, [("APP.EVENT", "U", "UNIQUE", "ID")])
+    table = warehouse.table("EVENT").create(StructType.fromDDL("id string, exact timestamp_ntz, day timestamp_ntz"))
+    deliver(folder, EVENT_Update="a\t2024-01-01 00:00:00.5\t\nb\tsoon\t\nc\t\t2024-01-01 00:00:00.5\n")
+    records = drop.records(CHANGE_FILE).selectExpr("*", "'APP' AS table_owner")
+    foreseen = validate_records(records, catalog, lambda owner, name: table.schema)
+    sync.sync_tables(sync.Feed(drop, "APP", quarantine=True), catalog, warehouse)
+    for malformed in (foreseen, audit.quarantine_log("EVENT", warehouse).read()):
+        assert bag(malformed.selectExpr("record_id", "upper(column_name)")) == bag([(1, "EXACT"), (2, "DAY")])
+    assert bag(warehouse.table("EVENT").read()) == bag([("a", datetime(2024, 1, 1, microsecond=500_000), None)])
+
+
+def test_a_file_sync_leaves_unmentioned_partitions_alone(spark, folder, drop, catalog, warehouse, large_batches):
+    table = warehouse.table("PLACE").append(local_frame(spark, [("Lima", "W", 1)], PLACE))
+    quiet = partition_table(table, "kind").folders["W"]
+    for city in ("Bern", "Bonn"):
+        deliver(folder, PLACE_Update=f"1\tH\t{city}\n")
+        (outcome,) = sync.sync_tables(sync.Feed(drop, "APP"), catalog, warehouse)
+        assert (outcome.rows_before, outcome.updated, cities(warehouse)) == (3, 1, [city, "Lima", "Rome"])
+        assert warehouse.table("PLACE").folders["W"] == quiet
+
+
+def test_a_resync_leaves_one_row_per_source_row_and_nothing_more_to_send(spark, drop, catalog, warehouse, places):
+    places.append(local_frame(spark, [("Oslo", "H", 1), ("Old", "H", 1), ("Nowhere", None, 3)], PLACE))
+    source = local_frame(spark, [("Bergen", "H", 1), ("", "H", 2)], PLACE)
+    for sent in (3, 0):
+        repaired = resync(source, "APP", "PLACE", ["id", "kind"], drop, catalog, warehouse)
+        assert bag(repaired.read()) == bag([("Bergen", "H", 1), (None, "H", 2)])
+        assert drop.records(EXTRACT_FILE).count() == sent
