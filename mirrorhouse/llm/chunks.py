@@ -1,28 +1,31 @@
 """Encode texts chunk by chunk, and each distinct chunk only once.
 
-Byte-level BPE never merges across the matches of its split pattern, and under ``SPLIT_PATTERN`` no match runs from
-a visible character on into white space. A text can be cut at every such place without changing its ids. The chunks
-are mostly single words with their leading space, so nearly all of them have been seen before.
+Byte-level BPE never merges across the matches of its split pattern. Under ``SPLIT_PATTERN`` no match runs from a
+visible character on into white space, or from a letter or digit into punctuation. A text can be cut at every such
+place without changing its ids. The chunks are mostly words with their leading space, so nearly all have been seen.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from mirrorhouse.llm.arrays import binary_array, flat_bytes
+from mirrorhouse.llm.arrays import binary_array, flat_bytes, to_list
 
 # The pre-tokenizer of GPT-2 and the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# About 40 MB when full.
-REMEMBERED_ENTRIES = 300_000
+# About 90 MB when full.
+REMEMBERED_ENTRIES = 600_000
 LONGEST_REMEMBERED = 64
 
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_ASCII_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_IS_ASCII_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 # The last but one byte of each white space character beyond ASCII, from U+0085 to U+3000.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -59,13 +62,14 @@ def encode_texts(texts: pa.Array, encoder: Encoder, memo: Memo, in_chunks: bool)
         is_cut[_word_ends(content)] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_array(content, cuts).dictionary_encode()
-    packed = pa.array(memo.encode(chunks.dictionary.to_pylist(), encoder), pa.large_binary())
+    packed = pa.array(memo.encode(to_list(chunks.dictionary), encoder), pa.large_binary())
     ids, chunk_bounds = flat_bytes(packed.take(chunks.indices))
     return ids.view(np.int32), chunk_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows a character that is certainly none."""
-    is_space = _IS_ASCII_SPACE[content]
-    places = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
-    return places[(content[places - 1] < 0x80) | ~_MAY_BE_WIDE_SPACE[content[places - 2]]]
+    """Where white space follows a character that is certainly none, or punctuation follows a letter or digit."""
+    places = np.flatnonzero((_IS_ASCII_SPACE | _IS_ASCII_PUNCTUATION)[content[2:]]) + 2
+    last, last_but_one = content[places - 1], content[places - 2]
+    is_visible = np.where(last < 0x80, ~_IS_ASCII_SPACE[last], ~_MAY_BE_WIDE_SPACE[last_but_one])
+    return places[np.where(_IS_ASCII_SPACE[content[places]], is_visible, _IS_ASCII_ALPHANUMERIC[last])]
