@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.llm import perfect_hash
-from mirrorhouse.llm.arrays import binary_array, bounds_of, flat_bytes, hash_all, list_array, row_sums
+from mirrorhouse.llm.arrays import binary_array, bounds_of, flat_bytes, hash_all, list_array, row_sums, to_list
 from mirrorhouse.llm.chunks import SPLIT_PATTERN, Memo, encode_texts
 from mirrorhouse.llm.tasks import over_texts, ship_package, with_fields
 from mirrorhouse.sources import storage
@@ -44,7 +44,7 @@ class Vocabulary:
         self._pilots = perfect_hash.find_pilots(hashes)
         self._slot_ranks = np.zeros(len(ranks), np.int32)
         self._slot_ranks[perfect_hash.slots_of(hashes, self._pilots, len(ranks))] = list(ranks.values())
-        self._chunks, self._merged = Memo(), Memo()
+        self._memo = Memo()
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -82,7 +82,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         in_chunks = self.pattern.pattern == SPLIT_PATTERN
-        return list_array(*encode_texts(texts, self._encode_chunks, self._chunks, in_chunks))
+        return list_array(*encode_texts(texts, self._encode_chunks, self._memo, in_chunks))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list, or one with an id that is null or unknown."""
@@ -102,7 +102,7 @@ class Vocabulary:
     def _merges(self) -> dict[tuple[int, int], int]:
         """The rank of each token under every two tokens that spell it."""
         merges = {}
-        tokens = [(rank, token) for rank, token in enumerate(self.tokens.to_pylist()) if token]
+        tokens = [(rank, token) for rank, token in enumerate(to_list(self.tokens)) if token]
         for cut in range(1, max(len(token) for _, token in tokens)):
             tokens = [(rank, token) for rank, token in tokens if len(token) > cut]
             lefts = self.ranks_of([token[:cut] for _, token in tokens]).tolist()
@@ -113,17 +113,14 @@ class Vocabulary:
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         matches = [self.pattern.findall(chunk.decode()) for chunk in chunks]
-        pre_tokens = list(dict.fromkeys(chain.from_iterable(matches)))
-        ranks = self.ranks_of([pre_token.encode() for pre_token in pre_tokens])
-        packed = {pre_token: rank.tobytes() for pre_token, rank in zip(pre_tokens, ranks, strict=True)}
-        misses = [pre_tokens[place] for place in np.flatnonzero(ranks == NO_TOKEN).tolist()]
-        merged = self._merged.encode([pre_token.encode() for pre_token in misses], self._merge_all)
-        packed.update(zip(misses, merged, strict=True))
+        pre_tokens = {pre_token: pre_token.encode() for pre_token in chain.from_iterable(matches)}
+        ranks = self.ranks_of(list(pre_tokens.values())).tolist()
+        packed = {
+            pre_token: array("i", self.merge(piece) if rank == NO_TOKEN else [rank]).tobytes()
+            for (pre_token, piece), rank in zip(pre_tokens.items(), ranks, strict=True)
+        }
         return [b"".join(map(packed.__getitem__, chunk)) for chunk in matches]
 
-    def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
-        return [array("i", self.merge(piece)).tobytes() for piece in pieces]
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add or replace ``ids``, the tokens of each row's whole text. A null or empty text has none.

@@ -53,8 +53,8 @@ def over_texts(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(function)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in text_slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (shared.value(texts[part]) for texts in batches for part in text_slices(texts))
 
     # Spark would otherwise repeat the call for every filter and field that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))
