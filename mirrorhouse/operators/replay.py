@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.functions.rows import has_null, other_columns, visibly_differs
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, applicable, is_delete, is_update
-from mirrorhouse.operators.grouping import KEY_HASH, look_up, reduce_by_key
+from mirrorhouse.operators.grouping import KEY_HASH, look_up, narrowed_to, reduce_by_key
 from mirrorhouse.operators.merge import new_keys
 
 
@@ -34,10 +34,11 @@ def replay_ledger(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     """Per batch, the table rows that it inserts, updates and deletes, and the table's size around it."""
     # A row's dates are its delete, its insert and then its updates. No date means never, or before all batches.
     dates = F.array_prepend(F.col("_life.written"), F.col("_deleted_on"))
-    events = _lives(target, changes, keys).select(F.posexplode(dates).alias("step", BATCH))
+    events = _lives(narrowed_to(target, changes, keys), changes, keys).select(F.posexplode(dates).alias("step", BATCH))
     step = F.col("step")
     per_batch = (
-        events.where((step > 0) | F.isnotnull(BATCH))
+        events.where(F.isnotnull(BATCH))
+        .unionByName(target.select(F.lit(1).alias("step")), allowMissingColumns=True)
         .unionByName(changes.select(BATCH).distinct(), allowMissingColumns=True)
         .groupBy(BATCH)
         .agg(

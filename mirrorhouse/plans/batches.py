@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from mirrorhouse.functions.rows import has_null
 from mirrorhouse.operators import backlog
 from mirrorhouse.operators.backlog import BATCH, CHANGE_ID, KIND, is_delete, is_update
-from mirrorhouse.operators.grouping import with_key_in, with_key_not_in
+from mirrorhouse.operators.grouping import narrowed_to, with_key_in, with_key_not_in
 from mirrorhouse.operators.images import change_feed, row_deltas
-from mirrorhouse.operators.merge import inserted_rows, is_touched, merge, surviving_rows
+from mirrorhouse.operators.merge import ACTION, DELETED, audit_counts, inserted_rows, is_touched, merge, surviving_rows
 from mirrorhouse.operators.repair import FATE, KEEP, best_copies, mark_surplus, repeated_keys
 from mirrorhouse.operators.replay import replay
 from mirrorhouse.plans.partitions import Partitioning, partition_table, require_in_key
@@ -45,6 +45,19 @@ def merge_batch(target: DataFrame, changes: DataFrame, keys: Sequence[str], null
     return merge(target, changes.where(is_update()), changes.where(is_delete()), keys, CHANGE_ID, null_safe)
 
 
+def touched_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``merge_batch`` that change. Most others are left out before any shuffle."""
+    return merge_batch(narrowed_to(target, changes, keys), changes, keys).where(is_touched())
+
+
+def preview_counts(target: DataFrame, changes: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
+    """Per ``group``, the rows that it has and those that a sync would insert, update and delete."""
+    touched = touched_rows(target, changes, keys).select(group, ACTION, DELETED)
+    rows = touched.unionByName(target.select(group), allowMissingColumns=True)
+    counts = audit_counts() | {"rows_before": F.count_if(F.isnull(ACTION))}
+    return rows.groupBy(group).agg(*(count.alias(name) for name, count in counts.items()))
+
+
 def sync_batch(table: Table, changes: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Table:
     """Apply ``changes`` as a single batch and publish the table."""
     rewrite = Rewrite(table, changes, keys)

@@ -74,8 +74,7 @@ def sync_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: count per term the rows that a sync would insert, update and delete, before approving it."""
     campus = Campus(spark, data_dir)
-    merged = batches.merge_batch(campus.copy(ENROLLMENT), campus.changes(), KEYS)
-    return merged.groupBy("term_code").agg(*(count.alias(name) for name, count in merge.audit_counts().items()))
+    return batches.preview_counts(campus.copy(ENROLLMENT), campus.changes(), KEYS, "term_code")
 
 
 def sync_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,8 @@ def sync_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the before and after images of all that a sync changes, for review, downstream tables and undo."""
     campus = Campus(spark, data_dir)
-    merged = batches.merge_batch(campus.copy(ENROLLMENT), campus.changes(), KEYS)
-    return campus.warehouse.log("change_feed").publish(images.change_feed(merged)).read()
+    touched = batches.touched_rows(campus.copy(ENROLLMENT), campus.changes(), KEYS)
+    return campus.warehouse.log("change_feed").publish(images.change_feed(touched)).read()
 
 
 def undo_sync(spark: SparkSession, data_dir: str) -> DataFrame:
