@@ -1,7 +1,7 @@
 """Narrow a mismatch down to small ranges of ids, exchanging nothing but counts and checksums of ranges.
 
 A range is a value of a ``group`` column and a prefix of an id. Each round has both sides sum up their rows in the
-ranges that are still open, two levels deeper. Sides that agree are thus done after one round of coarse checksums.
+ranges that are still open, a few levels deeper. Sides that agree are thus done after one round of coarse checksums.
 """
 
 from __future__ import annotations
@@ -16,27 +16,32 @@ from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.session import Tally
 from mirrorhouse.sources.storage import materialize
 
-# Each round scans both sides, so it decides several levels. More levels make its checksums more numerous.
-LEVELS_PER_ROUND = 2
-
 CHECKSUMS = ("checksum_low", "checksum_middle", "checksum_high")
 
 
 def differing_ranges(
-    source: DataFrame, target: DataFrame, group: str, id_column: str, step: int, longest: int, small_enough: int
+    source: DataFrame,
+    target: DataFrame,
+    group: str,
+    id_column: str,
+    step: int,
+    longest: int,
+    small_enough: int,
+    levels_per_round: int = 3,
 ) -> DataFrame:
     """The ranges in which the sides do not hold the same whole rows equally often, with their rows on each.
 
     A differing range is split into prefixes ``step`` longer, up to ``longest``, while it has more than
     ``small_enough`` rows on both sides together. A null id counts as empty, and a null group is a group.
+    Each round scans both sides, so more ``levels_per_round`` mean fewer scans but more checksums.
     """
     common = source.unionByName(target).schema
     sides = [_hashed(side.to(common), group, id_column) for side in (source, target)]
     lengths = range(0, longest + 1, step)
     is_open = (F.col("source_rows") + F.col("target_rows") > small_enough) & (F.col("prefix_length") + step <= longest)
     found, in_question = [], sides
-    for first in range(0, len(lengths), LEVELS_PER_ROUND):
-        levels = lengths[first : first + LEVELS_PER_ROUND]
+    for first in range(0, len(lengths), levels_per_round):
+        levels = lengths[first : first + levels_per_round]
         checksums = [range_checksums(side, group, levels[-1]) for side in in_question]
         goes_on = is_open & (F.col("prefix_length") == levels[-1])
         tally = Tally(open=F.count_if(goes_on))

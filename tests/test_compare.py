@@ -45,7 +45,7 @@ def test_finer_checksums_are_exchanged_only_for_ranges_that_differ(spark, monkey
     monkeypatch.setattr(drilldown, "range_checksums", counted)
     source = spark.range(100_000).selectExpr("'T' AS term", "lpad(id, 5, '0') AS id", "id AS number")
     target = source.where(source.number != lost).withColumn("number", source.number.cast("decimal(19,0)"))
-    found = drilldown.differing_ranges(source, target, "term", "id", step=1, longest=5, small_enough=4)
+    found = drilldown.differing_ranges(source, target, "term", "id", 1, longest=5, small_enough=4, levels_per_round=2)
     assert (exchanged, [row.id_prefix for row in found.collect()]) == (expected, [str(lost)] * (lost > 0))
 
 
