@@ -85,7 +85,9 @@ def staged_sizes(spark: SparkSession, path: str, dialect: Dialect, within: Seque
 
 def _in_pieces(records: DataFrame, place: Sequence[str], dialect: Dialect) -> DataFrame:
     """Each record's ``text``, the ``first_id`` of its piece and the byte at which it starts there, in one shuffle."""
-    ranged = records.withColumn("ids", F.shiftright("record_id", PIECE_ID_BITS)).repartition(*place, "ids")
+    # Each piece is a file of its own anyway, so there is nothing to gain from letting Spark merge these tasks.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = records.withColumn("ids", F.shiftright("record_id", PIECE_ID_BITS)).repartition(tasks, *place, "ids")
     decoded = ranged.select(*place, "ids", "record_id", dialect.decode(F.col("raw_text")).alias("text"))
     so_far = Window.partitionBy(*place, "ids").orderBy("record_id").rowsBetween(Window.unboundedPreceding, 0)
     size, before = F.octet_length("text") + 1, F.col("before")
