@@ -44,7 +44,7 @@ def vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabul
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Grades clean, mild and severe. The labels only say whether a text is toxic, so the toxic half is split."""
+    """Grades clean, mild and severe. The labels only say whether a text is toxic, so those that are get split."""
     return fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), "toxic", split_into=2)
 
 

@@ -75,7 +75,7 @@ def balance(
     ``copies`` is the rate rounded up or down, and depends on the rows alone, not on their order or partitions. A null
     source is a source, and one without a target gets 0. A target beyond reach gives ``max_copies`` of everything. A
     null or negative size counts as 0, and such a row has no bearing on the targets, so it stays once unless its
-    source's target is 0. Repeated rows are separate documents. The rows are shuffled once, in lots of bounded size.
+    source's target is 0. Repeated rows are separate documents. The rows are shuffled once, into small lots by key.
     """
     spark = docs.sparkSession
     ship_package(spark)
