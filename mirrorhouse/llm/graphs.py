@@ -16,6 +16,9 @@ from mirrorhouse.sources.storage import materialize
 Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 """Prepares a block of rows, and returns a function that picks from some of its rows those that match a given one."""
 
+# Blocks that only meet their leader are cut this much finer, since that spreads a group without repeating any row.
+FIRST_CUT_FINER_BY = 8
+
 _FOREST = "group bigint, node bigint, root bigint"
 
 
@@ -36,7 +39,8 @@ def connect_within(members: DataFrame, matcher: Matcher, block_weight: int) -> D
         return _grow_forest(matcher, tile)
 
     leader = F.max(F.struct("centrality", "node"))["node"].alias("leader")
-    shapes = members.groupBy("group").agg(_blocks(F.col("weight"), block_weight).alias("blocks"), leader)
+    first_blocks = _blocks(F.col("weight") * FIRST_CUT_FINER_BY, block_weight).alias("blocks")
+    shapes = members.groupBy("group").agg(first_blocks, leader)
     large = materialize(shapes.where("blocks > 1"), "large-groups")
 
     is_leader = F.col("node").eqNullSafe(F.col("leader"))
