@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from mirrorhouse.llm.arrays import bounds_of, distinct, hash_all, list_array, run_starts, scramble
+from mirrorhouse.llm.arrays import bounds_of, distinct, hash_all, list_array, run_starts, scramble, to_list
 from mirrorhouse.llm.words import Words
 
 SKETCH = "n_shingles bigint, set_hash binary, signature binary, bands array<bigint>"
@@ -65,7 +65,7 @@ class MinHash:
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The distinct shingles of each text, as sorted 64-bit hashes."""
         words = Words.of(pc.ascii_lower(texts))
-        hashes = hash_all(words.vocabulary.cast(pa.large_binary()).to_pylist())[words.codes]
+        hashes = hash_all(to_list(words.vocabulary.cast(pa.large_binary())))[words.codes]
         lengths = np.diff(words.bounds)
         words_left = np.repeat(words.bounds[1:], lengths) - np.arange(len(hashes))
         shingles = hashes
@@ -93,7 +93,7 @@ class MinHash:
 
     def unpack(self, signatures: pa.ChunkedArray) -> np.ndarray:
         """Signatures as 64-bit words, indexed by text, bit and word."""
-        return np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(len(signatures), self.bits, -1)
+        return np.frombuffer(b"".join(to_list(signatures)), np.uint64).reshape(len(signatures), self.bits, -1)
 
     def estimate(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The Jaccard similarity of one unpacked signature to others, from the minima that agree in all kept bits."""
