@@ -32,7 +32,10 @@ from mirrorhouse.llm.tasks import ship_package, text_slices, whole_text
 from mirrorhouse.operators.grouping import look_up
 from mirrorhouse.sources.storage import materialize
 
-PART_BYTES = 8 << 20
+# A part of a host is a quarter of what a task would get if all pages were dealt evenly, within these limits.
+PARTS_PER_TASK = 4
+SMALLEST_PART_BYTES = 128 << 10
+LARGEST_PART_BYTES = 8 << 20
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -65,7 +68,7 @@ def extract_main_text(
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
-    part_bytes: int = PART_BYTES,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """``(key, url, text, repeated_words)`` for each row; the last counts the words that were removed as repeats.
 
@@ -77,11 +80,8 @@ def extract_main_text(
     host = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
     rows = rows.withColumn("html", whole_text("html"))
-    parts = F.least(F.ceil(F.sum(F.octet_length("html") + 100) / part_bytes), F.count("*"))
-    sizes = rows.groupBy("host").agg(parts.alias("parts"), F.count("*").alias("host_pages"))
-    large = materialize(sizes.where("parts > 1"), "large-hosts")
-
-    part = F.pmod(F.xxhash64("key", "url", "html"), F.coalesce("parts", F.lit(1)))
+    large = _large_hosts(rows, part_bytes)
+    part = F.pmod(F.xxhash64("key", "url", "html", F.spark_partition_id()), F.coalesce("parts", F.lit(1)))
     dealt = look_up(rows, large, ["host"]).withColumn("part", part).groupBy("host", "part")
     both = dealt.cogroup(_hostwide_repeats(rows, large, rules).groupBy("host", "part"))
     schema = rows.select("key", "url").schema.add("text", "string").add("repeated_words", "long").toNullable()
@@ -122,6 +122,18 @@ class _Stream:
         return hashes.view(np.int64)
 
 
+def _large_hosts(rows: DataFrame, part_bytes: int | None) -> DataFrame:
+    """``(host, host_pages, parts)`` of the hosts that are cut. Even an empty page counts as some bytes."""
+    size = F.sum(F.octet_length("html") + 100).alias("bytes")
+    hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("host_pages"), size), "hosts")
+    if part_bytes is None:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        even_share = (hosts.agg(F.sum("bytes")).first()[0] or 0) // (PARTS_PER_TASK * tasks)
+        part_bytes = min(max(even_share, SMALLEST_PART_BYTES), LARGEST_PART_BYTES)
+    parts = F.least(F.ceil(F.col("bytes") / part_bytes), "host_pages").alias("parts")
+    return materialize(hosts.select("host", "host_pages", parts).where("parts > 1"), "large-hosts")
+
+
 def _hostwide_repeats(rows: DataFrame, large: DataFrame, rules: Boilerplate) -> DataFrame:
     """The repeated substrings of each large host, for each of its parts.
 
@@ -132,8 +144,9 @@ def _hostwide_repeats(rows: DataFrame, large: DataFrame, rules: Boilerplate) ->
     totals = counted.groupBy("host", "substring").agg(F.sum("pages").alias("pages")).where("pages > 1")
     sized = look_up(materialize(totals, "repeats"), large, ["host"], "inner")
     repeated = sized.where(F.col("pages") >= F.col("host_pages") * rules.least_share)
+    per_host = repeated.groupBy("host", "parts").agg(F.collect_list(F.struct("substring", "pages")).alias("repeats"))
     every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    return repeated.select(F.col("host").alias("host"), every_part.alias("part"), "substring", "pages")
+    return per_host.select("host", every_part.alias("part"), "repeats")
 
 
 def _count_substrings(rules: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +162,8 @@ def _extract_part(rules: Boilerplate, pages: pa.Table, hostwide: pa.Table) -> pa
     stream = _Stream(pages["html"], rules.least_tokens)
     counts, host_pages = stream.substrings.pages, pc.max(pages["host_pages"]).as_py()
     if host_pages:
-        known = pc.index_in(stream.substring_hashes(), hostwide["substring"])
-        counts = hostwide["pages"].take(known).fill_null(1).to_numpy()
+        substrings, their_pages = hostwide["repeats"].combine_chunks().flatten().flatten()
+        counts = their_pages.take(pc.index_in(stream.substring_hashes(), substrings)).fill_null(1).to_numpy()
     host_pages = host_pages or len(pages)
     spread = stream.substrings.cover(np.where(counts >= rules.repeated(host_pages), counts, 1)).tolist()
     texts, repeated_words = [], []
