@@ -37,6 +37,9 @@ PARTS_PER_TASK = 4
 SMALLEST_PART_BYTES = 128 << 10
 LARGEST_PART_BYTES = 8 << 20
 
+# Text beside a main heading counts so many times, which keeps an article ahead of a long thread of unmarked comments.
+TITLE_BONUS = 10
+
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -201,15 +204,21 @@ def _main_text(
 
 
 def _find_article(blocks: list[Block], spreads: list[list[int]]) -> Element:
-    """The element with the most words, each divided by its spread. Declared articles with a title come first."""
+    """The element with the most words, each divided by its spread. Declared articles come first."""
     weights, titled = defaultdict(float), set()
     for block, spread in zip(blocks, spreads, strict=True):
         if not block.element.is_furniture and not block.is_links:
-            holder = block.element.article or block.container
-            weights[holder] += len(block.words) * sum(1 / pages for pages in spread) / len(spread)
-            if block.element.tag == "h1":
-                titled.add(block.element.article)
-    return max(weights, key=lambda e: (e in titled, e.article is not None, weights[e]), default=Element("", 0))
+            holder, is_title = block.element.article or block.container, block.element.tag == "h1"
+            weight = len(block.words) * sum(1 / pages for pages in spread) / len(spread)
+            weights[holder] += weight / TITLE_BONUS if is_title else weight
+            if is_title:
+                titled.add(holder)
+
+    def rank(holder: Element) -> tuple[bool, bool, float]:
+        is_declared, has_title = holder.article is not None, holder in titled
+        return is_declared, is_declared and has_title, weights[holder] * (TITLE_BONUS if has_title else 1)
+
+    return max(weights, key=rank, default=Element("", 0))
 
 
 def _spread_of(blocks: list[Block], spreads: list[list[int]]) -> int:

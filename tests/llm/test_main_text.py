@@ -79,6 +79,13 @@ def test_markup_settles_what_a_single_page_cannot_show(spark):
     assert row.text.split("\n\n") == ["Café & tea", "One bold word and a link.", "1 < 2 !", "First", "Second"]
 
 
+def test_the_text_under_the_title_wins_over_longer_unmarked_comments(spark):
+    title, *body = article(0)
+    comments = "".join(f"<p>{sentence(number)}" for number in range(9))
+    page = f"<div><h1>The site</h1></div><div><h1>{title}</h1><p>{body[0]}<p>{body[1]}</div><div>{comments}</div>"
+    assert extract(spark, [(1, None, page)])[0].text == "\n\n".join(article(0))
+
+
 def test_odd_and_very_long_pages_have_defined_texts(spark):
     long_text = sentence("long", 400_000)
     cases = {
