@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorhouse.llm import bpe, corpus
-from mirrorhouse.llm.arrays import bounds_of
 from mirrorhouse.llm.language import identify_language
 from mirrorhouse.llm.licenses import scan_licenses
 from mirrorhouse.llm.main_text import extract_main_text
@@ -44,8 +39,7 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Write all documents to a token store, fetch each back through its index, and report its place and checksum."""
     encoder = DocumentEncoder.read(spark, corpus.tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
     store = write_token_store(corpus.table(spark, data_dir, "documents"), work_folder(spark, "tokens"), encoder)
-    checksum = F.arrow_udf(_crc32_of_ids, "bigint")("ids")
-    return store.read(spark).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    return store.read(spark, packed_as="<u4").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -85,8 +79,3 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the largest inner product, in steps of 1/256."""
     vectors = corpus.table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
-
-
-def _crc32_of_ids(id_lists: pa.Array) -> pa.Array:
-    ids, bounds = id_lists.flatten().to_numpy().astype("<u4"), bounds_of(id_lists.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], pa.int64())

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mirrorhouse.llm import token_index
-from mirrorhouse.llm.arrays import bounds_of, list_array, run_starts
+from mirrorhouse.llm.arrays import binary_array, bounds_of, list_array, run_starts
 from mirrorhouse.llm.chunks import Memo, encode_texts
 from mirrorhouse.llm.tasks import ship_package, text_slices, whole_text, with_fields
 from mirrorhouse.llm.token_index import SLOT, Key
@@ -109,15 +109,18 @@ class TokenStore:
             slot = token_index.find_one(index.read_at, fingerprint, locator)
         return None if slot is None else self._read_ids(slot["shard"], [slot["offset"]], [slot["n_tokens"]])
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, packed_as: str | None = None) -> DataFrame:
         """``fetch`` every document."""
-        return self.fetch(spark.read.parquet(f"{self.folder}/keys"), "key", "occurrence")
+        return self.fetch(spark.read.parquet(f"{self.folder}/keys"), "key", "occurrence", packed_as)
 
-    def fetch(self, wanted: DataFrame, key: str | None = None, occurrence: str | None = None) -> DataFrame:
+    def fetch(
+        self, wanted: DataFrame, key: str | None = None, occurrence: str | None = None, packed_as: str | None = None
+    ) -> DataFrame:
         """``(key, occurrence, start, n_tokens, ids)`` for each distinct key of ``wanted`` that is in the store.
 
         ``start`` counts the ids of all documents before it. Without an ``occurrence`` column, a key stands for its
-        first document. Only keys and places are shuffled, first by index file and then by stretch of a shard.
+        first document. ``ids`` is an array, or the bytes of one if ``packed_as`` names a numpy type such as ``<u4``.
+        Only keys and places are shuffled, first by index file and then by stretch of a shard.
         """
         ship_package(wanted.sparkSession)
         store = wanted.sparkSession.sparkContext.broadcast(self)
@@ -127,8 +130,8 @@ class TokenStore:
         by_file = _by_index_file(keys, len(self.index_files))
         places = by_file.applyInArrow(lambda rows: store.value._find_places(rows), f"{columns}, {_PLACE}")
         stretches = places.groupBy("shard", F.floor(F.col("offset") / TOKENS_PER_READ))
-        schema = f"{columns}, start bigint, n_tokens bigint, ids array<int>"
-        documents = stretches.applyInArrow(lambda rows: store.value._read_stretch(rows), schema)
+        schema = f"{columns}, start bigint, n_tokens bigint, ids {'binary' if packed_as else 'array<int>'}"
+        documents = stretches.applyInArrow(lambda rows: store.value._read_stretch(rows, packed_as), schema)
         return documents.withColumnRenamed("key", self.key)
 
     def _find_places(self, keys: pa.Table) -> pa.Table:
@@ -140,14 +143,15 @@ class TokenStore:
         places = {"shard": slots["shard"].copy()} | {name: slots[name].astype(np.int64) for name in SLOT.names[2:]}
         return pa.table({"key": keys["key"], "occurrence": keys["occurrence"], **places}).filter(is_found)
 
-    def _read_stretch(self, places: pa.Table) -> pa.Table:
+    def _read_stretch(self, places: pa.Table, packed_as: str | None) -> pa.Table:
         places = places.sort_by("offset")
         shard, offsets, lengths = places["shard"][0].as_py(), places["offset"].to_numpy(), places["n_tokens"].to_numpy()
         bounds = bounds_of(lengths)
         # Documents that follow each other are read in one go.
         runs = np.flatnonzero(run_starts(offsets - bounds[:-1]))
-        ids = self._read_ids(shard, offsets[runs], np.add.reduceat(lengths, runs)).astype(np.int32)
-        found = {"start": self.starts[shard] + offsets, "n_tokens": lengths, "ids": list_array(ids, bounds)}
+        ids = self._read_ids(shard, offsets[runs], np.add.reduceat(lengths, runs)).astype(packed_as or np.int32)
+        lists = binary_array(ids, bounds * ids.itemsize).cast(pa.binary()) if packed_as else list_array(ids, bounds)
+        found = {"start": self.starts[shard] + offsets, "n_tokens": lengths, "ids": lists}
         return pa.table({"key": places["key"], "occurrence": places["occurrence"], **found})
 
     def _read_ids(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
