@@ -6,8 +6,8 @@ margins, so some of the classifiers can be wrong. Nearness is an exponential los
 it does on that language (Escalera, Pujol and Radeva, 2010). If a second codeword is nearly as close, the text is
 ambiguous: too short, mixed, or in a script that was never seen.
 
-Training aggregates over all labelled texts twice, for the n-gram counts and for the bits' accuracy. Both results,
-and so the model, grow only with the number of languages.
+Training draws a bounded sample of each language's distinct texts, and aggregates over it twice, for the n-gram counts
+and for the bits' accuracy. The sample, both results and the model grow only with the number of languages.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.llm.arrays import bounds_of, list_array, owners, row_sums, scramble
-from mirrorhouse.llm.tasks import over_texts, ship_package, text_slices, whole_text, with_fields
+from mirrorhouse.llm.tasks import draw_from, over_texts, ship_package, text_slices, whole_text, with_fields
 from mirrorhouse.llm.words import Words
+from mirrorhouse.session import local_frame
+from mirrorhouse.sources.storage import materialize
 
 UNDETERMINED = "und"
 
@@ -83,12 +85,17 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores, leads], ["lang_pred", "score", "lead"])
 
 
-def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel:
-    """Learn from every row that has a language and a text with a letter. Without any, all texts will be ``und``."""
+def fit_languages(
+    labelled: DataFrame, lang: str = "lang", text: str = "text", texts_per_language: int = 5000
+) -> LanguageModel:
+    """Learn from about ``texts_per_language`` whole texts of each language, or from all that a rarer one has.
+
+    They are drawn by a hash of the text, and a text counts once however often it is repeated. Rows without a language,
+    or without a letter in their text, teach nothing. If there are no others, all texts will be ``und``.
+    """
     ship_package(labelled.sparkSession)
-    examples = labelled.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
-    if examples.select("lang").distinct().limit(MOST_LANGUAGES + 1).count() > MOST_LANGUAGES:
-        raise ValueError(f"{lang} has more than {MOST_LANGUAGES} values")
+    rows = labelled.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
+    examples = _draw_examples(rows.where(F.col("lang").isNotNull()), texts_per_language)
     counted = examples.mapInArrow(_count_grams, "lang string, bucket long, count double")
     totals = counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages = sorted(totals["lang"].unique().to_pylist())
@@ -127,6 +134,15 @@ def output_code(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
+def _draw_examples(rows: DataFrame, texts_per_language: int) -> DataFrame:
+    """Shares follow from the number of distinct texts, so that copies cannot crowd out a language's other texts."""
+    shares = rows.groupBy("lang").agg(texts_per_language / F.approx_count_distinct("text")).take(MOST_LANGUAGES + 1)
+    if len(shares) > MOST_LANGUAGES:
+        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    offered = rows.join(F.broadcast(local_frame(rows.sparkSession, shares, "lang string, share double")), "lang")
+    return materialize(offered.where(draw_from("text") < F.col("share")).drop("share").distinct(), "examples")
+
+
 def _classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Log ratios of the two sides' n-gram shares, scaled to put the closest language of each side at 1 and -1."""
     profiles = counts / counts.sum(axis=1, keepdims=True)

@@ -42,6 +42,11 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def draw_from(*values: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random, but is the same for equal ``values`` on every attempt."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 32) + 0.5) / 2**32
+
+
 def over_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str
 ) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorhouse.llm import corpus, queries
+from mirrorhouse.llm import corpus, language, queries
 from mirrorhouse.llm.language import fit_languages, identify_language, keep_identified, output_code
 from mirrorhouse.session import local_frame
 from tests.llm.support import by_id, documents, invented_words, read_table
@@ -18,8 +18,8 @@ ALPHABETS = {f"l{number:02d}": random.Random(number).sample(string.ascii_lowerca
 LABELLED = "lang string, text string"
 
 
-def text_in(language, seed, words=40):
-    return " ".join(invented_words(f"{language}{seed}", words, ALPHABETS[language]))
+def text_in(name, seed, words=40):
+    return " ".join(invented_words(f"{name}{seed}", words, ALPHABETS[name]))
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,23 @@ def test_no_language_one_language_and_a_tie(spark, names, expected):
     assert identify_language(documents(spark, ["same"]), model).select("lang_pred", "score").first() == expected
 
 
+def test_the_sample_is_bounded_keeps_rare_languages_whole_and_ignores_copies(spark):
+    common = [("l00", text_in("l00", seed, 5)) for seed in range(3000)]
+    rare = [("l01", text_in("l01", seed, 5)) for seed in range(3)]
+    plain, with_copies = (
+        sorted(language._draw_examples(local_frame(spark, rows, LABELLED), 200).collect())
+        for rows in (common + rare, rare * 2000 + common[::-1] + common[:1] * 3000)
+    )
+    assert plain == with_copies
+    assert plain[-3:] == sorted(rare) and len(plain) == pytest.approx(203, rel=0.25)
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_languages(local_frame(spark, [(name, "words") for name in "xyz"], LABELLED))
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, corpus_dir, tmp_path):
     docs = corpus.table(spark, corpus_dir, "documents")
     misleading = docs.withColumn("lang", F.when(corpus.is_held_out(), "xx").otherwise(F.col("lang")))
