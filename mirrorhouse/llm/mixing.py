@@ -7,7 +7,12 @@ entropy, ``sum(r log r - r + 1)``, while each source's tokens ``sum(size * r)``
     r = min(max_copies, exp(tilt * size))
 
 Newton's method finds the tilts. Each iteration is one Spark aggregation of the dual's gradient and curvature over
-the histogram of sizes. The rates are then rounded to whole copies so that the targets still hold.
+the histogram of sizes.
+
+The rates are then rounded to whole copies by Pareto sampling (Rosén, 1997). A draw gives each document a *step* on a
+scale, the lower the nearer its rate is to the next whole number, and those below a *cut* are rounded up. Each source
+has a cut for each class of lengths, placed so that its target still holds. A document's copies thus follow from its
+own key and size and one broadcast row per source, and the documents themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,9 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from mirrorhouse.llm.tasks import ship_package, unused_name
+from mirrorhouse.llm.arrays import bounds_of
+from mirrorhouse.llm.tasks import draw_from, ship_package, unused_name
 from mirrorhouse.session import local_frame
 from mirrorhouse.sources.storage import materialize
 
@@ -31,9 +36,9 @@ MOST_SOURCES = 200_000
 MOST_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-# A source is rounded in random lots of about this many documents or tokens, however large it is.
-DOCUMENTS_PER_LOT = 256
-TOKENS_PER_LOT = 2_000_000
+# However large a source is, its cuts are chosen from one count per step and class of lengths: 130,000 at most.
+STEPS = 1024
+CLASSES_PER_DOUBLING = 2
 
 # Under this tilt even a document of one token has reached a rate of 0 or the cap.
 _STEEPEST_TILT = 800.0
@@ -75,28 +80,25 @@ def balance(
     ``copies`` is the rate rounded up or down, and depends on the rows alone, not on their order or partitions. A null
     source is a source, and one without a target gets 0. A target beyond reach gives ``max_copies`` of everything. A
     null or negative size counts as 0, and such a row has no bearing on the targets, so it stays once unless its
-    source's target is 0. Repeated rows are separate documents. The rows are shuffled once, into small lots by key.
+    source's target is 0. Repeated rows all count, and those of a source that share key and size get equal copies.
+    ``docs`` is read twice.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     name, tokens = F.col(source).cast("string"), _tokens(size)
-    histogram = materialize(docs.groupBy(name.alias("source"), tokens.alias("size")).count(), "sizes")
+    draw = draw_from(key, tokens)
+    sized = materialize(docs.select(name.alias("source"), tokens.alias("size"), draw.alias("draw")), "sizes")
+    tilts = _solve(materialize(sized.groupBy("source", "size").count(), "histogram"), targets, max_copies, by_length)
+    sources = materialize(tilts.join(_cuts(sized, tilts, max_copies, by_length), "place", "left"), "sources")
+
     plan = unused_name(docs, "plan")
-    sources = _solve(histogram, targets, max_copies, by_length).select(F.struct("*").alias(plan))
     own = F.col(plan)
     tilted = _rate(own["tilt"] * (tokens if by_length else 1), max_copies)
-    draw = F.xxhash64(key, tokens)
-    rated = docs.join(F.broadcast(sources), name.eqNullSafe(own["source"])).withColumns(
-        {
-            "source_size": own["size"],
-            "target": own["target"],
-            "rate": F.when(tokens > 0, tilted).otherwise((own["target"] > 0).cast("double")),
-            plan: F.struct(own["source"].alias("source"), F.pmod(draw, own["lots"]).alias("lot"), tokens, draw),
-        }
-    )
-    schema = StructType([*rated.drop(plan, "copies").schema, StructField("copies", IntegerType())])
-    lots = rated.drop("copies").groupBy(own["source"], own["lot"])
-    return lots.applyInArrow(lambda lot: _round_lot(lot, plan), schema)
+    rate = F.when(tokens > 0, tilted).otherwise((own["target"] > 0).cast("double"))
+    extra_copy = F.when(_step(rate, draw) < F.get(own["cuts"], _length_class(tokens)), 1).otherwise(0)
+    copies = (F.floor(rate) + extra_copy).cast("int")
+    planned = docs.join(F.broadcast(sources.select(F.struct("*").alias(plan))), name.eqNullSafe(own["name"]))
+    added = {"source_size": own["tokens"], "target": own["target"], "rate": rate, "copies": copies}
+    return planned.withColumns(added).drop(plan)
 
 
 def repeat_copies(mix: DataFrame) -> DataFrame:
@@ -105,33 +107,30 @@ def repeat_copies(mix: DataFrame) -> DataFrame:
     return mix.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
 
 
-def round_rates(sizes: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    """Round the rates of documents that are sorted by falling size, keeping ``sum(size * rate)`` nearly as it is.
+def choose_cuts(tokens: np.ndarray, owed: np.ndarray) -> np.ndarray:
+    """The cut of each class of lengths, given its ``tokens`` at each step and those ``owed`` to it by rounding up.
 
-    Each document passes its rounding error on to the next, so the shortest ones make up for the longest. That rule
-    gives way only where the documents still to come could not make up for it.
+    Classes come by rising length. Each passes its rounding error on to the next shorter one, so the shortest documents
+    make up for the longest. That rule gives way only where the classes still to come could not make up for it.
     """
-    copies = np.floor(rates).astype(np.int32)
-    places = np.flatnonzero(rates > copies)
-    fractions = (sizes * (rates - copies))[places]
-    owed, to_come, error = float(fractions.sum()), int(sizes[places].sum()), 0.0
-    for place, size, fraction in zip(places.tolist(), sizes[places].tolist(), fractions.tolist(), strict=True):
-        to_come -= size
-        excess, shortfall = size - owed, owed - to_come
-        rounds_up = excess < shortfall if max(excess, shortfall) > 0 else error + fraction >= size / 2
-        copies[place] += rounds_up
-        owed -= size * rounds_up
-        error += fraction - size * rounds_up
-    return copies
+    taken = np.cumsum(np.pad(tokens, [(0, 0), (1, 0)]), axis=1)
+    shorter_tokens, shorter_owed = bounds_of(taken[:, -1]), np.cumsum(owed) - owed
+    cuts, still_owed = np.zeros(len(owed), np.int16), owed.sum()
+    for length in np.flatnonzero(taken[:, -1])[::-1]:
+        rest = still_owed - taken[length]
+        beyond_repair = np.abs(rest - np.clip(rest, 0, shorter_tokens[length]))
+        cuts[length] = np.lexsort((np.abs(rest - shorter_owed[length]), beyond_repair))[0]
+        still_owed = rest[cuts[length]]
+    return cuts
 
 
 def _solve(histogram: DataFrame, targets: Targets, max_copies: int, by_length: bool) -> DataFrame:
-    """``(source, size, target, lots, tilt)``. The dual's Hessian is diagonal, as sources share no document."""
+    """``(place, name, tokens, target, tilt)`` per source. The dual's Hessian is diagonal, as they share no document."""
     totals = _source_totals(histogram)
-    names = [name for name, _, _ in totals]
+    names = list(totals)
     if callable(targets):
-        targets = targets({name: size for name, size, _ in totals})
-    supply = max_copies * np.array([size for _, size, _ in totals], float)
+        targets = targets(dict(totals))
+    supply = max_copies * np.array(list(totals.values()), float)
     wanted = np.clip(np.array([targets.get(name, 0) for name in names], float), 0, supply)
     tilts = np.select([wanted == 0, wanted == supply], [-_STEEPEST_TILT, _STEEPEST_TILT], 0.0)
     low, high = np.full(len(names), -_STEEPEST_TILT), np.full(len(names), math.log(max_copies))
@@ -147,10 +146,10 @@ def _solve(histogram: DataFrame, targets: Targets, max_copies: int, by_length: b
     else:
         raise ArithmeticError(f"the rates have not converged after {MOST_ITERATIONS} iterations")
     rows = [
-        (name, size, float(targets.get(name, 0)), 1 + max(count // DOCUMENTS_PER_LOT, size // TOKENS_PER_LOT), tilt)
-        for (name, size, count), tilt in zip(totals, tilts.tolist(), strict=True)
+        (place, name, totals[name], float(targets.get(name, 0)), tilt)
+        for place, (name, tilt) in enumerate(zip(names, tilts.tolist(), strict=True))
     ]
-    return local_frame(histogram.sparkSession, rows, "source string, size long, target double, lots long, tilt double")
+    return local_frame(histogram.sparkSession, rows, "place int, name string, tokens long, target double, tilt double")
 
 
 def _dual_terms(
@@ -167,11 +166,33 @@ def _dual_terms(
     return np.array(sorted(cells.groupBy("place").agg(F.sum(taken), F.sum(slope)).collect())).reshape(-1, 3).T[1:]
 
 
-def _round_lot(lot: pa.Table, plan: str) -> pa.Table:
-    *_, sizes, draws = (field.to_numpy() for field in lot[plan].flatten())
-    order = np.lexsort((draws, -sizes))
-    copies = round_rates(sizes[order], lot["rate"].to_numpy()[order])
-    return lot.drop_columns(plan).append_column("copies", pa.array(copies[np.argsort(order)]))
+def _cuts(sized: DataFrame, tilts: DataFrame, max_copies: int, by_length: bool) -> DataFrame:
+    """``(place, cuts)`` for each source that has a rate to round."""
+    size = F.col("size")
+    rate = _rate(F.col("tilt") * (size if by_length else 1), max_copies)
+    rated = sized.where(size > 0).join(F.broadcast(tilts), F.col("source").eqNullSafe(F.col("name")))
+    cells = rated.groupBy("place", _length_class(size).alias("length"), _step(rate, F.col("draw")).alias("step"))
+    # Decimals add up to the same in any order, so a rerun finds the same cuts.
+    owed = F.sum((size * (rate % 1)).cast("decimal(25, 6)")).cast("double")
+    counted = cells.agg(F.sum(size).alias("tokens"), owed.alias("owed")).where(F.col("step") < STEPS)
+    return counted.groupBy("place").applyInArrow(_cut_source, "place int, cuts array<smallint>")
+
+
+def _cut_source(cells: pa.Table) -> pa.Table:
+    lengths, steps = cells["length"].to_numpy(), cells["step"].to_numpy()
+    tokens, owed = (np.zeros((lengths.max() + 1, STEPS), kind) for kind in (np.int64, float))
+    tokens[lengths, steps], owed[lengths, steps] = cells["tokens"].to_numpy(), cells["owed"].to_numpy()
+    return pa.table({"place": cells["place"][:1], "cuts": [choose_cuts(tokens, owed.sum(axis=1))]})
+
+
+def _step(rate: Column, draw: Column) -> Column:
+    """Below ``STEPS / 2`` with the probability of the rate's fraction. A whole rate gets ``STEPS``, beyond all cuts."""
+    against, in_favour = draw * (1 - rate % 1), (1 - draw) * (rate % 1)
+    return F.floor(against / (against + in_favour) * STEPS).cast("int")
+
+
+def _length_class(tokens: Column) -> Column:
+    return F.floor(F.log2(tokens) * CLASSES_PER_DOUBLING).cast("int")
 
 
 def _rate(exponent: Column, max_copies: int) -> Column:
@@ -182,10 +203,10 @@ def _tokens(size: str) -> Column:
     return F.greatest(F.col(size).cast("bigint"), F.lit(0))
 
 
-def _source_totals(histogram: DataFrame) -> list[tuple[Source, int, int]]:
-    """The name, tokens and documents of each source."""
-    totals = histogram.groupBy("source").agg(F.expr("sum(size * count)"), F.sum("count"))
+def _source_totals(histogram: DataFrame) -> dict[Source, int]:
+    """The tokens of each source, by name and with null last."""
+    totals = histogram.groupBy("source").agg(F.expr("sum(size * count)"))
     rows = totals.orderBy(F.asc_nulls_last("source")).limit(MOST_SOURCES + 1).collect()
     if len(rows) > MOST_SOURCES:
         raise ValueError(f"a mix can have at most {MOST_SOURCES} sources; group them first")
-    return rows
+    return dict(rows)

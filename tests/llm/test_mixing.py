@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from mirrorhouse.llm import mixing, queries, queries_sql
 from mirrorhouse.llm.words import word_count
 from mirrorhouse.session import local_frame
 from tests.llm.support import by_id, documents, run_sql, with_clashes
-from tests.support import settings
+from tests.support import plan_of, settings
 
 SIZED = "doc_id bigint, source string, size bigint"
 
@@ -57,10 +58,29 @@ def test_without_the_length_all_documents_of_a_source_have_one_rate(spark):
 
 
 def test_short_documents_make_up_for_the_rounding_of_long_ones():
-    sizes = np.array([1000, 40, 30, 20, 10])
-    assert mixing.round_rates(sizes, np.full(5, 0.05)).tolist()[0] == 0
-    assert abs(sizes @ mixing.round_rates(sizes, np.full(5, 0.05)) - 55) <= 5
-    assert abs(sizes @ mixing.round_rates(sizes, np.full(5, 1.95)) - 2145) <= 5
+    sizes = np.array([10, 20, 30, 40, 1000])
+
+    def extra_copies(fraction):
+        """With a single step and a class for each document, its cut is its extra copy."""
+        return mixing.choose_cuts(sizes[:, None], fraction * sizes)
+
+    assert extra_copies(0.05)[-1] == 0
+    assert abs(sizes @ extra_copies(0.05) - 55) <= 5
+    assert abs(sizes @ (1 + extra_copies(0.95)) - 2145) <= 5
+
+
+def test_documents_are_rounded_up_as_often_as_their_rates_say_and_never_shuffled(spark):
+    mix = mixing.balance(local_frame(spark, random_documents(20_000), SIZED), scaled)
+    assert not re.search(r"\bExchange|Python|Arrow", plan_of(mix))
+    tenths = mix.groupBy(F.floor(F.col("rate") * 10)).agg(F.count("*"), F.avg(F.col("copies") - F.col("rate")))
+    assert all(abs(bias) < 2 / math.sqrt(count) for _, count, bias in tenths.collect())
+
+
+def test_other_rows_make_up_for_one_that_is_repeated_as_a_third_of_its_source(spark):
+    rows = [(key, "a", size) for key, _, size in random_documents(2000)] + [(None, "a", 150)] * 1000
+    mix = mixing.balance(local_frame(spark, rows, SIZED), lambda sizes: {"a": 1.4 * sizes["a"]}).collect()
+    assert len({row.copies for row in mix if row.doc_id is None}) == 1
+    assert totals(mix, "copies")["a"] == pytest.approx(mix[0].target, rel=2e-3)
 
 
 def test_odd_rows_and_unreachable_targets_have_defined_copies(spark):
