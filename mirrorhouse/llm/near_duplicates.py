@@ -52,11 +52,20 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), key: str = "doc_id", text: str = "text", block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """One row of each group, with all its columns unchanged: that with the smallest key, or one of several such."""
-    groups = _groups(docs, minhash, key, text, block_size).where("id = smallest")
-    kept = materialize(groups.groupBy("id", "root").agg(F.min("text_hash").alias("text_hash")).drop("root"), "kept")
+    """One row of each group, with all its columns unchanged: that with the smallest key, or one of several such.
+
+    The rows are only checked against a list of those that go or are repeated, so none is shuffled while that list is
+    small enough to broadcast. Rows that repeat both key and text are reduced to one in a second pass, if there are any.
+    """
+    groups = _groups(docs, minhash, key, text, block_size)
+    firsts = groups.where("id = smallest").groupBy("id", "root").agg(F.min("text_hash").alias("text_hash"))
+    fates = groups.groupBy(*_ROW).count().join(firsts.select(*_ROW, F.lit(True).alias("stays")), _ROW, "left")
+    listed = materialize(fates.where("stays IS NULL OR count > 1").drop("count"), "surplus")
     rows = docs.select(*_row_identity(key, text), F.struct("*").alias("row"))
-    return rows.dropDuplicates(_ROW).join(kept, _ROW, "left_semi").select("row.*")
+    kept, repeated = look_up(rows, listed, _ROW, "left_anti"), listed.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(look_up(rows, repeated, _ROW, "left_semi").dropDuplicates(_ROW))
+    return kept.select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, block_size: int) -> DataFrame:

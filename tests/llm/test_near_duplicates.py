@@ -12,7 +12,7 @@ from mirrorhouse.llm.minhash import MinHash
 from mirrorhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from mirrorhouse.session import local_frame
 from tests.llm.support import ODD_TEXTS, documents, invented_words, run_sql, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -86,6 +86,12 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_keys(spark, no_
     assert bag(row[:2] for row in kept.collect()) == bag([rows[0], *rows[3:7], rows[8]])
 
 
+def test_dropping_a_few_copies_shuffles_none_of_the_other_rows(spark):
+    kept = drop_near_duplicates(documents(spark, ["one text", "another", "ONE  text", None, None]))
+    assert not re.search(r"\bExchange", plan_of(kept))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3, 4]
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
