@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mirrorhouse.functions.rows import has_null, other_columns
 from mirrorhouse.operators import bloom
@@ -130,10 +131,20 @@ def _salted_hashes(rows: DataFrame, keys: Sequence[Column]) -> tuple[Column, Col
         return key_hash, key_hash
     is_hot = key_hash.isin(list(hot))
     slices = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))[key_hash]
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)).otherwise(0)
+    content = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *content), slices)).otherwise(0)
     return key_hash + salt, F.explode(F.sequence(key_hash, key_hash + F.when(is_hot, slices - 1).otherwise(0)))
 
 
+def _is_hashable(data_type: T.DataType) -> bool:
+    """Spark refuses to hash maps and variants, at any depth."""
+    if isinstance(data_type, T.StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, T.MapType | T.VariantType)
+
+
 def _slices_by_hash(hashes: DataFrame) -> dict[int, int]:
     """Into how many slices each hot key is cut. No more keys can be hot than there are slices in all."""
     slices = SLICES_PER_PARTITION * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -188,3 +188,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
         plan = plan_of(reconciliation.reconcile_control_totals(spark, small_dir))
     assert "EqualTo(src_sys_id,CS)" in plan
     assert "remark" not in plan
+
+
+def test_a_hot_key_is_salted_beside_columns_that_cannot_be_hashed(spark, no_broadcasts):
+    rows = spark.range(300).selectExpr("greatest(id, 99) AS key", "struct(array(map('id', id))) AS details")
+    unmatched = look_up(rows, spark.range(100, 300).toDF("key"), ["key"], "left_anti")
+    assert sorted(row.details[0][0]["id"] for row in unmatched.collect()) == list(range(100))
