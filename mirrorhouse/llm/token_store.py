@@ -22,7 +22,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from urllib.parse import quote
 
@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -39,6 +39,8 @@ from mirrorhouse.llm.arrays import binary_array, bounds_of, list_array, run_star
 from mirrorhouse.llm.chunks import Memo, encode_texts
 from mirrorhouse.llm.tasks import ship_package, text_slices, whole_text, with_fields
 from mirrorhouse.llm.token_index import SLOT, Key
+from mirrorhouse.operators.grouping import look_up
+from mirrorhouse.session import local_frame
 from mirrorhouse.sources import storage
 
 TOKENS_PER_SHARD = 1 << 29
@@ -47,6 +49,9 @@ KEYS_PER_INDEX_FILE = 1 << 18
 # A bulk read hands out the shards in stretches of this many ids.
 TOKENS_PER_READ = 1 << 17
 
+# Documents that share a key are ordered by so many of their first characters, and then by a hash of the whole text.
+ORDERING_CHARACTERS = 32
+
 _PLACE = "shard int, offset bigint, n_tokens bigint"
 
 
@@ -126,7 +131,7 @@ class TokenStore:
         store = wanted.sparkSession.sparkContext.broadcast(self)
         number = F.col(occurrence).cast("int") if occurrence else F.lit(0)
         keys = wanted.select(F.col(key or self.key).alias("key"), number.alias("occurrence")).distinct()
-        columns = _key_columns(keys)
+        columns = f"{_key_column(keys)}, occurrence int"
         by_file = _by_index_file(keys, len(self.index_files))
         places = by_file.applyInArrow(lambda rows: store.value._find_places(rows), f"{columns}, {_PLACE}")
         stretches = places.groupBy("shard", F.floor(F.col("offset") / TOKENS_PER_READ))
@@ -174,31 +179,40 @@ def write_token_store(
     """Encode every whole text and write a new store, shuffling the texts once, by ranges of their keys.
 
     Keys are integers or strings, and a null key is a key that sorts last. A null or empty text is stored as the end
-    id alone. Rows with one key are all stored, as its occurrences 0, 1, ... in the order of their texts. Other columns
-    are ignored, and no rows give an empty store. A shard ends soon after ``tokens_per_shard``, between documents.
+    id alone. Rows with one key are all stored, as its occurrences 0, 1, ... in an order that their texts decide, and
+    by several tasks if they are many. Other columns are ignored, and no rows give an empty store. A shard ends soon
+    after ``tokens_per_shard``, between documents.
     """
     spark = docs.sparkSession
     folder = storage.full_uri(spark, folder)
     if storage.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     ship_package(spark)
-    in_order = F.col("key").asc_nulls_last()
-    texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).repartitionByRange(in_order)
-    numbered = texts.withColumn("occurrence", F.row_number().over(Window.partitionBy("key").orderBy("text")) - 1)
+    texts = _in_key_order(docs.select(F.col(key).alias("key"), whole_text(text).alias("text")))
     write = partial(_write_shards, folder, spark.sparkContext.broadcast(encoder), tokens_per_shard)
-    schema = f"{_key_columns(texts)}, file string, offset bigint, n_tokens bigint"
-    numbered.sortWithinPartitions(in_order, "occurrence").mapInArrow(write, schema).write.parquet(f"{folder}/keys")
+    schema = f"{_key_column(texts)}, file string, row bigint, offset bigint, n_tokens bigint"
+    places = storage.materialize(texts.mapInArrow(write, schema), "places")
 
-    keys = spark.read.schema(schema).parquet(f"{folder}/keys")
-    shards = sorted(keys.groupBy("file").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("keys")).collect())
+    shards = sorted(places.groupBy("file").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")).collect())
+    _number_occurrences(places, shards).write.parquet(f"{folder}/keys")
     starts = bounds_of([shard.tokens for shard in shards]).tolist()
-    store = TokenStore(folder, key, encoder.id_bytes, [shard.file for shard in shards], starts, [])
-    file_count = max(math.ceil(sum(shard.keys for shard in shards) / KEYS_PER_INDEX_FILE), len(shards), 1)
-    store = replace(store, index_files=_write_index(store, keys, file_count))
+    file_count = max(math.ceil(sum(shard.rows for shard in shards) / KEYS_PER_INDEX_FILE), len(shards), 1)
+    index_files = _write_index(folder, spark.read.parquet(f"{folder}/keys"), file_count)
+    store = TokenStore(folder, key, encoder.id_bytes, [shard.file for shard in shards], starts, index_files)
     storage.create_note(spark, f"{folder}/manifest.json", json.dumps(asdict(store)))
     return store
 
 
+def _in_key_order(texts: DataFrame) -> DataFrame:
+    """Sort without sampling whole texts. The input partition comes last, so that even equal rows can be cut apart."""
+    ties = {
+        "opening": F.left("text", F.lit(ORDERING_CHARACTERS)),
+        "text_hash": F.xxhash64("text"),
+        "origin": F.spark_partition_id(),
+    }
+    return texts.withColumns(ties).orderBy(F.asc_nulls_last("key"), *ties).drop(*ties)
+
+
 def _write_shards(
     folder: str, encoder: Broadcast[DocumentEncoder], tokens_per_shard: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -210,22 +224,32 @@ def _write_shards(
                 current.close()
                 name = f"shards/{task:07d}-{shard_count:05d}-{uuid.uuid4().hex}.ids"
                 shard = current.enter_context(_create(f"{folder}/{name}"))
-                shard_count, written = shard_count + 1, 0
+                shard_count, rows, written = shard_count + 1, 0, 0
             ids, bounds = encoder.value.encode(docs["text"])
             shard.write(ids.tobytes())
-            places = {"file": pa.repeat(name, len(docs)), "offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}
-            written += len(ids)
-            yield pa.record_batch({"key": docs["key"], "occurrence": docs["occurrence"], **places})
-
-
-def _write_index(store: TokenStore, keys: DataFrame, file_count: int) -> list[str | None]:
-    folder = store.folder
-    shard_numbers = keys.sparkSession.sparkContext.broadcast({name: n for n, name in enumerate(store.shards)})
-
+            places = {"row": rows + np.arange(len(docs)), "offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}
+            rows, written = rows + len(docs), written + len(ids)
+            yield pa.record_batch({"key": docs["key"], "file": pa.repeat(name, len(docs)), **places})
+
+
+def _number_occurrences(places: DataFrame, shards: list[Row]) -> DataFrame:
+    """The rows of a key follow each other, so a row's occurrence is its distance from the first of them."""
+    rows_before = bounds_of([shard.rows for shard in shards]).tolist()
+    listed = [(shard.file, number, rows_before[number]) for number, shard in enumerate(shards)]
+    per_shard = local_frame(places.sparkSession, listed, "file string, shard int, rows_before bigint")
+    # Inside a struct, a null key equals itself.
+    overall = {"row": F.col("rows_before") + F.col("row"), "boxed_key": F.struct("key")}
+    rows = look_up(places, per_shard, ["file"], "inner").withColumns(overall)
+    runs = rows.groupBy("boxed_key").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
+    repeated = storage.materialize(runs.where("first_row < last_row"), "repeated-keys")
+    occurrence = (F.col("row") - F.coalesce("first_row", "row")).cast("int").alias("occurrence")
+    return look_up(rows, repeated, ["boxed_key"]).select("key", occurrence, "shard", "offset", "n_tokens")
+
+
+def _write_index(folder: str, keys: DataFrame, file_count: int) -> list[str | None]:
     def write_file(rows: pa.Table) -> pa.Table:
         slots = np.zeros(len(rows), SLOT)
-        slots["shard"] = [shard_numbers.value[name] for name in rows["file"].to_pylist()]
-        for field in ("fingerprint", "offset", "n_tokens"):
+        for field in SLOT.names:
             slots[field] = rows[field].to_numpy()
         number = rows["index_file"][0].as_py()
         name = f"index/{number:07d}-{uuid.uuid4().hex}.mph"
@@ -246,8 +270,8 @@ def _by_index_file(keys: DataFrame, file_count: int) -> GroupedData:
     return hashed.withColumn("index_file", F.pmod("fingerprint", F.lit(file_count))).groupBy("index_file")
 
 
-def _key_columns(rows: DataFrame) -> str:
-    return f"key {rows.schema['key'].dataType.simpleString()}, occurrence int"
+def _key_column(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}"
 
 
 def _splits_at_words(definition: dict) -> bool:

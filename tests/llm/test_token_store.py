@@ -66,6 +66,19 @@ def test_null_and_repeated_keys_are_all_stored(spark, tmp_path, encoder, expecte
         write_token_store(docs, str(tmp_path), encoder, key="url")
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_key_with_most_rows_is_written_by_many_tasks(spark, tmp_path, encoder, expected_ids, no_broadcasts, hot):
+    key, text = f"if(id % 6 = 0, id, {hot or 'NULL'}) AS doc_id", "if(id % 6 < 3, string(id), 'the same') AS text"
+    docs = spark.range(600, numPartitions=6).selectExpr(key, text)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = write_token_store(docs, str(tmp_path), encoder)
+    assert max(np.diff(store.starts)) < store.starts[-1] / 4
+    stored, ordered = store.read(spark).sort("start").collect(), docs.sort(docs.doc_id.asc_nulls_last(), "text")
+    assert [(row.doc_id, row.ids) for row in stored] == [(key, expected_ids(text)) for key, text in ordered.collect()]
+    assert [row.occurrence for row in stored if row.doc_id == hot] == list(range(500))
+    assert store.get(hot, 499).tolist() == expected_ids("the same")
+
+
 def test_no_documents_give_an_empty_store(spark, tmp_path, encoder):
     store = write_token_store(documents(spark, []), str(tmp_path), encoder)
     assert (store.shards, store.get(0), store.read(spark).collect()) == ([], None, [])
