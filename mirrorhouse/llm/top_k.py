@@ -165,7 +165,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-    """Put each row into one block of its ``own`` side by its key, so that equal vectors are spread too."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("key", "vector"), F.lit(own_blocks)).cast("int"))
+    """Put each row into one block of its ``own`` side. Its key spreads equal vectors, and its partition equal rows."""
+    lot = F.xxhash64("key", "vector", F.spark_partition_id())
+    placed = rows.withColumn(own, F.pmod(lot, F.lit(own_blocks)).cast("int"))
     repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
     return repeated.groupBy("query_block", "row_block")

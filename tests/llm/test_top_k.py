@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from mirrorhouse.llm import queries, queries_sql
-from mirrorhouse.llm.top_k import SortedLists, quantize, top_k
+from mirrorhouse.llm.top_k import SortedLists, _deal, quantize, top_k
 from mirrorhouse.session import local_frame
 from tests.llm.support import run_sql, with_clashes
 from tests.support import plan_of
@@ -48,6 +48,13 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert top_k(vectors, vectors.limit(0), 1).collect() == top_k(vectors.limit(0), vectors, 1).collect() == []
 
 
+def test_the_copies_of_one_row_are_spread_over_blocks_and_all_compete(spark):
+    rows = spark.range(600, numPartitions=12).selectExpr("if(id < 3, id, 3) AS key", "array(9 - key) AS vector")
+    assert max(row["count"] for row in _deal(rows, "row_block", 20, "query_block", 1).count().collect()) < 200
+    found = top_k(rows.where("key = 0"), rows, 4, key="key", rows_per_block=30)
+    assert sorted(found.collect()) == [(0, 1, 1, 72), (0, 2, 2, 63), (0, 3, 3, 54), (0, 4, 3, 54)]
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     vectors = local_frame(spark, [(0, [2**40]), (1, [2**40])], VECTORS)
     with pytest.raises(Exception, match="may not fit 64 bits"):
