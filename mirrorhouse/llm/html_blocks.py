@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Elements whose content is never shown as text.
 INVISIBLE = frozenset("script style title noscript template svg canvas iframe object select textarea button".split())
@@ -39,12 +40,15 @@ class Element:
     """An element that holds the page's blocks from ``start`` up to ``stop``.
 
     ``article`` is the innermost element around it, or itself, that is declared as an article or as the main part.
+    ``is_named`` says that its class, id or role is one of furniture, and ``is_furniture`` that it is taken for such.
     """
 
     tag: str
     start: int
     parent: Element | None = None
     article: Element | None = None
+    is_main: bool = False
+    is_named: bool = False
     is_furniture: bool = False
     is_invisible: bool = False
     stop: int = 0
@@ -80,13 +84,37 @@ def split_blocks(html: str) -> list[Block]:
     # The standard parser gives up on unknown marked sections, which browsers read as comments.
     parser.feed(html.replace("<![", "<!"))
     parser.close()
+    _mark_furniture(parser.elements, parser.blocks)
     return parser.blocks
 
 
+def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Decide from the outside in which elements are furniture.
+
+    Some sites wrap a whole page in a form, or name its layout after the sidebar. Such a *frame* holds a main heading
+    and most of the page's paragraph text, and is no furniture.
+    """
+    titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    words = [0, *accumulate(len(block.words) * (block.element.tag == "p") for block in blocks)]
+
+    def is_frame(element: Element) -> bool:
+        may_frame = element.tag == "form" or element.tag not in FURNITURE
+        has_title = titles[element.stop] > titles[element.start]
+        return may_frame and has_title and 2 * (words[element.stop] - words[element.start]) > words[-1]
+
+    for element in elements:
+        parent = element.parent
+        in_article_header = parent.tag == "header" and parent.article and not parent.parent.is_furniture
+        if not element.is_main and not (in_article_header and element.tag in HEADINGS):
+            is_marked = element.is_named or element.tag in FURNITURE
+            element.is_furniture = parent.is_furniture or (is_marked and not is_frame(element))
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.elements: list[Element] = []
         self._open = [Element("", 0)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
@@ -110,14 +138,13 @@ class _BlockParser(HTMLParser):
         elif not (is_invisible or is_named or self._open_tags[tag]):
             return
         parent = self._open[-1]
-        element = Element(tag, len(self.blocks), parent, parent.article)
+        is_main = "main" in (tag, attributes.get("role"))
+        element = Element(tag, len(self.blocks), parent, parent.article, is_main, is_named)
         # Furniture within a line, such as a share link, is simply left out of it.
         element.is_invisible = parent.is_invisible or is_invisible or (is_named and tag not in BLOCKS)
-        is_main = "main" in (tag, attributes.get("role"))
-        is_title = tag in HEADINGS and parent.tag == "header" and parent.article and not parent.parent.is_furniture
-        element.is_furniture = not (is_main or is_title) and (parent.is_furniture or is_named or tag in FURNITURE)
         if is_main or "article" in (tag, attributes.get("role")):
             element.article = element
+        self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 

@@ -67,6 +67,18 @@ def test_repetition_alone_reveals_the_article_however_the_host_is_cut(spark):
     assert extract(spark, rows, part_bytes=2000) == whole
 
 
+def test_a_form_or_layout_around_the_whole_page_is_no_furniture(spark):
+    title, first, second = article(0)
+    content = (
+        f"<nav>Home</nav><div><h1>{title}</h1><p>{first}<form><p>Search</form><p>{second}</div>"
+        f"<div class='sidebar'><h1>More</h1><p>{sentence('teaser')}</div>"
+        f"<div class='comments'><p>{sentence('comment', 200)}</div>"
+    )
+    frames = ["<form id='page'>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<form>{}", "<aside>{}"]
+    rows = [(n, f"http://site{n}.example/", frame.format(content)) for n, frame in enumerate(frames)]
+    assert [row.text for row in extract(spark, rows)] == ["\n\n".join(article(0))] * 3 + [""]
+
+
 def test_markup_settles_what_a_single_page_cannot_show(spark):
     page = """<html><head><title>Title</title><style>p {}</style><script>let s = "<p>x</p>"</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav><!-- <p>note</p> -->
