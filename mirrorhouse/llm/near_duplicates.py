@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from mirrorhouse.llm.graphs import connect_within, connected_components
 from mirrorhouse.llm.minhash import SKETCH, MinHash, ShingleSets
 from mirrorhouse.llm.tasks import over_texts, whole_text
-from mirrorhouse.operators.grouping import look_up
+from mirrorhouse.operators.bloom import MAY_MATCH
+from mirrorhouse.operators.grouping import look_up, with_may_match
+from mirrorhouse.session import fits_broadcast
 from mirrorhouse.sources.storage import materialize
 
 BLOCK_SIZE = 2048
@@ -54,20 +56,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns unchanged: that with the smallest key, or one of several such.
 
-    The rows are only checked against a list of those that go or are repeated, so none is shuffled while that list is
-    small enough to broadcast. Rows that repeat both key and text are reduced to one in a second pass, if there are any.
+    The rows are only checked against a list of those that go or are repeated. None is shuffled while that list can be
+    broadcast, little more than the listed ones while a Bloom filter of it can, and beyond that all of them once. Rows
+    that repeat both key and text are reduced to one in a further pass, if there are any.
     """
     groups = _groups(docs, minhash, key, text, block_size)
     firsts = groups.where("id = smallest").groupBy("id", "root").agg(F.min("text_hash").alias("text_hash"))
     fates = groups.groupBy(*_ROW).count().join(firsts.select(*_ROW, F.lit(True).alias("stays")), _ROW, "left")
     listed = materialize(fates.where("stays IS NULL OR count > 1").drop("count"), "surplus")
     rows = docs.select(*_row_identity(key, text), F.struct("*").alias("row"))
-    kept, repeated = look_up(rows, listed, _ROW, "left_anti"), listed.where("stays")
+    kept, repeated = _unlisted(rows, listed), listed.where("stays")
     if not repeated.isEmpty():
         kept = kept.union(look_up(rows, repeated, _ROW, "left_semi").dropDuplicates(_ROW))
     return kept.select("row.*")
 
 
+def _unlisted(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that are not listed. Those that a Bloom filter clears pass by the join, at the cost of a second scan."""
+    checked = None if fits_broadcast(listed) else with_may_match(rows, listed, _ROW)
+    if checked is None:
+        return look_up(rows, listed, _ROW, "left_anti")
+    is_doubtful = F.col(MAY_MATCH).eqNullSafe(True)
+    cleared, doubtful = (checked.where(side).select(rows.columns) for side in (~is_doubtful, is_doubtful))
+    return cleared.union(look_up(doubtful, listed, _ROW, "left_anti"))
+
+
 def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, block_size: int) -> DataFrame:
     """``(id, text_hash, n_shingles, root, smallest)`` for each row. ``root`` names its group, if it has words."""
     texts = docs.select(*_row_identity(key, text), whole_text(text).alias("text"))
@@ -76,13 +89,14 @@ def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, block_size:
     sketches = materialize(numbered, "sketches")
 
     worded = sketches.where("n_shingles > 0").groupBy("set_hash")
-    sets = materialize(worded.agg(F.min("node").alias("node"), F.min("id").alias("smallest")), "sets")
-    nodes = sketches.join(sets.select("node"), "node", "left_semi")
-    candidates = materialize(_candidates(nodes, sketches), "candidates")
+    equal_in_set = [F.any_value(name).alias(name) for name in ("bands", "signature")]
+    nodes = materialize(worded.agg(F.min("node").alias("node"), F.min("id").alias("smallest"), *equal_in_set), "nodes")
+    candidates = materialize(_candidates(nodes), "candidates")
     neighbourhoods = connected_components(connect_within(candidates, partial(_by_estimate, minhash), block_size))
     neighbours = materialize(_with_texts(neighbourhoods, candidates, sketches, texts), "neighbours")
     components = connected_components(connect_within(neighbours, partial(_by_full_sets, minhash), block_size))
 
+    sets = nodes.select("set_hash", "node", "smallest")
     linked = materialize(sets.join(components, "node"), "linked-sets")
     least = linked.groupBy("root").agg(F.min("smallest").alias("smallest"))
     grouped = look_up(linked.select("set_hash", "root"), least, ["root"], "inner")
@@ -92,7 +106,7 @@ def _groups(docs: DataFrame, minhash: MinHash, key: str, text: str, block_size:
     return rows.withColumn("smallest", F.coalesce("smallest", "id"))
 
 
-def _candidates(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+def _candidates(nodes: DataFrame) -> DataFrame:
     """The members of all buckets with several nodes. Of buckets with the same members, one is enough.
 
     A node's ``centrality`` adds up the sizes of its buckets, which is highest for the original among its copies.
@@ -102,7 +116,7 @@ def _candidates(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
     different = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
     placed = look_up(banded, materialize(different.drop("members"), "buckets"), ["group"], "inner")
     per_node = placed.groupBy("node").agg(F.collect_list("group").alias("groups"), F.sum("size").alias("centrality"))
-    signed = per_node.join(sketches.select("node", "signature", F.lit(1).alias("weight")), "node")
+    signed = per_node.join(nodes.select("node", "signature", F.lit(1).alias("weight")), "node")
     return signed.select(F.explode("groups").alias("group"), "node", "weight", "centrality", "signature")
 
 

@@ -92,6 +92,13 @@ def test_dropping_a_few_copies_shuffles_none_of_the_other_rows(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_rows_that_stay_pass_by_the_join_with_a_list_too_large_to_broadcast(spark, large_batches):
+    docs = documents(spark, [*(f"text {number % 300}" for number in range(400)), None])
+    kept = drop_near_duplicates(docs)
+    assert "Union" in plan_of(kept) and "BroadcastHashJoin" in plan_of(kept)
+    assert bag(kept) == bag(docs.where("doc_id < 300 OR text IS NULL"))
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
