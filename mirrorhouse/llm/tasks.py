@@ -19,6 +19,8 @@ from mirrorhouse.sources import storage
 # A task's working arrays are some twenty times the text that it handles at once.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 
@@ -53,13 +55,19 @@ def over_texts(
     """A column with one value per text from ``function``, which sees a slice of whole texts at a time.
 
     ``function`` is broadcast together with the model that it is bound to, so that must be of a fixed size. Only the
-    text goes to Python; a row's other columns stay in the JVM.
+    text goes to Python; a row's other columns stay in the JVM. Both sides hold whole Arrow batches, so a session that
+    has no limit of its own for their size gets that of a slice.
     """
     ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     shared = spark.sparkContext.broadcast(function)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (shared.value(texts[part]) for texts in batches for part in text_slices(texts))
+        for texts in batches:
+            yield from (shared.value(texts[part]) for part in text_slices(texts))
+            # Workers outlive their tasks, and Arrow would keep the freed pages from all later ones.
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise repeat the call for every filter and field that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))
