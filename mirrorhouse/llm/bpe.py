@@ -29,6 +29,9 @@ from mirrorhouse.sources import storage
 
 NO_TOKEN = -1
 
+# About 45 MB in each worker, which also holds the table of merges.
+REMEMBERED_CHUNKS = 300_000
+
 
 class Vocabulary:
     """Tokens by rank. A token's rank is both its id and the priority of the merge that forms it."""
@@ -44,7 +47,7 @@ class Vocabulary:
         self._pilots = perfect_hash.find_pilots(hashes)
         self._slot_ranks = np.zeros(len(ranks), np.int32)
         self._slot_ranks[perfect_hash.slots_of(hashes, self._pilots, len(ranks))] = list(ranks.values())
-        self._memo = Memo()
+        self._memo = Memo(REMEMBERED_CHUNKS)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:

@@ -37,7 +37,8 @@ Encoder = Callable[[list[bytes]], list[bytes]]
 class Memo:
     """A bounded memory of encoded pieces. When full it keeps the half that it met first, where the common ones are."""
 
-    def __init__(self) -> None:
+    def __init__(self, entries: int = REMEMBERED_ENTRIES) -> None:
+        self._entries = entries
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, pieces: list[bytes], encoder: Encoder) -> list[bytes]:
@@ -48,8 +49,8 @@ class Memo:
             packed[place] = ids
             if len(pieces[place]) <= LONGEST_REMEMBERED:
                 self._known[pieces[place]] = ids
-        if len(self._known) > REMEMBERED_ENTRIES:
-            self._known = dict(islice(self._known.items(), REMEMBERED_ENTRIES // 2))
+        if len(self._known) > self._entries:
+            self._known = dict(islice(self._known.items(), self._entries // 2))
         return packed
 
 

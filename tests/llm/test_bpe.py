@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mirrorhouse.llm import bpe, chunks, perfect_hash, queries
+from mirrorhouse.llm import bpe, perfect_hash, queries
 from mirrorhouse.llm.arrays import scramble
 from mirrorhouse.session import local_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, read_table
@@ -61,7 +61,7 @@ def test_ties_merge_leftmost_first_and_a_token_that_no_merge_forms_is_still_foun
 
 
 def test_a_full_memory_changes_no_id(ranks, tiktoken_ids, monkeypatch):
-    monkeypatch.setattr(chunks, "REMEMBERED_ENTRIES", 10)
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 10)
     vocabulary = bpe.Vocabulary(ranks)
     for text in (" ".join(invented_words(seed % 2, 40)) for seed in range(4)):
         assert vocabulary.encode(pa.array([text])).to_pylist() == [tiktoken_ids(text)]
