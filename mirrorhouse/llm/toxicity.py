@@ -2,8 +2,9 @@
 
 The features are hashed words and word stems, each valued by the square root of its density in the whole text. So a
 long document is judged like a short one, and varied abuse weighs more than one repeated word. Spark counts in how many
-clean and toxic examples each feature occurs and keeps those that clearly lean to the toxic ones. That leaves a few
-values per example, on which ``ordinal`` is fitted. Scoring broadcasts the model and shuffles nothing.
+clean and toxic examples each feature occurs and keeps all that clearly lean to the toxic ones. Copies of a text are
+one example, or its ordinary words would pass for evidence. That leaves a few values per example, on which ``ordinal``
+is fitted. Scoring broadcasts the model and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from mirrorhouse.llm import ordinal
 from mirrorhouse.llm.arrays import bounds_of, distinct, list_array, owners, ranges, run_starts, scramble
+from mirrorhouse.llm.near_duplicates import group_near_duplicates
 from mirrorhouse.llm.ordinal import OrdinalModel, SparseRows
 from mirrorhouse.llm.tasks import over_texts, ship_package, text_slices, whole_text, with_fields
 from mirrorhouse.llm.words import Words
+from mirrorhouse.operators.grouping import look_up, narrowed_to
+from mirrorhouse.sources.storage import materialize
 
 STEM_LENGTHS = (5, 6, 7)
 
@@ -58,13 +62,13 @@ def fit_toxicity(
     text: str = "text",
     split_into: int = 1,
     max_examples: int = 50_000,
-    max_features: int = 4096,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give a ``key`` an integer ``grade``: 0 for clean, and higher for worse.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their keys. Labels that only say yes or
-    no can be refined: ``split_into`` divides the highest grade evenly into so many, by the score of a first fit.
+    Exact and near copies that have the same grade are one example. At most ``max_examples`` of the examples are used,
+    chosen by a hash. Labels that only say yes or no can be refined: ``split_into`` divides the highest grade evenly
+    into so many, by the score of a first fit.
 
     Labels with a null key or grade, and documents with a null text, are ignored. A key with several labels has the
     highest of them. Without examples of two grades, the model gives every text the one it saw, or else 0.
@@ -72,16 +76,15 @@ def fit_toxicity(
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), whole_text(text).alias("text"))
     graded = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
-    known = graded.join(docs.select(F.col(key).alias("key")).distinct(), "key")
-    in_draw_order = [F.xxhash64("key"), "key"]
-    sample = known.orderBy(*in_draw_order).limit(max_examples).toArrow()
-    examples = texts.join(F.broadcast(docs.sparkSession.createDataFrame(sample)), "key")
+    texts = texts.withColumn("id", F.xxhash64("key", "text"))
+    sample = _draw_sample(texts, materialize(graded, "grades"), max_examples)
+    examples = _with_texts(sample, texts)
 
-    toxic_count = int((sample["grade"].to_numpy() > 0).sum())
-    features = _telling_features(examples, len(sample) - toxic_count, toxic_count, max_features)
+    clean_count, toxic_count = sample.agg(F.count_if(F.col("grade") <= 0), F.count_if(F.col("grade") > 0)).first()
+    features = _telling_features(examples, clean_count, toxic_count)
     vector = over_texts(docs.sparkSession, partial(_vectors, features), "text", _VECTOR)
-    vectors = examples.select("key", "grade", vector.alias("vector")).select("key", "grade", "vector.*")
-    table = vectors.orderBy(*in_draw_order).limit(max_examples).toArrow()
+    vectors = examples.select("id", "grade", vector.alias("vector")).select("id", "grade", "vector.*")
+    table = vectors.toArrow().sort_by("id")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     rows = owners(bounds_of(columns.value_lengths().to_numpy()))
     matrix = SparseRows(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), (len(table), len(features)))
@@ -108,8 +111,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
     return score_toxicity(rows, model, "text", threshold).where(~F.col("is_toxic")).select("row.*")
 
 
-def _telling_features(examples: DataFrame, clean_count: int, toxic_count: int, most: int) -> np.ndarray:
-    """The features whose share of the toxic examples most clearly exceeds their share of the clean ones."""
+def _draw_sample(texts: DataFrame, graded: DataFrame, most: int) -> DataFrame:
+    """``(id, grade, count)`` of one text per grade in each group of copies. ``count`` rows have that very ``id``.
+
+    Copies with different grades stay apart, since the few words between them may be just what is toxic. The texts are
+    not shuffled to meet their labels, so some without one may be grouped too. They can link copies, but are not drawn.
+    """
+    candidates = narrowed_to(texts, graded, ["key"])
+    groups = group_near_duplicates(candidates, key="id").select("id", "component_id").distinct()
+    rows = materialize(candidates.groupBy("key", "id").count(), "rows")
+    members = look_up(rows, graded, ["key"], "inner").join(groups, "id")
+    firsts = members.groupBy("component_id", "grade").agg(F.min(F.struct("id", "count")).alias("first"))
+    # A large group's smallest id is a small one, so it is hashed again to give all groups the same chance.
+    drawn = firsts.select("first.id", "grade", "first.count").orderBy(F.xxhash64("id"), "id").limit(most)
+    return materialize(drawn, "sample")
+
+
+def _with_texts(sample: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row for each of the sample's. Only texts whose row is repeated, key and all, are shuffled for that."""
+    examples, repeated = texts.join(F.broadcast(sample.where("count = 1")), "id"), sample.where("count > 1")
+    if repeated.isEmpty():
+        return examples
+    return examples.union(texts.join(F.broadcast(repeated), "id").dropDuplicates(["id"]))
+
+
+def _telling_features(examples: DataFrame, clean_count: int, toxic_count: int) -> np.ndarray:
+    """All features whose share of the toxic examples clearly exceeds their share of the clean ones."""
     if not clean_count or not toxic_count:
         return np.zeros(0, np.int64)
     counted = examples.select("text", "grade").mapInArrow(_count_features, "feature long, clean long, toxic long")
@@ -119,8 +146,8 @@ def _telling_features(examples: DataFrame, clean_count: int, toxic_count: int, m
     apart = _log_likelihood(clean, toxic) + _log_likelihood(clean_total - clean, toxic_total - toxic)
     weighed = counts.withColumn("evidence", 2 * (apart - _log_likelihood(clean_total, toxic_total)))
     leaning = weighed.where((toxic >= LEAST_TOXIC_EXAMPLES) & (toxic * clean_count > clean * toxic_count))
-    best = leaning.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(most)
-    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
+    telling = leaning.where(F.col("evidence") >= LEAST_EVIDENCE)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _log_likelihood(one: Column, other: Column) -> Column:

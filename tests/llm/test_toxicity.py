@@ -19,6 +19,15 @@ def graded_text(rng, grade, length=100):
     return " ".join(rng.sample(words, len(words)))
 
 
+def fit_on(spark, rows, **options):
+    docs = local_frame(spark, rows, "doc_id string, text string, grade int")
+    return fit_toxicity(docs, docs, **options)
+
+
+def verdicts(spark, model, texts):
+    return [row.is_toxic for row in by_id(score_toxicity(documents(spark, texts), model))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
@@ -60,6 +69,34 @@ def test_without_two_grades_every_text_gets_the_only_one(spark, grades, expected
     assert {(row.grade, row.severity) for row in score_toxicity(docs, model).collect()} == {(expected, expected)}
 
 
+def test_many_copies_of_a_long_toxic_document_count_as_one_example(spark):
+    rng, ordinary = random.Random(3), " ".join(invented_words("long", 3000))
+    long_text = ordinary + " dullard" * 60
+    rows = [(f"short {n}", graded_text(rng, n % 2), n % 2) for n in range(60)]
+    rows += [(f"exact {n}", long_text, 1) for n in range(100)] + [("repeated", long_text, 1)] * 100
+    rows += [(f"near {n}", f"{long_text} {WORDS[n]}", 1) for n in range(100)]
+    rows += [("only repeated", " ".join(invented_words("other", 100)) + " dullard dullard", 1)] * 100
+    model = fit_on(spark, rows, max_examples=62)
+    assert len(model.features) < 20
+    assert verdicts(spark, model, [graded_text(rng, 1), graded_text(rng, 0), ordinary]) == [True, False, False]
+
+
+def test_every_telling_word_is_scored_however_many_there_are(spark):
+    rng, common = random.Random(4), invented_words("common", 3000)
+    graded = [(" ".join(rng.sample(common, len(common))), 1) for _ in range(20)]
+    graded += [(graded_text(rng, grade), grade) for grade in [1] * 12 + [0] * 60]
+    model = fit_on(spark, [(str(n), text, grade) for n, (text, grade) in enumerate(graded)])
+    assert len(model.features) > 7000
+    assert verdicts(spark, model, [graded_text(rng, 1), graded_text(rng, 0)]) == [True, False]
+
+
+def test_near_copies_with_different_grades_are_both_learned_from(spark):
+    rng = random.Random(5)
+    *texts, unseen = (graded_text(rng, 0) for _ in range(21))
+    rows = [(f"{n} {grade}", text + " dullard" * grade, grade) for n, text in enumerate(texts) for grade in (0, 1)]
+    assert verdicts(spark, fit_on(spark, rows), [f"{unseen} dullard", unseen]) == [True, False]
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
     docs, labels = (corpus.table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"), "toxic", split_into=2)
