@@ -7,7 +7,7 @@ is boilerplate, so an article that its host publishes twice survives. Markup set
 such as reader comments and the furniture of a host's only page.
 
 Pages are shuffled once, by host. A host too large for one task is cut into parts; its substrings are then counted
-over all its pages first, so the result does not depend on the cut.
+over all its pages first, and each part gets the counts of its own, so the result does not depend on the cut.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorhouse.llm.arrays import bounds_of, hash_all, owners, scramble
@@ -41,27 +41,23 @@ LARGEST_PART_BYTES = 8 << 20
 TITLE_BONUS = 10
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_PART = ["host", "part"]
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """What counts as a host's boilerplate.
 
-    A substring of ``least_tokens`` words and tags is repeated if it is on two pages and on ``least_share`` of them.
+    A substring of ``least_tokens`` words and tags is repeated if it is on two pages, however many the host has.
     Articles also quote each other, so a paragraph within one must be *sitewide*: on five pages and on
     ``sitewide_share`` of them.
     """
 
     least_tokens: int = 6
-    least_share: float = 0.01
     sitewide_share: float = 0.8
 
-    def repeated(self, pages: int) -> int:
-        """From how many of a host's ``pages`` a substring is repeated."""
-        return max(2, math.ceil(self.least_share * pages))
-
     def sitewide(self, pages: int) -> int:
-        """From how many it is sitewide."""
+        """From how many of a host's ``pages`` a substring is sitewide."""
         return max(5, math.ceil(self.sitewide_share * pages))
 
 
@@ -84,9 +80,18 @@ def extract_main_text(
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
     rows = rows.withColumn("html", whole_text("html"))
     large = _large_hosts(rows, part_bytes)
-    part = F.pmod(F.xxhash64("key", "url", "html", F.spark_partition_id()), F.coalesce("parts", F.lit(1)))
-    dealt = look_up(rows, large, ["host"]).withColumn("part", part).groupBy("host", "part")
-    both = dealt.cogroup(_hostwide_repeats(rows, large, rules).groupBy("host", "part"))
+    # The pages are read once to count and once to extract, so a page's part must follow from its row alone.
+    part = F.pmod(F.xxhash64("key", "url", "html"), F.coalesce("parts", F.lit(1)))
+    of_large = look_up(rows, large, ["host"], "inner").withColumn("part", part)
+    crowded = _crowded_parts(of_large)
+    pieces = F.coalesce("pieces", F.lit(1))
+    own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), "key", "url"), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
+    parted = look_up(rows, large, ["host"]).withColumn("part", part)
+    dealt = look_up(parted, crowded, _PART).withColumn("piece", own_piece)
+    repeats = look_up(_hostwide_repeats(of_large, rules), crowded, _PART)
+    repeats = repeats.select(*_PART, every_piece.alias("piece"), "substring", "pages")
+    both = dealt.groupBy(*_PART, "piece").cogroup(repeats.groupBy(*_PART, "piece"))
     schema = rows.select("key", "url").schema.add("text", "string").add("repeated_words", "long").toNullable()
     return both.applyInArrow(partial(_extract_part, rules), schema).toDF(key, url, "text", "repeated_words")
 
@@ -126,49 +131,59 @@ class _Stream:
 
 
 def _large_hosts(rows: DataFrame, part_bytes: int | None) -> DataFrame:
-    """``(host, host_pages, parts)`` of the hosts that are cut. Even an empty page counts as some bytes."""
-    size = F.sum(F.octet_length("html") + 100).alias("bytes")
-    hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("host_pages"), size), "hosts")
+    """``(host, host_pages, parts, part_bytes)`` of the hosts that are cut."""
+    hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("host_pages"), _bytes().alias("bytes")), "hosts")
     if part_bytes is None:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         even_share = (hosts.agg(F.sum("bytes")).first()[0] or 0) // (PARTS_PER_TASK * tasks)
         part_bytes = min(max(even_share, SMALLEST_PART_BYTES), LARGEST_PART_BYTES)
     parts = F.least(F.ceil(F.col("bytes") / part_bytes), "host_pages").alias("parts")
-    return materialize(hosts.select("host", "host_pages", parts).where("parts > 1"), "large-hosts")
+    cut = hosts.select("host", "host_pages", parts, F.lit(part_bytes).alias("part_bytes"))
+    return materialize(cut.where("parts > 1"), "large-hosts")
+
+
+def _crowded_parts(of_large: DataFrame) -> DataFrame:
+    """``(host, part, pieces)`` of the parts that are cut again, such as one that got all copies of a repeated row."""
+    pieces = F.least(F.floor(_bytes() / F.max("part_bytes")), F.count("*")).alias("pieces")
+    return materialize(of_large.groupBy(*_PART).agg(pieces).where("pieces > 1"), "crowded-parts")
+
+
+def _bytes() -> Column:
+    """The size of a group of pages. Even an empty page counts as some bytes."""
+    return F.sum(F.octet_length("html") + 100)
 
 
-def _hostwide_repeats(rows: DataFrame, large: DataFrame, rules: Boilerplate) -> DataFrame:
-    """The repeated substrings of each large host, for each of its parts.
+def _hostwide_repeats(of_large: DataFrame, rules: Boilerplate) -> DataFrame:
+    """``(host, part, substring, pages)`` for every substring of a part that is on several pages of its host.
 
-    Each is on ``least_share`` of the pages, so there are at most as many as ``1 / least_share`` pages have tokens.
+    A part gets no more rows than it has tokens, however much the whole host repeats.
     """
-    of_large = look_up(rows.select("host", "html"), large, ["host"], "left_semi")
-    counted = of_large.mapInArrow(partial(_count_substrings, rules), "host string, substring long, pages long")
-    totals = counted.groupBy("host", "substring").agg(F.sum("pages").alias("pages")).where("pages > 1")
-    sized = look_up(materialize(totals, "repeats"), large, ["host"], "inner")
-    repeated = sized.where(F.col("pages") >= F.col("host_pages") * rules.least_share)
-    per_host = repeated.groupBy("host", "parts").agg(F.collect_list(F.struct("substring", "pages")).alias("repeats"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    return per_host.select("host", every_part.alias("part"), "repeats")
+    schema = "host string, part long, substring long, pages long"
+    counted = of_large.select(*_PART, "html").mapInArrow(partial(_count_substrings, rules), schema)
+    holders = F.collect_set("part").alias("holders")
+    totals = counted.groupBy("host", "substring").agg(F.sum("pages").alias("pages"), holders)
+    return totals.where("pages > 1").select("host", F.explode("holders").alias("part"), "substring", "pages")
 
 
 def _count_substrings(rules: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (batch.sort_by("host") for batch in batches):
-        for start, stop in pairwise([0, *pc.run_end_encode(batch["host"]).run_ends.to_pylist()]):
-            host, html = batch["host"][start], batch["html"][start:stop]
-            for stream in (_Stream(html[part], rules.least_tokens) for part in text_slices(html)):
+    for batch in (batch.sort_by([(name, "ascending") for name in _PART]) for batch in batches):
+        ends = {end for name in _PART for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, stop in pairwise([0, *sorted(ends)]):
+            html = batch["html"][start:stop]
+            for stream in (_Stream(html[some], rules.least_tokens) for some in text_slices(html)):
                 counts = {"substring": stream.substring_hashes(), "pages": stream.substrings.pages}
-                yield pa.record_batch({"host": pa.repeat(host, len(counts["pages"])), **counts})
+                part = {name: pa.repeat(batch[name][start], len(counts["pages"])) for name in _PART}
+                yield pa.record_batch({**part, **counts})
 
 
 def _extract_part(rules: Boilerplate, pages: pa.Table, hostwide: pa.Table) -> pa.Table:
     stream = _Stream(pages["html"], rules.least_tokens)
     counts, host_pages = stream.substrings.pages, pc.max(pages["host_pages"]).as_py()
     if host_pages:
-        substrings, their_pages = hostwide["repeats"].combine_chunks().flatten().flatten()
-        counts = their_pages.take(pc.index_in(stream.substring_hashes(), substrings)).fill_null(1).to_numpy()
+        places = pc.index_in(stream.substring_hashes(), hostwide["substring"].combine_chunks())
+        counts = hostwide["pages"].combine_chunks().take(places).fill_null(1).to_numpy()
     host_pages = host_pages or len(pages)
-    spread = stream.substrings.cover(np.where(counts >= rules.repeated(host_pages), counts, 1)).tolist()
+    spread = stream.substrings.cover(counts).tolist()
     texts, repeated_words = [], []
     for blocks, first_words in zip(stream.pages, stream.first_words, strict=True):
         lengths = (1 if _is_indivisible(block) else len(block.words) for block in blocks)

@@ -67,6 +67,20 @@ def test_repetition_alone_reveals_the_article_however_the_host_is_cut(spark):
     assert extract(spark, rows, part_bytes=2000) == whole
 
 
+@pytest.mark.parametrize("part_bytes", [10**9, 20_000], ids=["whole host", "cut host"])
+def test_a_notice_on_very_few_pages_of_a_large_host_is_removed(spark, part_bytes):
+    notices = {n: sentence("notice") for n in range(9)} | {n: sentence("rare notice") for n in (500, 900)}
+    page = "<article><h1>{1}</h1><p>{2}</p><div>{0}</div><p>{3}</p></article>"
+    rows = [(n, f"http://paper.example/{n}", page.format(notices.get(n, ""), *article(n))) for n in range(1000)]
+    found = [(row.text, row.repeated_words) for row in extract(spark, rows, part_bytes=part_bytes)]
+    assert found == [("\n\n".join(article(n)), 20 * (n in notices)) for n in range(1000)]
+
+
+def test_many_copies_of_one_row_give_the_same_texts_however_the_host_is_cut(spark, no_broadcasts):
+    rows = [(n, f"http://paper.example/{n}", unmarked_page(n, article(n))) for n in [*range(30), *[0] * 100]]
+    assert extract(spark, rows, part_bytes=4000) == extract(spark, rows, part_bytes=10**9)
+
+
 def test_a_form_or_layout_around_the_whole_page_is_no_furniture(spark):
     title, first, second = article(0)
     content = (
